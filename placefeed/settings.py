@@ -40,6 +40,7 @@ class Settings:
     job_folder: str
     trigger_interval: str | None = None
 
+    archive_path: str | None = None
     feed_path: str | None = None
     feed_format: str = "parquet"
     select_by: str = "box"
@@ -94,6 +95,10 @@ class Settings:
         """The named job of this deployment."""
         return Job(self.job_folder, self.trigger_interval).stage(name)
 
+    def archive(self, spark: SparkSession) -> DataFrame:
+        """The post archive."""
+        return spark.read.schema(TABLES["post_archive"]).parquet(self._required("archive_path"))
+
     def feed(self, spark: SparkSession, table: str = "feed_lines") -> DataFrame:
         """The landed lines as a stream shaped like `feed_lines` or `delimited_lines`."""
         path, schema = self._required("feed_path"), TABLES[table]

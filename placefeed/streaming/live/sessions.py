@@ -15,7 +15,7 @@ from placefeed.sinks.folder_table import FolderTable
 from placefeed.sources.files import stream_table
 from placefeed.storage import cached
 from placefeed.streaming.runner import for_each_batch
-from placefeed.streaming.state import without_copies
+from placefeed.streaming.state import skip_replay, without_copies
 
 SESSIONS = Layout(
     record(author_id=LONG, session_start=TIMESTAMP, session_end=TIMESTAMP, posts=LONG, replies=LONG),
@@ -36,8 +36,7 @@ def track_sessions(
     key = list(SESSIONS.key)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # The table takes one write per batch, so this recognizes a replay.
-        if sessions.writes() > batch_id:
+        if skip_replay(sessions, batch, batch_id):
             return
         with cached(_spans(batch, gap_seconds)) as new:
             stored = sessions.lookup(new.select("author_id").distinct())

@@ -16,7 +16,7 @@ from placefeed.sinks.folder_table import FolderTable
 from placefeed.sources.files import stream_table
 from placefeed.storage import cached
 from placefeed.streaming.runner import for_each_batch
-from placefeed.streaming.state import accumulate, without_copies
+from placefeed.streaming.state import accumulate, skip_replay, without_copies
 
 WINDOW_COUNTS = Layout(
     record(window_start=TIMESTAMP, window_end=TIMESTAMP, country_code=STRING, posts=LONG),
@@ -73,6 +73,8 @@ def count_arrivals(
     ]
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        if skip_replay(counts, batch, batch_id):
+            return
         with cached(batch):
             late_posts.append(batch.where(is_late), batch_id)
             arrivals = batch.select(

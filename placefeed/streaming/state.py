@@ -60,6 +60,17 @@ def accumulate(
     totals.upsert(combined.groupBy(*key).agg(*aggregates), delete_where)
 
 
+def skip_replay(table: FolderTable, batch: DataFrame, batch_id: int) -> bool:
+    """Whether `table`, which takes exactly one write per batch, has this batch already.
+
+    If so the batch is run and discarded, because Spark commits a batch's state only as it runs.
+    """
+    replayed = table.writes() > batch_id
+    if replayed:
+        batch.count()
+    return replayed
+
+
 def _without_nearby_copies(posts: DataFrame) -> DataFrame:
     """Merge copies within each Arrow batch.
 
