@@ -14,19 +14,29 @@ from placefeed.plans.learning import centres, classifiers, forecast, themes
 from placefeed.plans.network import conversations, mentions
 from placefeed.plans.serving import audits, dashboard, loads
 from placefeed.plans.topic import extracts, offsets, payloads
-from placefeed.streaming.consume import preview, results, subscriptions, validation
+from placefeed.streaming.consume import archiving, preview, results, subscriptions, validation
 from placefeed.streaming.ingest import delimited, producer, raw_archive
-from placefeed.streaming.live import breakouts, hourly_mood, population, replies, sessions, unique, volume
+from placefeed.streaming.live import (
+    breakouts,
+    hourly_mood,
+    population,
+    replies,
+    sessions,
+    unique,
+    volume,
+)
 from placefeed.streaming.serve import deletions, end_to_end, feeds, profiles
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     query.__name__: query
     for query in (
         delimited.delimited_country_feed,
+        delimited.quoted_country_feed,
         producer.box_feed_to_topic,
         producer.keyword_feed_to_topic,
         producer.sample_posts,
         raw_archive.raw_archive_replay,
+        archiving.topic_to_archive,
         preview.console_preview,
         results.publish_results,
         subscriptions.start_at_latest,
@@ -51,11 +61,15 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         offsets.partition_ends,
         offsets.offset_gaps,
         offsets.consumer_lag,
+        offsets.commit_rewinds,
+        payloads.feed_health,
+        payloads.resend_delays,
         payloads.schema_drift,
         payloads.feed_topic_reconcile,
         audits.serving_reconcile,
         audits.time_key_losses,
         audits.location_filter_agreement,
+        audits.width_sizing,
         dashboard.dashboard_rollup,
         loads.serving_table_rebuild,
         loads.serving_backfill_upsert,
@@ -83,6 +97,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         coverage.geotag_coverage,
         coverage.box_spillover,
         coverage.border_check,
+        coverage.point_quality,
         maps.geo_density,
         maps.map_tiles,
         maps.geo_hotspots,

@@ -12,6 +12,7 @@ from placefeed.plans.serving.loads import backfill_table, rebuild_table
 from placefeed.settings import Settings, SettingsError
 from placefeed.sinks.keyed import KeyedTable
 from placefeed.streaming.consume.accounting import log_batches
+from placefeed.streaming.consume.archiving import archive_topic
 from placefeed.streaming.consume.preview import preview_rows, show_batches
 from placefeed.streaming.consume.results import republish_flat
 from placefeed.streaming.consume.validation import validate_records
@@ -46,7 +47,8 @@ def load_posts(spark: SparkSession, settings: Settings) -> StreamingQuery:
 def load_delimited(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Pick the country's posts out of landed delimited lines."""
     job, lines = settings.job("load_delimited"), settings.feed(spark, "delimited_lines")
-    posts = delimited_posts(lines, settings.country_code, settings.separator, settings.positions)
+    layout = settings.separator, settings.positions, settings.quote
+    posts = delimited_posts(lines, settings.country_code, *layout)
     return append_files(posts, job.path("posts"), job)
 
 
@@ -65,7 +67,7 @@ def preview(spark: SparkSession, settings: Settings) -> StreamingQuery:
 def republish(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Publish the country's posts to the results topic as flat JSON."""
     records, results = settings.topic().stream(spark), settings.topic(settings.kafka_results_topic)
-    return republish_flat(records, settings.country_filter(), results, settings.job("republish"))
+    return republish_flat(records, results, settings.job("republish"), settings.country_code)
 
 
 def validate(spark: SparkSession, settings: Settings) -> StreamingQuery:
@@ -74,6 +76,12 @@ def validate(spark: SparkSession, settings: Settings) -> StreamingQuery:
     return validate_records(settings.topic().stream(spark), job.path("records"), job)
 
 
+def archive_posts(spark: SparkSession, settings: Settings) -> StreamingQuery:
+    """Append the topic's posts to the typed archive that the analyses read."""
+    records, path = settings.topic().stream(spark), settings.required("archive_path")
+    return archive_topic(records, path, settings.job("archive_posts"))
+
+
 def account(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Log how many records each micro-batch reads and keeps, per partition."""
     records = settings.topic().stream(spark)
@@ -117,6 +125,7 @@ COMMANDS = (
     preview,
     republish,
     validate,
+    archive_posts,
     account,
     delete_withdrawn,
     reset_table,

@@ -14,6 +14,15 @@ def present(*names: str) -> Column:
     return reduce(and_, (F.isnotnull(name) for name in names))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly expression for `select` or `withColumn` that later filters must not repeat.
+
+    Catalyst copies a projected expression into every filter on it, but it does not look through
+    a generator, and this one yields exactly one row.
+    """
+    return F.explode(F.array(value))
+
+
 def heaviest(value: str, weight: Column | str) -> Column:
     """Aggregate: the non-null `value` with the greatest `weight`, the least value on a tie."""
     candidate = F.struct(F.negative(weight).alias("lightness"), F.col(value).alias("value"))

@@ -20,7 +20,8 @@ def find_communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.05)
     """The `community` of each `node`, for weighted edges that are given in both directions.
 
     Each level makes `sweeps` passes of moves. The last level is the first that raises modularity
-    by less than `min_gain`, and it is discarded if it lowers it.
+    by less than `min_gain`, and it is discarded if it lowers it. The edges are read in every
+    sweep, so they should be materialized.
     """
     degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     nodes, total_weight = materialize_measured(degrees, F.sum("degree"))
@@ -61,7 +62,8 @@ def _move(placed: DataFrame, edges: DataFrame, total_weight: int) -> DataFrame:
         .groupBy("node", "community")
         .agg(F.sum("weight").alias("weight"))
     )
-    volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
+    # Spark splits a dominant key of a join only if neither side comes straight from an aggregate.
+    volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume")).hint("rebalance")
     options = ties.join(volumes, "community").join(placed.toDF("node", "degree", "current"), "node")
 
     stays = F.col("community") == F.col("current")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placefeed.operators.posts import distinct_posts
-from placefeed.storage import materialize_measured
+from placefeed.storage import materialize, materialize_measured
 
 # Up to this many tags, pairing a post's tags costs less than first looking up which are rare.
 _SHORT_LIST = 16
@@ -24,7 +24,7 @@ def tag_pairs(archive: DataFrame, min_posts: int) -> DataFrame:
         tagged.groupBy("tags").agg(F.count("*").alias("posts"), F.min("id").alias("set_id")),
         F.sum(F.when(F.size("tags") > 0, F.col("posts"))),
     )
-    common = (
+    common = materialize(
         tag_sets.select(F.explode("tags").alias("tag"), "posts")
         .groupBy("tag")
         .agg(F.sum("posts").alias("posts"))

@@ -59,10 +59,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots, and the smaller graph is treated alike. Least nodes themselves get no row.
     """
     members = edges.toDF("node", "component").limit(0)
+    downwards = F.greatest("source", "target"), F.least("source", "target")
     while True:
-        ends = F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")
-        between = edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
-        edges, remaining = materialize_measured(between, F.count("*"))
+        between = edges.where("source != target").select(*downwards).toDF("source", "target")
+        edges, remaining = materialize_measured(between.distinct(), F.count("*"))
         if not remaining:
             return members
         hooks = edges.groupBy("source").agg(F.min("target")).toDF("node", "parent")
@@ -84,36 +84,15 @@ def page_rank(
         F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / _EDGES_PER_BLOCK).alias("blocks")
     )
     sized, node_count = materialize_measured(nodes.join(outgoing, "node", "left"), F.count("*"))
-    shares = (
-        edges.join(sized.select(F.col("node").alias("source"), "out_weight", "blocks"), "source")
-        .select(
-            "source",
-            F.pmod(F.xxhash64("target"), "blocks").alias("block"),
-            F.col("target").alias("node"),
-            (damping * F.col("weight") / F.col("out_weight")).alias("share"),
-        )
-        .join(sized.select("node", "blocks"), "node")
-    )
 
     base = 1 / max(node_count, 1)
     inflow = sized.select("node", "blocks", F.lit(0.0).alias("received")).limit(0)
-    received = F.coalesce("received", F.lit(0.0))
-    with cached(materialize(shares).repartition("source", "block")) as shares:
+    with cached(_edge_shares(edges, sized, damping)) as shares:
         for _ in range(iterations if node_count else 0):
-            senders = inflow.select(
-                F.col("node").alias("source"),
-                F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-                "received",
-            )
-            inflow, total = materialize_measured(
-                shares.join(senders, ["source", "block"], "left")
-                .groupBy("node", "blocks")
-                .agg(F.sum((base + received) * F.col("share")).alias("received")),
-                F.sum("received"),
-            )
+            inflow, total = materialize_measured(_pass_on(shares, inflow, base), F.sum("received"))
             base = (1 - (total or 0)) / node_count
-    scored = sized.join(inflow.drop("blocks"), "node", "left")
-    return scored.select(*nodes.columns, (base + received).alias("score"))
+    scored = sized.join(inflow.drop("blocks"), "node", "left").fillna({"received": 0.0})
+    return scored.select(*nodes.columns, (base + F.col("received")).alias("score"))
 
 
 def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
@@ -123,7 +102,8 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     the least on a tie. Those sources were all labelled in the step before, so only they vote.
     """
     frontier = materialize(seeds.select("node", "label", F.lit(0).alias("step")))
-    edges = materialize(edges.join(frontier.select(F.col("node").alias("target")), "target", "anti"))
+    seeded = frontier.select(F.col("node").alias("target"))
+    edges = materialize(edges.join(seeded, "target", "left_anti"))
     reached = [frontier]
     for step in count(1):
         votes = (
@@ -135,7 +115,8 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
             heaviest("label", "count").alias("label"), F.lit(step).alias("step")
         )
         labelled = reduce(DataFrame.union, reached)
-        frontier, added = materialize_measured(chosen.join(labelled, "node", "anti"), F.count("*"))
+        newcomers = chosen.join(labelled, "node", "left_anti")
+        frontier, added = materialize_measured(newcomers, F.count("*"))
         if not added:
             return labelled
         reached.append(frontier)
@@ -154,3 +135,31 @@ def relabel(rows: DataFrame, mapping: DataFrame, *columns: str) -> DataFrame:
         mapped = rows.join(mapping.toDF(column, "_new"), column, "left")
         rows = mapped.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
     return rows
+
+
+def _edge_shares(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its source's score that each edge carries, partitioned by source and block."""
+    sources = nodes.select(F.col("node").alias("source"), "out_weight", "blocks")
+    shares = edges.join(sources, "source").select(
+        "source",
+        F.pmod(F.xxhash64("target"), "blocks").alias("block"),
+        F.col("target").alias("node"),
+        (damping * F.col("weight") / F.col("out_weight")).alias("share"),
+    )
+    stored = materialize(shares.join(nodes.select("node", "blocks"), "node"))
+    return stored.repartition("source", "block").sortWithinPartitions("source", "block")
+
+
+def _pass_on(shares: DataFrame, inflow: DataFrame, base: float) -> DataFrame:
+    """What each node receives when all pass on their base and their own `inflow`."""
+    senders = inflow.select(
+        F.col("node").alias("source"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        "received",
+    )
+    relayed = F.coalesce("received", F.lit(0.0)) * F.col("share")
+    return (
+        shares.join(senders, ["source", "block"], "left")
+        .groupBy("node", "blocks")
+        .agg((base * F.sum("share") + F.sum(relayed)).alias("received"))
+    )

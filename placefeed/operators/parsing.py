@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placefeed.functions.common import computed_once
 from placefeed.functions.times import post_time
+from placefeed.operators.selection import in_country
 from placefeed.schema import PAYLOAD, STRING, fields_of, narrowed, post_column, record
 
 _FLAWED = "_flawed_payload"
@@ -26,9 +30,7 @@ def parse_json(rows: DataFrame, payload: str, schema: StructType) -> DataFrame:
         record(**fields_of(schema), **{_FLAWED: STRING}),
         {"columnNameOfCorruptRecord": _FLAWED, "allowSingleQuotes": "false"},
     )
-    # Catalyst would copy a plain projection into every later filter, parsing each payload
-    # several times. It does not look through a generator.
-    parsed_rows = rows.withColumn("_parsed", F.explode(F.array(parse)))
+    parsed_rows = rows.withColumn("_parsed", computed_once(parse))
 
     # Spark flags wrong types and broken syntax alike, and keeps the leading fields of some cut
     # payloads. Only the few flagged payloads need the strict second look that tells them apart.
@@ -45,6 +47,25 @@ def parse_posts(rows: DataFrame, payload: str, paths: Iterable[str] | None = Non
     return parse_json(rows, payload, PAYLOAD if paths is None else narrowed(PAYLOAD, paths))
 
 
+def may_hold_string(payload: str, value: str) -> Column:
+    """A cheap test on unparsed JSON that never fails if `value` is one of its keys or strings.
+
+    A string of letters and digits is either spelled out or has one of them as an escape.
+    """
+    if not (value.isascii() and value.isalnum()):
+        return F.lit(True)
+    spellings = {f'"{value}"', *(rf"\u00{ord(character) // 16}" for character in value)}
+    text = F.col(payload).cast("string")
+    return reduce(or_, (text.contains(spelling) for spelling in sorted(spellings)))
+
+
+def country_payloads(records: DataFrame, country: str, paths: Iterable[str]) -> DataFrame:
+    """The parsed topic records that are tagged with a country. Most others are never parsed."""
+    candidates = records.where(may_hold_string("msg_value", country))
+    parsed = parse_posts(candidates, "msg_value", [*paths, "place.country_code"])
+    return parsed.where(in_country(country))
+
+
 def is_blank(payload: str) -> Column:
     """Whether a payload is null or only white space, as the feed's keep-alive lines are."""
     text = F.col(payload).cast("string")
@@ -63,15 +84,26 @@ def reject_reason(payload: str, id_required: bool = True, time_required: bool =
 
 
 def parse_delimited(
-    rows: DataFrame, line: str, positions: Mapping[str, int], separator: str = ","
+    rows: DataFrame,
+    line: str,
+    positions: Mapping[str, int],
+    separator: str = ",",
+    quote: str | None = None,
 ) -> DataFrame:
-    """Add one column per named position of a line that is split at every separator.
+    """Add one column per named position of a delimited line. A position past the end is null.
 
-    Quotes mean nothing, an empty field is '' and a position past the end is null.
+    Without a `quote`, the line is split at every separator and an empty field is ''. With one it
+    is read as CSV: quoted fields may hold separators, and an empty field is null.
     """
     if not separator:
         raise ValueError("the separator is empty")
-    # One piece more than needed takes the unused rest of the line.
-    pieces = F.split(line, re.escape(separator), max(positions.values()) + 2)
-    fields = {name: F.get("_pieces", index) for name, index in positions.items()}
-    return rows.withColumn("_pieces", F.explode(F.array(pieces))).withColumns(fields).drop("_pieces")
+    needed = max(positions.values()) + 1
+    if quote is None:
+        # One piece more than needed takes the unused rest of the line.
+        pieces = F.split(line, re.escape(separator), needed + 1)
+        fields = {name: F.get("_pieces", index) for name, index in positions.items()}
+    else:
+        schema = ", ".join(f"field{index} string" for index in range(needed))
+        pieces = F.from_csv(line, schema, {"sep": separator, "quote": quote, "escape": quote})
+        fields = {name: F.col(f"_pieces.field{index}") for name, index in positions.items()}
+    return rows.withColumn("_pieces", computed_once(pieces)).withColumns(fields).drop("_pieces")

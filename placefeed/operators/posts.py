@@ -10,13 +10,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placefeed.functions.common import present
+from placefeed.functions.common import computed_once, present
 from placefeed.functions.geo import valid_point
 from placefeed.functions.text import HASHTAG_TEXTS, tag_set
 from placefeed.functions.times import post_time, utc_day, utc_hour
 from placefeed.storage import materialize_measured
 
-DERIVED_COLUMNS: dict[str, Callable[[], Column]] = {
+_DERIVED: dict[str, Callable[[], Column]] = {
     "event_time": post_time,
     "day": lambda: utc_day(post_time()),
     "hour_start": lambda: utc_hour(post_time()),
@@ -27,11 +27,22 @@ DERIVED_COLUMNS: dict[str, Callable[[], Column]] = {
     "tags": tag_set,
     "lang": lambda: F.coalesce("lang", F.lit("und")),
 }
+_PARSED = ("event_time", "day", "hour_start")
 
 
 def select_posts(archive: DataFrame, *columns: Column | str) -> DataFrame:
-    """`id` and the given columns of every row. Names may come from `DERIVED_COLUMNS`."""
-    return archive.select("id", *map(_resolved, columns))
+    """`id` and the given columns of every row.
+
+    Besides the archive's own, the names `event_time`, `day` and `hour_start` give the valid
+    posting time in UTC, `country_code` and `place_name` the place, `lon` and `lat` the valid
+    point, and `tags` the set of hashtags. A missing `lang` becomes `und`.
+    """
+    posts = archive.select("id", *map(_resolved, columns))
+    # A step of its own: in one projection with a generator, nested columns would be read whole.
+    for name in columns:
+        if isinstance(name, str) and name in _PARSED:
+            posts = posts.withColumn(name, computed_once(F.col(name)))
+    return posts
 
 
 def distinct_posts(archive: DataFrame, *columns: Column | str) -> DataFrame:
@@ -66,6 +77,6 @@ def with_share(groups: DataFrame) -> DataFrame:
 
 
 def _resolved(column: Column | str) -> Column | str:
-    if isinstance(column, str) and column in DERIVED_COLUMNS:
-        return DERIVED_COLUMNS[column]().alias(column)
+    if isinstance(column, str) and column in _DERIVED:
+        return _DERIVED[column]().alias(column)
     return column

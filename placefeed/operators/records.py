@@ -37,4 +37,5 @@ def positions_at(records: DataFrame, moment: datetime) -> DataFrame:
 def record_line() -> Column:
     """A record as one printable line: `- 'VALUE' TOPIC OFFSET MILLIS`."""
     value = F.coalesce(F.make_valid_utf8(F.col("msg_value").cast("string")), F.lit("None"))
-    return F.format_string("- '%s' %s %d %d", value, "topic", "msg_offset", F.unix_millis("msg_time"))
+    millis = F.unix_millis("msg_time")
+    return F.format_string("- '%s' %s %d %d", value, "topic", "msg_offset", millis)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def adjacent_pairs(rows: DataFrame, keys: Sequence[str], item: Column, stretch: Column) -> DataFrame:
+def adjacent_pairs(
+    rows: DataFrame, keys: Sequence[str], item: Column, stretch: Column
+) -> DataFrame:
     """Each `item` of a key's sequence as `after`, with the next smaller one as `before`.
 
     This is `lag` for keys that may hold a large share of all rows. The sequence is cut into

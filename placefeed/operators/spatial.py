@@ -6,6 +6,8 @@ with the shapes near it. Points are rows with `lon` and `lat`.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +101,7 @@ def _cube(lon: Column, lat: Column, side_km: float) -> dict[str, Column]:
 def _outline_bands(countries: DataFrame) -> DataFrame:
     """For each band of latitude, the slice of every usable outline that reaches into it."""
     ring = F.col("outline")
-    finite = F.forall(ring, lambda vertex: F.abs(vertex["lon"]) + F.abs(vertex["lat"]) < float("inf"))
+    finite = F.forall(ring, lambda vertex: F.abs(vertex["lon"]) + F.abs(vertex["lat"]) < math.inf)
     edges = F.transform(
         ring, lambda vertex, i: F.struct(vertex.alias("a"), ring[(i + 1) % F.size(ring)].alias("b"))
     )

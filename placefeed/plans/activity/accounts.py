@@ -27,8 +27,9 @@ def profile_heavy_posters(archive: DataFrame, factor: float = 4) -> DataFrame:
     )
     is_heavy = F.col("posts") >= factor * all_posts / max(all_accounts, 1)
     heavy = materialize(accounts.where(is_heavy))
-    their_rows = archive.join(heavy, "author_id", "left_semi")
-    rhythm = _posting_rhythm(distinct_posts(their_rows, "author_id", "event_time").where(taken))
+    posts = distinct_posts(archive, "author_id", "event_time").where(taken)
+    seconds = posts.groupBy("author_id", "event_time").count()
+    rhythm = _posting_rhythm(materialize(seconds.join(heavy, "author_id", "left_semi")))
     return heavy.join(rhythm, "author_id").select(
         "author_id",
         "posts",
@@ -44,14 +45,14 @@ def heavy_posters(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_heavy_posters(read_table(spark, data_dir, "post_archive"))
 
 
-def _posting_rhythm(posts: DataFrame) -> DataFrame:
-    """Each account's `active_days`, and the exact `median_gap` in seconds between its posts.
+def _posting_rhythm(seconds: DataFrame) -> DataFrame:
+    """Each account's `active_days` and exact `median_gap`, from its count of posts per second.
 
     The median is taken from a histogram. Gaps that add up to a span of n seconds have fewer than
     sqrt(2n) + 1 different lengths, so it stays small even for the busiest account.
     """
-    seconds = posts.groupBy("author_id", "event_time").count()
-    steps = adjacent_pairs(seconds, ["author_id"], F.col("event_time"), period_no("event_time", DAY))
+    time = F.col("event_time")
+    steps = adjacent_pairs(seconds, ["author_id"], time, period_no(time, DAY))
     between_seconds = steps.select(
         "author_id",
         seconds_between("before", "after").alias("gap"),

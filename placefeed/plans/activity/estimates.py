@@ -7,11 +7,11 @@ archive needs no deduplication first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placefeed.functions.common import present
-from placefeed.functions.times import post_time, utc_day
+from placefeed.functions.times import utc_day
 from placefeed.job import Job
 from placefeed.operators.posts import distinct_posts, select_posts
 from placefeed.sources.files import read_table
@@ -67,17 +67,18 @@ def estimate_overlaps(country_sketches: DataFrame) -> DataFrame:
 
 def estimate_delays(archive: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """Per day of arrival, the median, 95th, 99th percentile and greatest delay of its posts."""
-    posts = distinct_posts(archive, utc_day("received_at").alias("received_day"), _delay_ms())
-    quantiles = F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], int(1 / rank_error))
+    delay_ms = F.unix_millis("received_at") - F.unix_millis("event_time")
+    quantiles = F.percentile_approx(delay_ms, [0.5, 0.95, 0.99], int(1 / rank_error))
     return (
-        posts.where(present("delay_ms"))
-        .groupBy("received_day")
+        distinct_posts(archive, "received_at", "event_time")
+        .where(present("event_time"))
+        .groupBy(utc_day("received_at").alias("received_day"))
         .agg(
             F.count("*").alias("posts"),
             quantiles[0].alias("p50_ms"),
             quantiles[1].alias("p95_ms"),
             quantiles[2].alias("p99_ms"),
-            F.max("delay_ms").alias("max_ms"),
+            F.max(delay_ms).alias("max_ms"),
         )
     )
 
@@ -99,7 +100,3 @@ def approx_country_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how late posts arrive, to choose how long live windows should wait."""
     return estimate_delays(read_table(spark, data_dir, "post_archive"))
-
-
-def _delay_ms() -> Column:
-    return (F.unix_millis("received_at") - F.unix_millis(post_time())).alias("delay_ms")

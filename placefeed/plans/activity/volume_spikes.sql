@@ -15,7 +15,9 @@ top_tags AS (
     SELECT country_code, hour_start, tag AS top_tag
     FROM post_tags
     GROUP BY country_code, hour_start, tag
-    QUALIFY row_number() OVER (PARTITION BY country_code, hour_start ORDER BY count(*) DESC, tag) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY country_code, hour_start ORDER BY count(*) DESC, tag
+    ) = 1
 )
 SELECT country_code, hour_start, n AS posts, day_before / 24 AS baseline, top_tag
 FROM compared LEFT JOIN top_tags USING (country_code, hour_start)

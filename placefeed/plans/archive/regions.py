@@ -16,7 +16,9 @@ from placefeed.sources.files import read_table
 from placefeed.storage import store
 
 
-def select_region(archive: DataFrame, box: Box = HOME_BOX, country: str = HOME_COUNTRY) -> DataFrame:
+def select_region(
+    archive: DataFrame, box: Box = HOME_BOX, country: str = HOME_COUNTRY
+) -> DataFrame:
     """The time, place and point of the country's posts, except those with a point off its box."""
     inside = archive.where(in_region(box, country))
     return distinct_posts(inside, "event_time", "place_name", "lon", "lat")

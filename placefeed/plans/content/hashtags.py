@@ -71,7 +71,8 @@ def group_tags(archive: DataFrame, min_posts: int = 2) -> DataFrame:
     groups = members.groupBy("root").agg(
         heaviest("tag", "posts").alias("lead_tag"), F.count("*").alias("group_size")
     )
-    return members.join(materialize(groups), "root").select("tag", "posts", "lead_tag", "group_size")
+    named = members.join(materialize(groups), "root")
+    return named.select("tag", "posts", "lead_tag", "group_size")
 
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

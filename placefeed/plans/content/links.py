@@ -13,7 +13,7 @@ from placefeed.sources.files import read_table
 
 
 def rank_link_hosts(archive: DataFrame, k: int = 10) -> DataFrame:
-    """Each day's `k` hosts by the accounts that link to them, so that one bot cannot lift a host."""
+    """Each day's `k` hosts by the accounts that link to them, so one bot cannot lift a host."""
     links = archive.withColumn("url", F.explode("entities.urls.expanded_url"))
     hosts = distinct_posts(links, "day", "author_id", link_host("url").alias("host"))
     counts = count_posts_and_authors(hosts.where(present("day", "host")), "day", "host")

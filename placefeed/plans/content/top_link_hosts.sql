@@ -7,7 +7,9 @@ hosts AS (
     WHERE day IS NOT NULL AND host <> ''
 ),
 counts AS (
-    SELECT day, host, count(DISTINCT author_id) AS authors, count(*) AS posts FROM hosts GROUP BY ALL
+    SELECT day, host, count(DISTINCT author_id) AS authors, count(*) AS posts
+    FROM hosts
+    GROUP BY ALL
 )
 SELECT day,
     row_number() OVER (PARTITION BY day ORDER BY authors DESC, posts DESC, host)::INTEGER AS rank,

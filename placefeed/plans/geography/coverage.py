@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placefeed.defaults import HOME_BOX
 from placefeed.functions.common import present
-from placefeed.functions.geo import Box, valid_point
+from placefeed.functions.geo import Box, on_earth, valid_point
 from placefeed.operators.posts import count_posts_and_authors, distinct_posts, with_share
 from placefeed.operators.selection import in_box
 from placefeed.operators.spatial import locate_in_outlines
@@ -50,6 +50,29 @@ def compare_with_borders(archive: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def grade_points(archive: DataFrame, countries: DataFrame) -> DataFrame:
+    """Posts with coordinates and their authors, by the app that sent them and by `verdict`.
+
+    The first verdict that applies is given: `zero` for (0, 0), `plausible` inside the tagged
+    country's box, `swapped` if it would be inside with the axes exchanged, `invalid`,
+    `unchecked` without a known country, or else `elsewhere`.
+    """
+    first, second = F.get("coordinates.coordinates", 0), F.get("coordinates.coordinates", 1)
+    box = Box(*map(F.col, Box._fields))
+    verdict = (
+        F.when((first == 0) & (second == 0), "zero")
+        .when(present("point") & box.contains(first, second), "plausible")
+        .when(on_earth(second, first) & box.contains(second, first), "swapped")
+        .when(F.isnull("point"), "invalid")
+        .when(F.isnull("west"), "unchecked")
+        .otherwise("elsewhere")
+    )
+    located = archive.where(present("coordinates")).withColumn("point", valid_point())
+    boxed = located.join(countries, F.col("place.country_code") == F.col("country_code"), "left")
+    posts = distinct_posts(boxed, "author_id", "source", verdict.alias("verdict"))
+    return count_posts_and_authors(posts, "source", "verdict")
+
+
 def geotag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts a day carry a point, a place, both or neither."""
     return count_geotags(read_table(spark, data_dir, "post_archive"))
@@ -64,3 +87,9 @@ def border_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where points lie by the countries' borders, against the country they are tagged with."""
     archive = read_table(spark, data_dir, "post_archive")
     return compare_with_borders(archive, read_table(spark, data_dir, "country_boxes"))
+
+
+def point_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which apps send points that are zero, swapped, invalid or far from the tagged country."""
+    archive = read_table(spark, data_dir, "post_archive")
+    return grade_points(archive, read_table(spark, data_dir, "country_boxes"))

@@ -24,11 +24,14 @@ def count_by_cell_and_day(
 ) -> DataFrame:
     """Posts and authors for each UTC day and grid cell."""
     posts = distinct_posts(archive, "author_id", "day", *grid_cell(cell_degrees))
-    cells = count_posts_and_authors(posts.where(present("cell_x", "day")), "day", "cell_x", "cell_y")
+    placed = posts.where(present("cell_x", "day"))
+    cells = count_posts_and_authors(placed, "day", "cell_x", "cell_y")
     return cells.where(F.col("authors") >= min_authors)
 
 
-def build_tiles(archive: DataFrame, max_zoom: int = 12, min_authors: int = MIN_AUTHORS) -> DataFrame:
+def build_tiles(
+    archive: DataFrame, max_zoom: int = 12, min_authors: int = MIN_AUTHORS
+) -> DataFrame:
     """Exact posts and authors for each tile at each zoom. Every zoom halves the tiles' side.
 
     Posts are counted once, per account and finest tile. Coarser tiles are read off those counts.

@@ -10,9 +10,13 @@ WITH distances AS (
         ON t.lat BETWEEN p.lat - 1 AND p.lat + 1
 ),
 nearest AS (
-    SELECT id, first(town_id ORDER BY km, town_id) AS town_id FROM distances WHERE km <= 25 GROUP BY id
+    SELECT id, first(town_id ORDER BY km, town_id) AS town_id
+    FROM distances
+    WHERE km <= 25
+    GROUP BY id
 )
-SELECT town_id, town, gazetteer.country_code, count(*) AS posts, count(DISTINCT author_id) AS authors
+SELECT town_id, town, gazetteer.country_code,
+    count(*) AS posts, count(DISTINCT author_id) AS authors
 FROM posts AS p LEFT JOIN nearest USING (id) LEFT JOIN gazetteer USING (town_id)
 WHERE p.lon IS NOT NULL
 GROUP BY ALL

@@ -31,7 +31,8 @@ def count_by_profile_town(archive: DataFrame, gazetteer: DataFrame) -> DataFrame
     Of several towns with that name the most populous is meant. Unmatched posts form one group.
     """
     spellings = F.array_append(F.coalesce("other_names", F.array()), F.col("town"))
-    names = gazetteer.withColumn("name", F.explode(spellings)).withColumn("name", search_name("name"))
+    spelled = gazetteer.withColumn("spelling", F.explode(spellings))
+    names = spelled.withColumn("name", search_name("spelling"))
     meanings = first_per_key(names, ["name"], F.desc_nulls_last("population"), "town_id")
 
     untagged = archive.where(F.isnull("place") & valid_point().isNull())

@@ -41,7 +41,9 @@ def find_centres(
     return _clusters(points, centres).select("centre_no", "lon", "lat", "posts", "squared_error")
 
 
-def settle_centres(points: DataFrame, centres: list[Point], k: int, tolerance: float) -> list[Point]:
+def settle_centres(
+    points: DataFrame, centres: list[Point], k: int, tolerance: float
+) -> list[Point]:
     """Go on until `k` centres all have points and lie within `tolerance` of their points' mean.
 
     MLlib promises neither. A missing centre is put on the point that is served worst.

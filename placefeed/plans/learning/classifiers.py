@@ -39,8 +39,9 @@ def train_and_label(posts: DataFrame, job: Job, test_from: datetime = TEST_FROM)
     classifier = TextClassifier.fit(posts.where(F.col("role") == "train"))
     if classifier is None:
         log.warning("no posts to train on, so nothing is predicted")
-        nothing = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return posts.select("id", "role").withColumns(nothing)
+        return posts.select("id", "role").withColumns(
+            {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        )
 
     model_path = job.path(f"models/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
     classifier.save(model_path)

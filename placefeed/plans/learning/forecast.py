@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placefeed.functions.common import present
-from placefeed.functions.times import HOUR, period_no, post_time
+from placefeed.functions.times import HOUR, period_no
 from placefeed.operators.posts import distinct_posts
 from placefeed.sources.files import read_table
 from placefeed.storage import materialize_measured
@@ -27,8 +27,8 @@ def forecast_day(
     which keeps the absolute error least.
     """
     first_hour = int(datetime.combine(day, time(), UTC).timestamp()) // HOUR
-    hour = (period_no(post_time(), HOUR) - first_hour).alias("hour")
-    posts = distinct_posts(archive, "country_code", hour)
+    hour = period_no("hour_start", HOUR) - first_hour
+    posts = distinct_posts(archive, "country_code", "hour_start").withColumn("hour", hour)
     counts, earliest = materialize_measured(
         posts.where(present("country_code") & (F.col("hour") < _HOURS))
         .groupBy("country_code", "hour")

@@ -23,8 +23,12 @@ from placefeed.storage import materialize, store
 _LINKS_AND_MENTIONS = r"(?i)https?://\S+|@\w+"
 # A word is paired with this many of the words after it, so work grows linearly with a text.
 _REACH = 8
-# Log-likelihood ratio against chance from which a pair of words counts as associated.
-_MIN_EVIDENCE = 9.0
+# A post with more words counts for less, or a few pasted walls of text would make a theme.
+_FULL_VOTE_WORDS = 25
+# Two words are associated from this many shared posts and this log-likelihood ratio on.
+_MIN_SHARED_POSTS = 3
+_MIN_EVIDENCE = 7.0
+_KEYWORDS = 10
 
 
 def post_words(archive: DataFrame) -> DataFrame:
@@ -43,18 +47,20 @@ def learn_themes(
     """
     edges = materialize(both_directions(_associations(posts, words_per_language, min_lift)))
     strengths = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
-    theme = Window.partitionBy("community")
-    leading = theme.orderBy(F.desc("strength"), "node").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
+    words = materialize(find_communities(edges).join(strengths, "node"))
+    strongest = F.sort_array(F.collect_list(F.struct("rank", "node")))["node"]
+    names = (
+        top_per_group(words, ["community"], max(_KEYWORDS, min_words), F.desc("strength"), "node")
+        .groupBy("community")
+        .agg(strongest.alias("strongest"))
+        .where(F.size("strongest") >= min_words)
     )
-    words = find_communities(edges).join(strengths, "node").select(
+    return words.join(names, "community").select(
         F.col("node").alias("word"),
         "strength",
-        F.first("node").over(leading).alias("theme"),
-        F.concat_ws(",", *(F.nth_value("node", n).over(leading) for n in range(1, 11))).alias("keywords"),
-        F.count("*").over(theme).alias("theme_words"),
+        F.get("strongest", 0).alias("theme"),
+        F.array_join(F.slice("strongest", 1, _KEYWORDS), ",").alias("keywords"),
     )
-    return words.where(F.col("theme_words") >= min_words).drop("theme_words")
 
 
 def assign_themes(posts: DataFrame, themes: DataFrame) -> DataFrame:
@@ -88,44 +94,48 @@ def post_themes(spark: SparkSession, data_dir: str, job: Job | None = None) -> D
     return share_themes(posts, store(learn_themes(posts), (job or Job.new(spark)).path("themes")))
 
 
-def _vocabulary(posts: DataFrame, words_per_language: int) -> DataFrame:
-    """Each language's commonest words, the `posts` with each and the `lang_posts` of all."""
+def _vocabulary(posts: DataFrame, words_per_language: int, min_lift: float) -> DataFrame:
+    """Each language's commonest words, numbered, with their count and `rate` of posts.
+
+    A word in more than one of `min_lift` posts cannot have that lift with any other.
+    """
     counts = (
         posts.select("lang", F.explode("words").alias("word"))
         .groupBy("lang", "word")
         .agg(F.count("*").alias("posts"))
+        .where(F.col("posts") >= _MIN_SHARED_POSTS)
+    )
+    return materialize(
+        top_per_group(counts, ["lang"], words_per_language, F.desc("posts"), "word")
+        .join(posts.groupBy("lang").count(), "lang")
+        .select("lang", "word", "posts", (F.col("posts") / F.col("count")).alias("rate"))
+        .where(F.col("rate") * min_lift <= 1)
+        .withColumn("entry", F.monotonically_increasing_id())
     )
-    commonest = top_per_group(counts, ["lang"], words_per_language, F.desc("posts"), "word")
-    return commonest.join(posts.groupBy("lang").agg(F.count("*").alias("lang_posts")), "lang")
 
 
 def _associations(posts: DataFrame, words_per_language: int, min_lift: float) -> DataFrame:
     """Edges between words of one language that share more posts than chance would give them."""
-    vocabulary = materialize(_vocabulary(posts, words_per_language))
-    in_order = Window.partitionBy("id").orderBy("word_no")
-    following = F.array(*(F.lead("word", step).over(in_order) for step in range(1, _REACH + 1)))
-    pairs = (
+    vocabulary = _vocabulary(posts, words_per_language, min_lift)
+    texts = (
         posts.select("id", "lang", F.posexplode("words").alias("word_no", "word"))
-        .join(vocabulary, ["lang", "word"], "left_semi")
-        .withColumn("following", following)
-        .select("lang", "word", F.explode("following").alias("other"))
-        .where(present("other"))
-        .groupBy(
-            "lang",
-            F.least("word", "other").alias("source"),
-            F.greatest("word", "other").alias("target"),
-        )
-        .agg(F.count("*").alias("weight"))
+        .join(vocabulary, ["lang", "word"])
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("word_no", "entry")))["entry"].alias("entries"))
     )
-    sources = vocabulary.select("lang", F.col("word").alias("source"), "posts")
-    targets = vocabulary.select(
-        "lang", F.col("word").alias("target"), (F.col("posts") / F.col("lang_posts")).alias("rate")
+    percent = F.least(F.lit(100), F.ceil(100 * _FULL_VOTE_WORDS / F.size("entries"))).alias("vote")
+    following = F.slice("entries", F.col("index") + 2, _REACH)
+    pairs = (
+        texts.select("entries", percent, F.posexplode("entries").alias("index", "one"))
+        .select("vote", "one", F.explode(following).alias("other"))
+        .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        .agg(F.floor(F.sum("vote") / 100).alias("weight"))
     )
     seen, expected = F.col("weight"), F.col("posts") * F.col("rate")
     evidence = seen * F.log(seen / expected) - (seen - expected)
     return (
-        pairs.where(seen > 2)
-        .join(sources, ["lang", "source"])
-        .join(targets, ["lang", "target"])
+        pairs.where(seen >= _MIN_SHARED_POSTS)
+        .join(vocabulary.select("entry", "word", "posts").toDF("a", "source", "posts"), "a")
+        .join(vocabulary.select("entry", "word", "rate").toDF("b", "target", "rate"), "b")
         .where((seen >= min_lift * expected) & (evidence >= _MIN_EVIDENCE))
     )

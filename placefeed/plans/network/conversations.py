@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placefeed.functions.common import present
 from placefeed.operators.graphs import trace_roots
 from placefeed.operators.posts import distinct_posts
 from placefeed.sources.files import read_table
@@ -46,23 +47,33 @@ def trace_threads(archive: DataFrame) -> DataFrame:
     """Each post's conversation: the post that began it, the steps up to that, and its size.
 
     A reply belongs to its parent only if that was collected and has a smaller id, which also
-    rules out cycles.
+    rules out cycles. Only posts that have replies are traced to their roots. The replies to one
+    post then learn the outcome in salted groups, since a viral post can have most of them.
     """
-    posts = materialize(distinct_posts(archive, "in_reply_to_status_id").toDF("node", "parent"))
-    links = posts.where(F.col("parent") < F.col("node")).join(
-        posts.select(F.col("node").alias("parent")), "parent", "left_semi"
+    parent = F.when(F.col("in_reply_to_status_id") < F.col("id"), F.col("in_reply_to_status_id"))
+    salt = F.pmod(F.xxhash64("id"), archive.sparkSession.sparkContext.defaultParallelism * 4)
+    posts = materialize(distinct_posts(archive, parent.alias("parent"))).withColumn("salt", salt)
+    siblings = materialize(posts.where(present("parent")).groupBy("parent", "salt").count())
+
+    named = siblings.select(F.col("parent").alias("id"))
+    parents = materialize(posts.join(named, "id", "left_semi").select("id", "parent"))
+    links = parents.join(parents.select(F.col("id").alias("parent")), "parent", "left_semi")
+    traced = trace_roots(links.withColumnRenamed("id", "node")).withColumnRenamed("node", "id")
+    ancestry = parents.join(traced, "id", "left").select(
+        F.col("id").alias("parent"),
+        F.coalesce("root", "id").alias("root_id"),
+        (F.coalesce("depth", F.lit(0)) + 1).cast("int").alias("depth"),
     )
-    replies = trace_roots(links)
-    sizes = materialize(replies.groupBy("root").agg((F.count("*") + 1).alias("thread_posts")))
-    roots = posts.join(replies, "node", "left_anti").select("node", F.col("node"), F.lit(0))
+    groups = materialize(siblings.join(ancestry, "parent"))
+    sizes = materialize(groups.groupBy("root_id").agg((F.sum("count") + 1).alias("thread_posts")))
     return (
-        replies.union(roots)
-        .join(sizes, "root", "left")
+        posts.join(sizes.toDF("id", "own_thread_posts"), "id", "left")
+        .join(groups.join(sizes, "root_id"), ["parent", "salt"], "left")
         .select(
-            F.col("node").alias("id"),
-            F.col("root").alias("root_id"),
-            F.col("depth").cast("int"),
-            F.coalesce("thread_posts", F.lit(1)).alias("thread_posts"),
+            "id",
+            F.coalesce("root_id", "id").alias("root_id"),
+            F.coalesce("depth", F.lit(0)).alias("depth"),
+            F.coalesce("thread_posts", "own_thread_posts", F.lit(1)).alias("thread_posts"),
         )
     )
 

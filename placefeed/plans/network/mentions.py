@@ -24,20 +24,21 @@ class MentionGraph(NamedTuple):
 
 def mention_graph(archive: DataFrame) -> MentionGraph:
     """The accounts that post or are mentioned, and the mentions between different ones."""
-    named = archive.where(present("author.screen_name")).withColumn(
-        "mentioned", F.explode_outer("entities.user_mentions.screen_name")
+    posts = archive.where(present("author.screen_name")).select(
+        "id",
+        F.lower("author.screen_name").alias("source"),
+        F.col("entities.user_mentions.screen_name").alias("names"),
     )
-    source = F.lower("author.screen_name")
     # Rows with a null target keep the authors who mention nobody else.
-    target = F.nullif(F.lower("mentioned"), source)
+    target = F.nullif(F.lower("name"), "source").alias("target")
     mentions = materialize(
-        distinct_posts(named, source.alias("source"), target.alias("target"))
+        distinct_posts(posts.withColumn("name", F.explode_outer("names")), "source", target)
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
     ends = mentions.select(F.posexplode(F.array("source", "target")).alias("is_target", "node"))
-    accounts = ends.where(present("node")).groupBy("node").agg(F.sum("is_target").alias("mentioners"))
-    return MentionGraph(accounts, mentions.where(present("target")))
+    accounts = ends.groupBy("node").agg(F.sum("is_target").alias("mentioners"))
+    return MentionGraph(accounts.where(present("node")), mentions.where(present("target")))
 
 
 def rank_accounts(archive: DataFrame, iterations: int = 20) -> DataFrame:
@@ -71,7 +72,7 @@ def group_accounts(archive: DataFrame) -> DataFrame:
     An account that neither mentions nor is mentioned is a community of one.
     """
     graph = mention_graph(archive)
-    communities = find_communities(both_directions(graph.edges))
+    communities = find_communities(materialize(both_directions(graph.edges)))
     members = materialize(
         relabel(graph.accounts.withColumn("label", F.col("node")), communities, "label")
     )

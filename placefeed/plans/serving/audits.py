@@ -1,19 +1,22 @@
-"""Checks on what the serving table holds, and on what its key and filter leave out."""
+"""Checks on what the serving table holds, and on what its key, filter and widths leave out."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import chain
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placefeed.defaults import HOME_COUNTRY
 from placefeed.functions.common import present
 from placefeed.functions.times import utc_day
-from placefeed.operators.flattening import FLAT_PATHS, serving_rows
-from placefeed.operators.parsing import parse_posts
+from placefeed.operators.flattening import FLAT_PATHS, scalar_rows, serving_rows
+from placefeed.operators.parsing import country_payloads
 from placefeed.operators.posts import count_posts_and_authors, distinct_posts, with_share
 from placefeed.operators.ranking import first_per_key
 from placefeed.operators.records import sent_order
 from placefeed.operators.selection import in_country, with_profile_location
+from placefeed.schema import SERVING_WIDTHS
 from placefeed.sources.files import read_table
 from placefeed.sources.topics import stored_topic
 
@@ -23,7 +26,7 @@ COMPARED_COLUMNS = ("event_time", "screen_name", "text", "country", "location")
 
 def reconcile(records: DataFrame, serving: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
     """The country's ids that are `missing` from the table, `extra` in it or whose row `differs`."""
-    posts = parse_posts(records, "msg_value", FLAT_PATHS).where(in_country(country))
+    posts = country_payloads(records, country, FLAT_PATHS)
     candidates = serving_rows(posts, "id", sent_order().alias("position"))
     values = F.struct(*COMPARED_COLUMNS)
     expected = first_per_key(candidates.where(present("id", "event_time")), ["id"], "position")
@@ -67,6 +70,37 @@ def compare_filters(archive: DataFrame, country: str = HOME_COUNTRY) -> DataFram
     return with_share(count_posts_and_authors(posts, "by_place", "by_profile"))
 
 
+def size_columns(archive: DataFrame, coverage: float = 0.99) -> DataFrame:
+    """Per serving column, the values that its width cuts and the width that would spare most.
+
+    `needed_width` is the least that fits the `coverage` share of the non-null values.
+    """
+    lengths = scalar_rows(archive, "id").where(present("event_time")).select(
+        "id", *(F.length(name).alias(name) for name in SERVING_WIDTHS)
+    )
+    histogram = (
+        lengths.distinct()
+        .unpivot("id", list(SERVING_WIDTHS), "column_name", "length")
+        .where(present("length"))
+        .groupBy("column_name", "length")
+        .count()
+    )
+    column = Window.partitionBy("column_name")
+    covered = F.sum("count").over(column.orderBy("length")) / F.sum("count").over(column)
+    widths = F.create_map(*map(F.lit, chain(*SERVING_WIDTHS.items())))
+    length = F.col("length")
+    return (
+        histogram.withColumns({"covered": covered, "width": widths[F.col("column_name")]})
+        .groupBy("column_name", "width")
+        .agg(
+            F.sum("count").alias("filled"),
+            F.sum(F.when(length > F.col("width"), F.col("count")).otherwise(0)).alias("cut"),
+            F.min(F.when(F.col("covered") >= coverage, length)).alias("needed_width"),
+            F.max(length).alias("longest"),
+        )
+    )
+
+
 def serving_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home country's posts on which the serving table and the topic disagree."""
     serving = read_table(spark, data_dir, "serving_by_id")
@@ -81,3 +115,8 @@ def time_key_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_filter_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far selecting the home country by place and by profile location agree."""
     return compare_filters(read_table(spark, data_dir, "post_archive"))
+
+
+def width_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values each serving column cuts, and how wide it must be to fit 99% of them."""
+    return size_columns(read_table(spark, data_dir, "post_archive"))

@@ -77,7 +77,9 @@ def serving_table_rebuild(spark: SparkSession, data_dir: str, job: Job | None =
     return rebuild_table(read_table(spark, data_dir, "post_archive"), table)
 
 
-def serving_backfill_upsert(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
+def serving_backfill_upsert(
+    spark: SparkSession, data_dir: str, job: Job | None = None
+) -> DataFrame:
     """Bring the id-keyed serving table up to date from the archive, and say what changed."""
     table = FolderTable(spark, (job or Job.new(spark)).path("serving"), SERVING_BY_ID)
     table.create(read_table(spark, data_dir, "serving_by_id"))

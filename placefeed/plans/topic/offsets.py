@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placefeed.functions.times import HOUR, period_no
 from placefeed.operators.records import PARTITION, committed_positions
 from placefeed.operators.sequences import adjacent_pairs
 from placefeed.sources.files import read_table
@@ -78,6 +79,24 @@ def measure_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def find_rewinds(commits: DataFrame) -> DataFrame:
+    """Each commit below the group's previous one. Of simultaneous commits the greatest counts."""
+    reader = ["group_name", *PARTITION]
+    greatest = F.max("next_offset").alias("next_offset")
+    moments = commits.groupBy(*reader, "committed_at").agg(greatest)
+    steps = adjacent_pairs(
+        moments, reader, F.struct("committed_at", "next_offset"), period_no("committed_at", HOUR)
+    )
+    previous, current = F.col("before.next_offset"), F.col("after.next_offset")
+    return steps.where(current < previous).select(
+        *reader,
+        "after.committed_at",
+        previous.alias("from_offset"),
+        current.alias("to_offset"),
+        (previous - current).alias("offsets_back"),
+    )
+
+
 def partition_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each partition of each topic ends, and how much it holds."""
     return summarize_partitions(read_table(spark, data_dir, "topic_records"))
@@ -94,5 +113,10 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_lag(records, read_table(spark, data_dir, "offset_commits"))
 
 
+def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When consumer groups went back in a partition, which explains repeats downstream."""
+    return find_rewinds(read_table(spark, data_dir, "offset_commits"))
+
+
 def _block(offset: str) -> Column:
     return F.shiftright(offset, _BLOCK_BITS).alias("block")

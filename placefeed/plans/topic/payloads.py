@@ -1,14 +1,16 @@
-"""Audits of the payloads: whether they all arrived, and whether the schema still fits them."""
+"""Audits of the payloads: what arrives, how often, and whether the schema still fits it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import StructType
 
-from placefeed.functions.common import present
-from placefeed.operators.parsing import parse_json, parse_posts
-from placefeed.schema import LONG, PAYLOAD, STRING, fields_of, post_column, record
+from placefeed.functions.common import computed_once, present
+from placefeed.functions.times import seconds_between, utc_day, utc_hour
+from placefeed.operators.flattening import FLAT_PATHS, serving_rows
+from placefeed.operators.parsing import is_blank, parse_json, parse_posts
+from placefeed.schema import LONG, NOTICE, PAYLOAD, SERVING_BY_TIME, fields_of, record
 from placefeed.sources.files import read_table
 from placefeed.sources.topics import stored_topic
 
@@ -17,40 +19,31 @@ DECLARED_PATHS = [
     *PAYLOAD.fieldNames(),
     *(f"{name}.{child}" for name, kind in _OBJECTS.items() for child in kind.fieldNames()),
 ]
-# Read as a string, a JSON value of any type is kept as text, and only a JSON null is null.
-_ANY_OBJECT = MapType(STRING, STRING)
 
 
 def count_paths(records: DataFrame) -> DataFrame:
     """How often and when posts carried each key, at the top and inside the declared objects.
 
-    Payloads come in few shapes. They are counted by shape, and only the shapes are taken apart
-    into their dozens of keys.
+    Payloads are read without a schema here, since the point is to see what the schema drops.
     """
-    schema = record(id=LONG, **dict.fromkeys(_OBJECTS, _ANY_OBJECT))
-    posts = parse_json(records, "msg_value", schema).where(present("id"))
-    shape = F.concat(
-        _keys(F.from_json(F.col("msg_value").cast("string"), _ANY_OBJECT), ""),
-        *(_keys(F.col(post_column(name)), f"{name}.") for name in _OBJECTS),
-    )
-    shapes = (
-        posts.select(shape.alias("shape"), "msg_time")
-        .groupBy("shape")
-        .agg(
-            F.count("*").alias("records"),
-            F.min("msg_time").alias("first_seen"),
-            F.max("msg_time").alias("last_seen"),
-        )
+    document = computed_once(F.try_parse_json(F.col("msg_value").cast("string")))
+    posts = records.select("msg_time", document.alias("document")).where(
+        F.schema_of_variant(F.try_variant_get("document", "$.id", "variant")) == "BIGINT"
     )
+    prefixes = {"$": ""} | {f"$.{name}": f"{name}." for name in _OBJECTS}
+    objects = (F.try_variant_get("document", path, "map<string,variant>") for path in prefixes)
+    members = posts.select("msg_time", F.posexplode(F.array(*objects)).alias("object_no", "object"))
+    path = F.concat(F.get(F.lit(list(prefixes.values())), "object_no"), "key")
     return (
-        shapes.select(F.inline("shape"), "records", "first_seen", "last_seen")
+        members.select("msg_time", "object_no", F.explode("object"))
+        .withColumn("path", path)
         .groupBy("path")
         .agg(
             F.col("path").isin(DECLARED_PATHS).alias("declared"),
-            F.sum("records").alias("records"),
-            F.sum(F.when(F.col("has_value"), F.col("records")).otherwise(0)).alias("filled"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
+            F.count("*").alias("records"),
+            F.count_if(~F.is_variant_null("value")).alias("filled"),
+            F.min("msg_time").alias("first_seen"),
+            F.max("msg_time").alias("last_seen"),
         )
     )
 
@@ -70,6 +63,61 @@ def trace_deliveries(lines: DataFrame, records: DataFrame) -> DataFrame:
     return posts.where(F.col("landed") > 0)
 
 
+def count_line_kinds(lines: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival, the feed's lines by kind and the greatest count in a rate notice."""
+    kinds = {
+        "blank": is_blank("payload"),
+        "malformed": ~F.col("readable"),
+        "posts": present("id"),
+        "deletions": present("delete.status.id"),
+        "rate_notices": present("limit.track"),
+        "other": F.lit(True),
+    }
+    kind = F.coalesce(*(F.when(applies, name) for name, applies in kinds.items()))
+    return (
+        parse_json(lines, "payload", record(id=LONG, **fields_of(NOTICE)))
+        .withColumn("kind", kind)
+        .groupBy(utc_hour("received_at").alias("hour_start"))
+        .agg(
+            F.count("*").alias("lines"),
+            *(F.count_if(F.col("kind") == name).alias(name) for name in kinds),
+            F.max("limit.track").alias("most_withheld"),
+        )
+    )
+
+
+def measure_resends(records: DataFrame) -> DataFrame:
+    """By the UTC day on which posts were first sent: how many came again, changed, and how late.
+
+    A post has changed if its copies differ in a column of the serving table.
+    """
+    posts = parse_posts(records, "msg_value", FLAT_PATHS).where(present("id"))
+    content = F.md5(F.to_json(F.struct(*SERVING_BY_TIME.columns)))
+    copies = serving_rows(posts, "id", "msg_time").withColumn("content", content)
+    per_post = copies.groupBy("id").agg(
+        utc_day(F.min("msg_time")).alias("day"),
+        (F.count("*") > 1).alias("resent"),
+        (F.min("content") != F.max("content")).alias("changed"),
+        seconds_between(F.min("msg_time"), F.max("msg_time")).alias("seconds"),
+    )
+    return per_post.groupBy("day").agg(
+        F.count("*").alias("posts"),
+        F.count_if("resent").alias("resent"),
+        F.count_if("changed").alias("changed"),
+        F.max("seconds").alias("longest_seconds"),
+    )
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the feed delivered in each hour: posts, notices, keep-alives and damaged lines."""
+    return count_line_kinds(read_table(spark, data_dir, "feed_lines"))
+
+
+def resend_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a post its copies reach the topic, to choose how long to remember ids."""
+    return measure_resends(stored_topic(data_dir).read(spark))
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that payloads really carry, and whether the declared schema reads them."""
     return count_paths(stored_topic(data_dir).read(spark))
@@ -79,15 +127,3 @@ def feed_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed posts reached the topic never, once or several times."""
     lines = read_table(spark, data_dir, "feed_lines")
     return trace_deliveries(lines, stored_topic(data_dir).read(spark))
-
-
-def _keys(members: Column, prefix: str) -> Column:
-    """The `(path, has_value)` of each member of an object; none if it is no object."""
-    described = F.transform(
-        F.map_entries(members),
-        lambda member: F.struct(
-            F.concat(F.lit(prefix), member["key"]).alias("path"),
-            member["value"].isNotNull().alias("has_value"),
-        ),
-    )
-    return F.coalesce(described, F.array())

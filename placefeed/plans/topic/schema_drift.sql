@@ -1,6 +1,7 @@
 WITH objects AS (
     SELECT msg_time, unnest(['', 'user.', 'place.', 'coordinates.', 'entities.']) AS prefix,
-        unnest([doc, doc -> 'user', doc -> 'place', doc -> 'coordinates', doc -> 'entities']) AS body
+        unnest([doc, doc -> 'user', doc -> 'place', doc -> 'coordinates', doc -> 'entities'])
+            AS body
     FROM topic_payloads
     WHERE id IS NOT NULL
 ),

@@ -90,6 +90,8 @@ PAYLOAD = record(
     filter_level=STRING,
     lang=STRING,
 )
+# The feed's other messages: a post has been withdrawn, or posts were withheld by a rate limit.
+NOTICE = record(delete=record(status=record(id=LONG)), limit=record(track=LONG))
 
 
 def post_column(payload_field: str) -> str:

@@ -18,7 +18,7 @@ from placefeed.schema import SERVING_BY_ID, SERVING_BY_TIME, TABLES
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sinks.jdbc_table import Database, JdbcTable
 from placefeed.sinks.keyed import KeyedTable
-from placefeed.sources.files import stream_parquet, stream_text
+from placefeed.sources.files import read_parquet, stream_parquet, stream_text
 from placefeed.sources.topics import FolderTopic, KafkaTopic, Topic
 
 PASSWORD_VARIABLE = "PLACEFEED_RDBMS_PASSWORD"
@@ -49,6 +49,7 @@ class Settings:
     sample_fraction: float = 0.1
     sample_seed: int = 42
     separator: str = ","
+    quote: str | None = None
     positions: Mapping[str, int] = field(default_factory=defaults.DELIMITED_POSITIONS.copy)
 
     kafka_servers: str | None = None
@@ -97,11 +98,11 @@ class Settings:
 
     def archive(self, spark: SparkSession) -> DataFrame:
         """The post archive."""
-        return spark.read.schema(TABLES["post_archive"]).parquet(self._required("archive_path"))
+        return read_parquet(spark, self.required("archive_path"), TABLES["post_archive"])
 
     def feed(self, spark: SparkSession, table: str = "feed_lines") -> DataFrame:
         """The landed lines as a stream shaped like `feed_lines` or `delimited_lines`."""
-        path, schema = self._required("feed_path"), TABLES[table]
+        path, schema = self.required("feed_path"), TABLES[table]
         if self.feed_format == "parquet":
             return stream_parquet(spark, path, schema)
         return stream_text(spark, path).withColumnRenamed("payload", schema.fieldNames()[-1])
@@ -122,7 +123,7 @@ class Settings:
         """The input topic or another one, on Kafka if servers are set and else in a folder."""
         name = name or self.kafka_input_topic
         if self.kafka_servers is None:
-            folder = self._required("topics_folder", instead="kafka_servers")
+            folder = self.required("topics_folder", instead="kafka_servers")
             return FolderTopic(f"{folder}/{name}", name)
         client_options = {
             variable.removeprefix(KAFKA_VARIABLE_PREFIX).lower().replace("_", "."): value
@@ -142,18 +143,19 @@ class Settings:
         """The serving table, in the database if a URL is set and else in a folder."""
         layout = _LAYOUTS[self.table_key]
         if self.rdbms_url is None:
-            folder = self._required("tables_folder", instead="rdbms_url")
+            folder = self.required("tables_folder", instead="rdbms_url")
             return FolderTable(spark, f"{folder}/{self.rdbms_table}", layout)
         database = Database(
             url=self.rdbms_url,
-            driver_class=self._required("rdbms_driver"),
+            driver_class=self.required("rdbms_driver"),
             user=self.rdbms_user,
             password=os.environ.get(PASSWORD_VARIABLE),
             connections=self.rdbms_connections,
         )
         return JdbcTable(spark, database, self.rdbms_table, layout, stage=f"stage_{writer}")
 
-    def _required(self, name: str, instead: str | None = None) -> str:
+    def required(self, name: str, instead: str | None = None) -> str:
+        """The value of an optional setting that the job at hand cannot do without."""
         value = getattr(self, name)
         if value is None:
             raise SettingsError(f"set {instead} or {name}" if instead else f"{name} is not set")

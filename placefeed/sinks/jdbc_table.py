@@ -123,7 +123,8 @@ class JdbcTable:
     def replace(self, rows: DataFrame) -> None:
         self.create()
         self._fill_stage(rows.select(*self.layout.columns))
-        self._execute(f"DELETE FROM {self.name}", f"DELETE FROM {self._origin}", self._insert_rows())
+        emptying = (f"DELETE FROM {table}" for table in (self.name, self._origin))
+        self._execute(*emptying, self._insert_rows())
 
     def upsert(self, rows: DataFrame) -> None:
         self._fill_stage(rows.select(*self.layout.columns))
@@ -173,7 +174,8 @@ class JdbcTable:
     def _declaration(self, table: str) -> str:
         types: Mapping[str, str] = self._types
         if table == self._origin:
-            types = {self._key_name: types[self._key_name]} | dict.fromkeys(POSITION_FIELDS, "BIGINT")
+            position = dict.fromkeys(POSITION_FIELDS, "BIGINT")
+            types = {self._key_name: types[self._key_name], **position}
         columns = ", ".join(f"{self._quoted(name)} {kind}" for name, kind in types.items())
         return f"CREATE TABLE {table} ({columns}, PRIMARY KEY ({self._key}))"
 
@@ -192,13 +194,15 @@ class JdbcTable:
         return f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {values} FROM {self._stage}"
 
     def _insert_origins(self, values: str) -> str:
-        return f"INSERT INTO {self._origin} SELECT DISTINCT {self._key}, {values} FROM {self._stage}"
+        origins = f"SELECT DISTINCT {self._key}, {values} FROM {self._stage}"
+        return f"INSERT INTO {self._origin} {origins}"
 
     def _staged_is_earlier(self, fields: Sequence[str]) -> str:
         staged, held = (f"{table}.{self._quoted(fields[0])}" for table in (self._stage, "o"))
         if len(fields) == 1:
             return f"{staged} < {held}"
-        return f"({staged} < {held} OR ({staged} = {held} AND {self._staged_is_earlier(fields[1:])}))"
+        on_a_tie = self._staged_is_earlier(fields[1:])
+        return f"({staged} < {held} OR ({staged} = {held} AND {on_a_tie}))"
 
     def _quoted(self, *columns: str) -> str:
         return ", ".join(f"{self._quote}{name}{self._quote}" for name in columns)

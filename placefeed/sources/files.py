@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from placefeed.schema import TABLES
+from placefeed.storage import is_file
 
 # A backlog is worked off in micro-batches of this many input bytes for each core.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -21,8 +20,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in `schema.TABLES`, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """One of the tables in `schema.TABLES`."""
+    return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,11 +29,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder with exactly the declared columns, however it is partitioned."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet file or folder as a stream."""
-    return _reader(spark, files_per_batch).schema(schema).parquet(_file_or_folder(path))
+    """`read_parquet` as a stream."""
+    if is_file(spark, path):
+        # A stream accepts a single file only as the match of a glob.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return _reader(spark, files_per_batch).schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -61,8 +68,3 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
         return reader.option("maxFilesPerTrigger", files_per_batch)
     cores = spark.sparkContext.defaultParallelism
     return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-
-
-def _file_or_folder(path: str) -> str:
-    """A stream accepts a single file only as a glob, and the glob matches a folder as well."""
-    return re.sub(r"\.parquet$", "[.]parquet", path)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from placefeed import defaults
 from placefeed.schema import TABLES
-from placefeed.sources.files import stream_parquet, table_path
+from placefeed.sources.files import read_parquet, stream_parquet, table_path
 
 _ORIGIN_HEADER = "origin_offset"
 
@@ -33,7 +33,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
         """The records stored so far, optionally only those sent from `since` on."""
-        records = self._own(spark.read.schema(TABLES["topic_records"]).parquet(self.path))
+        records = self._own(read_parquet(spark, self.path, TABLES["topic_records"]))
         return records if since is None else records.where(F.col("msg_time") >= since)
 
     def stream(self, spark: SparkSession) -> DataFrame:

@@ -86,6 +86,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return file_system.exists(marker)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names directly under `path`, or none if it does not exist."""
     file_system, folder = _locate(spark, path)

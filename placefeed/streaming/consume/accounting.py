@@ -22,7 +22,9 @@ def logged_batches(spark: SparkSession, job: Job) -> BatchFolders:
     return BatchFolders(spark, job.path("log"), LOG_ENTRY)
 
 
-def log_batches(records: DataFrame, job: Job, country: str = defaults.HOME_COUNTRY) -> StreamingQuery:
+def log_batches(
+    records: DataFrame, job: Job, country: str = defaults.HOME_COUNTRY
+) -> StreamingQuery:
     """Log how many records each batch reads from each partition, and how many are the country's."""
     log = logged_batches(records.sparkSession, job)
 

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from placefeed import defaults
 from placefeed.job import Job
 from placefeed.operators.flattening import FLAT_PATHS, flatten_posts
-from placefeed.operators.parsing import parse_posts
-from placefeed.operators.selection import in_country
+from placefeed.operators.parsing import country_payloads
 from placefeed.sinks.batch_folders import BatchFolders
 from placefeed.sources.topics import stored_topic
 from placefeed.streaming.runner import for_each_batch
@@ -17,8 +16,7 @@ from placefeed.streaming.runner import for_each_batch
 
 def preview_rows(records: DataFrame, country: str = defaults.HOME_COUNTRY) -> DataFrame:
     """A country's payloads as the flat columns without the text. Nothing else is checked."""
-    posts = parse_posts(records, "msg_value", FLAT_PATHS).where(in_country(country))
-    return flatten_posts(posts).drop("text")
+    return flatten_posts(country_payloads(records, country, FLAT_PATHS)).drop("text")
 
 
 def show_batches(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
@@ -11,8 +11,7 @@ from placefeed import defaults
 from placefeed.functions.common import present
 from placefeed.job import Job
 from placefeed.operators.flattening import FLAT_PATHS, flatten_posts
-from placefeed.operators.parsing import parse_posts
-from placefeed.operators.selection import in_country
+from placefeed.operators.parsing import country_payloads
 from placefeed.schema import FLOAT, LONG, STRING, record
 from placefeed.sources.topics import FolderTopic, Topic, stored_topic
 from placefeed.streaming.runner import publish
@@ -30,9 +29,11 @@ RESULT_MESSAGE = record(
 )
 
 
-def republish_flat(records: DataFrame, keep: Column, results: Topic, job: Job) -> StreamingQuery:
-    """Publish each selected post as a JSON object with every key of `RESULT_MESSAGE`."""
-    posts = parse_posts(records, "msg_value", FLAT_PATHS).where(present("id") & keep)
+def republish_flat(
+    records: DataFrame, results: Topic, job: Job, country: str = defaults.HOME_COUNTRY
+) -> StreamingQuery:
+    """Publish each of a country's posts as a JSON object with every key of `RESULT_MESSAGE`."""
+    posts = country_payloads(records, country, FLAT_PATHS).where(present("id"))
     origin = ["partition_no", "msg_offset", "msg_time"]
     message = F.to_json(F.struct(*RESULT_MESSAGE.fieldNames()), {"ignoreNullFields": "false"})
     messages = flatten_posts(posts, "id", *origin).select(message.alias("payload"), *origin)
@@ -50,5 +51,5 @@ def publish_results(spark: SparkSession, data_dir: str, job: Job | None = None)
     job = job or Job.new(spark)
     records = stored_topic(data_dir).stream(spark)
     results = FolderTopic(job.path("topic"), defaults.RESULTS_TOPIC)
-    republish_flat(records, in_country(defaults.HOME_COUNTRY), results, job).awaitTermination()
+    republish_flat(records, results, job).awaitTermination()
     return decode_results(results.read(spark))

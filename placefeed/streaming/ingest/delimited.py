@@ -21,9 +21,10 @@ def delimited_posts(
     country: str = defaults.HOME_COUNTRY,
     separator: str = ",",
     positions: Mapping[str, int] = defaults.DELIMITED_POSITIONS,
+    quote: str | None = None,
 ) -> DataFrame:
     """One country's lines in the serving columns. Missing fields and bad times become null."""
-    fields = parse_delimited(lines, "line", positions, separator)
+    fields = parse_delimited(lines, "line", positions, separator, quote)
     posts = fields.where(F.col("country_code") == country).withColumn("event_time", post_time())
     return posts.select("line_id", *SERVING_BY_TIME.columns)
 
@@ -32,3 +33,9 @@ def delimited_country_feed(spark: SparkSession, data_dir: str, job: Job | None =
     """Pick the home country's posts out of comma-separated lines, field by position."""
     posts = delimited_posts(stream_table(spark, data_dir, "delimited_lines"))
     return run_to_files(posts, job or Job.new(spark), "posts")
+
+
+def quoted_country_feed(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
+    """The delimited feed read as CSV, which recovers the posts whose quoted text has commas."""
+    posts = delimited_posts(stream_table(spark, data_dir, "delimited_lines"), quote='"')
+    return run_to_files(posts, job or Job.new(spark), "posts")

@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from placefeed import defaults
 from placefeed.functions.common import present
 from placefeed.job import Job
-from placefeed.operators.parsing import parse_posts
+from placefeed.operators.parsing import country_payloads
 from placefeed.operators.posts import select_posts
 from placefeed.operators.ranking import first_per_key
 from placefeed.operators.records import sent_order
-from placefeed.operators.selection import in_country
 from placefeed.operators.sentiment import score_posts
 from placefeed.schema import DOUBLE, LONG, TIMESTAMP, Layout, record
 from placefeed.sinks.folder_table import FolderTable
@@ -42,10 +41,8 @@ def follow_mood(
     other's score is taken back out of its hour.
     """
     scores = FolderTable(records.sparkSession, job.path("state/scores"), _SCORES)
-    parsed = parse_posts(records, "msg_value", ["id", "created_at", "text", "place.country_code"])
-    posts = select_posts(
-        parsed.where(in_country(country)), "hour_start", sent_order().alias("position"), "text"
-    ).where(present("id", "hour_start"))
+    parsed = country_payloads(records, country, ["id", "created_at", "text"])
+    posts = select_posts(parsed, "hour_start", sent_order().alias("position"), "text")
     totals = [
         *(F.sum(name).alias(name) for name in _SUMS),
         F.try_divide(F.sum("total_score"), F.sum("posts")).alias("mean_score"),
@@ -60,7 +57,7 @@ def follow_mood(
             accumulate(hours, _signed_counts(changes), batch_id, totals, F.col("posts") == 0)
             scores.upsert(changes.where(F.col("sign") > 0))
 
-    return for_each_batch(posts, update, job)
+    return for_each_batch(posts.where(present("id", "hour_start")), update, job)
 
 
 def sentiment_stream(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:

@@ -63,12 +63,16 @@ def reply_pairs_stream(spark: SparkSession, data_dir: str, job: Job | None = Non
 
 
 def _pairs(replies: DataFrame, parents: DataFrame, within_seconds: int) -> DataFrame:
+    """A reply falls in its parent's slot of time or the next, which spreads out the join."""
+    slot = F.floor(F.col("second") / within_seconds)
     answered = parents.select(
+        F.explode(F.array(slot, slot + 1)).alias("slot"),
         F.col("id").alias("parent_id"),
         F.col("author_id").alias("parent_author_id"),
         F.col("second").alias("parent_second"),
     )
-    pairs = replies.where(F.col("parent_id") != F.col("id")).join(answered, "parent_id")
+    answers = replies.where(F.col("parent_id") != F.col("id")).withColumn("slot", slot)
+    pairs = answers.join(answered, ["parent_id", "slot"])
     return pairs.select(
         F.col("id").alias("reply_id"),
         "parent_id",

@@ -18,7 +18,9 @@ from placefeed.streaming.runner import for_each_batch
 from placefeed.streaming.state import skip_replay, without_copies
 
 SESSIONS = Layout(
-    record(author_id=LONG, session_start=TIMESTAMP, session_end=TIMESTAMP, posts=LONG, replies=LONG),
+    record(
+        author_id=LONG, session_start=TIMESTAMP, session_end=TIMESTAMP, posts=LONG, replies=LONG
+    ),
     key=("author_id", "session_start"),
 )
 

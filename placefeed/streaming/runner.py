@@ -14,12 +14,14 @@ from placefeed.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-# State lives on the executors' disks rather than their heaps, and a commit uploads only changes.
+# State lives on the executors' disks rather than their heaps, a commit uploads only changes, and
+# a write does not first look its key up just to keep a count of rows.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -3,27 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placefeed.functions.common import present
 from placefeed.job import Job
-from placefeed.operators.parsing import parse_json
-from placefeed.schema import LONG, SERVING_BY_ID, record
+from placefeed.operators.parsing import may_hold_string, parse_json
+from placefeed.schema import NOTICE, SERVING_BY_ID
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sinks.keyed import KeyedTable
 from placefeed.sources.files import read_table, stream_table
 from placefeed.streaming.runner import for_each_batch
 
-DELETION_NOTICE = record(delete=record(status=record(id=LONG)))
-
 
 def withdrawn_ids(lines: DataFrame) -> DataFrame:
     """The `id` named by each deletion notice among the feed lines."""
-    # A notice has its key spelled out or written with escapes. Most posts need not be parsed.
-    payload = F.col("payload")
-    candidates = lines.where(payload.contains('"delete"') | payload.contains(r"\u00"))
-    notices = parse_json(candidates, "payload", DELETION_NOTICE)
+    candidates = lines.where(may_hold_string("payload", "delete"))
+    notices = parse_json(candidates, "payload", NOTICE)
     return notices.select("delete.status.id").where(present("id"))
 
 

@@ -38,6 +38,7 @@ POINTS = [
     [180.0, 10.0],
     [-179.99, 10.0],
     [12.0, 90.0],
+    [50.5, 30.5],
     [0.0, 0.0],
 ]
 BAD_POINTS = [None, None, [], [30.0], [None, 50.0], [50.0, 130.0], [180.5, 0.0]]
@@ -53,7 +54,8 @@ LINKS = [
     " http://four.example",
     None,
 ]
-LOCATIONS = ["UA", "UA", "ua", "UA ", " twin , Someland", "ІНША", ",Twin", "", "x" * 50, "😀" * 51, None]
+LOCATIONS = ["UA", "UA", "ua", "UA ", " twin , X", "ІНША", ",Twin", "", "x" * 50, "😀" * 51, None]
+RULES = ["btc,#eth,ada", " ADA , ada,,", "#", "##eth", "eth", "a b", "київ", "", None, "no"]
 
 
 def awkward_tables() -> dict[str, list[dict[str, Any]]]:
@@ -91,10 +93,7 @@ def awkward_tables() -> dict[str, list[dict[str, Any]]]:
             [("good", 1), ("GOOD", 3), ("good", None), ("bad", -2), ("Добре", 5), ("муки́", -5)]
             + [("a b", 4), (None, 2), ("eth", None), ("", 1)],
         ),
-        "track_rules": _numbered(
-            ["rule_id", "terms"],
-            zip(["btc,#eth,ada", " ADA , ada,,", "#", "##eth", "eth", "a b", "київ", "", None, "no"]),
-        ),
+        "track_rules": _numbered(["rule_id", "terms"], zip(RULES)),
         "country_boxes": _countries(),
         "gazetteer": _numbered(
             ["town_id", "town", "other_names", "country_code", "lon", "lat", "population"],

@@ -34,7 +34,8 @@ def settings_file(spark, tmp_path, awkward_dir):
         "rdbms_connections": database.connections,
     }
     path = tmp_path / "settings.ini"
-    path.write_text("\n".join(["[DEFAULT]", *(f"{name} = {text}" for name, text in values.items())]))
+    lines = [f"{name} = {value}" for name, value in values.items()]
+    path.write_text("\n".join(["[DEFAULT]", *lines]))
     return str(path)
 
 
@@ -45,7 +46,10 @@ def filled_topic(tmp_path, awkward_dir):
 
 @pytest.mark.parametrize(
     ("key", "stored", "query"),
-    [("event_time", "serving_by_time", "country_feed"), ("id", "serving_by_id", "country_feed_by_id")],
+    [
+        ("event_time", "serving_by_time", "country_feed"),
+        ("id", "serving_by_id", "country_feed_by_id"),
+    ],
 )
 def test_serving_into_a_database_over_several_runs(
     spark, tmp_path, awkward_dir, settings_file, key, stored, query
@@ -100,7 +104,7 @@ def test_producing_from_text_files(spark, tmp_path, selection, expected):
     payloads = [payload(post(1, point=[0.5, 0.5])), payload(post(2, tags=["Sea"]))]
     (tmp_path / "landed").mkdir()
     (tmp_path / "landed/first.jsonl").write_text("\n".join(payloads))
-    source = [f"--feed-path={tmp_path}/landed", "--feed-format=text", f"--job-folder={tmp_path}/jobs"]
+    source = [f"--feed-path={tmp_path}/landed", "--feed-format=text", f"--job-folder={tmp_path}"]
     main(["produce", *source, f"--topics-folder={tmp_path}", "--kafka-input-topic=sea", *selection])
     assert_rows(
         spark.read.parquet(str(tmp_path / "sea")).select("topic", "msg_key", "msg_value"),

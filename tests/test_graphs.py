@@ -96,8 +96,8 @@ def test_country_spread(spark, tables):
             break
         placed |= {account: (commonest(votes), step) for account, votes in ballots.items()}
 
-    expected = Counter(placed.get(account, (None, None)) for account in accounts)
-    assert_rows(QUERIES["country_spread"](spark, tables), [(*key, n) for key, n in expected.items()])
+    counts = Counter(placed.get(account, (None, None)) for account in accounts)
+    assert_rows(QUERIES["country_spread"](spark, tables), [(*key, n) for key, n in counts.items()])
 
 
 def test_labels_spread_by_majority_then_by_name_and_never_change(spark):
@@ -112,8 +112,8 @@ def test_cliques_are_found_although_all_mention_one_hub(spark):
     cliques = [range(start, start + 8) for start in range(1, 41, 8)]
     links = [pair for clique in cliques for pair in combinations([0, *clique], 2)]
     edges = frame(spark, "source long, target long, weight long", [(*link, 1) for link in links])
-    members = defaultdict(list)
-    for node, community in rows_of(find_communities(graphs.both_directions(edges)).where("node > 0")):
+    found, members = find_communities(graphs.both_directions(edges)), defaultdict(list)
+    for node, community in rows_of(found.where("node > 0")):
         members[community].append(node)
     assert sorted(members.values()) == [list(clique) for clique in cliques]
 

@@ -5,7 +5,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from placefeed.catalog import QUERIES
 from placefeed.operators.text_classifier import TextClassifier
@@ -98,8 +97,8 @@ def test_a_centre_without_points_is_moved_to_where_it_is_needed(spark):
 
 def test_the_forecast_beats_the_hourly_mean(spark, data_root):
     tables, day = str(data_root / "sf0.1"), at(days=13)
-    query = "SELECT country_code, hour_start FROM posts WHERE COLUMNS('^(day|country_code)$') NOTNULL"
-    counts = Counter(select(tables, query))
+    posts = select(tables, "SELECT country_code, hour_start FROM posts")
+    counts = Counter(slot for slot in posts if None not in slot)
     history = Counter(code for code, hour in counts.elements() if hour < day)
     hours = (day - min(hour for _, hour in counts)).total_seconds() / 3600
 
@@ -129,8 +128,8 @@ def test_planted_themes_are_found_across_languages(spark):
         words = [f"{lang}{k}" for k in random.sample(range(40), 4)]
         words += [f"{subject}_{lang}{k}" for k in random.sample(range(5), 2)] + [f"#{subject}_tag"]
         posts.append(post(n, text=" ".join(words), lang=lang))
-    odd = [posts[0], post(-1, text=None), post(-2, text="@a_tag http://a_tag"), post(-3, created_at="")]
-    words = themes.post_words(frame(spark, "post_archive", posts + odd))
+    odd = [post(-1, text=None), post(-2, text="@a_tag http://a_tag"), post(-3, created_at="")]
+    words = themes.post_words(frame(spark, "post_archive", [*posts, posts[0], *odd]))
 
     shares = rows_of(themes.share_themes(words, themes.learn_themes(words)))
     assert [(theme, posts) for _, theme, _, posts, _ in shares] == [

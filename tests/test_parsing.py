@@ -16,12 +16,13 @@ def parsed(spark, *payloads, paths=None):
 
 
 def filled(kind, leaves):
-    """A value of the given type whose leaves all differ, and are appended to `leaves`."""
+    """A value of the given type with no nulls. Its leaves are appended to `leaves`."""
     if isinstance(kind, StructType):
         return {field.name: filled(field.dataType, leaves) for field in kind}
     if isinstance(kind, ArrayType):
         return [filled(kind.elementType, leaves)]
-    leaves.append({LONG: 2**62 + len(leaves), BOOLEAN: True, FLOAT: 30.5}.get(kind, f"ї{len(leaves)}"))
+    by_type = {LONG: 2**62 + len(leaves), BOOLEAN: True, FLOAT: 30.5}
+    leaves.append(by_type.get(kind, f"ї{len(leaves)}"))
     return leaves[-1]
 
 

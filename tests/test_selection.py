@@ -34,7 +34,8 @@ def test_a_box_may_cross_the_antimeridian(spark):
 
 
 def test_a_region_keeps_posts_without_a_point_but_not_its_neighbours(spark):
-    posts = post(1), post(2, point=[30, 50]), post(3, code="MD", point=[30, 50]), post(4, point=[0, 0])
+    inside = [30, 50]
+    posts = post(1), post(2, point=inside), post(3, code="MD", point=inside), post(4, point=[0, 0])
     assert kept(spark, selection.in_region(HOME_BOX, "UA"), *posts) == {1, 2}
 
 

@@ -24,7 +24,7 @@ def test_the_example_names_a_broker_and_a_database(spark, monkeypatch):
 
 
 def test_values_are_converted():
-    given = {"job_folder": "jobs", "box": "1, 2, 3.5, 4", "positions": "text: 1", "separator": r"\t"}
+    given = {"job_folder": "jobs", "box": "1,2, 3.5,4", "positions": "text: 1", "separator": r"\t"}
     settings = Settings.load(None, given)
     assert (settings.box, settings.separator) == (Box(1, 2, 3.5, 4), "\t")
     assert (settings.positions["text"], settings.positions["hashtags"]) == (1, 55)

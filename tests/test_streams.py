@@ -1,9 +1,11 @@
 """What the streaming jobs write beside their results, and how they treat late posts."""
 
+import csv
 import json
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from placefeed.catalog import QUERIES
@@ -20,13 +22,18 @@ from tests.comparing import assert_rows, rows_of, select
 from tests.samples import add_file, at, payload, post, topic_record, write_tables
 
 
-def after_each_batch(spark, name, folder, job, table, *batches):
-    """Run a job once per batch of input rows, and return its result after each."""
-    results = []
-    for rows in batches:
-        add_file(folder, table, rows)
-        results.append(rows_of(QUERIES[name](spark, str(folder), job)))
-    return results
+@pytest.fixture
+def after_each_batch(spark, tmp_path, job):
+    """Runs a job once per batch of input rows, and returns its result after each."""
+
+    def run(name, table, batches):
+        results = []
+        for rows in batches:
+            add_file(tmp_path, table, rows)
+            results.append(rows_of(QUERIES[name](spark, str(tmp_path), job)))
+        return results
+
+    return run
 
 
 def test_the_main_job_quarantines_what_it_cannot_use_and_logs_its_batches(
@@ -131,11 +138,45 @@ def test_landed_files_are_loaded_once_and_bad_lines_set_aside(spark, tmp_path, j
     )
 
 
+def test_archived_posts_have_the_layout_that_the_analyses_read(spark, awkward_dir, job):
+    archived = QUERIES["topic_to_archive"](spark, awkward_dir, job)
+    sent = """
+        SELECT id, author_id, msg_time, created_at, text, screen_name, point, hashtags, lang
+        FROM topic_payloads WHERE id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_time, partition_no, msg_offset) = 1
+    """
+    rest = "author.screen_name", "coordinates.coordinates", "entities.hashtags", "lang"
+    values = archived.select("id", "author_id", "received_at", "created_at", "text", *rest)
+    assert archived.dtypes == read_table(spark, awkward_dir, "post_archive").dtypes
+    assert_rows(values, select(awkward_dir, sent))
+
+
+def test_the_analyses_run_on_an_archive_built_over_several_runs(spark, tmp_path, job):
+    texts = [(1, "first"), (2, "second"), (1, "changed"), (3, "third")]
+    records = [topic_record(n, payload(post(i, text=text))) for n, (i, text) in enumerate(texts)]
+    for batch in (records[:2], records[2:]):
+        add_file(tmp_path, "topic_records", batch)
+        archived = QUERIES["topic_to_archive"](spark, str(tmp_path), job)
+    streamed = QUERIES["unique_posts_stream"](spark, job.folder)
+    for posts in (archived, streamed):
+        assert_rows(posts.select("id", "text"), [(1, "first"), (2, "second"), (3, "third")])
+
+
+def test_quoted_lines_are_read_as_csv(spark, tables):
+    expected = []
+    for line_id, line in select(tables, "SELECT * FROM delimited_lines WHERE line <> ''"):
+        fields = {index: text for index, text in enumerate(next(csv.reader([line]))) if text}
+        if fields.get(41) == "UA":
+            expected.append((line_id, *map(fields.get, (15, 3, 55, 36, 40, 41, 18))))
+    assert any("," in (row[2] or "") for row in expected)
+    assert_rows(QUERIES["quoted_country_feed"](spark, tables).drop("event_time"), expected)
+
+
 def test_each_late_post_is_set_aside_once(spark, awkward_dir, job):
     QUERIES["late_posts_stream"](spark, awkward_dir, job)
     aside = BatchFolders(spark, job.path("late_posts"), volume.LATE_POST).read()
-    late = "SELECT id FROM posts WHERE timezone('UTC', received_at) - hour_start > INTERVAL 70 MINUTE"
-    assert_rows(aside.select("id"), select(awkward_dir, late))
+    late = "timezone('UTC', received_at) - hour_start > INTERVAL 70 MINUTE"
+    assert_rows(aside.select("id"), select(awkward_dir, f"SELECT id FROM posts WHERE {late}"))
 
 
 def test_a_horizon_closes_old_windows(spark, tmp_path, job):
@@ -144,49 +185,51 @@ def test_a_horizon_closes_old_windows(spark, tmp_path, job):
     for posts in ([post(1), newest], [newest], [post(3), post(4, at(hours=8, minutes=30))]):
         add_file(tmp_path, "post_archive", posts)
         archive = stream_table(spark, str(tmp_path), "post_archive")
-        volume.count_in_windows(archive, counts, job, slide="1 hour", horizon="1 hour").awaitTermination()
-    assert_rows(counts.read().select("window_start", "posts"), [(at(hours=h), 1) for h in (0, 8, 9)])
+        query = volume.count_in_windows(archive, counts, job, slide="1 hour", horizon="1 hour")
+        query.awaitTermination()
+    expected = [(at(hours=hour), 1) for hour in (0, 8, 9)]
+    assert_rows(counts.read().select("window_start", "posts"), expected)
 
 
-def test_a_late_post_joins_two_sessions(spark, tmp_path, job):
+def test_a_late_post_joins_two_sessions(after_each_batch):
     batches = [post(1), post(2, at(hours=1))], [post(3, at(minutes=30), in_reply_to_status_id=1)]
-    assert after_each_batch(spark, "author_sessions_stream", tmp_path, job, "post_archive", *batches) == [
+    assert after_each_batch("author_sessions_stream", "post_archive", batches) == [
         [(1, at(), at(), 1, 0), (1, at(hours=1), at(hours=1), 1, 0)],
         [(1, at(), at(hours=1), 3, 1)],
     ]
 
 
-def test_a_cell_leaves_the_map_when_too_few_accounts_remain(spark, tmp_path, job):
+def test_a_cell_leaves_the_map_when_too_few_accounts_remain(after_each_batch):
     here, there = [0.1, 0.1], [9.0, 9.0]
     batches = (
         [post(n, at(days=n), author=n, point=here) for n in range(4)],
         [post(4, at(days=5), author=3, point=there), post(5, at(days=-1), author=0, point=there)],
         [post(6, at(days=6), author=1, point=there)],
     )
-    assert after_each_batch(spark, "population_map_stream", tmp_path, job, "post_archive", *batches) == [
+    assert after_each_batch("population_map_stream", "post_archive", batches) == [
         [(0, 0, 4, date(2024, 3, 7))],
         [(0, 0, 3, date(2024, 3, 6))],
         [],
     ]
 
 
-def test_a_breakout_appears_with_its_fifth_account_and_is_corrected(spark, tmp_path, job):
+def test_a_breakout_appears_with_its_fifth_account_and_is_corrected(after_each_batch):
     uses = [post(n, at(minutes=n), author=n, tags=["x"]) for n in (1, 2, 3, 4, 9, 0)]
     batches = uses[:4], uses[4:5], uses[5:]
-    assert after_each_batch(spark, "hashtag_breakouts_stream", tmp_path, job, "post_archive", *batches) == [
+    assert after_each_batch("hashtag_breakouts_stream", "post_archive", batches) == [
         [],
         [("x", at(minutes=1), at(minutes=9), 480)],
         [("x", at(), at(minutes=4), 240)],
     ]
 
 
-def test_an_earlier_copy_takes_its_post_out_of_the_wrong_hour(spark, tmp_path, job):
+def test_an_earlier_copy_takes_its_post_out_of_the_wrong_hour(tmp_path, after_each_batch):
     write_tables(tmp_path, sentiment_lexicon=[{"entry_id": 1, "term": "good", "weight": 2}])
     batches = (
         [topic_record(0, payload(post(1, at(hours=5), text="good")), sent=at(days=1))],
         [topic_record(1, payload(post(1, text="good good")))],
     )
-    assert after_each_batch(spark, "sentiment_stream", tmp_path, job, "topic_records", *batches) == [
+    assert after_each_batch("sentiment_stream", "topic_records", batches) == [
         [(at(hours=5), 1, 1, 0, 2.0)],
         [(at(), 1, 1, 0, 4.0)],
     ]

@@ -48,5 +48,6 @@ def test_messages_come_back_as_records_like_those_of_a_folder(spark, empty_dir):
 
 
 def test_records_of_other_producers_keep_their_own_order(spark):
-    sent = frame(spark, "value binary, headers array<struct<key:string,value:binary>>", [(b"", None)])
+    schema = "value binary, headers array<struct<key:string,value:binary>>"
+    sent = frame(spark, schema, [(b"", None)])
     assert from_kafka(as_delivered(sent)).first().origin_offset == 40
