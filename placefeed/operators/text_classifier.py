@@ -71,7 +71,8 @@ class TextClassifier:
         return self.model.transform(rows).select(
             *(name for name in rows.columns if name != "terms"),
             "predicted",
-            F.array_max(vector_to_array("probability")).alias("confidence"),
+            # Later digits depend on the order in which tasks happened to finish during the fit.
+            F.round(F.array_max(vector_to_array("probability")), 6).alias("confidence"),
         )
 
 

@@ -25,7 +25,7 @@ def select_region(
 
 
 def route_to_boxes(archive: DataFrame, boxes: DataFrame, path: str) -> DataFrame:
-    """Replace `path` with one folder per box that lists the posts inside, and read it back.
+    """Store one folder per box that lists the posts inside, in place of any earlier routing.
 
     A post goes to every box that holds its point. `own_country` tells whether it is also tagged
     with that box's country.

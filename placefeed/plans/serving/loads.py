@@ -33,8 +33,7 @@ def rebuild_table(
 
     Where several posts share a key, as those of one second may, the lowest id wins.
     """
-    table.recreate()
-    table.replace(first_per_key(_country_rows(archive, country), table.layout.key, "id"))
+    table.recreate(first_per_key(_country_rows(archive, country), table.layout.key, "id"))
     return table.read()
 
 
@@ -62,7 +61,7 @@ def backfill_table(archive: DataFrame, table: KeyedTable, country: str = HOME_CO
 def load_fitting_posts(archive: DataFrame, table: KeyedTable, quarantine: str) -> DataFrame:
     """Upsert the posts that fit the table's widths as they are, and return the others.
 
-    Those are written uncut to the `quarantine` folder, with their findings as `overlong`.
+    Those are stored uncut in the output `quarantine`, with their findings as `overlong`.
     """
     posts = scalar_rows(archive, "id").where(present("event_time")).distinct()
     with cached(posts.withColumn("overlong", overlong_values(table.layout.widths))) as measured:

@@ -76,6 +76,10 @@ class Settings:
         self._check_choice("select_by", ("box", "terms", "sample"))
         self._check_choice("country_from", _COUNTRY_FILTERS)
         self._check_choice("table_key", _LAYOUTS)
+        if not 0 <= self.sample_fraction <= 1:
+            raise SettingsError("sample_fraction must be from 0 to 1")
+        if self.kafka_servers is None and self.kafka_starting_offsets != "earliest":
+            raise SettingsError("kafka_starting_offsets needs kafka_servers")
 
     @classmethod
     def load(cls, path: str | None, overrides: Mapping[str, str] | None = None) -> Settings:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from placefeed.schema import LONG, fields_of, record
-from placefeed.storage import is_complete, list_folder, write_folder
+from placefeed.storage import finished_folders, write_folder
 
 
 @dataclass(frozen=True)
@@ -21,14 +22,16 @@ class BatchFolders:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write a batch's rows, unless an earlier attempt finished that, and read them back."""
-        folder = f"{self.path}/batch_id={batch_id}"
-        if not is_complete(self.spark, folder):
-            write_folder(rows.select(*self.schema.fieldNames()), folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        attempts = f"{self.path}/batch_id={batch_id}/attempt="
+        if finished := finished_folders(self.spark, f"{attempts}*"):
+            return self.spark.read.schema(self.schema).parquet(*finished)
+        return write_folder(rows.select(*self.schema.fieldNames()), f"{attempts}{uuid.uuid4()}")
 
     def read(self) -> DataFrame:
         """All rows appended so far, each with its `batch_id`."""
         schema = record(**fields_of(self.schema), batch_id=LONG)
-        if not list_folder(self.spark, self.path):
+        finished = finished_folders(self.spark, f"{self.path}/batch_id=*/attempt=*")
+        if not finished:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*finished).drop("attempt")

@@ -29,8 +29,8 @@ class CatalogTable:
     def full_name(self) -> str:
         return f"{checked_name(self.database)}.{checked_name(self.name)}"
 
-    def recreate(self) -> None:
-        """Drop the table and its database if they exist, and create both anew.
+    def recreate(self, rows: DataFrame | None = None) -> None:
+        """Drop the table and its database if they exist, create both anew and load any `rows`.
 
         The new table gets a new location and the files of the old one are left in place. The
         drop does not cascade: a database that holds other tables is refused before any change.
@@ -46,10 +46,8 @@ class CatalogTable:
             f"CREATE TABLE {full_name} ({columns}) USING parquet LOCATION '{home}/table'",
         ):
             self.spark.sql(statement)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the content of the table, which must exist."""
-        rows.select(*self.layout.columns).write.insertInto(self.full_name, overwrite=True)
+        if rows is not None:
+            rows.select(*self.layout.columns).write.insertInto(full_name)
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -1,14 +1,16 @@
 """A keyed table in a Parquet folder, for jobs that run without a database.
 
 Each write appends a subfolder with only the rows it changes, so a micro-batch costs its own size
-whatever the table's. Reading keeps the best version of each key. Subfolders are named by the
-range of writes they cover, and runs of them are merged as they pile up.
+whatever the table's. Reading keeps the best version of each key. Subfolders are named by the key
+and the range of writes they cover, and runs of them are merged as they pile up.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,16 @@ from pyspark.sql import functions as F
 from placefeed.operators.ranking import first_per_key
 from placefeed.schema import BOOLEAN, Layout, fields_of, record
 from placefeed.sinks.keyed import POSITION, position
-from placefeed.storage import is_complete, list_folder, write_folder
+from placefeed.storage import finished_folders, write_folder
 
-_PART_NAME = re.compile(r"writes-(\d+)-(\d+)")
+_PART_PATH = re.compile(r".*/by-(?P<key>[^/]+)-(?P<first>\d+)-(?P<last>\d+)-\w+")
+
+
+class _Part(NamedTuple):
+    """A finished subfolder and the numbers of the writes that it covers."""
+
+    path: str
+    writes: range
 
 
 @dataclass(frozen=True)
@@ -55,28 +64,28 @@ class FolderTable:
 
     def writes(self) -> int:
         """How many writes the table has taken."""
-        parts = self._parts()
-        return parts[-1].stop if parts else 0
+        return _writes_in(self._parts())
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Start a new table with `rows`. A table that has been written to is left alone."""
         if rows is not None and not self.writes():
             self.replace(rows)
 
-    def recreate(self) -> None:
-        self.replace(self._versions([]))
+    def recreate(self, rows: DataFrame | None = None) -> None:
+        self.replace(self._versions([]) if rows is None else rows)
 
     def replace(self, rows: DataFrame) -> None:
+        """Forget everything that the table held and hold `rows` instead, in one write."""
         write_no = self.writes()
         self._write(self._stamped(rows, _overruling(write_no)), range(write_no + 1))
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
         """As in `KeyedTable`. Rows that meet `delete_where` delete their key in the same write."""
-        part = self._next_part()
-        self._write(self._stamped(rows, _overruling(part.start), delete_where), part)
+        write = self._next_write()
+        self._write(self._stamped(rows, _overruling(write.start), delete_where), write)
 
     def insert_earliest(self, rows: DataFrame) -> None:
-        self._write(self._stamped(rows, F.col("position")), self._next_part())
+        self._write(self._stamped(rows, F.col("position")), self._next_write())
 
     def delete(self, keys: DataFrame) -> None:
         blanks = {
@@ -94,46 +103,47 @@ class FolderTable:
 
     def superseded(self) -> list[str]:
         """Subfolders that new readers no longer use, for a retention job to expire."""
-        current = {self._part_path(part) for part in self._parts()}
-        return sorted({self._part_path(part) for part in self._listed()} - current)
-
-    def _listed(self) -> list[range]:
-        matches = map(_PART_NAME.fullmatch, list_folder(self.spark, self.path))
-        return [range(int(match[1]), int(match[2]) + 1) for match in matches if match]
+        finished = finished_folders(self.spark, f"{self.path}/by-*")
+        return sorted(set(finished) - {part.path for part in self._parts()})
 
-    def _parts(self) -> list[range]:
+    def _parts(self) -> list[_Part]:
         """The fewest finished subfolders that cover all writes, oldest first."""
-        parts: list[range] = []
-        for part in sorted(self._listed(), key=lambda part: (part.start, -part.stop)):
-            covered = parts[-1].stop if parts else 0
-            if part.start >= covered and is_complete(self.spark, self._part_path(part)):
-                if part.start > covered:
-                    raise FileNotFoundError(f"write {covered} of {self.path} is missing")
+        finished = map(self._part_at, finished_folders(self.spark, f"{self.path}/by-*"))
+        parts: list[_Part] = []
+        for part in sorted(finished, key=lambda part: (part.writes.start, -part.writes.stop)):
+            if part.writes.start > _writes_in(parts):
+                raise FileNotFoundError(f"write {_writes_in(parts)} of {self.path} is missing")
+            if part.writes.start == _writes_in(parts):
                 parts.append(part)
         return parts
 
-    def _next_part(self) -> range:
+    def _part_at(self, path: str) -> _Part:
+        name = _PART_PATH.fullmatch(path)
+        if name["key"] != "-".join(self.layout.key):
+            raise ValueError(f"the table in {self.path} is keyed by {name['key']}")
+        return _Part(path, range(int(name["first"]), int(name["last"]) + 1))
+
+    def _next_write(self) -> range:
         """Number the next write, after merging any full run of equally wide subfolders."""
         while True:
             parts = self._parts()
             run = parts[-self.merge_after :]
-            if len(run) < self.merge_after or len(run[0]) > len(run[-1]):
-                write_no = parts[-1].stop if parts else 0
-                return range(write_no, write_no + 1)
+            if len(run) < self.merge_after or len(run[0].writes) > len(run[-1].writes):
+                return range(_writes_in(parts), _writes_in(parts) + 1)
             self._merge(run)
 
-    def _merge(self, parts: list[range]) -> None:
+    def _merge(self, parts: list[_Part]) -> None:
         best = first_per_key(self._versions(parts), self.layout.key, "_precedence")
         ordered = best.sortWithinPartitions(*self.layout.key)
-        self._write(ordered, range(parts[0].start, parts[-1].stop))
+        self._write(ordered, range(parts[0].writes.start, parts[-1].writes.stop))
 
-    def _versions(self, parts: list[range]) -> DataFrame:
+    def _versions(self, parts: list[_Part]) -> DataFrame:
         schema = record(**fields_of(self.layout.schema), _precedence=POSITION, _deleted=BOOLEAN)
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*map(self._part_path, parts))
+        return self.spark.read.schema(schema).parquet(*(part.path for part in parts))
 
-    def _rows(self, versions: DataFrame, parts: list[range]) -> DataFrame:
+    def _rows(self, versions: DataFrame, parts: list[_Part]) -> DataFrame:
         if len(parts) > 1:
             versions = first_per_key(versions, self.layout.key, "_precedence")
         return versions.where(~F.col("_deleted")).select(*self.layout.columns)
@@ -148,11 +158,13 @@ class FolderTable:
         )
         return rows.select(*values, precedence.alias("_precedence"), deleted.alias("_deleted"))
 
-    def _write(self, versions: DataFrame, part: range) -> None:
-        write_folder(versions, self._part_path(part))
+    def _write(self, versions: DataFrame, writes: range) -> None:
+        name = f"by-{'-'.join(self.layout.key)}-{writes[0]:09d}-{writes[-1]:09d}"
+        write_folder(versions, f"{self.path}/{name}-{uuid.uuid4().hex}")
+
 
-    def _part_path(self, part: range) -> str:
-        return f"{self.path}/writes-{part.start:09d}-{part.stop - 1:09d}"
+def _writes_in(parts: list[_Part]) -> int:
+    return parts[-1].writes.stop if parts else 0
 
 
 def _overruling(write_no: int) -> Column:

@@ -116,15 +116,11 @@ class JdbcTable:
         missing = (name for name in (self.name, self._origin) if name not in existing)
         self._execute(*map(self._declaration, missing))
 
-    def recreate(self) -> None:
+    def recreate(self, rows: DataFrame | None = None) -> None:
         self._execute(*(f"DROP TABLE {name}" for name in self._existing()))
         self.create()
-
-    def replace(self, rows: DataFrame) -> None:
-        self.create()
-        self._fill_stage(rows.select(*self.layout.columns))
-        emptying = (f"DELETE FROM {table}" for table in (self.name, self._origin))
-        self._execute(*emptying, self._insert_rows())
+        if rows is not None:
+            self.upsert(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         self._fill_stage(rows.select(*self.layout.columns))

@@ -20,7 +20,7 @@ def position(arrival: Column, partition_no: Column, msg_offset: Column) -> Colum
 
 
 class KeyedTable(Protocol):
-    """Every write is all or nothing, and repeating it leaves the table as it was.
+    """Every change of rows is all or nothing, and repeating it leaves the table as it was.
 
     That is what makes a replayed micro-batch harmless. Rows passed to one call must have
     distinct keys.
@@ -34,11 +34,8 @@ class KeyedTable(Protocol):
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
 
-    def recreate(self) -> None:
-        """Drop the table if it exists, and create it empty."""
-
-    def replace(self, rows: DataFrame) -> None:
-        """Forget everything the table held and hold `rows` instead."""
+    def recreate(self, rows: DataFrame | None = None) -> None:
+        """Drop the table if it exists, and create it anew: empty, or loaded with `rows`."""
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing stored rows of the same key whole."""

@@ -1,4 +1,8 @@
-"""Folders on the storage that all executors share, and intermediate results kept there."""
+"""Folders on the storage that all executors share.
+
+Nothing is overwritten or removed. Every write goes to a new folder that is marked once it is
+whole, and readers use only marked folders, so a write that fails or is repeated harms nothing.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
+_VERSION = re.compile(r"version-(\d+)")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,26 +37,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/placefeed/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_folder(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Make `rows` the Parquet content of `path`, and mark the folder once it is whole."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write `rows` to `path` and return them as read back from there.
+def write_folder(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write `rows` to a new Parquet folder, and return them as read back from there.
 
     Partitioned output is rebalanced first, so a small partition becomes one file and a
     dominant one is still written by many tasks.
     """
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    write_folder(balanced, path, *partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    writer = balanced.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def store(rows: DataFrame, output: str, *partition_by: str) -> DataFrame:
+    """Replace the content of an output with `rows`, and return them as read back.
+
+    The rows become the output's next `version-N` subfolder. `read_stored` changes over to it
+    only when it is whole, and older versions can then be expired.
+    """
+    names = map(_VERSION.fullmatch, list_folder(rows.sparkSession, output))
+    version = max((int(name[1]) for name in names if name), default=0) + 1
+    return write_folder(rows, f"{output}/version-{version:06d}", *partition_by)
+
+
+def read_stored(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that were last stored in an output."""
+    versions = finished_folders(spark, f"{output}/version-*")
+    if not versions:
+        raise FileNotFoundError(f"nothing has been stored in {output}")
+    return spark.read.parquet(versions[-1])
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -60,7 +74,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result outlives lost executors, has no lineage, and tells Spark its true size, which
     decides whether a later join broadcasts it or shuffles.
     """
-    return store(rows, new_folder(rows.sparkSession, "step"))
+    return write_folder(rows, new_folder(rows.sparkSession, "step"))
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -80,10 +94,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a `write_folder` to `path` ran to its end."""
-    file_system, marker = _locate(spark, f"{path}/_SUCCESS")
-    return file_system.exists(marker)
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob and that `write_folder` wrote to the end, sorted."""
+    file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")
+    found = file_system.globStatus(markers) or ()
+    return sorted(marker.getPath().toString().removesuffix("/_SUCCESS") for marker in found)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

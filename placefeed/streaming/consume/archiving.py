@@ -43,7 +43,7 @@ def archive_topic(records: DataFrame, path: str, job: Job) -> StreamingQuery:
             new = firsts.join(archived.lookup(firsts.select("id")), "id", "left_anti")
             archived.upsert(archive.append(new, batch_id))
 
-    return for_each_batch(posts, append, job)
+    return for_each_batch(posts, append, job, own_outputs=[path])
 
 
 def topic_to_archive(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ def show_batches(
         print(f"Batch {batch_id}")
         rows.show(shown_rows)
 
-    return for_each_batch(stream, show, job)
+    return for_each_batch(stream, show, job, own_outputs=[transcript.path] if transcript else [])
 
 
 def console_preview(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:

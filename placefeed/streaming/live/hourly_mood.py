@@ -57,7 +57,8 @@ def follow_mood(
             accumulate(hours, _signed_counts(changes), batch_id, totals, F.col("posts") == 0)
             scores.upsert(changes.where(F.col("sign") > 0))
 
-    return for_each_batch(posts.where(present("id", "hour_start")), update, job)
+    usable = posts.where(present("id", "hour_start"))
+    return for_each_batch(usable, update, job, own_outputs=[hours.path])
 
 
 def sentiment_stream(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:

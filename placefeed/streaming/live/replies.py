@@ -51,7 +51,7 @@ def match_replies(
             # Written last: until then a replay finds the same posts new.
             seen.upsert(new)
 
-    return for_each_batch(posts.where(present("second")), match, job)
+    return for_each_batch(posts.where(present("second")), match, job, own_outputs=[pairs.path])
 
 
 def reply_pairs_stream(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:

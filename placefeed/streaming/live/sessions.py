@@ -49,7 +49,7 @@ def track_sessions(
                 sessions.upsert(changes, delete_where=F.isnull("posts"))
 
     unique_posts = without_copies(posts.where(present("author_id", "event_time")))
-    return for_each_batch(unique_posts, update, job)
+    return for_each_batch(unique_posts, update, job, own_outputs=[sessions.path])
 
 
 def author_sessions_stream(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:

@@ -85,7 +85,8 @@ def count_arrivals(
             )
             accumulate(counts, arrivals, batch_id, totals)
 
-    return for_each_batch(without_copies(posts), update, job)
+    outputs = counts.path, late_posts.path
+    return for_each_batch(without_copies(posts), update, job, own_outputs=outputs)
 
 
 def post_volume_stream(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:

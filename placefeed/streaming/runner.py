@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from placefeed.job import Job
-from placefeed.sources.topics import Topic
+from placefeed.sources.topics import FolderTopic, Topic
+from placefeed.storage import list_folder
 
 log = logging.getLogger(__name__)
 
@@ -30,11 +31,13 @@ def for_each_batch(
     handle: Callable[[DataFrame, int], None],
     job: Job,
     output_mode: str = "append",
+    own_outputs: Iterable[str] = (),
 ) -> StreamingQuery:
     """Pass each micro-batch and its id to `handle`, and log the id.
 
     The batch in progress at a failure is passed again after the restart, so `handle` must be
-    safe to repeat. An exception in it ends the query and is raised by `awaitTermination`.
+    safe to repeat. `own_outputs` names the folders in which it tells repeats by their batch id.
+    An exception in it ends the query and is raised by `awaitTermination`.
     """
 
     def handle_and_log(batch: DataFrame, batch_id: int) -> None:
@@ -42,18 +45,19 @@ def for_each_batch(
         handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_log)
-    return _start(stream.sparkSession, writer, job)
+    return _start(stream.sparkSession, writer, job, own_outputs)
 
 
 def append_files(stream: DataFrame, path: str, job: Job, *partition_by: str) -> StreamingQuery:
     """Append a stream to a Parquet folder. Read from `path` with Spark, each row is there once."""
     writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return _start(stream.sparkSession, writer, job)
+    return _start(stream.sparkSession, writer, job, [path])
 
 
 def publish(messages: DataFrame, topic: Topic, job: Job) -> StreamingQuery:
-    """Send a stream of messages to a topic."""
-    return _start(messages.sparkSession, topic.writer(messages), job)
+    """Send a stream of messages to a topic. A topic in a folder takes only one producer."""
+    own_outputs = [topic.path] if isinstance(topic, FolderTopic) else []
+    return _start(messages.sparkSession, topic.writer(messages), job, own_outputs)
 
 
 def run_to_files(stream: DataFrame, job: Job, name: str) -> DataFrame:
@@ -62,11 +66,18 @@ def run_to_files(stream: DataFrame, job: Job, name: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(job.path(name))
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, job: Job) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, job: Job, own_outputs: Iterable[str]
+) -> StreamingQuery:
+    checkpoint = job.path("checkpoint")
+    for path in own_outputs:
+        # A new job counts its batches from 0, so another job's output would skip them as repeats.
+        if not list_folder(spark, checkpoint) and list_folder(spark, path):
+            raise FileExistsError(f"{path} was not written by the job in {job.folder}")
     pace = {"processingTime": job.interval} if job.interval else {"availableNow": True}
     # A query copies the session's settings as it starts.
     with _settings_where_unset(spark, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", job.path("checkpoint")).trigger(**pace).start()
+        return writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from placefeed.cli import main, run_until_stopped
 from placefeed.plain_sql import statements
 from placefeed.settings import Settings
 from placefeed.sources.files import read_table
+from placefeed.storage import read_stored
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_statement, assert_rows, select
 from tests.databases import embedded_database
@@ -55,7 +56,7 @@ def test_serving_into_a_database_over_several_runs(
     spark, tmp_path, awkward_dir, settings_file, key, stored, query
 ):
     table = Settings.load(settings_file, {"table_key": key}).table(spark)
-    table.replace(read_table(spark, awkward_dir, stored))
+    table.recreate(read_table(spark, awkward_dir, stored))
     (tmp_path / "tweets").symlink_to(tmp_path / "topic_records.parquet")
     records = awkward_tables()["topic_records"]
     for part in (records[1::2], records[::2], records[1::2]):
@@ -69,24 +70,24 @@ def test_serving_into_a_database_over_several_runs(
 
 def test_all_stages_run_from_one_settings_file(spark, tmp_path, awkward_dir, settings_file):
     main(["dashboard", settings_file, "--table-key", "id"])
-    figures = spark.read.parquet(str(tmp_path / "jobs/dashboard/daily_figures"))
+    figures = read_stored(spark, str(tmp_path / "jobs/dashboard/daily_figures"))
     assert_matches_statement(figures, awkward_dir, statements()["feed_to_dashboard"])
 
 
 def test_rebuilding_a_database_table(spark, awkward_dir, settings_file):
     table = Settings.load(settings_file).table(spark)
-    table.replace(read_table(spark, awkward_dir, "serving_by_time"))
+    table.recreate(read_table(spark, awkward_dir, "serving_by_time"))
     main(["rebuild", settings_file])
     assert_matches_statement(table.read(), awkward_dir, statements()["serving_table_rebuild"])
 
 
 def test_deleting_from_and_backfilling_a_database_table(spark, awkward_dir, settings_file):
     table = Settings.load(settings_file, {"table_key": "id"}).table(spark)
-    table.replace(read_table(spark, awkward_dir, "serving_by_id"))
+    table.recreate(read_table(spark, awkward_dir, "serving_by_id"))
     main(["delete-withdrawn", settings_file, "--table-key", "id"])
     assert_matches_statement(table.read(), awkward_dir, statements()["serving_deletions"])
 
-    table.replace(read_table(spark, awkward_dir, "serving_by_id"))
+    table.recreate(read_table(spark, awkward_dir, "serving_by_id"))
     main(["backfill", settings_file, "--table-key", "id"])
     backfilled = f"SELECT * EXCLUDE (outcome) FROM ({statements()['serving_backfill_upsert']})"
     assert_matches_statement(table.read(), awkward_dir, backfilled)
@@ -156,6 +157,12 @@ def test_a_running_stream_stops_cleanly_on_a_signal(spark, settings_file):
     assert not query.isActive and query.exception() is None
 
 
+def test_a_second_producer_is_refused_rather_than_ignored(tmp_path, settings_file):
+    main(["produce", settings_file])
+    with pytest.raises(FileExistsError, match="not written by the job"):
+        main(["produce", settings_file, f"--job-folder={tmp_path}/other"])
+
+
 def test_a_damaged_source_fails_the_job(tmp_path, settings_file):
     (tmp_path / "tweets").mkdir()
     (tmp_path / "tweets/part-0.parquet").write_text("made up for the test, and not Parquet")

@@ -48,7 +48,7 @@ def table(request):
 
 def test_upserts_replace_whole_rows_and_can_be_repeated(spark, table):
     assert_rows(table.read(), [])
-    table.replace(notes(spark, (1, "one"), (2, "two")))
+    table.recreate(notes(spark, (1, "one"), (2, "two")))
     for _ in range(2):
         table.upsert(notes(spark, (2, None), (3, "😀" * 6)))
     table.upsert(notes(spark))
@@ -59,7 +59,7 @@ def test_upserts_replace_whole_rows_and_can_be_repeated(spark, table):
 def test_the_earliest_claim_wins_in_any_batch_and_loaded_rows_stay(spark, table):
     first = claims(spark, (1, "no", (-9, 0, 0)), (2, "no", (5, 1, 0)), (3, "yes", (5, 0, 9)))
     second = claims(spark, (2, "yes", (5, 0, 7)), (3, "no", (6, 0, 0)), (4, None, (1, 1, 1)))
-    table.replace(notes(spark, (1, "loaded")))
+    table.recreate(notes(spark, (1, "loaded")))
     for batch in (first, second, first):
         table.insert_earliest(batch)
     assert_rows(table.read(), [(1, "loaded"), (2, "yes"), (3, "yes"), (4, None)])
@@ -67,7 +67,7 @@ def test_the_earliest_claim_wins_in_any_batch_and_loaded_rows_stay(spark, table)
 
 def test_deleted_keys_stay_out_until_the_table_is_recreated(spark, table):
     sent_again = claims(spark, (1, "again", (0, 0, 0)), (9, "late", (0, 0, 1)))
-    table.replace(notes(spark, (1, "one"), (2, "two")))
+    table.recreate(notes(spark, (1, "one"), (2, "two")))
     table.delete(frame(spark, "id long", [(1,), (9,)]))
     table.insert_earliest(sent_again)
     assert_rows(table.read(), [(2, "two")])
@@ -78,7 +78,7 @@ def test_deleted_keys_stay_out_until_the_table_is_recreated(spark, table):
 
 
 def test_a_failed_write_changes_nothing(spark, table):
-    table.replace(notes(spark, (1, "one")))
+    table.recreate(notes(spark, (1, "one")))
     note = F.when(F.col("id") < 7, "new").otherwise(F.raise_error("made-up failure"))
     with pytest.raises(PySparkException, match="made-up failure"):
         table.upsert(spark.range(8, numPartitions=4).withColumn("note", note))
@@ -95,7 +95,7 @@ def test_merging_subfolders_keeps_the_rows_and_bounds_their_number(spark, in_fol
         in_folder.upsert(notes(spark, *rows), delete_where=F.isnull("note"))
         expected |= dict(rows)
     for path in in_folder.superseded():
-        shutil.rmtree(path)
+        shutil.rmtree(path.removeprefix("file:"))
 
     assert in_folder.writes() == 11
     assert len(list(Path(in_folder.path).iterdir())) == 3
@@ -103,7 +103,7 @@ def test_merging_subfolders_keeps_the_rows_and_bounds_their_number(spark, in_fol
 
 
 def test_compaction_keeps_nothing_of_a_deleted_row_but_its_key(spark, in_folder):
-    in_folder.replace(notes(spark, (1, "secret"), (2, "two")))
+    in_folder.recreate(notes(spark, (1, "secret"), (2, "two")))
     in_folder.delete(frame(spark, "id long", [(1,)]))
     in_folder.compact()
     on_disk = spark.read.parquet(*in_folder.read().inputFiles())
@@ -118,8 +118,15 @@ def test_a_lost_subfolder_is_an_error_rather_than_fewer_rows(spark, in_folder):
         in_folder.read()
 
 
+def test_a_folder_table_cannot_be_opened_with_another_key(spark, in_folder):
+    in_folder.upsert(notes(spark, (1, "one")))
+    by_note = FolderTable(spark, in_folder.path, Layout(NOTES.schema, key=("note",)))
+    with pytest.raises(ValueError, match="is keyed by id"):
+        by_note.upsert(notes(spark, (2, "two")))
+
+
 def test_the_database_rolls_back_a_batch_that_it_refuses(spark, in_database):
-    in_database.replace(notes(spark, (1, "one")))
+    in_database.recreate(notes(spark, (1, "one")))
     beyond_the_key = frame(spark, "id decimal(25, 0), note string", [(1, "new"), (10**22, "new")])
     with pytest.raises(Py4JJavaError, match="BIGINT"):
         in_database.upsert(beyond_the_key)
@@ -147,13 +154,12 @@ def test_the_catalog_table_declares_and_enforces_its_widths(spark, tmp_path):
         ("text", "varchar(200)"),
     ]
     with pytest.raises(PySparkException, match="EXCEED_LIMIT_LENGTH"):
-        table.replace(frame(spark, "serving_by_time", [{"event_time": at(), "country": "x" * 51}]))
+        table.recreate(frame(spark, "serving_by_time", [{"event_time": at(), "country": "x" * 51}]))
 
 
 def test_a_database_that_holds_other_tables_is_not_dropped(spark, tmp_path):
     theirs = CatalogTable(spark, "shared", "theirs", str(tmp_path), NOTES)
-    theirs.recreate()
-    theirs.replace(notes(spark, (1, "one")))
+    theirs.recreate(notes(spark, (1, "one")))
     with pytest.raises(ValueError, match="also holds theirs"):
         CatalogTable(spark, "shared", "ours", str(tmp_path), NOTES).recreate()
     assert_rows(theirs.read(), [(1, "one")])

@@ -10,6 +10,7 @@ from placefeed.catalog import QUERIES
 from placefeed.operators.text_classifier import TextClassifier
 from placefeed.plans.learning import centres, classifiers, themes
 from placefeed.plans.learning.forecast import forecast_day
+from placefeed.storage import read_stored
 from tests.comparing import assert_rows, rows_of, select
 from tests.samples import at, frame, post
 
@@ -45,7 +46,7 @@ def test_classifiers_beat_the_commonest_label(spark, data_dir, job, name, truth,
     accuracy, baseline = correct / labels.total(), max(labels.values()) / labels.total()
     assert accuracy >= baseline + margin
     assert all(len(found) == 1 for found in verdicts.values())
-    reported = spark.read.parquet(job.path("evaluation")).drop("model_path")
+    reported = read_stored(spark, job.path("evaluation")).drop("model_path")
     assert_rows(reported, [(labels.total(), accuracy, baseline)])
 
 
@@ -58,7 +59,7 @@ def test_the_saved_model_knows_nothing_of_test_labels(spark, job):
     train = [(at(), "up", ["good"]), (at(), "down", ["bad"])] * 10
     misleading = [(at(days=20), "down", ["good"]), (at(days=20), "other", ["bad"])] * 50
     classifiers.train_and_label(examples(spark, *train, *misleading), job)
-    saved = TextClassifier.load(spark.read.parquet(job.path("evaluation")).first().model_path)
+    saved = TextClassifier.load(read_stored(spark, job.path("evaluation")).first().model_path)
     fresh = frame(spark, "id long, terms array<string>", [(1, ["good", "new"]), (2, ["bad"])])
     assert_rows(saved.predict(fresh).select("id", "predicted"), [(1, "up"), (2, "down")])
 

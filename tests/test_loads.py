@@ -10,10 +10,15 @@ from placefeed.plans.archive.regions import route_to_boxes
 from placefeed.schema import SERVING_BY_ID
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sources.files import read_table
+from placefeed.storage import read_stored
 from tests.comparing import assert_rows, rows_of, select
 from tests.samples import frame, post
 
 
+def folders_of(spark, output):
+    return {Path(file).parent.name for file in read_stored(spark, output).inputFiles()}
+
+
 def as_json(rows):
     return rows.select(F.to_json(F.struct("*")))
 
@@ -35,7 +40,7 @@ def test_a_second_backfill_changes_nothing(spark, awkward_dir, job):
 def test_each_post_is_either_loaded_or_quarantined_uncut(spark, awkward_dir, job):
     QUERIES["width_rejects"](spark, awkward_dir, job)
     loaded = FolderTable(spark, job.path("serving"), SERVING_BY_ID).read().select("id", "text")
-    rejected = spark.read.parquet(job.path("quarantine")).select("id", "text")
+    rejected = read_stored(spark, job.path("quarantine")).select("id", "text")
     taken = select(awkward_dir, "SELECT id, text FROM posts WHERE event_time IS NOT NULL")
     assert_rows(loaded.union(rejected), taken)
     assert loaded.select(F.max(F.length("text"))).first()[0] == 200
@@ -47,7 +52,7 @@ def test_compaction_keeps_every_value_and_is_stable(spark, awkward_dir, job):
     twice = compact_archive(once, job.path("twice"))
     assert_rows(as_json(once.drop("day")), set(rows_of(as_json(archive))))
     assert_rows(as_json(twice), rows_of(as_json(once)))
-    assert len(list(Path(job.path("once")).glob("day=*"))) == once.select("day").distinct().count()
+    assert len(folders_of(spark, job.path("once"))) == once.select("day").distinct().count()
 
 
 def test_routing_again_replaces_the_folders_of_all_boxes(spark, awkward_dir, job):
@@ -55,11 +60,11 @@ def test_routing_again_replaces_the_folders_of_all_boxes(spark, awkward_dir, job
     route_to_boxes(frame(spark, "post_archive", [post(1, point=[30.4, 50])]), boxes, path)
     routed = route_to_boxes(frame(spark, "post_archive", [post(2, point=[180, 5])]), boxes, path)
     assert_rows(routed.select("box_code", "id"), [("XH", 2)])
-    assert [folder.name for folder in Path(path).glob("box=*")] == ["box=XH"]
+    assert folders_of(spark, path) == {"box=XH"}
 
 
 def test_the_dashboard_summary_is_replaced(spark, data_dir, awkward_dir, job):
     QUERIES["dashboard_rollup"](spark, data_dir, job)
     QUERIES["dashboard_rollup"](spark, awkward_dir, job)
     fresh = QUERIES["dashboard_rollup"](spark, awkward_dir)
-    assert_rows(spark.read.parquet(job.path("summary")), rows_of(fresh))
+    assert_rows(read_stored(spark, job.path("summary")), rows_of(fresh))

@@ -29,7 +29,7 @@ def written(monkeypatch):
 
     def record_and_write(rows, *arguments):
         frames.append(rows)
-        write(rows, *arguments)
+        return write(rows, *arguments)
 
     monkeypatch.setattr(storage, "write_folder", record_and_write)
     return frames

@@ -110,7 +110,7 @@ def test_a_crash_between_the_writes_of_a_batch_is_visible_and_harmless(
     def fail_the_second_write(*arguments):
         if next(attempts) == 2:
             raise OSError("made-up outage")
-        write_folder(*arguments)
+        return write_folder(*arguments)
 
     for sink in (batch_folders, folder_table):
         monkeypatch.setattr(sink, "write_folder", fail_the_second_write)

@@ -38,6 +38,8 @@ def test_values_are_converted():
         ({"job_folder": ""}, "job_folder is not set"),
         ({"box": "1, 2, 3"}, "cannot use box"),
         ({"positions": "colour:1"}, "unknown fields colour"),
+        ({"sample_fraction": "3"}, "from 0 to 1"),
+        ({"kafka_servers": "", "kafka_starting_offsets": "latest"}, "needs kafka_servers"),
         ({"table_key": "text"}, "table_key must be one of"),
     ],
 )

@@ -3,9 +3,11 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from placefeed.storage import materialize_measured, shared_folder
+from placefeed.sinks.batch_folders import BatchFolders
+from placefeed.storage import materialize_measured, read_stored, shared_folder, store
 
 
 def session(master, folder=None):
@@ -31,3 +33,26 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     rows, total = materialize_measured(spark.range(5), F.sum("id"))
     assert (rows.count(), total) == (5, 10)
     assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
+
+
+def test_an_output_is_replaced_only_by_a_whole_one_and_nothing_is_removed(spark, tmp_path):
+    output, bystander = str(tmp_path), tmp_path / "notes.txt"
+    bystander.touch()
+    first = store(spark.range(3), output)
+    with pytest.raises(PySparkException, match="made-up failure"):
+        store(first.select(F.raise_error("made-up failure").cast("long").alias("id")), output)
+    assert read_stored(spark, output).count() == 3
+
+    store(first.where("id > 0"), output)
+    assert read_stored(spark, output).count() == 2
+    assert first.count() == 3 and bystander.exists()
+
+
+def test_an_unfinished_attempt_at_a_batch_is_not_read(spark, tmp_path):
+    output = BatchFolders(spark, str(tmp_path), spark.range(0).schema)
+    output.append(spark.range(2), batch_id=0)
+    next(tmp_path.rglob("_SUCCESS")).unlink()
+    assert output.read().count() == 0
+
+    output.append(spark.range(3), batch_id=0)
+    assert output.read().count() == 3
