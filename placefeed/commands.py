@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from placefeed.plans.serving.loads import backfill_table, rebuild_table
 from placefeed.settings import Settings, SettingsError
+from placefeed.sinks.folder_table import FolderTable
 from placefeed.sinks.keyed import KeyedTable
 from placefeed.streaming.consume.accounting import log_batches
 from placefeed.streaming.consume.archiving import archive_topic
@@ -99,6 +100,16 @@ def reset_table(spark: SparkSession, settings: Settings) -> None:
     settings.table(spark).recreate()
 
 
+def compact_table(spark: SparkSession, settings: Settings) -> None:
+    """Merge the writes of a serving table in a folder, and print the subfolders that may go."""
+    table = settings.table(spark)
+    if not isinstance(table, FolderTable):
+        raise SettingsError("only a table under tables_folder needs compacting")
+    table.compact()
+    for folder in table.superseded():
+        print(folder)
+
+
 def rebuild(spark: SparkSession, settings: Settings) -> None:
     """Drop the serving table and reload the country's posts from the archive."""
     rebuild_table(settings.archive(spark), settings.table(spark, "rebuild"), settings.country_code)
@@ -129,6 +140,7 @@ COMMANDS = (
     account,
     delete_withdrawn,
     reset_table,
+    compact_table,
     rebuild,
     backfill,
     dashboard,
@@ -138,6 +150,4 @@ COMMANDS = (
 def _id_keyed_table(spark: SparkSession, settings: Settings, writer: str) -> KeyedTable:
     if settings.table_key != "id":
         raise SettingsError("this job needs table_key = id")
-    table = settings.table(spark, writer)
-    table.create()
-    return table
+    return settings.table(spark, writer)

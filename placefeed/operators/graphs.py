@@ -7,7 +7,6 @@ one step. The number that decides whether to go on is measured during that write
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,28 +97,26 @@ def page_rank(
 def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` that can be reached from the labelled `seeds`, with its `label` and `step`.
 
-    In each step, every unlabelled `target` takes the commonest label among its labelled sources,
-    the least on a tie. Those sources were all labelled in the step before, so only they vote.
+    In each step, every unlabelled node takes the commonest label among its labelled neighbours,
+    the least on a tie. Edges must be given in both directions. Neighbours are then labelled at
+    most one step apart, so a step needs to look only at the two before it.
     """
-    frontier = materialize(seeds.select("node", "label", F.lit(0).alias("step")))
-    seeded = frontier.select(F.col("node").alias("target"))
+    layers = [materialize(seeds.select("node", "label", F.lit(0).alias("step")))]
+    seeded = layers[0].select(F.col("node").alias("target"))
     edges = materialize(edges.join(seeded, "target", "left_anti"))
-    reached = [frontier]
-    for step in count(1):
-        votes = (
-            edges.join(frontier.select(F.col("node").alias("source"), "label"), "source")
+    while True:
+        newcomers = (
+            edges.join(layers[-1].select(F.col("node").alias("source"), "label"), "source")
             .groupBy(F.col("target").alias("node"), "label")
             .count()
+            .groupBy("node")
+            .agg(heaviest("label", "count").alias("label"), F.lit(len(layers)).alias("step"))
+            .join(_union_of(layers[-2:]), "node", "left_anti")
         )
-        chosen = votes.groupBy("node").agg(
-            heaviest("label", "count").alias("label"), F.lit(step).alias("step")
-        )
-        labelled = reduce(DataFrame.union, reached)
-        newcomers = chosen.join(labelled, "node", "left_anti")
-        frontier, added = materialize_measured(newcomers, F.count("*"))
+        layer, added = materialize_measured(newcomers, F.count("*"))
         if not added:
-            return labelled
-        reached.append(frontier)
+            return _union_of(layers)
+        layers.append(layer)
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -137,6 +134,10 @@ def relabel(rows: DataFrame, mapping: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
+def _union_of(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
 def _edge_shares(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The `share` of its source's score that each edge carries, partitioned by source and block."""
     sources = nodes.select(F.col("node").alias("source"), "out_weight", "blocks")

@@ -53,6 +53,11 @@ def distinct_posts(archive: DataFrame, *columns: Column | str) -> DataFrame:
     return select_posts(archive, *columns).distinct()
 
 
+def distinct_posts_by_id(archive: DataFrame, *columns: Column | str) -> DataFrame:
+    """`distinct_posts` partitioned by `id` alone, so that a join on it needs no second shuffle."""
+    return select_posts(archive, *columns).dropDuplicates(["id"])
+
+
 def post_tags(archive: DataFrame, *columns: str) -> DataFrame:
     """One row per post and distinct lower-cased `tag`, with the given columns of the post."""
     posts = select_posts(archive, *columns, F.col(HASHTAG_TEXTS).alias("written"))

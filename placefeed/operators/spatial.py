@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placefeed.functions.geo import EARTH_RADIUS_KM, Box, great_circle_km, grid_index, on_earth
+from placefeed.storage import materialize
 
 _BOX_CELL_DEGREES = 5.0
 _BAND_DEGREES = 0.25
@@ -49,7 +50,7 @@ def locate_in_outlines(points: DataFrame, countries: DataFrame) -> DataFrame:
     )
     return (
         points.withColumn("_band", grid_index(lat, _BAND_DEGREES))
-        .join(_outline_bands(countries), "_band", "left")
+        .join(materialize(_outline_bands(countries)), "_band", "left")
         .withColumn("located_code", F.array_min(holders["country_code"]))
         .drop("_band", "_slices")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placefeed.functions.common import heaviest, present
-from placefeed.functions.times import DAY, period_no, seconds_between, utc_day
+from placefeed.functions.times import HOUR, period_no, seconds_between, utc_day
 from placefeed.operators.posts import distinct_posts
 from placefeed.operators.sequences import adjacent_pairs
 from placefeed.sources.files import read_table
@@ -52,7 +52,7 @@ def _posting_rhythm(seconds: DataFrame) -> DataFrame:
     sqrt(2n) + 1 different lengths, so it stays small even for the busiest account.
     """
     time = F.col("event_time")
-    steps = adjacent_pairs(seconds, ["author_id"], time, period_no(time, DAY))
+    steps = adjacent_pairs(seconds, ["author_id"], time, period_no(time, HOUR))
     between_seconds = steps.select(
         "author_id",
         seconds_between("before", "after").alias("gap"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placefeed.functions.text import tokens
 from placefeed.job import Job
-from placefeed.operators.posts import distinct_posts
+from placefeed.operators.posts import distinct_posts, distinct_posts_by_id
 from placefeed.operators.text_classifier import TextClassifier
 from placefeed.sources.files import read_table
 from placefeed.storage import store
@@ -74,7 +74,7 @@ def sentiment_examples(archive: DataFrame, labels: DataFrame) -> DataFrame:
     judged = labels.where(F.col("sentiment").isin("negative", "neutral", "positive")).select(
         F.col("post_id").alias("id"), F.col("sentiment").alias("label")
     )
-    posts = distinct_posts(archive, "received_at", "text")
+    posts = distinct_posts_by_id(archive, "received_at", "text")
     return posts.join(judged, "id", "left").withColumn("terms", tokens())
 
 

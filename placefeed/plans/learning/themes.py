@@ -23,8 +23,6 @@ from placefeed.storage import materialize, store
 _LINKS_AND_MENTIONS = r"(?i)https?://\S+|@\w+"
 # A word is paired with this many of the words after it, so work grows linearly with a text.
 _REACH = 8
-# A post with more words counts for less, or a few pasted walls of text would make a theme.
-_FULL_VOTE_WORDS = 25
 # Two words are associated from this many shared posts and this log-likelihood ratio on.
 _MIN_SHARED_POSTS = 3
 _MIN_EVIDENCE = 7.0
@@ -97,7 +95,8 @@ def post_themes(spark: SparkSession, data_dir: str, job: Job | None = None) -> D
 def _vocabulary(posts: DataFrame, words_per_language: int, min_lift: float) -> DataFrame:
     """Each language's commonest words, numbered, with their count and `rate` of posts.
 
-    A word in more than one of `min_lift` posts cannot have that lift with any other.
+    A word in more than one of `min_lift` posts cannot have that lift with any other. A word that
+    is twice as common in another language is foreign: all it would share with others is that.
     """
     counts = (
         posts.select("lang", F.explode("words").alias("word"))
@@ -109,7 +108,8 @@ def _vocabulary(posts: DataFrame, words_per_language: int, min_lift: float) -> D
         top_per_group(counts, ["lang"], words_per_language, F.desc("posts"), "word")
         .join(posts.groupBy("lang").count(), "lang")
         .select("lang", "word", "posts", (F.col("posts") / F.col("count")).alias("rate"))
-        .where(F.col("rate") * min_lift <= 1)
+        .withColumn("top_rate", F.max("rate").over(Window.partitionBy("word")))
+        .where((F.col("rate") * min_lift <= 1) & (F.col("rate") * 2 > F.col("top_rate")))
         .withColumn("entry", F.monotonically_increasing_id())
     )
 
@@ -123,13 +123,14 @@ def _associations(posts: DataFrame, words_per_language: int, min_lift: float) ->
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("word_no", "entry")))["entry"].alias("entries"))
     )
-    percent = F.least(F.lit(100), F.ceil(100 * _FULL_VOTE_WORDS / F.size("entries"))).alias("vote")
-    following = F.slice("entries", F.col("index") + 2, _REACH)
+    # A pasted text counts once, or it would make a theme of its own.
     pairs = (
-        texts.select("entries", percent, F.posexplode("entries").alias("index", "one"))
-        .select("vote", "one", F.explode(following).alias("other"))
+        texts.select("entries")
+        .distinct()
+        .select("entries", F.posexplode("entries").alias("index", "one"))
+        .select("one", F.explode(F.slice("entries", F.col("index") + 2, _REACH)).alias("other"))
         .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-        .agg(F.floor(F.sum("vote") / 100).alias("weight"))
+        .agg(F.count("*").alias("weight"))
     )
     seen, expected = F.col("weight"), F.col("posts") * F.col("rate")
     evidence = seen * F.log(seen / expected) - (seen - expected)

@@ -43,6 +43,7 @@ def backfill_table(archive: DataFrame, table: KeyedTable, country: str = HOME_CO
     Only rows that are new or different are written, in a single all-or-nothing write. A failed
     run thus leaves the table as it was, and a second run finds nothing to do.
     """
+    table.create()
     values = F.struct(*SERVING_BY_TIME.columns)
     stored = table.read().select("id", values.alias("stored"))
     changes = materialize(
@@ -63,6 +64,7 @@ def load_fitting_posts(archive: DataFrame, table: KeyedTable, quarantine: str) -
 
     Those are stored uncut in the output `quarantine`, with their findings as `overlong`.
     """
+    table.create()
     posts = scalar_rows(archive, "id").where(present("event_time")).distinct()
     with cached(posts.withColumn("overlong", overlong_values(table.layout.widths))) as measured:
         fits = F.size("overlong") == 0

@@ -11,8 +11,8 @@ from placefeed.operators.sequences import adjacent_pairs
 from placefeed.sources.files import read_table
 from placefeed.storage import materialize
 
-# A partition can hold a large share of the topic, so it is handled in blocks of 2^16 offsets.
-_BLOCK_BITS = 16
+# A partition can hold a large share of the topic, so it is handled in blocks of 2^14 offsets.
+_BLOCK_BITS = 14
 
 
 def summarize_partitions(records: DataFrame) -> DataFrame:

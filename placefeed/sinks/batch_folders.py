@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from placefeed.schema import LONG, fields_of, record
-from placefeed.storage import finished_folders, write_folder
+from placefeed.storage import finished_folders, no_rows, write_folder
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,6 @@ class BatchFolders:
         schema = record(**fields_of(self.schema), batch_id=LONG)
         finished = finished_folders(self.spark, f"{self.path}/batch_id=*/attempt=*")
         if not finished:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*finished).drop("attempt")

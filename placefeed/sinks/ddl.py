@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 
-from placefeed.schema import Layout
+from placefeed.schema import STRING, Layout, fields_of
 
 _PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+_UNSTATED_WIDTH = 1000
 
 
 def checked_name(name: str) -> str:
@@ -18,7 +19,9 @@ def checked_name(name: str) -> str:
 
 def column_types(layout: Layout, units_per_character: int = 1) -> dict[str, str]:
     """The SQL type of each column in table order, with the widths of its strings."""
-    types = {column.name: column.dataType.simpleString().upper() for column in layout.schema}
-    for name, width in layout.widths.items():
-        types[name] = f"VARCHAR({width * units_per_character})"
-    return types
+    return {
+        name: f"VARCHAR({layout.widths.get(name, _UNSTATED_WIDTH) * units_per_character})"
+        if kind == STRING
+        else kind.simpleString().upper()
+        for name, kind in fields_of(layout.schema).items()
+    }

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from placefeed.operators.ranking import first_per_key
 from placefeed.schema import BOOLEAN, Layout, fields_of, record
 from placefeed.sinks.keyed import POSITION, position
-from placefeed.storage import finished_folders, write_folder
+from placefeed.storage import finished_folders, no_rows, write_folder
 
 _PART_PATH = re.compile(r".*/by-(?P<key>[^/]+)-(?P<first>\d+)-(?P<last>\d+)-\w+")
 
@@ -40,24 +40,26 @@ class FolderTable:
     merge_after: int = 8
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows.
+        """The current rows, or those that meet `where`.
 
-        `where` is pushed into the scan, so it must hold for all versions of a key or for none.
+        That is pushed into the scan, so once it holds for a version of a row it must hold for
+        every later one. In a deleted row all columns but the key are null.
         """
         parts = self._parts()
-        versions = self._versions(parts)
-        return self._rows(versions if where is None else versions.where(where), parts)
+        return self._rows(self._versions(parts, where), parts)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match `wanted` in all its columns, which must be key columns.
+    def lookup(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
+        """The rows of `read` that match `wanted` in all its columns, which must be key columns.
 
         The range of the first column is pushed into the scan to skip unrelated files.
         """
         parts = self._parts()
-        versions = self._versions(parts)
+        versions = self._versions(parts, where)
         if parts:
             leading = wanted.columns[0]
-            least, greatest = wanted.select(F.min(leading), F.max(leading)).first()
+            # Arrow keeps instants unambiguous; `first` would turn them into local clock times.
+            bounds = wanted.select(F.min(leading), F.max(leading)).toArrow()
+            least, greatest = (column[0].as_py() for column in bounds.columns)
             versions = versions.where(F.col(leading).between(least, greatest))
             versions = versions.join(wanted, wanted.columns, "left_semi")
         return self._rows(versions, parts)
@@ -137,11 +139,12 @@ class FolderTable:
         ordered = best.sortWithinPartitions(*self.layout.key)
         self._write(ordered, range(parts[0].writes.start, parts[-1].writes.stop))
 
-    def _versions(self, parts: list[_Part]) -> DataFrame:
+    def _versions(self, parts: list[_Part], where: Column | None = None) -> DataFrame:
         schema = record(**fields_of(self.layout.schema), _precedence=POSITION, _deleted=BOOLEAN)
         if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(part.path for part in parts))
+            return no_rows(self.spark, schema)
+        versions = self.spark.read.schema(schema).parquet(*(part.path for part in parts))
+        return versions if where is None else versions.where(where)
 
     def _rows(self, versions: DataFrame, parts: list[_Part]) -> DataFrame:
         if len(parts) > 1:

@@ -41,7 +41,7 @@ def track_sessions(
         if skip_replay(sessions, batch, batch_id):
             return
         with cached(_spans(batch, gap_seconds)) as new:
-            stored = sessions.lookup(new.select("author_id").distinct())
+            stored = _within_reach(sessions, new, gap_seconds)
             spans = stored.withColumn("touched", F.lit(False)).unionByName(new)
             with cached(_merged(spans, gap_seconds)) as merged:
                 absorbed = stored.select(*key).join(merged, key, "left_anti")
@@ -75,6 +75,13 @@ def _spans(posts: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def _within_reach(sessions: FolderTable, spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """The stored sessions of the spans' accounts, except those that ended long before them all."""
+    (reach,) = spans.select(F.unix_seconds(F.min("session_start")) - gap_seconds).first()
+    recent = F.isnull("session_end") | (F.col("session_end") >= F.timestamp_seconds(F.lit(reach)))
+    return sessions.lookup(spans.select("author_id").distinct(), recent)
+
+
 def _merged(spans: DataFrame, gap_seconds: int) -> DataFrame:
     """Join an account's spans that overlap or lie within the gap of one another."""
     return (

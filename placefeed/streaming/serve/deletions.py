@@ -24,6 +24,7 @@ def withdrawn_ids(lines: DataFrame) -> DataFrame:
 
 def apply_deletions(lines: DataFrame, table: KeyedTable, job: Job) -> StreamingQuery:
     """Delete withdrawn posts from an id-keyed table. A copy that is sent later stays out too."""
+    table.create()
     return for_each_batch(withdrawn_ids(lines), lambda ids, _: table.delete(ids.distinct()), job)
 
 

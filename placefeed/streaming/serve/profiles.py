@@ -59,6 +59,7 @@ def latest_profiles(records: DataFrame) -> DataFrame:
 
 def upsert_profiles(records: DataFrame, table: KeyedTable, job: Job) -> StreamingQuery:
     """After each batch, upsert the profiles of the accounts that posted in it."""
+    table.create()
     profiles = latest_profiles(records)
     return for_each_batch(profiles, lambda changed, _: table.upsert(changed), job, "update")
 

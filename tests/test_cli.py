@@ -1,6 +1,7 @@
 """Whole deployments, run through the command line."""
 
 import os
+import shutil
 import signal
 import threading
 from pathlib import Path
@@ -15,6 +16,7 @@ from placefeed.plain_sql import statements
 from placefeed.settings import Settings
 from placefeed.sources.files import read_table
 from placefeed.storage import read_stored
+from placefeed.streaming.serve.deletions import withdrawn_ids
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_statement, assert_rows, select
 from tests.databases import embedded_database
@@ -157,6 +159,21 @@ def test_a_running_stream_stops_cleanly_on_a_signal(spark, settings_file):
     assert not query.isActive and query.exception() is None
 
 
+@pytest.mark.usefixtures("filled_topic")
+def test_withdrawn_posts_leave_the_disk_with_the_superseded_folders(
+    spark, tmp_path, settings_file, capsys
+):
+    in_folder = [settings_file, "--rdbms-url=", f"--tables-folder={tmp_path}", "--table-key=id"]
+    for command in ("serve", "delete-withdrawn", "compact-table"):
+        main([command, *in_folder])
+    for folder in capsys.readouterr().out.splitlines():
+        shutil.rmtree(folder.removeprefix("file:"))
+
+    on_disk = spark.read.parquet(f"{tmp_path}/posts/*").where("event_time IS NOT NULL")
+    withdrawn = withdrawn_ids(spark.read.parquet(Settings.load(settings_file).feed_path))
+    assert on_disk.count() > 0 and on_disk.join(withdrawn, "id").count() == 0
+
+
 def test_a_second_producer_is_refused_rather_than_ignored(tmp_path, settings_file):
     main(["produce", settings_file])
     with pytest.raises(FileExistsError, match="not written by the job"):

@@ -128,7 +128,7 @@ def test_planted_themes_are_found_across_languages(spark):
         lang, subject = random.choice(["en", "uk"]), subjects[n % len(subjects)]
         words = [f"{lang}{k}" for k in random.sample(range(40), 4)]
         words += [f"{subject}_{lang}{k}" for k in random.sample(range(5), 2)] + [f"#{subject}_tag"]
-        posts.append(post(n, text=" ".join(words), lang=lang))
+        posts.append(post(n, text=" ".join(words), lang=random.choice([lang] * 4 + [None])))
     odd = [post(-1, text=None), post(-2, text="@a_tag http://a_tag"), post(-3, created_at="")]
     words = themes.post_words(frame(spark, "post_archive", [*posts, posts[0], *odd]))
 

@@ -9,16 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from placefeed.catalog import QUERIES
+from placefeed.plain_sql import statements
 from placefeed.sinks.batch_folders import BatchFolders
 from placefeed.sinks.folder_table import FolderTable
+from placefeed.sinks.jdbc_table import JdbcTable
 from placefeed.sources.files import read_table, stream_table, stream_text
-from placefeed.sources.topics import FolderTopic
+from placefeed.sources.topics import FolderTopic, stored_topic
 from placefeed.streaming.consume import accounting, subscriptions, validation
 from placefeed.streaming.ingest import landed_files, raw_archive
 from placefeed.streaming.live import volume
 from placefeed.streaming.runner import run_to_files
-from placefeed.streaming.serve.feeds import quarantine_of
-from tests.comparing import assert_rows, rows_of, select
+from placefeed.streaming.serve import feeds, profiles
+from tests.comparing import assert_matches_statement, assert_rows, rows_of, select
+from tests.databases import embedded_database
 from tests.samples import add_file, at, payload, post, topic_record, write_tables
 
 
@@ -42,7 +45,7 @@ def test_the_main_job_quarantines_what_it_cannot_use_and_logs_its_batches(
     with caplog.at_level("INFO", logger="placefeed"):
         QUERIES["country_feed"](spark, awkward_dir, job)
     unusable = "SELECT partition_no, msg_offset, msg_value FROM topic_payloads WHERE day IS NULL"
-    quarantined = quarantine_of(spark, job).read().drop("reason", "batch_id")
+    quarantined = feeds.quarantine_of(spark, job).read().drop("reason", "batch_id")
     assert_rows(quarantined, select(awkward_dir, unusable))
     assert "batch 0 received" in caplog.text
 
@@ -90,7 +93,7 @@ def test_an_interval_is_half_open_and_prints_any_bytes(spark, tables):
 def test_a_group_that_starts_from_its_stored_positions_gets_nothing(spark, awkward_dir, job):
     QUERIES["resume_after_stop"](spark, awkward_dir, job)
     commits, again = subscriptions.group_positions(spark, job).read(), job.stage("again")
-    topic = FolderTopic(f"{awkward_dir}/topic_records.parquet")
+    topic = stored_topic(awkward_dir)
     subscriptions.resume_group(spark, topic, commits, "serving", again).awaitTermination()
     assert subscriptions.delivered_records(spark, again).read().count() == 0
 
@@ -172,6 +175,12 @@ def test_quoted_lines_are_read_as_csv(spark, tables):
     assert_rows(QUERIES["quoted_country_feed"](spark, tables).drop("event_time"), expected)
 
 
+def test_profiles_can_be_kept_in_a_database(spark, awkward_dir, tmp_path, job):
+    table = JdbcTable(spark, embedded_database(spark, tmp_path), "profiles", profiles.PROFILES)
+    profiles.upsert_profiles(stored_topic(awkward_dir).stream(spark), table, job).awaitTermination()
+    assert_matches_statement(table.read(), awkward_dir, statements()["author_profile_upsert"])
+
+
 def test_each_late_post_is_set_aside_once(spark, awkward_dir, job):
     QUERIES["late_posts_stream"](spark, awkward_dir, job)
     aside = BatchFolders(spark, job.path("late_posts"), volume.LATE_POST).read()
