@@ -22,7 +22,7 @@ class Box(NamedTuple):
         """Whether a point is inside or on an edge.
 
         Points are 32-bit floats, so the bounds are rounded likewise. Otherwise a point that was
-        written exactly on an edge could round to just outside it.
+        written exactly on an edge could end up just outside it.
         """
         west, south, east, north = (F.lit(bound).cast("float") for bound in self)
         around = (west > east) & ((lon >= west) | (lon <= east))

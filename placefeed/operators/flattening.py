@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placefeed.functions.common import computed_once
 from placefeed.functions.geo import point_text, valid_point
 from placefeed.functions.text import hashtags_text
 from placefeed.functions.times import post_time
@@ -41,7 +42,7 @@ def scalar_rows(posts: DataFrame, *also: Column | str) -> DataFrame:
     """`flatten_posts` with the time parsed and both arrays turned into text. Nothing is cut."""
     return flatten_posts(posts, *also).withColumns(
         {
-            "event_time": post_time("event_time"),
+            "event_time": computed_once(post_time("event_time")),
             "hashtags": hashtags_text("hashtags.text"),
             "coordinates": point_text(valid_point("coordinates")),
         }

@@ -22,6 +22,7 @@ from placefeed.streaming.runner import for_each_batch
 
 DELIVERED = record(partition_no=INT, msg_offset=LONG, msg_time=TIMESTAMP, id=LONG)
 _STARTS = Layout(record(topic=STRING, partition_no=INT, next_offset=LONG), tuple(PARTITION))
+_SUBSCRIPTION = Layout(record(moment=TIMESTAMP), key=("moment",))
 _COMMITS = Layout(TABLES["offset_commits"], ("group_name", *PARTITION))
 
 
@@ -39,9 +40,11 @@ def subscribe_at(spark: SparkSession, topic: Topic, moment: datetime, job: Job)
     """Deliver what was appended to the topic from `moment` on.
 
     A partition starts at its first record sent then or later, and from there offsets decide,
-    whatever time a sender gave. Starts are stored once, so a restart does not skip ahead. A
-    partition that has nothing new yet gets its start when such a record arrives.
+    whatever time a sender gave. A partition that has nothing new yet gets its start when such a
+    record arrives. The first run's moment and the starts are stored, so a restart that is given
+    a later moment does not skip ahead.
     """
+    moment = _first_moment(spark, moment, job)
     starts = FolderTable(spark, job.path("starts"), _STARTS)
     starts.create(positions_at(topic.read(spark, since=moment), moment))
     output = delivered_records(spark, job)
@@ -108,6 +111,12 @@ def resume_after_stop(
     return delivered_records(spark, job).read().drop("batch_id")
 
 
+def _first_moment(spark: SparkSession, moment: datetime, job: Job) -> datetime:
+    subscription = FolderTable(spark, job.path("subscription"), _SUBSCRIPTION)
+    subscription.create(spark.range(1, numPartitions=1).select(F.lit(moment).alias("moment")))
+    return subscription.read().toArrow()["moment"][0].as_py()
+
+
 def _skip_before(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Drop the records below their partition's start, if it has one, before parsing any."""
     wanted = records.join(starts, PARTITION, "left").where(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from placefeed.functions.times import utc_day
 from placefeed.job import Job
 from placefeed.schema import DATE, TABLES, fields_of, record
-from placefeed.sources.files import stream_parquet, stream_table
+from placefeed.sources.files import read_parquet, stream_parquet, stream_table
 from placefeed.streaming.runner import append_files
 
 ARCHIVED_LINE = record(**fields_of(TABLES["feed_lines"]), ingest_date=DATE)
@@ -25,7 +25,7 @@ def archive_lines(lines: DataFrame, path: str, job: Job) -> StreamingQuery:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived lines. A filter on `ingest_date` reads only those days."""
-    return spark.read.schema(ARCHIVED_LINE).parquet(path)
+    return read_parquet(spark, path, ARCHIVED_LINE)
 
 
 def replay_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placefeed.defaults import HOME_COUNTRY
+from placefeed.functions.common import computed_once
 from placefeed.job import Job
 from placefeed.operators.flattening import FLAT_PATHS, serving_rows
 from placefeed.operators.parsing import parse_posts, reject_reason
@@ -46,7 +47,7 @@ def serve_topic(
 
     rejected = F.isnotnull("reason")
     judged = parse_posts(records, "msg_value", FLAT_PATHS).withColumn(
-        "reason", reject_reason("msg_value", id_required="id" in key)
+        "reason", computed_once(reject_reason("msg_value", id_required="id" in key))
     )
     rows = serving_rows(
         judged.where(keep | rejected),

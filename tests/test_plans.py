@@ -76,6 +76,7 @@ def test_an_interval_and_a_country_reach_the_scan(spark, data_dir):
         "posts_by_nearest_town",
         "approx_country_overlap",
         "consumer_lag",
+        "width_sizing",
     ],
 )
 def test_reports_read_few_columns_and_use_only_equi_joins(spark, data_dir, written, name):

@@ -90,6 +90,18 @@ def test_an_interval_is_half_open_and_prints_any_bytes(spark, tables):
     assert_rows(QUERIES["topic_interval"](spark, tables), expected)
 
 
+def test_a_restarted_subscription_does_not_jump_to_the_new_end(spark, tmp_path, job):
+    before, after = at(hours=1), at(hours=3)
+    runs = {
+        at(hours=2): [topic_record(0, None, before), topic_record(0, None, before, partition=1)],
+        at(hours=9): [topic_record(1, None, after), topic_record(2, None, before)],
+    }
+    for moment, records in runs.items():
+        add_file(tmp_path, "topic_records", records)
+        delivered = QUERIES["start_at_latest"](spark, str(tmp_path), job, moment)
+    assert_rows(delivered, [(0, 1, after, None), (0, 2, before, None)])
+
+
 def test_a_group_that_starts_from_its_stored_positions_gets_nothing(spark, awkward_dir, job):
     QUERIES["resume_after_stop"](spark, awkward_dir, job)
     commits, again = subscriptions.group_positions(spark, job).read(), job.stage("again")
