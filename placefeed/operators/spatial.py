@@ -71,7 +71,7 @@ def nearest_towns(points: DataFrame, gazetteer: DataFrame, within_km: float) ->
 
     lon, lat = F.col("lon").cast("double"), F.col("lat").cast("double")
     cube = _cube(lon, lat, within_km)
-    candidates = points.withColumns(cube).join(towns, list(cube), "left")
+    candidates = points.withColumns(cube).join(materialize(towns), list(cube), "left")
     in_reach = F.when(F.col("_km") <= within_km, F.struct("_km", "town_id"))
     return (
         candidates.withColumn("_km", great_circle_km(lon, lat, town_lon, town_lat))

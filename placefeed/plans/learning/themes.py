@@ -26,6 +26,8 @@ _REACH = 8
 # Two words are associated from this many shared posts and this log-likelihood ratio on.
 _MIN_SHARED_POSTS = 3
 _MIN_EVIDENCE = 7.0
+# Only so many words can be this common, which bounds what one task has to rank.
+_MIN_RATE = 1e-5
 _KEYWORDS = 10
 
 
@@ -103,11 +105,12 @@ def _vocabulary(posts: DataFrame, words_per_language: int, min_lift: float) -> D
         .groupBy("lang", "word")
         .agg(F.count("*").alias("posts"))
         .where(F.col("posts") >= _MIN_SHARED_POSTS)
+        .join(materialize(posts.groupBy("lang").count()), "lang")
+        .select("lang", "word", "posts", (F.col("posts") / F.col("count")).alias("rate"))
+        .where(F.col("rate") >= _MIN_RATE)
     )
     return materialize(
         top_per_group(counts, ["lang"], words_per_language, F.desc("posts"), "word")
-        .join(posts.groupBy("lang").count(), "lang")
-        .select("lang", "word", "posts", (F.col("posts") / F.col("count")).alias("rate"))
         .withColumn("top_rate", F.max("rate").over(Window.partitionBy("word")))
         .where((F.col("rate") * min_lift <= 1) & (F.col("rate") * 2 > F.col("top_rate")))
         .withColumn("entry", F.monotonically_increasing_id())

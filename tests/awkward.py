@@ -58,9 +58,9 @@ LOCATIONS = ["UA", "UA", "ua", "UA ", " twin , X", "ІНША", ",Twin", "", "x"
 RULES = ["btc,#eth,ada", " ADA , ada,,", "#", "##eth", "eth", "a b", "київ", "", None, "no"]
 
 
-def awkward_tables() -> dict[str, list[dict[str, Any]]]:
-    """The rows of every table. They are the same on every call."""
-    random = Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict[str, Any]]]:
+    """The rows of every table. The seed alone decides them."""
+    random = Random(seed)
     posts = [_post(random, FIRST_ID + n) for n in range(POSTS)]
     posts[0]["coordinates"] = {"coordinates": [math.nan, 50.0]}
     archive = posts + random.choices(posts, k=60) + [posts[5]] * 200
