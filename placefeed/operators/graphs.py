@@ -86,7 +86,7 @@ def page_rank(
 
     base = 1 / max(node_count, 1)
     inflow = sized.select("node", "blocks", F.lit(0.0).alias("received")).limit(0)
-    with cached(_edge_shares(edges, sized, damping)) as shares:
+    with cached(_edge_shares(edges, sized, damping), keep_partitioning=True) as shares:
         for _ in range(iterations if node_count else 0):
             inflow, total = materialize_measured(_pass_on(shares, inflow, base), F.sum("received"))
             base = (1 - (total or 0)) / node_count

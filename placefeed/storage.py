@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 _VERSION = re.compile(r"version-(\d+)")
 
@@ -91,15 +92,34 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the length of a block; lost partitions are recomputed."""
-    rows.persist()
+def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
+    """Keep `rows` cached for the length of a block; lost partitions are recomputed.
+
+    Unless their partitioning is needed, small partitions are merged, or a few rows would be
+    written as one file per shuffle partition.
+    """
+    may_merge = str(not keep_partitioning).lower()
+    with settings_where_unset(rows.sparkSession, {_MERGE_CACHED_PARTITIONS: may_merge}):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def settings_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply Spark settings for the length of a block, except those that the user has chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a glob and that `write_folder` wrote to the end, sorted."""
     file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")

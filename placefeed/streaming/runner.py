@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from placefeed.job import Job
 from placefeed.sources.topics import FolderTopic, Topic
-from placefeed.storage import list_folder
+from placefeed.storage import list_folder, settings_where_unset
 
 log = logging.getLogger(__name__)
 
@@ -76,17 +75,5 @@ def _start(
             raise FileExistsError(f"{path} was not written by the job in {job.folder}")
     pace = {"processingTime": job.interval} if job.interval else {"availableNow": True}
     # A query copies the session's settings as it starts.
-    with _settings_where_unset(spark, _STATE_SETTINGS):
+    with settings_where_unset(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
-
-
-@contextmanager
-def _settings_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placefeed import storage
 from placefeed.catalog import QUERIES
-from placefeed.operators.graphs import trace_roots
+from placefeed.operators.graphs import page_rank, trace_roots
 from placefeed.plans.network.mentions import mention_graph
 from placefeed.sources.files import read_table
 from placefeed.sources.topics import stored_topic
@@ -109,3 +109,18 @@ def test_the_join_on_a_dominant_parent_is_split(spark, written):
     jump = written[-1]
     jump.toArrow()
     assert "skew=true" in plan_of(jump)
+
+
+@pytest.mark.usefixtures("large_table_limits")
+def test_page_rank_moves_scores_but_not_edges(spark, monkeypatch):
+    plans, write = [], storage.write_folder
+
+    def explain_and_write(rows, *arguments):
+        plans.append(plan_of(rows))
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(storage, "write_folder", explain_and_write)
+    nodes = spark.range(100).toDF("node")
+    page_rank(nodes, nodes.selectExpr("node source", "node div 2 target", "1 weight"), iterations=2)
+    edge_shuffles = re.findall(r"\) Exchange\nInput .*share#.*\nArguments: .*", plans[-1])
+    assert edge_shuffles and all("REPARTITION_BY_COL" in shuffle for shuffle in edge_shuffles)
