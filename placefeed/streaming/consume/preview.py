@@ -1,4 +1,4 @@
-"""Watch one country's posts go by on the console."""
+"""Watch one country's posts go by on the console. `placefeed preview` does so until stopped."""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""The country feed for posts that arrive as delimited text instead of JSON."""
+"""The country feed for posts that arrive as delimited text instead of JSON.
+
+`placefeed load-delimited` takes the separator and the positions from its settings.
+"""
 
 from __future__ import annotations
 

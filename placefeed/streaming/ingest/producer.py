@@ -1,4 +1,7 @@
-"""Forward the landed payloads that a subscription asks for to a topic."""
+"""Forward the landed payloads that a subscription asks for to a topic.
+
+`placefeed produce` runs `forward_lines` with the destination, topic and box or terms it is given.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""The main job: from raw posts on the topic to one country's rows in the serving table."""
+"""The main job: from raw posts on the topic to one country's rows in the serving table.
+
+`placefeed serve` runs `serve_topic` from a settings file, on Kafka and a relational database or on
+folders. The queries here run it on a data folder's topic, into a table in the job's folder.
+"""
 
 from __future__ import annotations
 

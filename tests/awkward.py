@@ -169,8 +169,13 @@ def _payload(random: Random) -> str | None:
         json.dumps({"delete": {"status": {"id": str(post_id)}}}),
         json.dumps({"limit": {"track": random.randrange(1000)}}),
     ]
-    notices = [notice] * 4 + [notice.replace("delete", r"delete")] * 2
-    return random.choice([whole] * 40 + [f" \n{whole}\r\n"] * 5 + damaged + notices)
+    notices = [notice] * 4 + [notice.replace("delete", f"{_escaped('d')}elete")] * 2
+    respelled = [f" \n{whole}\r\n", whole.replace('"UA"', f'"U{_escaped("A")}"')] * 5
+    return random.choice([whole] * 35 + respelled + damaged + notices)
+
+
+def _escaped(character: str) -> str:
+    return rf"\u{ord(character):04x}"
 
 
 def _topic_records(random: Random) -> list[dict[str, Any]]:

@@ -1,14 +1,20 @@
 """Reading payloads. The damaged ones are made up for the tests."""
 
 import json
+from itertools import starmap
 
 import pytest
 from pyspark.sql.types import ArrayType, StructType
 
-from placefeed.operators.parsing import parse_delimited, parse_posts, reject_reason
+from placefeed.operators.parsing import (
+    country_payloads,
+    parse_delimited,
+    parse_posts,
+    reject_reason,
+)
 from placefeed.schema import BOOLEAN, FLOAT, LONG, PAYLOAD, POST, narrowed
 from tests.comparing import assert_rows
-from tests.samples import frame, payload, post
+from tests.samples import frame, payload, post, topic_record
 
 
 def parsed(spark, *payloads, paths=None):
@@ -69,6 +75,14 @@ def test_each_payload_gets_the_first_reason_that_applies(spark):
     assert_rows(judged, reasons.items())
 
 
+def test_a_country_is_found_however_its_code_is_spelled(spark):
+    escaped = "".join(rf"\u{ord(letter):04X}" for letter in "PL")
+    codes = ["PL", escaped, "P" + escaped[6:], "pl", "PL "]
+    texts = [payload(post(n, location="PL")).replace("UA", code) for n, code in enumerate(codes)]
+    records = frame(spark, "topic_records", starmap(topic_record, enumerate(texts)))
+    assert_rows(country_payloads(records, "PL", ["id"]).select("id"), [(0,), (1,), (2,)])
+
+
 def test_narrowing_keeps_only_the_named_paths():
     schema = narrowed(PAYLOAD, ["id", "user.name", "coordinates.type", "user.id", "coordinates"])
     assert schema.simpleString() == (
