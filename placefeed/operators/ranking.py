@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], k: int, *order: Column | str) -> DataFrame:
-    """The first `k` rows of each group in the given order, numbered from 1 as `rank`."""
+    """The first `k` rows of each group in the given order, numbered from 1 as `rank`.
+
+    Spark trims before the shuffle only for `k` up to 1,000. Beyond that, groups must be bounded.
+    """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 

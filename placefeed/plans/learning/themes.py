@@ -95,7 +95,7 @@ def post_themes(spark: SparkSession, data_dir: str, job: Job | None = None) -> D
 
 
 def _vocabulary(posts: DataFrame, words_per_language: int, min_lift: float) -> DataFrame:
-    """Each language's commonest words, numbered, with their count and `rate` of posts.
+    """Each language's commonest words, with an `entry` number and their `rate` of posts.
 
     A word in more than one of `min_lift` posts cannot have that lift with any other. A word that
     is twice as common in another language is foreign: all it would share with others is that.
@@ -113,7 +113,7 @@ def _vocabulary(posts: DataFrame, words_per_language: int, min_lift: float) -> D
         top_per_group(counts, ["lang"], words_per_language, F.desc("posts"), "word")
         .withColumn("top_rate", F.max("rate").over(Window.partitionBy("word")))
         .where((F.col("rate") * min_lift <= 1) & (F.col("rate") * 2 > F.col("top_rate")))
-        .withColumn("entry", F.monotonically_increasing_id())
+        .withColumn("entry", F.xxhash64("lang", "word"))
     )
 
 

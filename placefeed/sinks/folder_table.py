@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placefeed.operators.ranking import first_per_key
+from placefeed.operators.records import POSITION, position
 from placefeed.schema import BOOLEAN, Layout, fields_of, record
-from placefeed.sinks.keyed import POSITION, position
 from placefeed.storage import finished_folders, no_rows, write_folder
 
 _PART_PATH = re.compile(r".*/by-(?P<key>[^/]+)-(?P<first>\d+)-(?P<last>\d+)-\w+")
@@ -74,6 +74,7 @@ class FolderTable:
             self.replace(rows)
 
     def recreate(self, rows: DataFrame | None = None) -> None:
+        """As in `KeyedTable`. The old subfolders are superseded, not removed."""
         self.replace(self._versions([]) if rows is None else rows)
 
     def replace(self, rows: DataFrame) -> None:
@@ -87,9 +88,11 @@ class FolderTable:
         self._write(self._stamped(rows, _overruling(write.start), delete_where), write)
 
     def insert_earliest(self, rows: DataFrame) -> None:
+        """As in `KeyedTable`. The claims are appended, and `read` keeps the winner of each key."""
         self._write(self._stamped(rows, F.col("position")), self._next_write())
 
     def delete(self, keys: DataFrame) -> None:
+        """As in `KeyedTable`. The rows stay in older subfolders until those are expired."""
         blanks = {
             name: F.lit(None).cast(kind)
             for name, kind in fields_of(self.layout.schema).items()

@@ -15,9 +15,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placefeed.operators.records import POSITION_FIELDS
 from placefeed.schema import Layout
 from placefeed.sinks.ddl import checked_name, column_types
-from placefeed.sinks.keyed import POSITION_FIELDS
 
 # The origin of a deleted key: ahead of every record, so that none brings the row back.
 _DELETED_POSITION = (-(2**63) + 1, -1, -1)
@@ -112,21 +112,25 @@ class JdbcTable:
         return reader.load().select(*self.layout.columns)
 
     def create(self) -> None:
+        """As in `KeyedTable`. Rows of a table that already exists count as loaded."""
         existing = self._existing()
         missing = (name for name in (self.name, self._origin) if name not in existing)
         self._execute(*map(self._declaration, missing))
 
     def recreate(self, rows: DataFrame | None = None) -> None:
+        """As in `KeyedTable`. The database itself must exist."""
         self._execute(*(f"DROP TABLE {name}" for name in self._existing()))
         self.create()
         if rows is not None:
             self.upsert(rows)
 
     def upsert(self, rows: DataFrame) -> None:
+        """As in `KeyedTable`, by deleting the staged keys and inserting the staged rows."""
         self._fill_stage(rows.select(*self.layout.columns))
         self._execute(*self._forget_staged_keys(), self._insert_rows())
 
     def insert_earliest(self, rows: DataFrame) -> None:
+        """As in `KeyedTable`. Staged rows that lose are dropped, and the rest upserted."""
         self._fill_stage(rows.select(*self.layout.columns, "position.*"))
         stage, key = self._stage, self._key
         stored = f"SELECT 1 FROM {self.name} t WHERE t.{key} = {stage}.{key}"
@@ -143,6 +147,7 @@ class JdbcTable:
         )
 
     def delete(self, keys: DataFrame) -> None:
+        """As in `KeyedTable`. The keys stay among the origins, to keep later copies out."""
         self._fill_stage(keys.select(self._key_name))
         never_again = ", ".join(map(str, _DELETED_POSITION))
         self._execute(*self._forget_staged_keys(), self._insert_origins(never_again))

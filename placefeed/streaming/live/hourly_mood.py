@@ -12,11 +12,10 @@ from placefeed.job import Job
 from placefeed.operators.parsing import country_payloads
 from placefeed.operators.posts import select_posts
 from placefeed.operators.ranking import first_per_key
-from placefeed.operators.records import sent_order
+from placefeed.operators.records import POSITION, sent_order
 from placefeed.operators.sentiment import score_posts
 from placefeed.schema import DOUBLE, LONG, TIMESTAMP, Layout, record
 from placefeed.sinks.folder_table import FolderTable
-from placefeed.sinks.keyed import POSITION
 from placefeed.sources.files import read_table
 from placefeed.sources.topics import stored_topic
 from placefeed.storage import cached

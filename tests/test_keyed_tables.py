@@ -9,11 +9,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from placefeed.operators.records import POSITION
 from placefeed.schema import LONG, SERVING_BY_TIME, STRING, Layout, record
 from placefeed.sinks.catalog_table import CatalogTable
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sinks.jdbc_table import JdbcTable
-from placefeed.sinks.keyed import POSITION
 from tests.comparing import assert_rows
 from tests.databases import embedded_database
 from tests.samples import at, frame
