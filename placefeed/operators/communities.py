@@ -7,20 +7,21 @@ communities, so an account that everybody mentions does not absorb the whole gra
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placefeed.operators.graphs import relabel
-from placefeed.storage import materialize, materialize_measured
+from placefeed.storage import materialize_measured
 
 
-def find_communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.05) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     """The `community` of each `node`, for weighted edges that are given in both directions.
 
-    Each level makes `sweeps` passes of moves. The last level is the first that raises modularity
-    by less than `min_gain`, and it is discarded if it lowers it. The edges are read in every
+    Nodes move until a turn for each raises modularity by less than `min_gain`. The last level is
+    the first that gains as little, and it is discarded if it loses. The edges are read in every
     sweep, so they should be materialized.
     """
     degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
@@ -31,10 +32,7 @@ def find_communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.05)
 
     modularity = -1.0
     for level in count():
-        placed = nodes.withColumn("community", F.col("node"))
-        for sweep in range(sweeps):
-            placed = materialize(_move(placed, edges.where(_has_turn(level, sweep)), total_weight))
-
+        placed = _settle(nodes, edges, total_weight, level, min_gain)
         mapping = placed.select("node", "community")
         nodes, expected_inside = materialize_measured(
             placed.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree")),
@@ -48,13 +46,36 @@ def find_communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.05)
             return members
 
 
+def _settle(
+    nodes: DataFrame, edges: DataFrame, total_weight: int, level: int, min_gain: float
+) -> DataFrame:
+    """Start each node in a `community` of its own, and move nodes while that gains enough."""
+    best = placed = nodes.withColumn("community", F.col("node"))
+    best_worth = earlier_worth = -math.inf
+    for sweep in count():
+        choices, worth = materialize_measured(
+            _choices(placed, edges, total_weight), F.sum("benefit") / total_weight
+        )
+        if worth > best_worth:
+            best, best_worth = placed, worth
+        if sweep % 2 == 0:
+            if worth - earlier_worth < min_gain:
+                return best
+            earlier_worth = worth
+        community = F.when(_has_turn(level, sweep), F.col("choice")).otherwise(F.col("current"))
+        placed = choices.select("node", "degree", community.alias("community"))
+
+
 def _has_turn(level: int, sweep: int) -> Column:
     """A node moves in one of every two sweeps. Neighbours moving at once would swap forever."""
-    return F.pmod(F.xxhash64("source", F.lit(level), F.lit(sweep // 2)), 2) == sweep % 2
+    return F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep // 2)), 2) == sweep % 2
 
 
-def _move(placed: DataFrame, edges: DataFrame, total_weight: int) -> DataFrame:
-    """Put the source of each edge in the community that suits it best. On a tie it stays."""
+def _choices(placed: DataFrame, edges: DataFrame, total_weight: int) -> DataFrame:
+    """Each node's `current` community and its `benefit` there, and the `choice` that suits it best.
+
+    The benefits add up to modularity but for a constant. On a tie a node stays.
+    """
     neighbours = edges.join(placed.select(F.col("node").alias("target"), "community"), "target")
     ties = (
         placed.select("node", "community", F.lit(0).alias("weight"))
@@ -70,7 +91,9 @@ def _move(placed: DataFrame, edges: DataFrame, total_weight: int) -> DataFrame:
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     benefit = F.col("weight") - F.col("degree") * (others / total_weight)
     best = F.max(F.struct(benefit.alias("benefit"), stays.alias("stays"), "community"))
-    return options.groupBy("node", "degree").agg(best["community"].alias("community"))
+    return options.groupBy("node", "degree", "current").agg(
+        F.max(F.when(stays, benefit)).alias("benefit"), best["community"].alias("choice")
+    )
 
 
 def _between(edges: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from placefeed.functions.common import computed_once, present
 from placefeed.functions.geo import valid_point
 from placefeed.functions.text import HASHTAG_TEXTS, tag_set
 from placefeed.functions.times import post_time, utc_day, utc_hour
-from placefeed.storage import materialize_measured
+from placefeed.storage import materialize, materialize_measured
 
 _DERIVED: dict[str, Callable[[], Column]] = {
     "event_time": post_time,
@@ -53,9 +53,16 @@ def distinct_posts(archive: DataFrame, *columns: Column | str) -> DataFrame:
     return select_posts(archive, *columns).distinct()
 
 
-def distinct_posts_by_id(archive: DataFrame, *columns: Column | str) -> DataFrame:
-    """`distinct_posts` partitioned by `id` alone, so that a join on it needs no second shuffle."""
-    return select_posts(archive, *columns).dropDuplicates(["id"])
+def weighted_posts(archive: DataFrame, *columns: str) -> DataFrame:
+    """`select_posts` with a `weight` that sums to 1 over the rows of each post.
+
+    Every row weighs 1, and each repeated post gets one more row that takes its surplus back.
+    Repeats are found from the ids alone, so the columns of all other posts need no grouping.
+    """
+    rows = select_posts(archive, *columns)
+    repeated = materialize(archive.groupBy("id").count().where("count > 1").select("id"))
+    surplus = rows.join(repeated, "id", "left_semi").groupBy(*rows.columns).agg(1 - F.count("*"))
+    return rows.withColumn("weight", F.lit(1).cast("long")).union(surplus)
 
 
 def post_tags(archive: DataFrame, *columns: str) -> DataFrame:

@@ -6,15 +6,17 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placefeed.storage import materialize
 
-# Stands in for an empty vocabulary, which MLlib refuses. No token can equal it.
-_NO_TERM = ""
+_SLOTS_PER_TERM = 4
+# Bounds the model, which every task holds. With more terms than that, more of them share a slot.
+_MOST_WEIGHTS = 1 << 20
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -25,32 +27,31 @@ class TextClassifier:
 
     @classmethod
     def fit(
-        cls,
-        examples: DataFrame,
-        vocabulary_size: int = 2**16,
-        penalty: float = 2.0,
-        iterations: int = 12,
+        cls, examples: DataFrame, penalty: float = 2.0, tolerance: float = 1e-3
     ) -> TextClassifier | None:
         """Learn `label` from `terms`, or return None if there are no examples.
 
-        The model has one weight per class for each of the `vocabulary_size` commonest terms, so
-        its size does not grow with the data. `penalty` is the L2 weight on the summed loss: it
-        restrains a model of few examples and fades as they grow.
+        Every term counts: it is hashed to a slot with one weight per class. `penalty` is the L2
+        weight on the summed loss: it restrains a model of few examples and fades as they grow.
+        The fit ends when the loss or its gradient has settled to within `tolerance`.
         """
         examples = materialize(examples.select("label", F.array_distinct("terms").alias("terms")))
         class_sizes = dict(examples.groupBy("label").count().collect())
         if not class_sizes:
             return None
         classes = sorted(class_sizes)
-        vectorizer = CountVectorizerModel.from_vocabulary(
-            _vocabulary(examples, vocabulary_size), "terms", "features", binary=True
-        )
+        terms = examples.select(F.explode("terms").alias("term"))
+        (distinct,) = terms.agg(F.approx_count_distinct("term")).first()
+        slots = min(_SLOTS_PER_TERM * distinct + 1, _MOST_WEIGHTS // len(classes))
+        vectorizer = HashingTF(numFeatures=slots, binary=True, inputCol="terms", outputCol="slots")
         regression = LogisticRegression(
+            featuresCol="slots",
             labelCol="class_no",
             family="multinomial",
             regParam=penalty / sum(class_sizes.values()),
             standardization=False,
-            maxIter=iterations,
+            maxIter=_UNTIL_CONVERGED,
+            tol=tolerance,
         )
         class_no = F.array_position(F.lit(classes), F.col("label")) - 1
         fitted = regression.fit(vectorizer.transform(examples.withColumn("class_no", class_no)))
@@ -74,10 +75,3 @@ class TextClassifier:
             # Later digits depend on the order in which tasks happened to finish during the fit.
             F.round(F.array_max(vector_to_array("probability")), 6).alias("confidence"),
         )
-
-
-def _vocabulary(examples: DataFrame, size: int) -> list[str]:
-    """The commonest terms that occur more than once. Ties go by term, so that fits repeat."""
-    counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "term").limit(size)
-    return [row.term for row in commonest.collect()] or [_NO_TERM]

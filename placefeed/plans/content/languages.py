@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placefeed.functions.common import present, sum_on_previous_day
 from placefeed.functions.text import tokens
-from placefeed.operators.posts import distinct_posts
+from placefeed.operators.posts import distinct_posts, weighted_posts
 from placefeed.operators.ranking import top_per_group
 from placefeed.sources.files import read_table
 
@@ -41,10 +41,10 @@ def find_frequent_terms(archive: DataFrame, one_in: int = 200) -> DataFrame:
     than feeding a sketch. At most `one_in` tokens can qualify, so only that many meet the total.
     """
     counts = (
-        distinct_posts(archive, "lang", "text")
-        .select("lang", F.explode(tokens()).alias("token"))
+        weighted_posts(archive, "lang", "text")
+        .select("lang", "weight", F.explode(tokens()).alias("token"))
         .groupBy("lang", "token")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.sum("weight").alias("occurrences"))
     )
     totals = counts.groupBy("lang").agg(F.sum("occurrences").alias("lang_tokens"))
     leaders = top_per_group(counts, ["lang"], one_in, F.desc("occurrences"), "token").drop("rank")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placefeed.defaults import HOME_COUNTRY
 from placefeed.functions.common import present
 from placefeed.functions.text import tokens
-from placefeed.operators.posts import distinct_posts_by_id, select_posts
+from placefeed.operators.posts import select_posts
 from placefeed.operators.selection import in_country
 from placefeed.operators.sentiment import score_posts
 from placefeed.sources.files import read_table
@@ -68,8 +68,9 @@ def suggest_terms(
     # No real token is empty. Giving every post that token counts the posts in the same pass.
     words = F.array_append(F.array_distinct(tokens()), "")
     counts, totals = materialize_measured(
-        distinct_posts_by_id(archive, "text")
+        select_posts(archive, "text")
         .join(judged, "id")
+        .dropDuplicates(["id"])
         .select(F.explode(words).alias("token"), "liked")
         .groupBy("token")
         .agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placefeed.functions.text import tokens
 from placefeed.job import Job
-from placefeed.operators.posts import distinct_posts, distinct_posts_by_id
+from placefeed.operators.posts import select_posts
 from placefeed.operators.text_classifier import TextClassifier
 from placefeed.sources.files import read_table
 from placefeed.storage import store
@@ -29,6 +29,8 @@ def train_and_label(posts: DataFrame, job: Job, test_from: datetime = TEST_FROM)
     `posts` has `id`, `received_at`, `terms`, and a `label` where one is known. Each run saves its
     model to a new folder under the job's `models` and scores with the saved copy. `evaluation`
     gets that folder's path, the test accuracy, and the accuracy of guessing the commonest label.
+
+    Copies of a post may be passed. They are merged after scoring, when no text is left to shuffle.
     """
     role = (
         F.when(F.isnull("label"), "unlabelled")
@@ -36,16 +38,17 @@ def train_and_label(posts: DataFrame, job: Job, test_from: datetime = TEST_FROM)
         .otherwise("test")
     )
     posts = posts.select("id", role.alias("role"), "label", "terms")
-    classifier = TextClassifier.fit(posts.where(F.col("role") == "train"))
+    classifier = TextClassifier.fit(posts.where(F.col("role") == "train").dropDuplicates(["id"]))
     if classifier is None:
         log.warning("no posts to train on, so nothing is predicted")
-        return posts.select("id", "role").withColumns(
+        return posts.select("id", "role").distinct().withColumns(
             {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         )
 
     model_path = job.path(f"models/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
     classifier.save(model_path)
-    predictions = store(TextClassifier.load(model_path).predict(posts), job.path("predictions"))
+    scored = TextClassifier.load(model_path).predict(posts).distinct()
+    predictions = store(scored, job.path("predictions"))
     evaluation = evaluate(predictions).withColumn("model_path", F.lit(model_path))
     log.info("evaluation: %s", store(evaluation, job.path("evaluation")).first().asDict())
     return predictions.drop("label")
@@ -74,7 +77,7 @@ def sentiment_examples(archive: DataFrame, labels: DataFrame) -> DataFrame:
     judged = labels.where(F.col("sentiment").isin("negative", "neutral", "positive")).select(
         F.col("post_id").alias("id"), F.col("sentiment").alias("label")
     )
-    posts = distinct_posts_by_id(archive, "received_at", "text")
+    posts = select_posts(archive, "received_at", "text")
     return posts.join(judged, "id", "left").withColumn("terms", tokens())
 
 
@@ -82,7 +85,7 @@ def country_examples(archive: DataFrame, countries: DataFrame) -> DataFrame:
     """Each post's tokens and language, labelled with its tagged country if that is a known one."""
     known = countries.select("country_code", F.col("country_code").alias("label"))
     language = F.concat(F.lit("lang="), F.coalesce("lang", F.lit(""))).alias("language")
-    posts = distinct_posts(archive, "received_at", "text", language, "country_code")
+    posts = select_posts(archive, "received_at", "text", language, "country_code")
     terms = F.array_append(tokens(), F.col("language"))
     return posts.join(known, "country_code", "left").withColumn("terms", terms)
 

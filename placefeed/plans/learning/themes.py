@@ -3,6 +3,8 @@
 A post is too short for a topic model to find a mixture in it. Themes are instead the communities
 of a graph that links words which occur together far more often than their language explains. The
 number of themes follows from the data, and shared hashtags join a theme across languages.
+
+Everything is counted over distinct texts, so reposts and pasted texts change no theme.
 """
 
 from __future__ import annotations
@@ -17,35 +19,30 @@ from placefeed.operators.communities import find_communities
 from placefeed.operators.graphs import both_directions
 from placefeed.operators.posts import distinct_posts
 from placefeed.operators.ranking import top_per_group
+from placefeed.operators.skew import per_salt, salt, salts_used
 from placefeed.sources.files import read_table
 from placefeed.storage import materialize, store
 
 _LINKS_AND_MENTIONS = r"(?i)https?://\S+|@\w+"
-# A word is paired with this many of the words after it, so work grows linearly with a text.
-_REACH = 8
-# Two words are associated from this many shared posts and this log-likelihood ratio on.
-_MIN_SHARED_POSTS = 3
+# Two words are associated from this many shared texts and this log-likelihood ratio on.
+_MIN_SHARED_TEXTS = 3
 _MIN_EVIDENCE = 7.0
-# Only so many words can be this common, which bounds what one task has to rank.
-_MIN_RATE = 1e-5
 _KEYWORDS = 10
 
 
 def post_words(archive: DataFrame) -> DataFrame:
-    """Each post's `day`, `lang` and distinct `words` in order, without links and mentions."""
+    """Each post's `day`, `lang` and sorted distinct `words`, without links and mentions."""
     words = F.array_distinct(tokens(F.regexp_replace("text", _LINKS_AND_MENTIONS, " ")))
-    return distinct_posts(archive, "day", "lang", words.alias("words"))
+    return distinct_posts(archive, "day", "lang", F.sort_array(words).alias("words"))
 
 
-def learn_themes(
-    posts: DataFrame, words_per_language: int = 5000, min_lift: float = 5, min_words: int = 5
-) -> DataFrame:
+def learn_themes(posts: DataFrame, min_lift: float = 5, min_words: int = 5) -> DataFrame:
     """The words of each theme that has at least `min_words`.
 
     A word's `strength` is the weight of its associations. A `theme` is named after its strongest
     word, and `keywords` lists its ten strongest.
     """
-    edges = materialize(both_directions(_associations(posts, words_per_language, min_lift)))
+    edges = materialize(both_directions(_associations(posts, min_lift)))
     strengths = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
     words = materialize(find_communities(edges).join(strengths, "node"))
     strongest = F.sort_array(F.collect_list(F.struct("rank", "node")))["node"]
@@ -66,9 +63,10 @@ def learn_themes(
 def assign_themes(posts: DataFrame, themes: DataFrame) -> DataFrame:
     """Each post's `day` and `theme`: the one that its words support most, or null if none does."""
     support = themes.select("word", "theme", F.ceil(F.log2(F.col("strength") + 1)).alias("support"))
+    uses = posts.select("id", "day", salt("id"), F.explode_outer("words").alias("word"))
+    used = uses.groupBy("word").agg(salts_used()).join(support, "word")
     return (
-        posts.select("id", "day", F.explode_outer("words").alias("word"))
-        .join(support, "word", "left")
+        uses.join(per_salt(used), ["word", "salt"], "left")
         .groupBy("id", "day", "theme")
         .agg(F.sum("support").alias("support"))
         .groupBy("id", "day")
@@ -94,52 +92,49 @@ def post_themes(spark: SparkSession, data_dir: str, job: Job | None = None) -> D
     return share_themes(posts, store(learn_themes(posts), (job or Job.new(spark)).path("themes")))
 
 
-def _vocabulary(posts: DataFrame, words_per_language: int, min_lift: float) -> DataFrame:
-    """Each language's commonest words, with an `entry` number and their `rate` of posts.
+def _vocabulary(texts: DataFrame, uses: DataFrame, min_lift: float) -> DataFrame:
+    """Every word that can be associated with another, with its `texts` and their `rate`.
 
-    A word in more than one of `min_lift` posts cannot have that lift with any other. A word that
-    is twice as common in another language is foreign: all it would share with others is that.
+    A word in fewer texts than two must share cannot be, and neither can one in more than one of
+    `min_lift` texts. A word that is twice as common in another language counts only there: all
+    that it would share with others here is being foreign.
     """
-    counts = (
-        posts.select("lang", F.explode("words").alias("word"))
-        .groupBy("lang", "word")
-        .agg(F.count("*").alias("posts"))
-        .where(F.col("posts") >= _MIN_SHARED_POSTS)
-        .join(materialize(posts.groupBy("lang").count()), "lang")
-        .select("lang", "word", "posts", (F.col("posts") / F.col("count")).alias("rate"))
-        .where(F.col("rate") >= _MIN_RATE)
-    )
     return materialize(
-        top_per_group(counts, ["lang"], words_per_language, F.desc("posts"), "word")
+        uses.groupBy("lang", "word")
+        .agg(F.count("*").alias("texts"), salts_used())
+        .where(F.col("texts") >= _MIN_SHARED_TEXTS)
+        .join(materialize(texts.groupBy("lang").count()), "lang")
+        .withColumn("rate", F.col("texts") / F.col("count"))
         .withColumn("top_rate", F.max("rate").over(Window.partitionBy("word")))
         .where((F.col("rate") * min_lift <= 1) & (F.col("rate") * 2 > F.col("top_rate")))
-        .withColumn("entry", F.xxhash64("lang", "word"))
+        .select("lang", "word", "texts", "rate", "salts")
     )
 
 
-def _associations(posts: DataFrame, words_per_language: int, min_lift: float) -> DataFrame:
-    """Edges between words of one language that share more posts than chance would give them."""
-    vocabulary = _vocabulary(posts, words_per_language, min_lift)
-    texts = (
-        posts.select("id", "lang", F.posexplode("words").alias("word_no", "word"))
-        .join(vocabulary, ["lang", "word"])
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("word_no", "entry")))["entry"].alias("entries"))
-    )
-    # A pasted text counts once, or it would make a theme of its own.
+def _associations(posts: DataFrame, min_lift: float) -> DataFrame:
+    """Edges between words of one language that share more texts than chance would give them.
+
+    Each word carries its own counts into its pairs, so that no pair has to be joined by word.
+    """
+    texts = materialize(posts.groupBy("lang", "words").agg(F.min("id").alias("id")))
+    uses = texts.select("id", "lang", salt("id"), F.explode("words").alias("word"))
+    entry = F.struct("word", "texts", "rate")
+    later = F.slice("entries", F.col("index") + 2, F.size("entries"))
     pairs = (
-        texts.select("entries")
-        .distinct()
-        .select("entries", F.posexplode("entries").alias("index", "one"))
-        .select("one", F.explode(F.slice("entries", F.col("index") + 2, _REACH)).alias("other"))
-        .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        uses.join(per_salt(_vocabulary(texts, uses, min_lift)), ["lang", "word", "salt"])
+        .groupBy("id", "lang")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("lang", "entries", F.posexplode("entries").alias("index", "one"))
+        .select("lang", "one", F.explode(later).alias("other"))
+        .groupBy(
+            "lang",
+            F.col("one.word").alias("source"),
+            F.col("other.word").alias("target"),
+            (F.col("one.texts") * F.col("other.rate")).alias("expected"),
+        )
         .agg(F.count("*").alias("weight"))
     )
-    seen, expected = F.col("weight"), F.col("posts") * F.col("rate")
+    seen, expected = F.col("weight"), F.col("expected")
     evidence = seen * F.log(seen / expected) - (seen - expected)
-    return (
-        pairs.where(seen >= _MIN_SHARED_POSTS)
-        .join(vocabulary.select("entry", "word", "posts").toDF("a", "source", "posts"), "a")
-        .join(vocabulary.select("entry", "word", "rate").toDF("b", "target", "rate"), "b")
-        .where((seen >= min_lift * expected) & (evidence >= _MIN_EVIDENCE))
-    )
+    is_lifted = (seen >= _MIN_SHARED_TEXTS) & (seen >= min_lift * expected)
+    return pairs.where(is_lifted & (evidence >= _MIN_EVIDENCE))

@@ -15,7 +15,7 @@ from placefeed.storage import materialize
 def rank_answered_posts(archive: DataFrame, k: int = 100) -> DataFrame:
     """The `k` posts that other posts reply to or quote most, whether or not they were collected.
 
-    Texts are fetched only for those `k`.
+    Texts are fetched only for those `k`, whose ids are pushed into the scan.
     """
     named = F.array("in_reply_to_status_id", "quoted_status_id")
     answers = archive.select("id", "author_id", F.posexplode(named).alias("kind", "target"))
@@ -37,7 +37,8 @@ def rank_answered_posts(archive: DataFrame, k: int = 100) -> DataFrame:
         .select(F.posexplode("board").alias("index", "post"))
         .select((F.col("index") + 1).alias("rank"), "post.*")
     )
-    texts = distinct_posts(archive.join(leaders, "id", "left_semi"), "text")
+    wanted = [row.id for row in leaders.select("id").collect()]
+    texts = distinct_posts(archive.where(F.col("id").isin(wanted)), "text")
     return leaders.join(texts.withColumn("collected", F.lit(True)), "id", "left").select(
         "rank", *counts.columns, F.isnotnull("collected").alias("collected"), "text"
     )

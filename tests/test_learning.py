@@ -10,6 +10,7 @@ from placefeed.catalog import QUERIES
 from placefeed.operators.text_classifier import TextClassifier
 from placefeed.plans.learning import centres, classifiers, themes
 from placefeed.plans.learning.forecast import forecast_day
+from placefeed.sources.files import read_table
 from placefeed.storage import read_stored
 from tests.comparing import assert_rows, rows_of, select
 from tests.samples import at, frame, post
@@ -64,6 +65,13 @@ def test_the_saved_model_knows_nothing_of_test_labels(spark, job):
     assert_rows(saved.predict(fresh).select("id", "predicted"), [(1, "up"), (2, "down")])
 
 
+def test_a_term_that_occurs_once_still_counts(spark):
+    train = [(at(), "up", ["good"]), (at(), "down", ["bad"])] * 3 + [(at(), "down", ["rare"])]
+    terms = frame(spark, "terms array<string>", [([],), (["rare"],)])
+    without, with_it = TextClassifier.fit(examples(spark, *train)).predict(terms).collect()
+    assert with_it.predicted == "down" and with_it.confidence > without.confidence
+
+
 def test_one_train_post_is_enough_and_none_gives_nulls(spark, job):
     others = [(at(days=20), "down", ["a"]), (at(), None, [])]
     assert_rows(
@@ -140,3 +148,13 @@ def test_planted_themes_are_found_across_languages(spark):
     assert sum(share for *_, share in shares) == pytest.approx(1)
     for _, theme, keywords, _, _ in shares[1:]:
         assert {word[0] for word in keywords.split(",")} == {theme[0]}
+
+
+def test_the_archives_themes_stay_when_every_post_is_repeated(spark, data_dir, tmp_path):
+    archive = read_table(spark, data_dir, "post_archive")
+    repeated = archive.selectExpr("explode(sequence(10 * id, 10 * id + 9)) AS id", "* EXCEPT (id)")
+    repeated.write.parquet(str(tmp_path / "post_archive.parquet"))
+    once = rows_of(QUERIES["post_themes"](spark, data_dir))
+    assert len({theme for _, theme, *_ in once}) > 10
+    tenfold = [(*names, 10 * posts, share) for *names, posts, share in once]
+    assert_rows(QUERIES["post_themes"](spark, str(tmp_path)), tenfold)
