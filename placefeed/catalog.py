@@ -7,14 +7,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from placefeed.plans.activity import accounts, anomalies, estimates
-from placefeed.plans.archive import compaction, regions, tracking
+from placefeed.plans.archive import compaction, regions, retention, tracking
 from placefeed.plans.content import hashtags, languages, links, mood
 from placefeed.plans.geography import coverage, maps, movement, towns
 from placefeed.plans.learning import centres, classifiers, forecast, themes
 from placefeed.plans.network import conversations, mentions
 from placefeed.plans.serving import audits, dashboard, loads
 from placefeed.plans.topic import extracts, offsets, payloads
-from placefeed.streaming.consume import archiving, preview, results, subscriptions, validation
+from placefeed.streaming.consume import (
+    archiving,
+    preview,
+    results,
+    subscriptions,
+    validation,
+    viewer,
+)
 from placefeed.streaming.ingest import delimited, producer, raw_archive
 from placefeed.streaming.live import (
     breakouts,
@@ -25,7 +32,7 @@ from placefeed.streaming.live import (
     unique,
     volume,
 )
-from placefeed.streaming.serve import deletions, end_to_end, feeds, profiles
+from placefeed.streaming.serve import deletions, end_to_end, feeds, profiles, upkeep
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     query.__name__: query
@@ -41,8 +48,10 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         results.publish_results,
         subscriptions.start_at_latest,
         subscriptions.resume_after_stop,
+        viewer.viewer_session,
         validation.payload_rejects,
         deletions.serving_deletions,
+        upkeep.serving_table_upkeep,
         end_to_end.feed_to_dashboard,
         feeds.country_feed,
         feeds.country_feed_by_id,
@@ -75,6 +84,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         loads.serving_backfill_upsert,
         loads.width_rejects,
         compaction.archive_compaction,
+        retention.archive_retention,
         regions.region_posts,
         regions.box_fanout,
         tracking.track_rule_hits,

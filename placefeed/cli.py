@@ -21,6 +21,7 @@ from placefeed.commands import COMMANDS
 from placefeed.job import Job
 from placefeed.plans.topic.extracts import read_interval
 from placefeed.settings import Settings, SettingsError
+from placefeed.sinks.console import print_rows
 
 _SETTING_NAMES = [setting.name for setting in fields(Settings)]
 
@@ -60,7 +61,7 @@ def _run_command(arguments: argparse.Namespace) -> None:
     if isinstance(outcome, StreamingQuery):
         run_until_stopped(outcome)
     elif isinstance(outcome, DataFrame):
-        outcome.show(truncate=False)
+        print_rows(outcome)
 
 
 def _tail(arguments: argparse.Namespace) -> None:
@@ -70,8 +71,7 @@ def _tail(arguments: argparse.Namespace) -> None:
     spark = _session()
     time.sleep(max(0.0, start.timestamp() + arguments.seconds - time.time()))
     lines = read_interval(spark, topic, start, arguments.seconds)
-    for row in lines.orderBy("partition_no", "msg_offset").toLocalIterator():
-        print(row.line)
+    print_rows(lines.orderBy("partition_no", "msg_offset").select("line"), header=False)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -87,7 +87,7 @@ def _query(arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.show()
+        print_rows(result, arguments.limit)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -118,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("data_dir", help="folder that holds the tables")
     query.add_argument("--output", help="new Parquet folder for the result")
+    query.add_argument("--limit", type=int, help="print only so many rows")
     query.add_argument("--job-folder", help="where the query keeps its outputs and resumes from")
     query.add_argument("--trigger-interval", help="keep a stream running, such as '30 seconds'")
 

@@ -5,18 +5,25 @@ A command returns the query it started, a result to show, or nothing.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from placefeed.plans.archive.retention import Archives, enforce_retention
 from placefeed.plans.serving.loads import backfill_table, rebuild_table
+from placefeed.schema import TABLES
 from placefeed.settings import Settings, SettingsError
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sinks.keyed import KeyedTable
+from placefeed.sources.files import read_parquet
 from placefeed.streaming.consume.accounting import log_batches
 from placefeed.streaming.consume.archiving import archive_topic
 from placefeed.streaming.consume.preview import preview_rows, show_batches
 from placefeed.streaming.consume.results import republish_flat
+from placefeed.streaming.consume.subscriptions import group_positions, resume_group, subscribe_at
 from placefeed.streaming.consume.validation import validate_records
+from placefeed.streaming.consume.viewer import view_topic
 from placefeed.streaming.ingest.delimited import delimited_posts
 from placefeed.streaming.ingest.landed_files import load_lines
 from placefeed.streaming.ingest.producer import forward_lines
@@ -29,8 +36,8 @@ from placefeed.streaming.serve.feeds import serve_topic
 
 def produce(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Forward landed payloads to the topic, selected by box, by terms or as a sample."""
-    lines, keep = settings.feed(spark), settings.feed_filter()
-    return forward_lines(lines, keep, settings.topic(), settings.job("produce"))
+    lines, keep, paths = settings.feed(spark), settings.feed_filter(), settings.feed_paths()
+    return forward_lines(lines, keep, settings.topic(), settings.job("produce"), paths)
 
 
 def archive_raw(spark: SparkSession, settings: Settings) -> StreamingQuery:
@@ -62,7 +69,28 @@ def serve(spark: SparkSession, settings: Settings) -> StreamingQuery:
 def preview(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Show the country's posts on the console as they reach the topic."""
     rows = preview_rows(settings.topic().stream(spark), settings.country_code)
-    return show_batches(rows, settings.job("preview"))
+    return show_batches(rows, settings.job("preview"), limit=settings.preview_rows)
+
+
+def subscribe(spark: SparkSession, settings: Settings) -> StreamingQuery:
+    """Subscribe at the topic's end, and store the records that are appended from then on."""
+    return subscribe_at(spark, settings.topic(), datetime.now(UTC), settings.job("subscribe"))
+
+
+def view(spark: SparkSession, settings: Settings) -> None:
+    """Join the consumer group at the topic's end, print records for a while, and commit."""
+    now, positions = datetime.now(UTC), group_positions(spark, settings.job("groups"))
+    job = settings.job(f"view/{now:%Y%m%dT%H%M%S%f}")
+    group, seconds = settings.kafka_group_id, settings.view_seconds
+    view_topic(settings.topic(), group, positions, now, seconds, job)
+
+
+def resume(spark: SparkSession, settings: Settings) -> StreamingQuery:
+    """Resume the consumer group from its stored commits, and store the records it had not read."""
+    topic, group = settings.topic(), settings.kafka_group_id
+    positions = group_positions(spark, settings.job("groups"))
+    job = settings.job(f"resume/{topic.name}/{group}")
+    return resume_group(spark, topic, positions.read(), group, job, positions)
 
 
 def republish(spark: SparkSession, settings: Settings) -> StreamingQuery:
@@ -100,14 +128,22 @@ def reset_table(spark: SparkSession, settings: Settings) -> None:
     settings.table(spark).recreate()
 
 
-def compact_table(spark: SparkSession, settings: Settings) -> None:
-    """Merge the writes of a serving table in a folder, and print the subfolders that may go."""
+def list_superseded(spark: SparkSession, settings: Settings) -> None:
+    """Print the subfolders that a serving table in a folder no longer uses, which may go."""
     table = settings.table(spark)
     if not isinstance(table, FolderTable):
-        raise SettingsError("only a table under tables_folder needs compacting")
-    table.compact()
-    for folder in table.superseded():
-        print(folder)
+        raise SettingsError("only a table under tables_folder has subfolders")
+    for subfolder in table.files.superseded():
+        print(f"{table.path}/{subfolder}")
+
+
+def trim_archives(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Drop old days and withdrawn posts from archives that start as the feed and the posts."""
+    archives = Archives.under(spark, f"{settings.required('tables_folder')}/archives")
+    lines = read_parquet(spark, settings.required("feed_path"), TABLES["feed_lines"])
+    archives.create(lines, settings.archive(spark))
+    as_of = settings.as_of or datetime.now(UTC).date()
+    return enforce_retention(archives, as_of, settings.keep_days).orderBy("store", "received_day")
 
 
 def rebuild(spark: SparkSession, settings: Settings) -> None:
@@ -124,7 +160,7 @@ def backfill(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def dashboard(spark: SparkSession, settings: Settings) -> DataFrame:
     """Carry new landed lines through the topic and the serving table to the daily figures."""
-    return run_all_stages(spark, settings)
+    return run_all_stages(spark, settings).orderBy("day")
 
 
 COMMANDS = (
@@ -134,13 +170,17 @@ COMMANDS = (
     load_delimited,
     serve,
     preview,
+    subscribe,
+    view,
+    resume,
     republish,
     validate,
     archive_posts,
     account,
     delete_withdrawn,
     reset_table,
-    compact_table,
+    list_superseded,
+    trim_archives,
     rebuild,
     backfill,
     dashboard,

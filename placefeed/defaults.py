@@ -5,6 +5,9 @@ from placefeed.functions.geo import Box
 TOPIC = "tweets"
 RESULTS_TOPIC = "tweets_results"
 CONSUMER_GROUP = "serving"
+VIEWER_GROUP = "viewer"
+VIEW_SECONDS = 100.0
+KEEP_DAYS = 14
 
 # The country that is followed, and its bounding box in degrees.
 HOME_COUNTRY = "UA"

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placefeed.functions.common import computed_once
+from placefeed.functions.common import computed_once, present
 from placefeed.functions.times import post_time
 from placefeed.operators.selection import in_country
-from placefeed.schema import PAYLOAD, STRING, fields_of, narrowed, post_column, record
+from placefeed.schema import NOTICE, PAYLOAD, STRING, fields_of, narrowed, post_column, record
 
 _FLAWED = "_flawed_payload"
 
@@ -66,6 +66,13 @@ def country_payloads(records: DataFrame, country: str, paths: Iterable[str]) ->
     return parsed.where(in_country(country))
 
 
+def withdrawn_ids(lines: DataFrame) -> DataFrame:
+    """The `id` named by each deletion notice among the feed lines."""
+    candidates = lines.where(may_hold_string("payload", "delete"))
+    notices = parse_json(candidates, "payload", NOTICE)
+    return notices.select("delete.status.id").where(present("id"))
+
+
 def is_blank(payload: str) -> Column:
     """Whether a payload is null or only white space, as the feed's keep-alive lines are."""
     text = F.col(payload).cast("string")

@@ -13,6 +13,9 @@ PARTITION = ["topic", "partition_no"]
 POSITION = record(arrival=LONG, partition_no=LONG, msg_offset=LONG)
 POSITION_FIELDS = POSITION.fieldNames()
 
+# One offset for each of some partitions of a topic.
+Offsets = dict[int, int]
+
 
 def position(arrival: Column, partition_no: Column, msg_offset: Column) -> Column:
     """A record's place in line. Of several records that claim one key, the least wins."""
@@ -37,9 +40,32 @@ def committed_positions(commits: DataFrame) -> DataFrame:
 
 
 def positions_at(records: DataFrame, moment: datetime) -> DataFrame:
-    """Where each partition ended at `moment`: the first offset sent then or later."""
+    """Where each partition of a topic ended at `moment`: the first offset sent then or later."""
     later = records.where(F.col("msg_time") >= moment)
-    return later.groupBy(*PARTITION).agg(F.min("msg_offset").alias("next_offset"))
+    return later.groupBy("partition_no").agg(F.min("msg_offset").alias("next_offset"))
+
+
+def offsets_of(positions: DataFrame) -> Offsets:
+    """The `next_offset` of each partition, from a table with one row for each."""
+    return dict(positions.select("partition_no", "next_offset").collect())
+
+
+def offsets_after(records: DataFrame) -> Offsets:
+    """The offset that follows each partition's last record."""
+    return dict(records.groupBy("partition_no").agg(F.max("msg_offset") + 1).collect())
+
+
+def from_offsets(starts: Offsets) -> Column:
+    """Whether a record is at or past its partition's start, or its partition has none.
+
+    The condition is made of plain comparisons, which Spark pushes into a scan.
+    """
+    partition, offset = F.col("partition_no"), F.col("msg_offset")
+    terms = [(partition != number) | (offset >= start) for number, start in starts.items()]
+    # Joined in pairs, because a chain of thousands would overflow the planner's stack.
+    while len(terms) > 1:
+        terms = [*terms[2:], terms[0] & terms[1]]
+    return terms[0] if terms else F.lit(True)
 
 
 def record_line() -> Column:

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from placefeed.functions.geo import Box, valid_point
 from placefeed.functions.text import tag_set, tokens
 
+# The payload fields that the conditions on boxes, terms and samples read.
+BOX_PATHS = ("coordinates.coordinates",)
+TERM_PATHS = ("text", "entities.hashtags")
+SAMPLE_PATHS = ("id",)
+
 
 def in_country(code: str) -> Column:
     """The post is tagged with a place of exactly this country code."""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placefeed.functions.common import present
 from placefeed.functions.text import tokens
 
+_MOST_INLINE_TERMS = 200_000
+
 
 def token_weights(lexicon: DataFrame) -> DataFrame:
     """One `weight` per lower-cased `token`: that of the term's latest complete entry."""
@@ -33,3 +37,22 @@ def score_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
         .groupBy(*identity)
         .agg((total / F.count_if(opens_copy)).cast("long").alias("score"))
     )
+
+
+def text_score(lexicon: DataFrame) -> Column:
+    """The score of `text` within its own row, for streams, which cannot regroup tokens.
+
+    The word list becomes part of the plan, so one of more than 200,000 terms is refused.
+    """
+    entries = token_weights(lexicon).limit(_MOST_INLINE_TERMS + 1).collect()
+    if len(entries) > _MOST_INLINE_TERMS:
+        raise ValueError(f"a stream takes a lexicon of at most {_MOST_INLINE_TERMS} terms")
+    by_weight = defaultdict(list)
+    for token, weight in entries:
+        by_weight[weight].append(token)
+
+    def weigh(token: Column) -> Column:
+        cases = (F.when(token.isin(listed), weight) for weight, listed in by_weight.items())
+        return F.coalesce(*cases, F.lit(0))
+
+    return F.aggregate(tokens(), F.lit(0).cast("long"), lambda total, token: total + weigh(token))

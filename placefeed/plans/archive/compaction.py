@@ -12,13 +12,13 @@ from placefeed.sources.files import read_table
 from placefeed.storage import store
 
 
-def compact_archive(archive: DataFrame, path: str) -> DataFrame:
+def compact_archive(archive: DataFrame, path: str, name: str = "compacted_posts") -> DataFrame:
     """Write each post once, unchanged, to one folder per UTC `day` of posting, and read it back.
 
-    Posts without a valid time get a folder of their own.
+    Posts without a valid time get a folder of their own. SQL finds the posts under `name`.
     """
     posts = first_per_key(archive, ["id"], "received_at")
-    return store(posts.withColumn("day", utc_day(post_time())), path, "day")
+    return store(posts.withColumn("day", utc_day(post_time())), path, "day", name=name)
 
 
 def describe_compaction(archive: DataFrame, compacted: DataFrame) -> DataFrame:

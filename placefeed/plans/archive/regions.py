@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from placefeed.defaults import HOME_BOX, HOME_COUNTRY
 from placefeed.functions.common import present
-from placefeed.functions.geo import Box
+from placefeed.functions.geo import Box, valid_point
 from placefeed.job import Job
 from placefeed.operators.posts import distinct_posts
+from placefeed.operators.ranking import first_per_key
 from placefeed.operators.selection import in_region
 from placefeed.operators.spatial import match_boxes
 from placefeed.sources.files import read_table
@@ -24,24 +25,25 @@ def select_region(
     return distinct_posts(inside, "event_time", "place_name", "lon", "lat")
 
 
-def route_to_boxes(archive: DataFrame, boxes: DataFrame, path: str) -> DataFrame:
-    """Store one folder per box that lists the posts inside, in place of any earlier routing.
+def route_to_boxes(
+    archive: DataFrame, boxes: DataFrame, path: str, name: str = "box_posts"
+) -> DataFrame:
+    """Store the posts inside each box, whole, in a folder per box, in place of any earlier routing.
 
     A post goes to every box that holds its point. `own_country` tells whether it is also tagged
-    with that box's country.
+    with that box's country. SQL finds the posts under `name`, and a filter on `box` picks a folder.
     """
-    points = distinct_posts(archive, "country_code", "lon", "lat").where(present("lon"))
+    point = valid_point()
+    located = archive.withColumns({"lon": point["lon"], "lat": point["lat"]}).where(present("lon"))
     bounds = boxes.select(F.col("country_code").alias("box_code"), *Box._fields)
-    routed = match_boxes(points, bounds).select(
+    routed = match_boxes(first_per_key(located, ["id"], "received_at"), bounds).select(
         "box_code",
-        "id",
-        F.col("country_code").eqNullSafe(F.col("box_code")).alias("own_country"),
-        "lon",
-        "lat",
+        F.col("place.country_code").eqNullSafe(F.col("box_code")).alias("own_country"),
+        *archive.columns,
         # A copy names the folder, because an empty folder name would read back as null.
         F.col("box_code").alias("box"),
     )
-    return store(routed, path, "box").drop("box")
+    return store(routed, path, "box", name=name).drop("box")
 
 
 def region_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +55,5 @@ def box_fanout(spark: SparkSession, data_dir: str, job: Job | None = None) -> Da
     """Route geotagged posts to a folder for each country box that holds them, and list them."""
     archive = read_table(spark, data_dir, "post_archive")
     boxes = read_table(spark, data_dir, "country_boxes")
-    return route_to_boxes(archive, boxes, (job or Job.new(spark)).path("boxes")).drop("lon", "lat")
+    routed = route_to_boxes(archive, boxes, (job or Job.new(spark)).path("boxes"))
+    return routed.select("box_code", "id", "own_country")

@@ -85,7 +85,7 @@ def geo_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_tiles(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Store the dashboard's density map with one folder per zoom level, and return it."""
     tiles = build_tiles(read_table(spark, data_dir, "post_archive"))
-    return store(tiles, (job or Job.new(spark)).path("tiles"), "zoom")
+    return store(tiles, (job or Job.new(spark)).path("tiles"), "zoom", name="map_tiles")
 
 
 def geo_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,4 +41,4 @@ def roll_up(serving: DataFrame) -> DataFrame:
 def dashboard_rollup(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Replace the dashboard's summary of the serving table by day and country, and return it."""
     summary = roll_up(read_table(spark, data_dir, "serving_by_id"))
-    return store(summary, (job or Job.new(spark)).path("summary"))
+    return store(summary, (job or Job.new(spark)).path("summary"), name="dashboard_rollup")

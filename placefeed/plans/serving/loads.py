@@ -40,22 +40,22 @@ def rebuild_table(
 def backfill_table(archive: DataFrame, table: KeyedTable, country: str = HOME_COUNTRY) -> DataFrame:
     """Upsert one country's posts into an id-keyed table, and return it with each row's `outcome`.
 
-    Only rows that are new or different are written, in a single all-or-nothing write. A failed
-    run thus leaves the table as it was, and a second run finds nothing to do.
+    The write is all or nothing. A failed run thus leaves the table as it was, and a second run
+    changes nothing. Posts that were withdrawn from the table stay out.
     """
     table.create()
     values = F.struct(*SERVING_BY_TIME.columns)
     stored = table.read().select("id", values.alias("stored"))
-    changes = materialize(
+    outcome = F.when(F.isnull("stored"), "inserted").when(values != F.col("stored"), "updated")
+    posts = materialize(
         _country_rows(archive, country)
         .dropDuplicates(["id"])
         .join(stored, "id", "left")
-        .where(~values.eqNullSafe(F.col("stored")))
-        .withColumn("outcome", F.when(F.isnull("stored"), "inserted").otherwise("updated"))
+        .withColumn("outcome", outcome)
         .drop("stored")
     )
-    table.upsert(changes)
-    outcomes = changes.select("id", "outcome")
+    table.upsert(posts)
+    outcomes = posts.where(present("outcome")).select("id", "outcome")
     return table.read().join(outcomes, "id", "left").fillna({"outcome": "unchanged"})
 
 
@@ -82,7 +82,8 @@ def serving_backfill_upsert(
     spark: SparkSession, data_dir: str, job: Job | None = None
 ) -> DataFrame:
     """Bring the id-keyed serving table up to date from the archive, and say what changed."""
-    table = FolderTable(spark, (job or Job.new(spark)).path("serving"), SERVING_BY_ID)
+    path = (job or Job.new(spark)).path("serving")
+    table = FolderTable(spark, path, SERVING_BY_ID, name="serving_backfill_upsert")
     table.create(read_table(spark, data_dir, "serving_by_id"))
     return backfill_table(read_table(spark, data_dir, "post_archive"), table)
 

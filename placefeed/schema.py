@@ -116,17 +116,35 @@ def narrowed(schema: T.StructType, paths: Iterable[str]) -> T.StructType:
 
 @dataclass(frozen=True)
 class Layout:
-    """Columns of a table that holds one row per key, and the widths of its strings."""
+    """Columns of a table that holds one row per key, and the widths of its strings.
+
+    `partition` is an SQL expression of the key that gives a whole number and never null. It should
+    keep together the keys that are written at about the same time.
+    """
 
     schema: T.StructType
     key: tuple[str, ...]
     widths: Mapping[str, int] = field(default_factory=dict)
+    partition: str = "0"
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
 
+def by_day(column: str) -> str:
+    """A `Layout.partition` by the UTC day of a timestamp."""
+    return f"floor(unix_seconds({column}) / 86400)"
+
+
+def by_hash(column: str, partitions: int = 16) -> str:
+    """A `Layout.partition` for keys that have no order in time."""
+    return f"pmod(xxhash64({column}), {partitions})"
+
+
+# Post ids start with their time in milliseconds, so this range of them spans about 19 hours.
+BY_POST_ID = "shiftright(id, 48)"
+
 # Widths of the serving table's string columns, in code points and in table order.
 SERVING_WIDTHS = {
     "screen_name": 50,
@@ -138,8 +156,10 @@ SERVING_WIDTHS = {
     "location": 50,
 }
 _SERVING_FIELDS = {"event_time": TIMESTAMP, **dict.fromkeys(SERVING_WIDTHS, STRING)}
-SERVING_BY_TIME = Layout(record(**_SERVING_FIELDS), ("event_time",), SERVING_WIDTHS)
-SERVING_BY_ID = Layout(record(id=LONG, **_SERVING_FIELDS), ("id",), SERVING_WIDTHS)
+SERVING_BY_TIME = Layout(
+    record(**_SERVING_FIELDS), ("event_time",), SERVING_WIDTHS, by_day("event_time")
+)
+SERVING_BY_ID = Layout(record(id=LONG, **_SERVING_FIELDS), ("id",), SERVING_WIDTHS, BY_POST_ID)
 
 POST = record(**{post_column(name): kind for name, kind in fields_of(PAYLOAD).items()})
 

@@ -6,6 +6,7 @@ import configparser
 import os
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, fields
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,11 @@ PASSWORD_VARIABLE = "PLACEFEED_RDBMS_PASSWORD"
 KAFKA_VARIABLE_PREFIX = "PLACEFEED_KAFKA_"
 
 _LAYOUTS = {"event_time": SERVING_BY_TIME, "id": SERVING_BY_ID}
+_FEED_PATHS = {
+    "box": selection.BOX_PATHS,
+    "terms": selection.TERM_PATHS,
+    "sample": selection.SAMPLE_PATHS,
+}
 _COUNTRY_FILTERS = {"place": selection.in_country, "profile": selection.with_profile_location}
 
 
@@ -59,6 +65,10 @@ class Settings:
     kafka_group_id: str = defaults.CONSUMER_GROUP
     kafka_starting_offsets: str = "earliest"
     kafka_records_per_batch: int = KafkaTopic.records_per_batch
+    view_seconds: float = defaults.VIEW_SECONDS
+    preview_rows: int | None = None
+    keep_days: int = defaults.KEEP_DAYS
+    as_of: date | None = None
 
     country_code: str = defaults.HOME_COUNTRY
     country_from: str = "place"
@@ -73,7 +83,7 @@ class Settings:
 
     def __post_init__(self) -> None:
         self._check_choice("feed_format", ("parquet", "text"))
-        self._check_choice("select_by", ("box", "terms", "sample"))
+        self._check_choice("select_by", _FEED_PATHS)
         self._check_choice("country_from", _COUNTRY_FILTERS)
         self._check_choice("table_key", _LAYOUTS)
         if not 0 <= self.sample_fraction <= 1:
@@ -119,6 +129,10 @@ class Settings:
             return selection.in_sample(self.sample_fraction, self.sample_seed)
         return selection.in_box(self.box)
 
+    def feed_paths(self) -> tuple[str, ...]:
+        """The payload fields that `feed_filter` reads."""
+        return _FEED_PATHS[self.select_by]
+
     def country_filter(self) -> Column:
         """Which posts count as the country's."""
         return _COUNTRY_FILTERS[self.country_from](self.country_code)
@@ -148,7 +162,7 @@ class Settings:
         layout = _LAYOUTS[self.table_key]
         if self.rdbms_url is None:
             folder = self.required("tables_folder", instead="rdbms_url")
-            return FolderTable(spark, f"{folder}/{self.rdbms_table}", layout)
+            return FolderTable(spark, f"{folder}/{self.rdbms_table}", layout, self.rdbms_table)
         database = Database(
             url=self.rdbms_url,
             driver_class=self.required("rdbms_driver"),
@@ -190,6 +204,10 @@ _CONVERTERS: dict[str, Callable[[str], Any]] = {
     "sample_fraction": float,
     "sample_seed": int,
     "kafka_records_per_batch": int,
+    "view_seconds": float,
+    "preview_rows": int,
+    "keep_days": int,
+    "as_of": date.fromisoformat,
     "rdbms_connections": int,
 }
 

@@ -8,13 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from placefeed.filesystem import exists, promote
 from placefeed.schema import LONG, fields_of, record
-from placefeed.storage import finished_folders, no_rows, write_folder
+from placefeed.storage import no_rows, write_folder
 
 
 @dataclass(frozen=True)
 class BatchFolders:
-    """Takes each micro-batch of one stream exactly once, however often it is replayed."""
+    """Takes each micro-batch of one stream exactly once, however often it is replayed.
+
+    A batch is written under a name that readers skip, and gets its own name when it is whole. Any
+    Parquet reader of the folder therefore sees each row once.
+    """
 
     spark: SparkSession
     path: str
@@ -22,16 +27,16 @@ class BatchFolders:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write a batch's rows, unless an earlier attempt finished that, and read them back."""
-        attempts = f"{self.path}/batch_id={batch_id}/attempt="
-        if finished := finished_folders(self.spark, f"{attempts}*"):
-            return self.spark.read.schema(self.schema).parquet(*finished)
-        return write_folder(rows.select(*self.schema.fieldNames()), f"{attempts}{uuid.uuid4()}")
+        folder = f"{self.path}/batch_id={batch_id}"
+        if not exists(self.spark, folder):
+            draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+            write_folder(rows.select(*self.schema.fieldNames()), draft)
+            promote(self.spark, draft, folder)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """All rows appended so far, each with its `batch_id`."""
         schema = record(**fields_of(self.schema), batch_id=LONG)
-        finished = finished_folders(self.spark, f"{self.path}/batch_id=*/attempt=*")
-        if not finished:
+        if not exists(self.spark, self.path):
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*finished).drop("attempt")
+        return self.spark.read.schema(schema).parquet(self.path)

@@ -17,6 +17,11 @@ def checked_name(name: str) -> str:
     return name
 
 
+def quoted(name: str) -> str:
+    """Any text as one identifier of Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_types(layout: Layout, units_per_character: int = 1) -> dict[str, str]:
     """The SQL type of each column in table order, with the widths of its strings."""
     return {

@@ -1,178 +1,163 @@
-"""A keyed table in a Parquet folder, for jobs that run without a database.
+"""A keyed table in partitioned Parquet folders, for jobs that run without a database.
 
-Each write appends a subfolder with only the rows it changes, so a micro-batch costs its own size
-whatever the table's. Reading keeps the best version of each key. Subfolders are named by the key
-and the range of writes they cover, and runs of them are merged as they pile up.
+Keys are resolved on writing, against only the partitions that a write touches. New keys are added
+to their partition, and a partition in which a row changes is rewritten. The files in use so hold
+one row per key, and a read is a plain scan.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placefeed.operators.ranking import first_per_key
-from placefeed.operators.records import POSITION, position
-from placefeed.schema import BOOLEAN, Layout, fields_of, record
-from placefeed.storage import finished_folders, no_rows, write_folder
+from placefeed.operators.records import POSITION
+from placefeed.schema import Layout, fields_of, record
+from placefeed.sinks.partitioned_folder import Commit, PartitionedFolder, partition_of
+from placefeed.storage import cached, publish_view
 
-_PART_PATH = re.compile(r".*/by-(?P<key>[^/]+)-(?P<first>\d+)-(?P<last>\d+)-\w+")
+# The keys of deleted rows are kept beside their partition, in one with this suffix.
+_DELETED = "-deleted"
+_ATTEMPTS = 20
 
 
-class _Part(NamedTuple):
-    """A finished subfolder and the numbers of the writes that it covers."""
-
-    path: str
-    writes: range
-
-
-@dataclass(frozen=True)
 class FolderTable:
-    """A `KeyedTable` in a folder. It takes one writer at a time and any number of readers."""
-
-    spark: SparkSession
-    path: str
-    layout: Layout
-    merge_after: int = 8
-
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows, or those that meet `where`.
-
-        That is pushed into the scan, so once it holds for a version of a row it must hold for
-        every later one. In a deleted row all columns but the key are null.
-        """
-        parts = self._parts()
-        return self._rows(self._versions(parts, where), parts)
-
-    def lookup(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
-        """The rows of `read` that match `wanted` in all its columns, which must be key columns.
-
-        The range of the first column is pushed into the scan to skip unrelated files.
-        """
-        parts = self._parts()
-        versions = self._versions(parts, where)
-        if parts:
-            leading = wanted.columns[0]
-            # Arrow keeps instants unambiguous; `first` would turn them into local clock times.
-            bounds = wanted.select(F.min(leading), F.max(leading)).toArrow()
-            least, greatest = (column[0].as_py() for column in bounds.columns)
-            versions = versions.where(F.col(leading).between(least, greatest))
-            versions = versions.join(wanted, wanted.columns, "left_semi")
-        return self._rows(versions, parts)
-
-    def writes(self) -> int:
-        """How many writes the table has taken."""
-        return _writes_in(self._parts())
+    """A `KeyedTable` in a folder. With a `name`, plain SQL can query it through Spark's catalog.
+
+    A write that overlaps with another is made again on top of it. A partition is merged into one
+    subfolder once it has `merge_after` of them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        name: str | None = None,
+        merge_after: int = 16,
+    ) -> None:
+        self.spark, self.path, self.layout, self.name = spark, path, layout, name
+        self.merge_after = merge_after
+        stored = record(**fields_of(layout.schema), _position=POSITION)
+        self.files = PartitionedFolder(spark, path, stored)
+        self._prefix = f"by-{'-'.join(layout.key)}."
+
+    def read(self, partitions: list[int] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions."""
+        commit = self._latest()
+        chosen = _served(commit) if partitions is None else commit.of(self._named(partitions))
+        return self.files.read(chosen).select(*self.layout.columns)
+
+    def exists(self) -> bool:
+        """Whether the table has been written to."""
+        return self._latest().number > 0
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Start a new table with `rows`. A table that has been written to is left alone."""
-        if rows is not None and not self.writes():
-            self.replace(rows)
+        self._commit(lambda base: rows is None or base.number > 0 or self._load(base, rows))
 
     def recreate(self, rows: DataFrame | None = None) -> None:
         """As in `KeyedTable`. The old subfolders are superseded, not removed."""
-        self.replace(self._versions([]) if rows is None else rows)
+        self._commit(lambda base: self._load(base, self.files.read([]) if rows is None else rows))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Forget everything that the table held and hold `rows` instead, in one write."""
-        write_no = self.writes()
-        self._write(self._stamped(rows, _overruling(write_no)), range(write_no + 1))
-
-    def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """As in `KeyedTable`. Rows that meet `delete_where` delete their key in the same write."""
-        write = self._next_write()
-        self._write(self._stamped(rows, _overruling(write.start), delete_where), write)
+    def upsert(self, rows: DataFrame, remove_where: Column | None = None) -> None:
+        """As in `KeyedTable`. Rows that meet `remove_where` remove their key, which may return."""
+        removed = F.lit(False) if remove_where is None else remove_where.eqNullSafe(True)
+        wins = F.when(F.col("removed"), F.isnotnull("old")).otherwise(F.expr("NOT new <=> old"))
+        self._merge(rows, wins, removed=removed)
 
     def insert_earliest(self, rows: DataFrame) -> None:
-        """As in `KeyedTable`. The claims are appended, and `read` keeps the winner of each key."""
-        self._write(self._stamped(rows, F.col("position")), self._next_write())
+        """As in `KeyedTable`."""
+        wins = F.expr("old IS NULL OR new._position < old._position")
+        self._merge(rows, wins, removed=F.lit(False), position=F.col("position"))
 
     def delete(self, keys: DataFrame) -> None:
-        """As in `KeyedTable`. The rows stay in older subfolders until those are expired."""
-        blanks = {
-            name: F.lit(None).cast(kind)
-            for name, kind in fields_of(self.layout.schema).items()
-            if name not in self.layout.key
-        }
-        self.upsert(keys.withColumns(blanks), delete_where=F.lit(True))
-
-    def compact(self) -> None:
-        """Merge all writes into one subfolder, which holds nothing of deleted rows but the key."""
-        parts = self._parts()
-        if len(parts) > 1:
-            self._merge(parts)
-
-    def superseded(self) -> list[str]:
-        """Subfolders that new readers no longer use, for a retention job to expire."""
-        finished = finished_folders(self.spark, f"{self.path}/by-*")
-        return sorted(set(finished) - {part.path for part in self._parts()})
-
-    def _parts(self) -> list[_Part]:
-        """The fewest finished subfolders that cover all writes, oldest first."""
-        finished = map(self._part_at, finished_folders(self.spark, f"{self.path}/by-*"))
-        parts: list[_Part] = []
-        for part in sorted(finished, key=lambda part: (part.writes.start, -part.writes.stop)):
-            if part.writes.start > _writes_in(parts):
-                raise FileNotFoundError(f"write {_writes_in(parts)} of {self.path} is missing")
-            if part.writes.start == _writes_in(parts):
-                parts.append(part)
-        return parts
-
-    def _part_at(self, path: str) -> _Part:
-        name = _PART_PATH.fullmatch(path)
-        if name["key"] != "-".join(self.layout.key):
-            raise ValueError(f"the table in {self.path} is keyed by {name['key']}")
-        return _Part(path, range(int(name["first"]), int(name["last"]) + 1))
-
-    def _next_write(self) -> range:
-        """Number the next write, after merging any full run of equally wide subfolders."""
-        while True:
-            parts = self._parts()
-            run = parts[-self.merge_after :]
-            if len(run) < self.merge_after or len(run[0].writes) > len(run[-1].writes):
-                return range(_writes_in(parts), _writes_in(parts) + 1)
-            self._merge(run)
-
-    def _merge(self, parts: list[_Part]) -> None:
-        best = first_per_key(self._versions(parts), self.layout.key, "_precedence")
-        ordered = best.sortWithinPartitions(*self.layout.key)
-        self._write(ordered, range(parts[0].writes.start, parts[-1].writes.stop))
-
-    def _versions(self, parts: list[_Part], where: Column | None = None) -> DataFrame:
-        schema = record(**fields_of(self.layout.schema), _precedence=POSITION, _deleted=BOOLEAN)
-        if not parts:
-            return no_rows(self.spark, schema)
-        versions = self.spark.read.schema(schema).parquet(*(part.path for part in parts))
-        return versions if where is None else versions.where(where)
-
-    def _rows(self, versions: DataFrame, parts: list[_Part]) -> DataFrame:
-        if len(parts) > 1:
-            versions = first_per_key(versions, self.layout.key, "_precedence")
-        return versions.where(~F.col("_deleted")).select(*self.layout.columns)
-
-    def _stamped(
-        self, rows: DataFrame, precedence: Column, deleted: Column | None = None
-    ) -> DataFrame:
-        deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        values = (
-            name if name in self.layout.key else F.when(~deleted, F.col(name)).alias(name)
-            for name in self.layout.columns
+        """As in `KeyedTable`. The rows leave the files in use; see `files.purge` for the others."""
+        blank = keys.unionByName(self.files.read([]), allowMissingColumns=True)
+        self._merge(blank, F.lit(True), removed=F.lit(True), for_good=True)
+
+    def _merge(
+        self,
+        rows: DataFrame,
+        wins: Column,
+        removed: Column,
+        position: Column | None = None,
+        for_good: bool = False,
+    ) -> None:
+        """Apply the rows for which `wins` holds between their `new` and stored `old` value."""
+        new = F.struct(*self.layout.columns, F.lit(position).cast(POSITION).alias("_position"))
+        changes = rows.select(
+            self._key(),
+            self._partition().alias("partition"),
+            new.alias("new"),
+            removed.alias("removed"),
         )
-        return rows.select(*values, precedence.alias("_precedence"), deleted.alias("_deleted"))
-
-    def _write(self, versions: DataFrame, writes: range) -> None:
-        name = f"by-{'-'.join(self.layout.key)}-{writes[0]:09d}-{writes[-1]:09d}"
-        write_folder(versions, f"{self.path}/{name}-{uuid.uuid4().hex}")
-
-
-def _writes_in(parts: list[_Part]) -> int:
-    return parts[-1].writes.stop if parts else 0
-
-
-def _overruling(write_no: int) -> Column:
-    """A position ahead of every record and of every earlier write."""
-    return position(F.lit(-(2**63)), F.lit(-1), F.lit(-write_no))
+        with cached(changes):
+            touched = {row.partition for row in changes.select("partition").distinct().collect()}
+            if touched:
+                self._commit(lambda base: self._apply(base, changes, touched, wins, for_good))
+
+    def _apply(
+        self, base: Commit, changes: DataFrame, touched: set[str], wins: Column, for_good: bool
+    ) -> bool:
+        stored = self.files.read(base.of(touched)).select(self._key(), F.struct("*").alias("old"))
+        deleted = self.files.read(base.of({name + _DELETED for name in touched}))
+        contested = changes.join(deleted.select(self._key()), "key", "left_anti")
+        with cached(contested.join(stored, "key", "left").where(wins)) as winners:
+            displaced = dict(winners.groupBy("partition").agg(F.count("old")).collect())
+            if not displaced:
+                return True
+            pieces = Counter(map(partition_of, base.subfolders))
+            crowded = {name for name, count in pieces.items() if count >= self.merge_after}
+            rewritten = base.of(crowded | {name for name, count in displaced.items() if count})
+            added = winners.where(F.lit(for_good) | ~F.col("removed")).select("new.*", "removed")
+            kept = self._with_removed(rewritten).withColumn("key", self._key())
+            rows = kept.join(winners, "key", "left_anti").drop("key").unionByName(added)
+            suffix = F.when(F.col("removed"), _DELETED).otherwise("")
+            return self.files.write(base, rows, F.concat(self._partition(), suffix), rewritten)
+
+    def _with_removed(self, subfolders: list[str]) -> DataFrame:
+        """The stored rows and deleted keys of some subfolders, told apart by `removed`."""
+        served, deleted = (
+            self.files.read(name for name in subfolders if name.endswith(_DELETED) == removed)
+            .withColumn("removed", F.lit(removed))
+            for removed in (False, True)
+        )
+        return served.union(deleted)
+
+    def _load(self, base: Commit, rows: DataFrame) -> bool:
+        loaded = rows.withColumn("_position", F.lit(None).cast(POSITION))
+        return self.files.write(base, loaded, self._partition(), base.subfolders)
+
+    def _commit(self, attempt: Callable[[Commit], bool]) -> None:
+        """Repeat a write until no other overtakes it, then point the name at the newest rows."""
+        if not any(attempt(self._latest()) for _ in range(_ATTEMPTS)):
+            raise RuntimeError(f"other writers keep overtaking this one at {self.path}")
+        published = None
+        while self.name and published != (commit := self._latest()):
+            publish_view(self.spark, self.name, self.layout.schema, self.path, _served(commit))
+            published = commit
+
+    def _latest(self) -> Commit:
+        commit = self.files.latest()
+        for name in map(partition_of, commit.subfolders[:1]):
+            if not name.startswith(self._prefix):
+                key = name.removeprefix("by-").partition(".")[0]
+                raise ValueError(f"the table in {self.path} is keyed by {key}")
+        return commit
+
+    def _named(self, partitions: list[int]) -> set[str]:
+        return {f"{self._prefix}{number}" for number in partitions}
+
+    def _key(self) -> Column:
+        """The key as a struct, in which null equals null."""
+        return F.struct(*self.layout.key).alias("key")
+
+    def _partition(self) -> Column:
+        return F.concat(F.lit(self._prefix), F.expr(self.layout.partition).cast("string"))
+
+
+def _served(commit: Commit) -> list[str]:
+    return [name for name in commit.subfolders if not name.endswith(_DELETED)]

@@ -127,7 +127,10 @@ class JdbcTable:
     def upsert(self, rows: DataFrame) -> None:
         """As in `KeyedTable`, by deleting the staged keys and inserting the staged rows."""
         self._fill_stage(rows.select(*self.layout.columns))
-        self._execute(*self._forget_staged_keys(), self._insert_rows())
+        arrival = self._quoted(POSITION_FIELDS[0])
+        deleted = f"SELECT {self._key} FROM {self._origin} WHERE {arrival} = {_DELETED_POSITION[0]}"
+        drop_deleted = f"DELETE FROM {self._stage} WHERE {self._key} IN ({deleted})"
+        self._execute(drop_deleted, *self._forget_staged_keys(), self._insert_rows())
 
     def insert_earliest(self, rows: DataFrame) -> None:
         """As in `KeyedTable`. Staged rows that lose are dropped, and the rest upserted."""

@@ -28,7 +28,7 @@ class KeyedTable(Protocol):
         """Drop the table if it exists, and create it anew: empty, or loaded with `rows`."""
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert `rows`, replacing stored rows of the same key whole."""
+        """Insert `rows`, replacing stored rows of the same key whole. Deleted keys stay out."""
 
     def insert_earliest(self, rows: DataFrame) -> None:
         """Insert `rows`, which carry a `position` column, where no better claim holds their key.
@@ -39,4 +39,4 @@ class KeyedTable(Protocol):
         """
 
     def delete(self, keys: DataFrame) -> None:
-        """Remove the rows with the given keys, if there are any."""
+        """Remove the rows with the given keys, and keep those out until the table is recreated."""

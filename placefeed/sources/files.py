@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from placefeed.filesystem import is_file
 from placefeed.schema import TABLES
-from placefeed.storage import is_file
 
 # A backlog is worked off in micro-batches of this many input bytes for each core.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+# The column that tells where in the feed a line of a text file comes from.
+TEXT_ORIGIN = "text_origin"
+_LINES_PER_BATCH = 1 << 36
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,8 +51,10 @@ def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None =
     """The lines of the UTF-8 text files that land in a folder, shaped like `feed_lines`.
 
     Text files carry neither ids nor times. A line is identified by a hash of its file and
-    content, and counts as received when its file was written.
+    content, and counts as received when its file was written. `numbered_lines` gives ids that
+    are unique and in order.
     """
+    origin = (f"_metadata.file_{name}" for name in ("modification_time", "path", "block_start"))
     return (
         _reader(spark, files_per_batch)
         .text(folder)
@@ -57,10 +62,25 @@ def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None =
             F.shiftrightunsigned(F.xxhash64("_metadata.file_path", "value"), 1).alias("line_id"),
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("value").alias("payload"),
+            F.struct(*origin).alias(TEXT_ORIGIN),
         )
     )
 
 
+def numbered_lines(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Give a micro-batch of `stream_text` a `line_id` that rises in the order of arrival.
+
+    That is by batch, then by the time and path of the file, then by the place in it. A task reads
+    a block of a file in order, so only one row per block is sorted, and no line is.
+    """
+    placed = batch.withColumn("place", F.monotonically_increasing_id())
+    blocks = placed.groupBy(TEXT_ORIGIN).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy(TEXT_ORIGIN)) - F.col("n")
+    shifts = blocks.select(TEXT_ORIGIN, (before - F.col("first")).alias("shift"))
+    line_id = F.col("place") + F.col("shift") + batch_id * _LINES_PER_BATCH
+    return placed.join(shifts, TEXT_ORIGIN).withColumn("line_id", line_id).select(*batch.columns)
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")

@@ -1,26 +1,36 @@
 """Message topics: on a Kafka cluster, or in a folder of Parquet records that stands in for one.
 
-Both kinds deliver the columns of `topic_records` and `origin_offset`, so no job knows which it
-is reading. Both accept messages as rows of `payload` and the place where the payload came from:
-`partition_no`, `msg_offset` and `msg_time`. The `msg_offset` given on publishing comes back as
-`origin_offset`, which lets a consumer restore an order that parallel writers do not keep.
+Both kinds deliver the columns of `topic_records`, `origin_offset` and `appended_at`, so no job
+knows which it is reading. Both accept messages as rows of `payload` and the place where it came
+from: `partition_no`, `msg_offset` and `msg_time`. The `msg_offset` given on publishing comes back
+as `origin_offset`, which lets a consumer restore an order that parallel writers do not keep.
+`appended_at` is the time of a folder's file, or a Kafka record's own time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from placefeed import defaults
-from placefeed.schema import TABLES
+from placefeed.operators.records import Offsets, from_offsets
+from placefeed.schema import LONG, TABLES, fields_of, record
+from placefeed.sinks.batch_folders import BatchFolders
 from placefeed.sources.files import read_parquet, stream_parquet, table_path
 
 _ORIGIN_HEADER = "origin_offset"
+_RECORD = TABLES["topic_records"]
+# The connector's offset for the beginning of a partition, and the client's reader of raw bytes.
+_EARLIEST = -2
+_BYTES = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
 
 
 @dataclass(frozen=True)
@@ -33,17 +43,33 @@ class FolderTopic:
 
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
         """The records stored so far, optionally only those sent from `since` on."""
-        records = self._own(read_parquet(spark, self.path, TABLES["topic_records"]))
+        records = self._own(read_parquet(spark, self.path, _RECORD))
         return records if since is None else records.where(F.col("msg_time") >= since)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """All records from the beginning, then those that are appended."""
-        schema = TABLES["topic_records"]
-        return self._own(stream_parquet(spark, self.path, schema, self.files_per_batch))
+    def stream(self, spark: SparkSession, starts: Offsets | None = None) -> DataFrame:
+        """Each partition's records from its start, or its beginning, then those appended."""
+        # `send` makes a subfolder per batch. A stream must know of that column from the outset.
+        schema = record(**fields_of(_RECORD), batch_id=LONG)
+        records = self._own(stream_parquet(spark, self.path, schema, self.files_per_batch))
+        return records.where(from_offsets(starts or {}))
+
+    def ends_at(self, spark: SparkSession, moment: datetime) -> Offsets:
+        """Each partition's first offset sent at `moment` or later, or else its next one."""
+        first_later = F.min(F.when(F.col("msg_time") >= moment, F.col("msg_offset")))
+        end = F.coalesce(first_later, F.max("msg_offset") + 1)
+        return dict(self.read(spark).groupBy("partition_no").agg(end).collect())
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A sink that appends one keyless record per message, at the message's own position."""
-        records = messages.select(
+        return self._records(messages).writeStream.format("parquet").option("path", self.path)
+
+    def send(self, messages: DataFrame, batch_id: int) -> None:
+        """What `writer` does, for one micro-batch."""
+        batches = BatchFolders(messages.sparkSession, self.path, _RECORD)
+        batches.append(self._records(messages), batch_id)
+
+    def _records(self, messages: DataFrame) -> DataFrame:
+        return messages.select(
             F.lit(None).cast("binary").alias("msg_key"),
             F.col("payload").cast("binary").alias("msg_value"),
             F.lit(self.name).alias("topic"),
@@ -52,11 +78,13 @@ class FolderTopic:
             "msg_time",
             F.lit(0).alias("msg_time_type"),
         )
-        return records.writeStream.format("parquet").option("path", self.path)
 
     def _own(self, records: DataFrame) -> DataFrame:
-        own = records.where(F.col("topic") == self.name)
-        return own.withColumn("origin_offset", F.col("msg_offset"))
+        return records.where(F.col("topic") == self.name).select(
+            *_RECORD.fieldNames(),
+            F.col("msg_offset").alias("origin_offset"),
+            F.col("_metadata.file_modification_time").alias("appended_at"),
+        )
 
 
 @dataclass(frozen=True)
@@ -80,28 +108,53 @@ class KafkaTopic:
         records = from_kafka(spark.read.format("kafka").options(**options).load())
         return records if since is None else records.where(F.col("msg_time") >= since)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Records from `starting_offsets` on. A restarted job continues from its checkpoint."""
-        options = self.stream_options(spark.sparkContext.defaultParallelism)
-        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+    def stream(self, spark: SparkSession, starts: Offsets | None = None) -> DataFrame:
+        """Records from `starting_offsets` on, or from `starts` and else a partition's beginning.
+
+        A restarted job continues from its checkpoint.
+        """
+        if starts is not None:
+            starts = {number: starts.get(number, _EARLIEST) for number in self.partitions(spark)}
+        options = self.stream_options(spark.sparkContext.defaultParallelism, starts)
+        records = from_kafka(spark.readStream.format("kafka").options(**options).load())
+        return records.where(from_offsets(starts or {}))
+
+    def partitions(self, spark: SparkSession) -> list[int]:
+        """The numbers of the topic's partitions."""
+        with self._client(spark) as client:
+            return [info.partition() for info in client.partitionsFor(self.name)]
+
+    def ends_at(self, spark: SparkSession, moment: datetime) -> Offsets:
+        """Each partition's first offset sent at `moment` or later, or else its next one."""
+        handle = spark._jvm.org.apache.kafka.common.TopicPartition
+        partitions = [handle(self.name, number) for number in self.partitions(spark)]
+        with self._client(spark) as client:
+            ends = client.endOffsets(partitions)
+            later = client.offsetsForTimes(dict.fromkeys(partitions, _millis(moment)))
+        return {p.partition(): later[p].offset() if later[p] else ends[p] for p in partitions}
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A sink that sends one keyless record per message and fails if one is not delivered."""
         return to_kafka(messages).writeStream.format("kafka").options(**self.write_options())
 
+    def send(self, messages: DataFrame, batch_id: int) -> None:
+        """What `writer` does, for one micro-batch."""
+        to_kafka(messages).write.format("kafka").options(**self.write_options()).save()
+
     def read_options(self, tasks: int, since: datetime | None = None) -> dict[str, str]:
         """Connector options of `read`. The broker's time index skips what precedes `since`."""
         options = self._consumer_options(tasks)
         if since is not None:
-            options["startingTimestamp"] = str(int(since.timestamp() * 1000))
+            options["startingTimestamp"] = str(_millis(since))
             options["startingOffsetsByTimestampStrategy"] = "latest"
         return options
 
-    def stream_options(self, tasks: int) -> dict[str, str]:
-        """Connector options of `stream`."""
+    def stream_options(self, tasks: int, starts: Offsets | None = None) -> dict[str, str]:
+        """Connector options of `stream`. `starts` must name every partition."""
+        starting = self.starting_offsets if starts is None else json.dumps({self.name: starts})
         return {
             **self._consumer_options(tasks),
-            "startingOffsets": self.starting_offsets,
+            "startingOffsets": starting,
             "maxOffsetsPerTrigger": str(self.records_per_batch),
         }
 
@@ -121,8 +174,18 @@ class KafkaTopic:
         }
 
     def _connection_options(self) -> dict[str, str]:
-        client = {"bootstrap.servers": self.servers, **self.client_options}
-        return {f"kafka.{name}": value for name, value in client.items()}
+        return {f"kafka.{name}": value for name, value in self._client_settings().items()}
+
+    def _client_settings(self) -> dict[str, str]:
+        return {"bootstrap.servers": self.servers, **self.client_options}
+
+    @contextmanager
+    def _client(self, spark: SparkSession) -> Iterator[Any]:
+        """The connector's own Kafka client, to ask the brokers about offsets."""
+        settings = {**self._client_settings(), "key.deserializer": _BYTES}
+        consumer = spark._jvm.org.apache.kafka.clients.consumer.KafkaConsumer
+        with closing(consumer(settings | {"value.deserializer": _BYTES})) as client:
+            yield client
 
 
 Topic = FolderTopic | KafkaTopic
@@ -146,6 +209,7 @@ def from_kafka(rows: DataFrame) -> DataFrame:
         F.col("timestamp").alias("msg_time"),
         F.col("timestampType").alias("msg_time_type"),
         F.coalesce(origin, "offset").alias("origin_offset"),
+        F.col("timestamp").alias("appended_at"),
     )
 
 
@@ -158,3 +222,7 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     return messages.select(
         F.col("payload").cast("binary").alias("value"), F.array(origin).alias("headers")
     )
+
+
+def _millis(moment: datetime) -> int:
+    return int(moment.timestamp() * 1000)

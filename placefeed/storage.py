@@ -1,7 +1,7 @@
 """Folders on the storage that all executors share.
 
-Nothing is overwritten or removed. Every write goes to a new folder that is marked once it is
-whole, and readers use only marked folders, so a write that fails or is repeated harms nothing.
+Nothing is overwritten. Every write goes to a new folder that is made known once it is whole, so a
+write that fails or is repeated harms nothing.
 """
 
 from __future__ import annotations
@@ -9,15 +9,20 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from placefeed.filesystem import finished_folders, list_folder, qualified
+from placefeed.sinks.ddl import checked_name, quoted
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# Opening a file costs more than writing a few rows, so even a small output uses all cores.
+_PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 _VERSION = re.compile(r"version-(\d+)")
 
@@ -45,21 +50,27 @@ def write_folder(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     Partitioned output is rebalanced first, so a small partition becomes one file and a
     dominant one is still written by many tasks.
     """
+    spark = rows.sparkSession
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
     writer = balanced.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    with settings_where_unset(spark, _PARALLEL_WRITES if partition_by else {}):
+        writer.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
-def store(rows: DataFrame, output: str, *partition_by: str) -> DataFrame:
+def store(rows: DataFrame, output: str, *partition_by: str, name: str | None = None) -> DataFrame:
     """Replace the content of an output with `rows`, and return them as read back.
 
-    The rows become the output's next `version-N` subfolder. `read_stored` changes over to it
-    only when it is whole, and older versions can then be expired.
+    The rows become the output's next `version-N` subfolder. `read_stored`, and SQL on the `name`
+    if one is given, change over to it only when it is whole. Older versions can then be expired.
     """
-    names = map(_VERSION.fullmatch, list_folder(rows.sparkSession, output))
-    version = max((int(name[1]) for name in names if name), default=0) + 1
-    return write_folder(rows, f"{output}/version-{version:06d}", *partition_by)
+    spark = rows.sparkSession
+    earlier = filter(None, map(_VERSION.fullmatch, list_folder(spark, output)))
+    version = f"version-{max((int(found[1]) for found in earlier), default=0) + 1:06d}"
+    stored = write_folder(rows, f"{output}/{version}", *partition_by)
+    if name:
+        publish_view(spark, name, stored.schema, output, [version] if stored.inputFiles() else [])
+    return stored
 
 
 def read_stored(spark: SparkSession, output: str) -> DataFrame:
@@ -70,6 +81,20 @@ def read_stored(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(versions[-1])
 
 
+def publish_view(
+    spark: SparkSession, name: str, schema: StructType, path: str, subfolders: Sequence[str]
+) -> None:
+    """Point a name in Spark's catalog at some Parquet subfolders of `path`, in one step."""
+    columns = ", ".join(
+        f"CAST({quoted(field.name) if subfolders else 'NULL'} AS {field.dataType.simpleString()})"
+        f" AS {quoted(field.name)}"
+        for field in schema
+    )
+    files = quoted(f"{qualified(spark, path)}/{{{','.join(subfolders)}}}")
+    source = f"FROM parquet.{files}" if subfolders else "WHERE false"
+    spark.sql(f"CREATE OR REPLACE VIEW {checked_name(name)} AS SELECT {columns} {source}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder.
 
@@ -118,29 +143,3 @@ def settings_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> It
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that match a glob and that `write_folder` wrote to the end, sorted."""
-    file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")
-    found = file_system.globStatus(markers) or ()
-    return sorted(marker.getPath().toString().removesuffix("/_SUCCESS") for marker in found)
-
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is a single file."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
-
-
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The names directly under `path`, or none if it does not exist."""
-    file_system, folder = _locate(spark, path)
-    if not file_system.exists(folder):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(folder)]
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,41 +9,33 @@ from pyspark.sql.streaming import StreamingQuery
 from placefeed.functions.common import present
 from placefeed.job import Job
 from placefeed.operators.parsing import parse_posts
-from placefeed.operators.ranking import first_per_key
-from placefeed.operators.records import sent_order
-from placefeed.schema import LONG, TABLES, Layout, record
-from placefeed.sinks.batch_folders import BatchFolders
-from placefeed.sinks.folder_table import FolderTable
+from placefeed.schema import TABLES
 from placefeed.sources.files import read_table, table_path
 from placefeed.sources.topics import stored_topic
-from placefeed.storage import cached
-from placefeed.streaming.runner import for_each_batch
-
-_ARCHIVED_IDS = Layout(record(id=LONG), key=("id",))
+from placefeed.streaming.runner import append_files
+from placefeed.streaming.state import first_arrivals
 
 
 def archive_topic(records: DataFrame, path: str, job: Job) -> StreamingQuery:
     """Append each post with all its fields to `path`, in the layout of `post_archive`.
 
     The analyses rely on rows of one id being identical, but a post that is sent again may have
-    changed. So only one copy is kept: the one sent first, of the first batch that has any.
+    changed. So only one copy is kept: the first to be appended to the topic, and of copies that
+    were appended together the one sent first. Batches follow that order, so where they are cut
+    does not change the choice.
     """
-    spark, schema = records.sparkSession, TABLES["post_archive"]
-    archive = BatchFolders(spark, path, schema)
-    archived = FolderTable(spark, job.path("state/ids"), _ARCHIVED_IDS)
-    posts = (
-        parse_posts(records, "msg_value")
-        .where(present("id"))
-        .withColumns({"author_id": F.col("author.id"), "received_at": F.col("msg_time")})
-        .select(*schema.fieldNames(), sent_order().alias("position"))
+    order = {
+        "appended": F.unix_micros("appended_at"),
+        "sent": F.unix_micros("msg_time"),
+        "partition_no": F.col("partition_no"),
+        "msg_offset": F.col("msg_offset"),
+    }
+    copies = parse_posts(records, "msg_value", ["id"]).where(present("id")).withColumns(order)
+    firsts = first_arrivals(copies.select("id", "msg_value", *order), "id", list(order))
+    posts = parse_posts(firsts, "msg_value").withColumns(
+        {"author_id": F.col("author.id"), "received_at": F.timestamp_micros("sent")}
     )
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(first_per_key(batch, ["id"], "position")) as firsts:
-            new = firsts.join(archived.lookup(firsts.select("id")), "id", "left_anti")
-            archived.upsert(archive.append(new, batch_id))
-
-    return for_each_batch(posts, append, job, own_outputs=[path])
+    return append_files(posts.select(*TABLES["post_archive"].fieldNames()), path, job)
 
 
 def topic_to_archive(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from placefeed.job import Job
 from placefeed.operators.flattening import FLAT_PATHS, flatten_posts
 from placefeed.operators.parsing import country_payloads
 from placefeed.sinks.batch_folders import BatchFolders
+from placefeed.sinks.console import print_rows
 from placefeed.sources.topics import stored_topic
 from placefeed.streaming.runner import for_each_batch
 
@@ -20,17 +21,17 @@ def preview_rows(records: DataFrame, country: str = defaults.HOME_COUNTRY) -> Da
 
 
 def show_batches(
-    stream: DataFrame, job: Job, transcript: BatchFolders | None = None, shown_rows: int = 20
+    stream: DataFrame, job: Job, transcript: BatchFolders | None = None, limit: int | None = None
 ) -> StreamingQuery:
-    """Print the first rows of each batch, and keep all of them in `transcript` if one is given.
+    """Print each batch's rows uncut, all or only `limit`, and keep them in any `transcript`.
 
-    Spark's own console sink collects the whole batch in one process to print those few rows.
+    Spark's own console sink would collect a whole batch in one process.
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
         rows = transcript.append(batch, batch_id) if transcript else batch
         print(f"Batch {batch_id}")
-        rows.show(shown_rows)
+        print_rows(rows, limit)
 
     return for_each_batch(stream, show, job, own_outputs=[transcript.path] if transcript else [])
 

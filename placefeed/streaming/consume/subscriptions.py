@@ -1,9 +1,14 @@
-"""Reading a topic from a position other than its beginning."""
+"""Reading a topic from a position other than its beginning.
+
+A position is one offset per partition. It goes to the source, which skips what lies before it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 from placefeed import defaults
 from placefeed.job import Job
 from placefeed.operators.parsing import parse_posts
-from placefeed.operators.records import PARTITION, committed_positions, positions_at
-from placefeed.schema import INT, LONG, STRING, TABLES, TIMESTAMP, Layout, record
+from placefeed.operators.records import (
+    PARTITION,
+    Offsets,
+    committed_positions,
+    from_offsets,
+    offsets_after,
+    offsets_of,
+    positions_at,
+)
+from placefeed.schema import INT, LONG, TABLES, TIMESTAMP, Layout, record
 from placefeed.sinks.batch_folders import BatchFolders
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sources.files import read_table
@@ -21,7 +34,7 @@ from placefeed.storage import cached
 from placefeed.streaming.runner import for_each_batch
 
 DELIVERED = record(partition_no=INT, msg_offset=LONG, msg_time=TIMESTAMP, id=LONG)
-_STARTS = Layout(record(topic=STRING, partition_no=INT, next_offset=LONG), tuple(PARTITION))
+_STARTS = Layout(record(partition_no=INT, next_offset=LONG), key=("partition_no",))
 _SUBSCRIPTION = Layout(record(moment=TIMESTAMP), key=("moment",))
 _COMMITS = Layout(TABLES["offset_commits"], ("group_name", *PARTITION))
 
@@ -31,11 +44,40 @@ def delivered_records(spark: SparkSession, job: Job) -> BatchFolders:
     return BatchFolders(spark, job.path("delivered"), DELIVERED)
 
 
+def starting_positions(spark: SparkSession, job: Job) -> FolderTable:
+    """The `next_offset` at which a subscription began in each partition."""
+    return FolderTable(spark, job.path("starts"), _STARTS)
+
+
 def group_positions(spark: SparkSession, job: Job) -> FolderTable:
-    """How far `resume_group` has come, as commits that another run can start from."""
+    """How far consumer groups have come, as commits that another run can start from."""
     return FolderTable(spark, job.path("positions"), _COMMITS)
 
 
+def fixed_starts(spark: SparkSession, job: Job, find: Callable[[], Offsets]) -> Offsets:
+    """A job's starting offsets: found by its first run, and stored for all later ones."""
+    starts = starting_positions(spark, job)
+    if not starts.exists():
+        starts.create(_as_rows(spark, find()))
+    return offsets_of(starts.read())
+
+
+def committed_offsets(commits: DataFrame, group: str, topic: Topic) -> Offsets:
+    """Where a group stands in each partition for which it has committed."""
+    own = commits.where((F.col("group_name") == group) & (F.col("topic") == topic.name))
+    return offsets_of(committed_positions(own))
+
+
+def commit(positions: FolderTable, group: str, topic: Topic, offsets: Offsets) -> None:
+    """Move a group's positions forward to `offsets`. One that is further on already stays."""
+    stored = committed_offsets(positions.read(), group, topic)
+    ahead = {p: offset for p, offset in offsets.items() if p not in stored or offset > stored[p]}
+    if ahead:
+        names = {"group_name": F.lit(group), "topic": F.lit(topic.name)}
+        rows = _as_rows(positions.spark, ahead).withColumns(names)
+        positions.upsert(rows.withColumn("committed_at", F.lit(datetime.now(UTC))))
+
+
 def subscribe_at(spark: SparkSession, topic: Topic, moment: datetime, job: Job) -> StreamingQuery:
     """Deliver what was appended to the topic from `moment` on.
 
@@ -45,48 +87,45 @@ def subscribe_at(spark: SparkSession, topic: Topic, moment: datetime, job: Job)
     a later moment does not skip ahead.
     """
     moment = _first_moment(spark, moment, job)
-    starts = FolderTable(spark, job.path("starts"), _STARTS)
-    starts.create(positions_at(topic.read(spark, since=moment), moment))
+
+    def first_offsets(records: DataFrame) -> Offsets:
+        return offsets_of(positions_at(records, moment))
+
+    starts = fixed_starts(spark, job, lambda: first_offsets(topic.read(spark, since=moment)))
     output = delivered_records(spark, job)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            opened = positions_at(batch.join(starts.read(), PARTITION, "left_anti"), moment)
-            if not opened.isEmpty():
-                starts.upsert(opened)
-            started = batch.join(starts.read(), PARTITION)
-            output.append(started.where(F.col("msg_offset") >= F.col("next_offset")), batch_id)
+            if opened := first_offsets(batch.where(~F.col("partition_no").isin(*starts))):
+                starting_positions(spark, job).upsert(_as_rows(spark, opened))
+                starts.update(opened)
+            started = F.col("partition_no").isin(*starts)
+            output.append(batch.where(started & from_offsets(starts)), batch_id)
 
-    return for_each_batch(_skip_before(topic.stream(spark), starts.read()), deliver, job)
+    return for_each_batch(_identified(topic.stream(spark, starts)), deliver, job)
 
 
 def resume_group(
-    spark: SparkSession, topic: Topic, commits: DataFrame, group: str, job: Job
+    spark: SparkSession,
+    topic: Topic,
+    commits: DataFrame,
+    group: str,
+    job: Job,
+    positions: FolderTable | None = None,
 ) -> StreamingQuery:
-    """Deliver what a consumer group has not read, and keep its positions current.
+    """Deliver what a consumer group has not read, and commit to `positions` after each batch.
 
     A partition for which the group never committed is delivered whole.
     """
-    own_commits = commits.where((F.col("group_name") == group) & (F.col("topic") == topic.name))
-    starts = FolderTable(spark, job.path("starts"), _STARTS)
-    starts.create(committed_positions(own_commits))
-    output, positions = delivered_records(spark, job), group_positions(spark, job)
+    output, positions = delivered_records(spark, job), positions or group_positions(spark, job)
+    starts = fixed_starts(spark, job, lambda: committed_offsets(commits, group, topic))
+    commit(positions, group, topic, starts)
 
     def deliver_then_commit(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            output.append(batch, batch_id)
-            reached = (
-                batch.select(*PARTITION, (F.col("msg_offset") + 1).alias("next_offset"))
-                .unionByName(starts.read())
-                .unionByName(positions.read().select(*_STARTS.columns))
-                .groupBy(*PARTITION)
-                .agg(F.max("next_offset").alias("next_offset"))
-            )
-            stamp = {"group_name": F.lit(group), "committed_at": F.current_timestamp()}
-            positions.replace(reached.withColumns(stamp))
+        commit(positions, group, topic, offsets_after(output.append(batch, batch_id)))
 
-    unread = _skip_before(topic.stream(spark), starts.read())
-    return for_each_batch(unread, deliver_then_commit, job)
+    unread = topic.stream(spark, committed_offsets(positions.read(), group, topic))
+    return for_each_batch(_identified(unread), deliver_then_commit, job)
 
 
 def start_at_latest(
@@ -117,9 +156,10 @@ def _first_moment(spark: SparkSession, moment: datetime, job: Job) -> datetime:
     return subscription.read().toArrow()["moment"][0].as_py()
 
 
-def _skip_before(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Drop the records below their partition's start, if it has one, before parsing any."""
-    wanted = records.join(starts, PARTITION, "left").where(
-        F.isnull("next_offset") | (F.col("msg_offset") >= F.col("next_offset"))
-    )
-    return parse_posts(wanted, "msg_value", ["id"]).select("topic", *DELIVERED.fieldNames())
+def _identified(records: DataFrame) -> DataFrame:
+    return parse_posts(records, "msg_value", ["id"]).select(*DELIVERED.fieldNames())
+
+
+def _as_rows(spark: SparkSession, offsets: Offsets) -> DataFrame:
+    columns = pa.array(offsets.keys(), pa.int32()), pa.array(offsets.values(), pa.int64())
+    return spark.createDataFrame(pa.table(list(columns), _STARTS.columns))

@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,36 +15,41 @@ from placefeed import defaults
 from placefeed.job import Job
 from placefeed.operators.flattening import FLAT_PATHS
 from placefeed.operators.parsing import parse_posts
-from placefeed.operators.selection import in_box, in_sample, matching_terms
-from placefeed.sources.files import stream_table
+from placefeed.operators.selection import BOX_PATHS, TERM_PATHS, in_box, in_sample, matching_terms
+from placefeed.sources.files import TEXT_ORIGIN, numbered_lines, stream_table
 from placefeed.sources.topics import FolderTopic, Topic
-from placefeed.streaming.runner import publish, run_to_files
+from placefeed.streaming.runner import publish, publish_batches, run_to_files
 
 
-def select_lines(lines: DataFrame, keep: Column) -> DataFrame:
-    """The feed lines whose payload meets a condition from `operators.selection`, unchanged."""
-    return parse_posts(lines, "payload", FLAT_PATHS).where(keep).select(*lines.columns)
+def select_lines(lines: DataFrame, keep: Column, paths: Iterable[str] = FLAT_PATHS) -> DataFrame:
+    """The feed lines whose payload meets a condition from `operators.selection`, unchanged.
 
+    Only the payload's `paths` are parsed, which must include all that the condition reads.
+    """
+    return parse_posts(lines, "payload", paths).where(keep).select(*lines.columns)
 
-def forward_lines(lines: DataFrame, keep: Column, topic: Topic, job: Job) -> StreamingQuery:
-    """Publish each selected payload, character for character, as one keyless message."""
-    messages = select_lines(lines, keep).select(
-        "payload",
-        F.lit(0).alias("partition_no"),
-        F.col("line_id").alias("msg_offset"),
-        F.col("received_at").alias("msg_time"),
-    )
-    return publish(messages, topic, job)
+
+def forward_lines(
+    lines: DataFrame, keep: Column, topic: Topic, job: Job, paths: Iterable[str] = FLAT_PATHS
+) -> StreamingQuery:
+    """Publish each selected payload, character for character, as one keyless message.
+
+    Its offset is the line's id. Lines of text files are numbered in their order of arrival.
+    """
+    selected = select_lines(lines, keep, paths)
+    if TEXT_ORIGIN not in lines.columns:
+        return publish(_messages(selected), topic, job)
+    return publish_batches(selected, lambda *batch: _messages(numbered_lines(*batch)), topic, job)
 
 
 def box_feed_to_topic(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Publish the payloads with a point in the collection box, and return the messages."""
-    return _forwarded(spark, data_dir, in_box(defaults.HOME_BOX), job or Job.new(spark))
+    return _forwarded(spark, data_dir, in_box(defaults.HOME_BOX), BOX_PATHS, job)
 
 
 def keyword_feed_to_topic(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Publish the payloads that match the tracked words or hashtags, and return the messages."""
-    return _forwarded(spark, data_dir, matching_terms(defaults.TRACK_TERMS), job or Job.new(spark))
+    return _forwarded(spark, data_dir, matching_terms(defaults.TRACK_TERMS), TERM_PATHS, job)
 
 
 def sample_posts(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
@@ -52,9 +59,21 @@ def sample_posts(spark: SparkSession, data_dir: str, job: Job | None = None) ->
     return run_to_files(sample, job or Job.new(spark), "sample")
 
 
-def _forwarded(spark: SparkSession, data_dir: str, keep: Column, job: Job) -> DataFrame:
+def _messages(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        "payload",
+        F.lit(0).alias("partition_no"),
+        F.col("line_id").alias("msg_offset"),
+        F.col("received_at").alias("msg_time"),
+    )
+
+
+def _forwarded(
+    spark: SparkSession, data_dir: str, keep: Column, paths: Iterable[str], job: Job | None
+) -> DataFrame:
+    job, lines = job or Job.new(spark), stream_table(spark, data_dir, "feed_lines")
     topic = FolderTopic(job.path("topic"))
-    forward_lines(stream_table(spark, data_dir, "feed_lines"), keep, topic, job).awaitTermination()
+    forward_lines(lines, keep, topic, job, paths).awaitTermination()
     return topic.read(spark).select(
         "topic", F.col("msg_key").cast("string"), F.col("msg_value").cast("string").alias("payload")
     )

@@ -5,26 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
 
 from placefeed.functions.common import present
-from placefeed.functions.times import seconds_between
 from placefeed.job import Job
 from placefeed.operators.posts import select_posts
-from placefeed.operators.ranking import top_per_group
-from placefeed.schema import LONG, STRING, TIMESTAMP, Layout, record
+from placefeed.schema import LONG, STRING, TIMESTAMP, Layout, by_hash, record
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sources.files import stream_table
-from placefeed.storage import cached
 from placefeed.streaming.runner import for_each_batch
+from placefeed.streaming.state import summary_changes
 
 BREAKOUTS = Layout(
     record(tag=STRING, first_time=TIMESTAMP, breakout_time=TIMESTAMP, seconds_to_breakout=LONG),
     key=("tag",),
-)
-_PIONEERS = Layout(
-    record(tag=STRING, pioneers=ArrayType(record(event_time=TIMESTAMP, author_id=LONG))),
-    key=("tag",),
+    partition=by_hash("tag"),
 )
 
 
@@ -37,26 +31,26 @@ def detect_breakouts(
     accounts of a tag are remembered: any other can get among them only through a new post, which
     brings its own time along.
     """
-    known = FolderTable(archive.sparkSession, job.path("state/pioneers"), _PIONEERS)
     posts = select_posts(archive, "author_id", "event_time", "tags")
     uses = posts.where(present("author_id", "event_time")).select(
-        F.explode("tags").alias("tag"), "event_time", "author_id"
+        F.explode("tags").alias("tag"), F.unix_seconds("event_time").alias("second"), "author_id"
     )
 
-    def update(batch: DataFrame, _: int) -> None:
-        with cached(_earliest_adoptions(batch, adopters)) as new:
-            before = known.lookup(new.select("tag"))
-            adoptions = before.select("tag", F.inline("pioneers")).unionByName(new)
-            pioneers = F.sort_array(F.collect_list(F.struct("event_time", "author_id")))
-            after = _earliest_adoptions(adoptions, adopters).groupBy("tag").agg(
-                pioneers.alias("pioneers")
-            )
-            with cached(after.join(before, ["tag", "pioneers"], "left_anti")) as changed:
-                breakouts.upsert(_breakout_rows(changed, adopters))
-                # Written last: until then a replay finds the same changes.
-                known.upsert(changed)
+    def pioneers(uses: list[tuple]) -> list[tuple]:
+        adopted = {author: second for second, author in sorted(uses, reverse=True)}
+        return sorted((second, author) for author, second in adopted.items())[:adopters]
+
+    def first_and_last(pioneers: list[tuple]) -> list[tuple]:
+        return [(pioneers[0][0], pioneers[-1][0])] if len(pioneers) == adopters else []
 
-    return for_each_batch(uses, update, job)
+    changes = summary_changes(uses, "tag", pioneers, first_and_last)
+    rows = changes.toDF("tag", "first", "last", "sign").where("sign > 0").select(
+        "tag",
+        F.timestamp_seconds("first").alias("first_time"),
+        F.timestamp_seconds("last").alias("breakout_time"),
+        (F.col("last") - F.col("first")).alias("seconds_to_breakout"),
+    )
+    return for_each_batch(rows, lambda changed, _: breakouts.upsert(changed), job)
 
 
 def hashtag_breakouts_stream(
@@ -68,18 +62,3 @@ def hashtag_breakouts_stream(
     archive = stream_table(spark, data_dir, "post_archive")
     detect_breakouts(archive, breakouts, job).awaitTermination()
     return breakouts.read()
-
-
-def _earliest_adoptions(uses: DataFrame, adopters: int) -> DataFrame:
-    adoptions = uses.groupBy("tag", "author_id").agg(F.min("event_time").alias("event_time"))
-    return top_per_group(adoptions, ["tag"], adopters, "event_time", "author_id").drop("rank")
-
-
-def _breakout_rows(tags: DataFrame, adopters: int) -> DataFrame:
-    first, last = F.array_min("pioneers.event_time"), F.array_max("pioneers.event_time")
-    return tags.where(F.size("pioneers") == adopters).select(
-        "tag",
-        first.alias("first_time"),
-        last.alias("breakout_time"),
-        seconds_between(first, last).alias("seconds_to_breakout"),
-    )

@@ -11,20 +11,20 @@ from placefeed.functions.common import present
 from placefeed.job import Job
 from placefeed.operators.parsing import country_payloads
 from placefeed.operators.posts import select_posts
-from placefeed.operators.ranking import first_per_key
-from placefeed.operators.records import POSITION, sent_order
-from placefeed.operators.sentiment import score_posts
-from placefeed.schema import DOUBLE, LONG, TIMESTAMP, Layout, record
+from placefeed.operators.records import sent_order
+from placefeed.operators.sentiment import text_score
+from placefeed.schema import DOUBLE, LONG, TIMESTAMP, Layout, by_day, record
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sources.files import read_table
 from placefeed.sources.topics import stored_topic
-from placefeed.storage import cached
 from placefeed.streaming.runner import for_each_batch
-from placefeed.streaming.state import accumulate, contest
+from placefeed.streaming.state import summary_changes
 
-_SUMS = dict.fromkeys(("posts", "positive", "negative", "total_score"), LONG)
-HOURLY_MOOD = Layout(record(hour_start=TIMESTAMP, **_SUMS, mean_score=DOUBLE), key=("hour_start",))
-_SCORES = Layout(record(id=LONG, hour_start=TIMESTAMP, position=POSITION, score=LONG), key=("id",))
+HOURLY_MOOD = Layout(
+    record(hour_start=TIMESTAMP, posts=LONG, positive=LONG, negative=LONG, mean_score=DOUBLE),
+    key=("hour_start",),
+    partition=by_day("hour_start"),
+)
 
 
 def follow_mood(
@@ -39,25 +39,27 @@ def follow_mood(
     A post counts once, as the copy that was sent first. If that copy arrives after another, the
     other's score is taken back out of its hour.
     """
-    scores = FolderTable(records.sparkSession, job.path("state/scores"), _SCORES)
     parsed = country_payloads(records, country, ["id", "created_at", "text"])
     posts = select_posts(parsed, "hour_start", sent_order().alias("position"), "text")
-    totals = [
-        *(F.sum(name).alias(name) for name in _SUMS),
-        F.try_divide(F.sum("total_score"), F.sum("posts")).alias("mean_score"),
-    ]
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(first_per_key(score_posts(batch, lexicon), ["id"], "position")) as scored,
-            cached(contest(scores, scored, "position")) as changes,
-        ):
-            # The scores are written last: until then a replay finds the same changes.
-            accumulate(hours, _signed_counts(changes), batch_id, totals, F.col("posts") == 0)
-            scores.upsert(changes.where(F.col("sign") > 0))
-
-    usable = posts.where(present("id", "hour_start"))
-    return for_each_batch(usable, update, job, own_outputs=[hours.path])
+    copies = posts.where(present("id", "hour_start")).select(
+        "id",
+        "position.*",
+        F.unix_seconds("hour_start").alias("hour"),
+        text_score(lexicon).alias("score"),
+    )
+    sign, score = F.col("sign"), F.col("score")
+    totals = (
+        summary_changes(copies, "id", lambda rows: [min(rows)])
+        .groupBy(F.timestamp_seconds("hour").alias("hour_start"))
+        .agg(
+            F.sum(sign).alias("posts"),
+            F.sum(sign * (score > 0).cast("long")).alias("positive"),
+            F.sum(sign * (score < 0).cast("long")).alias("negative"),
+            F.try_divide(F.sum(sign * score), F.sum(sign)).alias("mean_score"),
+        )
+    )
+    emptied = F.col("posts") == 0
+    return for_each_batch(totals, lambda changed, _: hours.upsert(changed, emptied), job, "update")
 
 
 def sentiment_stream(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
@@ -66,15 +68,4 @@ def sentiment_stream(spark: SparkSession, data_dir: str, job: Job | None = None)
     hours = FolderTable(spark, job.path("hours"), HOURLY_MOOD)
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
     follow_mood(stored_topic(data_dir).stream(spark), lexicon, hours, job).awaitTermination()
-    return hours.read().drop("total_score")
-
-
-def _signed_counts(changes: DataFrame) -> DataFrame:
-    sign, score = F.col("sign"), F.col("score")
-    return changes.select(
-        "hour_start",
-        sign.alias("posts"),
-        F.when(score > 0, sign).otherwise(0).alias("positive"),
-        F.when(score < 0, sign).otherwise(0).alias("negative"),
-        (sign * score).alias("total_score"),
-    )
+    return hours.read()

@@ -12,22 +12,19 @@ from placefeed.functions.geo import grid_cell
 from placefeed.functions.times import utc_day
 from placefeed.job import Job
 from placefeed.operators.posts import select_posts
-from placefeed.operators.ranking import first_per_key
-from placefeed.schema import DATE, INT, LONG, TIMESTAMP, Layout, record
+from placefeed.schema import DATE, INT, LONG, Layout, record
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sources.files import stream_table
 from placefeed.storage import cached
 from placefeed.streaming.runner import for_each_batch
-from placefeed.streaming.state import accumulate, contest
+from placefeed.streaming.state import summary_changes
 
 _CELL = {"cell_x": INT, "cell_y": INT}
-POPULATION_MAP = Layout(record(**_CELL, authors=LONG, last_day=DATE), key=tuple(_CELL))
-_WHEREABOUTS = Layout(
-    record(author_id=LONG, id=LONG, event_time=TIMESTAMP, **_CELL), key=("author_id",)
-)
+_BY_BAND = "shiftright(cell_x, 6)"
+POPULATION_MAP = Layout(record(**_CELL, authors=LONG, last_day=DATE), (*_CELL,), partition=_BY_BAND)
 # Accounts are counted by the day of their last post, so a cell's last day can move back when
 # its most recent account leaves.
-_HEAD_COUNTS = Layout(record(**_CELL, day=DATE, authors=LONG), key=(*_CELL, "day"))
+_HEAD_COUNTS = Layout(record(**_CELL, day=DATE, authors=LONG), (*_CELL, "day"), partition=_BY_BAND)
 
 
 def map_population(
@@ -39,31 +36,35 @@ def map_population(
 ) -> StreamingQuery:
     """Keep in `published` how many accounts have their newest geotagged post in each grid cell.
 
-    Cells that fall below `min_authors` leave the map. Positions of accounts are kept only under
-    the job's `state` folder, which is not for publication.
+    Cells that fall below `min_authors` leave the map. Positions of accounts are kept only in the
+    job's checkpoint, and the counts of small cells in its `head_counts`. Neither is for
+    publication.
     """
-    spark = archive.sparkSession
-    whereabouts = FolderTable(spark, job.path("state/whereabouts"), _WHEREABOUTS)
-    head_counts = FolderTable(spark, job.path("state/head_counts"), _HEAD_COUNTS)
+    head_counts = FolderTable(archive.sparkSession, job.path("head_counts"), _HEAD_COUNTS)
     posts = select_posts(archive, "author_id", "event_time", *grid_cell(cell_degrees))
-    newest_first = F.desc("event_time"), F.desc("id")
-    authors = F.sum("authors").alias("authors")
+    sightings = posts.where(present("author_id", "cell_x", "event_time")).select(
+        "author_id", F.unix_seconds("event_time").alias("second"), "id", *_CELL
+    )
+    cell = [F.col(name).cast(kind) for name, kind in _CELL.items()]
+    counts = (
+        summary_changes(sightings, "author_id", lambda rows: [max(rows)])
+        .groupBy(*cell, utc_day(F.timestamp_seconds("second")).alias("day"))
+        .agg(F.sum("sign").alias("authors"))
+    )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(first_per_key(batch, ["author_id"], *newest_first)) as newest,
-            cached(contest(whereabouts, newest, *newest_first)) as moves,
-        ):
-            counted = moves.select(
-                *_CELL, utc_day("event_time").alias("day"), F.col("sign").alias("authors")
+    def publish(changed: DataFrame, _: int) -> None:
+        with cached(changed):
+            head_counts.upsert(changed, remove_where=F.col("authors") == 0)
+            cells = changed.select(*_CELL).distinct()
+            bands = [band for (band,) in cells.selectExpr(_BY_BAND).distinct().collect()]
+            totals = (
+                cells.join(head_counts.read(bands), list(_CELL), "left")
+                .groupBy(*_CELL)
+                .agg(F.sum("authors").alias("authors"), F.max("day").alias("last_day"))
             )
-            accumulate(head_counts, counted, batch_id, [authors], F.col("authors") == 0)
-            cells = head_counts.read().groupBy(*_CELL).agg(authors, F.max("day").alias("last_day"))
-            published.replace(cells.where(F.col("authors") >= min_authors))
-            # Written last: until then a replay finds the same moves.
-            whereabouts.upsert(moves.where(F.col("sign") > 0))
+            published.upsert(totals, remove_where=F.zeroifnull("authors") < max(min_authors, 1))
 
-    return for_each_batch(posts.where(present("author_id", "cell_x", "event_time")), update, job)
+    return for_each_batch(counts, publish, job, "update")
 
 
 def population_map_stream(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:

@@ -2,81 +2,49 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from placefeed.functions.common import present
-from placefeed.functions.times import HOUR, post_time
+from placefeed.functions.times import HOUR
 from placefeed.job import Job
-from placefeed.schema import BOOLEAN, LONG, TIMESTAMP, Layout, record
-from placefeed.sinks.batch_folders import BatchFolders
-from placefeed.sinks.folder_table import FolderTable
+from placefeed.operators.posts import select_posts
 from placefeed.sources.files import stream_table
-from placefeed.storage import cached
-from placefeed.streaming.runner import for_each_batch
-
-REPLY_PAIR = record(
-    reply_id=LONG, parent_id=LONG, reply_time=TIMESTAMP, delay_seconds=LONG, same_author=BOOLEAN
-)
-_SEEN = Layout(record(id=LONG, parent_id=LONG, author_id=LONG, second=LONG), key=("id",))
+from placefeed.streaming.runner import run_to_files
+from placefeed.streaming.state import without_copies
 
 
-def match_replies(
-    archive: DataFrame, pairs: BatchFolders, job: Job, within_seconds: int = HOUR
-) -> StreamingQuery:
-    """Append each pair to `pairs` once, in the batch that brings its second half.
+def match_replies(archive: DataFrame, within_seconds: int = HOUR, slots: int = 4) -> DataFrame:
+    """A stream with each pair once, in the batch that brings its second half.
 
-    Posts seen so far are kept in a table, of which a batch reads only the time span around its
-    own. A stream-stream join would keep all replies to a viral post under one key in one task;
-    a join within the batch can be split by adaptive execution.
+    Both halves wait in the state of a stream-stream join. Its key is the parent and the reply's
+    slot of time, `slots` of which span the allowed delay, so that the replies to a viral post are
+    spread over tasks. A post waits for replies in each slot that they can fall in.
     """
-    seen = FolderTable(archive.sparkSession, job.path("state/posts"), _SEEN)
-    posts = archive.select(
-        "id",
-        F.col("in_reply_to_status_id").alias("parent_id"),
-        "author_id",
-        F.unix_seconds(post_time()).alias("second"),
-    )
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            first, last = arrived.select(F.min("second"), F.max("second")).first()
-            if first is None:
-                return
-            old = seen.read(F.col("second").between(first - within_seconds, last + within_seconds))
-            new = arrived.join(old, "id", "left_anti")
-            by_new_replies = _pairs(new, old.unionByName(new), within_seconds)
-            pairs.append(by_new_replies.unionByName(_pairs(old, new, within_seconds)), batch_id)
-            # Written last: until then a replay finds the same posts new.
-            seen.upsert(new)
-
-    return for_each_batch(posts.where(present("second")), match, job, own_outputs=[pairs.path])
-
-
-def reply_pairs_stream(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
-    """Every reply that came within an hour, with its parent and its delay."""
-    job = job or Job.new(spark)
-    pairs = BatchFolders(spark, job.path("pairs"), REPLY_PAIR)
-    match_replies(stream_table(spark, data_dir, "post_archive"), pairs, job).awaitTermination()
-    return pairs.read().drop("batch_id")
-
-
-def _pairs(replies: DataFrame, parents: DataFrame, within_seconds: int) -> DataFrame:
-    """A reply falls in its parent's slot of time or the next, which spreads out the join."""
-    slot = F.floor(F.col("second") / within_seconds)
-    answered = parents.select(
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
+    parent_id = F.col("in_reply_to_status_id").alias("parent_id")
+    timed = select_posts(archive, "author_id", "event_time", parent_id).where(present("event_time"))
+    posts = timed.withColumn("second", F.unix_seconds("event_time"))
+    slot = F.floor(F.col("second") / max(math.ceil(within_seconds / slots), 1))
+    replies = without_copies(posts.where(F.col("parent_id") != F.col("id")))
+    parents = without_copies(posts.select("id", "author_id", "second")).select(
+        F.explode(F.sequence(slot, slot + slots)).alias("slot"),
         F.col("id").alias("parent_id"),
         F.col("author_id").alias("parent_author_id"),
         F.col("second").alias("parent_second"),
     )
-    answers = replies.where(F.col("parent_id") != F.col("id")).withColumn("slot", slot)
-    pairs = answers.join(answered, ["parent_id", "slot"])
+    pairs = replies.withColumn("slot", slot).join(parents, ["parent_id", "slot"])
     return pairs.select(
         F.col("id").alias("reply_id"),
         "parent_id",
-        F.timestamp_seconds("second").alias("reply_time"),
+        F.col("event_time").alias("reply_time"),
         (F.col("second") - F.col("parent_second")).alias("delay_seconds"),
         (F.col("author_id") == F.col("parent_author_id")).alias("same_author"),
     ).where(F.col("delay_seconds").between(0, within_seconds))
+
+
+def reply_pairs_stream(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
+    """Every reply that came within an hour, with its parent and its delay."""
+    pairs = match_replies(stream_table(spark, data_dir, "post_archive"))
+    return run_to_files(pairs, job or Job.new(spark), "pairs")

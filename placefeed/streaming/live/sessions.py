@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placefeed.functions.common import present
-from placefeed.functions.times import MINUTE, period_no, seconds_between
+from placefeed.functions.times import MINUTE
 from placefeed.job import Job
 from placefeed.operators.posts import select_posts
-from placefeed.schema import LONG, TIMESTAMP, Layout, record
+from placefeed.operators.ranking import first_per_key
+from placefeed.schema import LONG, TIMESTAMP, Layout, by_day, record
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sources.files import stream_table
-from placefeed.storage import cached
 from placefeed.streaming.runner import for_each_batch
-from placefeed.streaming.state import skip_replay, without_copies
+from placefeed.streaming.state import summary_changes, without_copies
 
 SESSIONS = Layout(
     record(
         author_id=LONG, session_start=TIMESTAMP, session_end=TIMESTAMP, posts=LONG, replies=LONG
     ),
     key=("author_id", "session_start"),
+    partition=by_day("session_start"),
 )
 
 
@@ -30,26 +31,33 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep every session in `sessions`, open ones included. A longer pause than the gap ends one.
 
-    A late post can extend a session backwards or join two, so each batch rewrites the sessions
-    it touches. Spark's `session_window` could only drop such posts or emit all sessions anew.
+    A late post can extend a session backwards or join two, so an account's sessions stay in its
+    state, and only those that change are written. Spark's `session_window` could only drop such
+    posts or emit all sessions anew.
     """
-    is_reply = present("in_reply_to_status_id").alias("is_reply")
+    is_reply = present("in_reply_to_status_id").alias("replies")
     posts = select_posts(archive, "author_id", "event_time", is_reply)
-    key = list(SESSIONS.key)
+    second = F.unix_seconds("event_time")
+    spans = without_copies(posts.where(present("author_id", "event_time"))).select(
+        "author_id", second.alias("start"), second.alias("end"), F.lit(1).alias("posts"), "replies"
+    )
+
+    def merged(spans: list[tuple]) -> list[tuple]:
+        found: list[tuple] = []
+        for start, end, posts, replies in sorted(spans):
+            if found and start - found[-1][1] <= gap_seconds:
+                start, reached, more_posts, more_replies = found.pop()
+                end, posts, replies = max(end, reached), posts + more_posts, replies + more_replies
+            found.append((start, end, posts, replies))
+        return found
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        if skip_replay(sessions, batch, batch_id):
-            return
-        with cached(_spans(batch, gap_seconds)) as new:
-            stored = _within_reach(sessions, new, gap_seconds)
-            spans = stored.withColumn("touched", F.lit(False)).unionByName(new)
-            with cached(_merged(spans, gap_seconds)) as merged:
-                absorbed = stored.select(*key).join(merged, key, "left_anti")
-                changes = merged.where("touched").unionByName(absorbed, allowMissingColumns=True)
-                sessions.upsert(changes, delete_where=F.isnull("posts"))
+    def update(changes: DataFrame, _: int) -> None:
+        newest = first_per_key(changes, SESSIONS.key, F.desc("sign"))
+        sessions.upsert(newest, remove_where=F.col("sign") < 0)
 
-    unique_posts = without_copies(posts.where(present("author_id", "event_time")))
-    return for_each_batch(unique_posts, update, job, own_outputs=[sessions.path])
+    times = {f"session_{name}": F.timestamp_seconds(name) for name in ("start", "end")}
+    changes = summary_changes(spans, "author_id", merged).withColumns(times)
+    return for_each_batch(changes, update, job)
 
 
 def author_sessions_stream(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
@@ -58,47 +66,3 @@ def author_sessions_stream(spark: SparkSession, data_dir: str, job: Job | None =
     sessions = FolderTable(spark, job.path("sessions"), SESSIONS)
     track_sessions(stream_table(spark, data_dir, "post_archive"), sessions, job).awaitTermination()
     return sessions.read()
-
-
-def _spans(posts: DataFrame, gap_seconds: int) -> DataFrame:
-    """Posts within one gap-long slot share a session, so even a bot has one row per slot."""
-    return (
-        posts.groupBy("author_id", period_no("event_time", gap_seconds).alias("slot"))
-        .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("posts"),
-            F.count_if("is_reply").alias("replies"),
-            F.lit(True).alias("touched"),
-        )
-        .drop("slot")
-    )
-
-
-def _within_reach(sessions: FolderTable, spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """The stored sessions of the spans' accounts, except those that ended long before them all."""
-    (reach,) = spans.select(F.unix_seconds(F.min("session_start")) - gap_seconds).first()
-    recent = F.isnull("session_end") | (F.col("session_end") >= F.timestamp_seconds(F.lit(reach)))
-    return sessions.lookup(spans.select("author_id").distinct(), recent)
-
-
-def _merged(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join an account's spans that overlap or lie within the gap of one another."""
-    return (
-        spans.withColumn("opened", _opening_time(gap_seconds))
-        .groupBy("author_id", F.col("opened").alias("session_start"))
-        .agg(
-            F.max("session_end").alias("session_end"),
-            F.sum("posts").alias("posts"),
-            F.sum("replies").alias("replies"),
-            F.bool_or("touched").alias("touched"),
-        )
-    )
-
-
-def _opening_time(gap_seconds: int) -> Column:
-    """The start of the session that a span belongs to."""
-    in_order = Window.partitionBy("author_id").orderBy("session_start")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = reached.isNull() | (seconds_between(reached, "session_start") > gap_seconds)
-    return F.max(F.when(opens, F.col("session_start"))).over(in_order)

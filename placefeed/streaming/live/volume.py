@@ -10,21 +10,23 @@ from placefeed.functions.common import present
 from placefeed.functions.times import HOUR, MINUTE
 from placefeed.job import Job
 from placefeed.operators.posts import select_posts
-from placefeed.schema import LONG, STRING, TIMESTAMP, Layout, record
+from placefeed.schema import LONG, STRING, TIMESTAMP, Layout, by_day, record
 from placefeed.sinks.batch_folders import BatchFolders
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sources.files import stream_table
 from placefeed.storage import cached
 from placefeed.streaming.runner import for_each_batch
-from placefeed.streaming.state import accumulate, skip_replay, without_copies
+from placefeed.streaming.state import without_copies
 
 WINDOW_COUNTS = Layout(
     record(window_start=TIMESTAMP, window_end=TIMESTAMP, country_code=STRING, posts=LONG),
     key=("window_start", "country_code"),
+    partition=by_day("window_start"),
 )
 HOURLY_ARRIVALS = Layout(
     record(hour_start=TIMESTAMP, on_time=LONG, late=LONG, last_received=TIMESTAMP),
     key=("hour_start",),
+    partition=by_day("hour_start"),
 )
 LATE_POST = record(id=LONG, hour_start=TIMESTAMP, received_at=TIMESTAMP)
 
@@ -66,27 +68,26 @@ def count_arrivals(
     posts = select_posts(archive, "hour_start", "received_at").where(present("hour_start"))
     closing = F.timestamp_seconds(F.unix_seconds("hour_start") + HOUR + grace_seconds)
     is_late = F.col("received_at") > closing
-    totals = [
-        F.sum("on_time").alias("on_time"),
-        F.sum("late").alias("late"),
-        F.max("last_received").alias("last_received"),
-    ]
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        if skip_replay(counts, batch, batch_id):
-            return
-        with cached(batch):
-            late_posts.append(batch.where(is_late), batch_id)
-            arrivals = batch.select(
-                "hour_start",
-                (~is_late).cast("long").alias("on_time"),
-                is_late.cast("long").alias("late"),
-                F.col("received_at").alias("last_received"),
-            )
-            accumulate(counts, arrivals, batch_id, totals)
-
-    outputs = counts.path, late_posts.path
-    return for_each_batch(without_copies(posts), update, job, own_outputs=outputs)
+    # Every post counts for its hour, under a null id. A late one also forms a group of its own.
+    groups = F.when(is_late, F.array(F.lit(None), "id")).otherwise(F.array(F.lit(None)))
+    totals = (
+        without_copies(posts)
+        .withColumn("id", F.explode(groups))
+        .groupBy("hour_start", "id")
+        .agg(
+            F.count_if(~is_late).alias("on_time"),
+            F.count_if(is_late).alias("late"),
+            F.max("received_at").alias("last_received"),
+        )
+    )
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            late = changed.where(present("id")).withColumnRenamed("last_received", "received_at")
+            late_posts.append(late, batch_id)
+            counts.upsert(changed.where(F.isnull("id")))
+
+    return for_each_batch(totals, update, job, "update", own_outputs=[late_posts.path])
 
 
 def post_volume_stream(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:

@@ -8,9 +8,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from placefeed.filesystem import list_folder
 from placefeed.job import Job
 from placefeed.sources.topics import FolderTopic, Topic
-from placefeed.storage import list_folder, settings_where_unset
+from placefeed.storage import settings_where_unset
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,10 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Both sides of a join share one store.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Spark fears that a watermark drops what keyed state passes on to a sum. These have none.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -55,8 +60,18 @@ def append_files(stream: DataFrame, path: str, job: Job, *partition_by: str) ->
 
 def publish(messages: DataFrame, topic: Topic, job: Job) -> StreamingQuery:
     """Send a stream of messages to a topic. A topic in a folder takes only one producer."""
-    own_outputs = [topic.path] if isinstance(topic, FolderTopic) else []
-    return _start(messages.sparkSession, topic.writer(messages), job, own_outputs)
+    return _start(messages.sparkSession, topic.writer(messages), job, _folders_of(topic))
+
+
+def publish_batches(
+    stream: DataFrame, to_messages: Callable[[DataFrame, int], DataFrame], topic: Topic, job: Job
+) -> StreamingQuery:
+    """`publish` messages that can only be made from a whole micro-batch and its id."""
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        topic.send(to_messages(batch, batch_id), batch_id)
+
+    return for_each_batch(stream, send, job, own_outputs=_folders_of(topic))
 
 
 def run_to_files(stream: DataFrame, job: Job, name: str) -> DataFrame:
@@ -65,6 +80,10 @@ def run_to_files(stream: DataFrame, job: Job, name: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(job.path(name))
 
 
+def _folders_of(topic: Topic) -> list[str]:
+    return [topic.path] if isinstance(topic, FolderTopic) else []
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, job: Job, own_outputs: Iterable[str]
 ) -> StreamingQuery:

@@ -5,23 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from placefeed.functions.common import present
 from placefeed.job import Job
-from placefeed.operators.parsing import may_hold_string, parse_json
-from placefeed.schema import NOTICE, SERVING_BY_ID
+from placefeed.operators.parsing import withdrawn_ids
+from placefeed.schema import SERVING_BY_ID
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sinks.keyed import KeyedTable
 from placefeed.sources.files import read_table, stream_table
 from placefeed.streaming.runner import for_each_batch
 
 
-def withdrawn_ids(lines: DataFrame) -> DataFrame:
-    """The `id` named by each deletion notice among the feed lines."""
-    candidates = lines.where(may_hold_string("payload", "delete"))
-    notices = parse_json(candidates, "payload", NOTICE)
-    return notices.select("delete.status.id").where(present("id"))
-
-
 def apply_deletions(lines: DataFrame, table: KeyedTable, job: Job) -> StreamingQuery:
     """Delete withdrawn posts from an id-keyed table. A copy that is sent later stays out too."""
     table.create()
@@ -31,7 +23,8 @@ def apply_deletions(lines: DataFrame, table: KeyedTable, job: Job) -> StreamingQ
 def serving_deletions(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Remove the posts named by deletion notices from the serving table, and return the table."""
     job = job or Job.new(spark)
-    table = FolderTable(spark, job.path("serving"), SERVING_BY_ID)
+    table = FolderTable(spark, job.path("serving"), SERVING_BY_ID, name="serving_deletions")
     table.create(read_table(spark, data_dir, "serving_by_id"))
     apply_deletions(stream_table(spark, data_dir, "feed_lines"), table, job).awaitTermination()
+    table.files.purge()
     return table.read()

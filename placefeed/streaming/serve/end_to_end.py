@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placefeed.functions.times import utc_day
 from placefeed.job import Job
 from placefeed.operators.records import origin_order
-from placefeed.operators.selection import not_outside
+from placefeed.operators.selection import BOX_PATHS, not_outside
 from placefeed.settings import Settings
 from placefeed.sources.files import table_path
 from placefeed.storage import store
@@ -37,12 +37,12 @@ def run_all_stages(spark: SparkSession, settings: Settings) -> DataFrame:
     job = Job(settings.job_folder).stage("dashboard")
     topic, table = settings.topic(), settings.table(spark)
     forward_lines(
-        settings.feed(spark), not_outside(settings.box), topic, job.stage("produce")
+        settings.feed(spark), not_outside(settings.box), topic, job.stage("produce"), BOX_PATHS
     ).awaitTermination()
     serve_topic(
         topic.stream(spark), settings.country_filter(), table, job.stage("serve"), origin_order()
     ).awaitTermination()
-    return store(daily_figures(table.read()), job.path("daily_figures"))
+    return store(daily_figures(table.read()), job.path("daily_figures"), name="daily_figures")
 
 
 def feed_to_dashboard(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:

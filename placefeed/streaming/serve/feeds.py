@@ -1,7 +1,8 @@
 """The main job: from raw posts on the topic to one country's rows in the serving table.
 
 `placefeed serve` runs `serve_topic` from a settings file, on Kafka and a relational database or on
-folders. The queries here run it on a data folder's topic, into a table in the job's folder.
+folders. The queries here run it on a data folder's topic, into a table in the job's folder that
+SQL can query under the query's name.
 """
 
 from __future__ import annotations
@@ -74,7 +75,7 @@ def serve_topic(
 def country_feed(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Append the home country's posts to the time-keyed serving table, and return the table."""
     job = job or Job.new(spark)
-    table = FolderTable(spark, job.path("serving"), SERVING_BY_TIME)
+    table = FolderTable(spark, job.path("serving"), SERVING_BY_TIME, name="country_feed")
     table.create(read_table(spark, data_dir, "serving_by_time"))
     return _served(spark, data_dir, in_country(HOME_COUNTRY), table, job)
 
@@ -82,7 +83,7 @@ def country_feed(spark: SparkSession, data_dir: str, job: Job | None = None) ->
 def country_feed_by_id(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """The country feed into the id-keyed table, where all the posts of one second survive."""
     job = job or Job.new(spark)
-    table = FolderTable(spark, job.path("serving"), SERVING_BY_ID)
+    table = FolderTable(spark, job.path("serving"), SERVING_BY_ID, name="country_feed_by_id")
     table.create(read_table(spark, data_dir, "serving_by_id"))
     return _served(spark, data_dir, in_country(HOME_COUNTRY), table, job)
 
@@ -90,7 +91,7 @@ def country_feed_by_id(spark: SparkSession, data_dir: str, job: Job | None = Non
 def profile_location_feed(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Serve, in a new table, the posts whose author gives the country code as their location."""
     job = job or Job.new(spark)
-    table = FolderTable(spark, job.path("serving"), SERVING_BY_TIME)
+    table = FolderTable(spark, job.path("serving"), SERVING_BY_TIME, name="profile_location_feed")
     return _served(spark, data_dir, with_profile_location(HOME_COUNTRY), table, job)
 
 

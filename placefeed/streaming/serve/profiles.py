@@ -11,7 +11,7 @@ from placefeed.functions.times import post_time
 from placefeed.job import Job
 from placefeed.operators.parsing import parse_posts
 from placefeed.operators.records import sent_order
-from placefeed.schema import BOOLEAN, LONG, STRING, TIMESTAMP, Layout, record
+from placefeed.schema import BOOLEAN, LONG, STRING, TIMESTAMP, Layout, by_hash, record
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sinks.keyed import KeyedTable
 from placefeed.sources.topics import stored_topic
@@ -27,6 +27,7 @@ PROFILES = Layout(
         last_time=TIMESTAMP,
     ),
     key=("author_id",),
+    partition=by_hash("author_id"),
 )
 
 

@@ -1,15 +1,24 @@
-"""What streams remember from one micro-batch to the next."""
+"""What streams remember from one micro-batch to the next, in Spark's keyed state.
+
+Spark does not combine rows before it shuffles them to their key's state. Every operator here thins
+its input within each Arrow batch first, so that a flood of one key does not all go to one task.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
+
+from placefeed.schema import BOOLEAN, LONG, fields_of, record
 
-from placefeed.sinks.folder_table import FolderTable
+Summarize = Callable[[list[tuple]], list[tuple]]
 
 
 def without_copies(posts: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -19,68 +28,83 @@ def without_copies(posts: DataFrame, horizon: str | None = None) -> DataFrame:
     `"3 days"` bounds the state instead: it sets a watermark on `event_time`, and posts that fall
     further behind are dropped.
     """
-    thinned = _without_nearby_copies(posts)
+    thinned = _first_in_each_batch(posts, "id")
     if horizon is None:
         return thinned.dropDuplicates(["id"])
     return thinned.withWatermark("event_time", horizon).dropDuplicatesWithinWatermark(["id"])
 
 
-def contest(ledger: FolderTable, challengers: DataFrame, *order: Column | str) -> DataFrame:
-    """What changes when each key of `ledger` goes to the first of its holder and its challenger.
-
-    A challenger that wins is returned with `sign` 1, and the row it displaces with `sign` -1.
-    Adding these to a total corrects it without revisiting the rest of the ledger, which a second
-    streaming aggregation on top of the first could not do. The ledger itself is not written.
-    """
-    key = ledger.layout.key
-    holders = ledger.lookup(challengers.select(*key)).withColumn("held", F.lit(1))
-    entries = holders.unionByName(challengers.withColumn("held", F.lit(0)))
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order, F.desc("held")))
-    signed = entries.withColumn("sign", (place == 1).cast("long") - F.col("held"))
-    return signed.where(F.col("sign") != 0).drop("held")
-
-
-def accumulate(
-    totals: FolderTable,
-    additions: DataFrame,
-    batch_id: int,
-    aggregates: Sequence[Column],
-    delete_where: Column | None = None,
-) -> None:
-    """Aggregate a batch's `additions` together with the stored totals of the same keys.
-
-    `totals` must take exactly one write per batch. Its count of writes then tells whether a
-    replayed batch has been added already.
-    """
-    if totals.writes() > batch_id:
-        return
-    key = totals.layout.key
-    stored = totals.lookup(additions.select(*key).distinct())
-    combined = stored.unionByName(additions, allowMissingColumns=True)
-    totals.upsert(combined.groupBy(*key).agg(*aggregates), delete_where)
-
+def first_arrivals(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """A stream with one row per numeric `key`: the first in `order` of the batch that brings it."""
 
-def skip_replay(table: FolderTable, batch: DataFrame, batch_id: int) -> bool:
-    """Whether `table`, which takes exactly one write per batch, has this batch already.
+    def admit(
+        _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        offered = list(frames)
+        if not state.exists:
+            state.update((True,))
+            alone = len(offered) == 1 and len(offered[0]) == 1
+            yield offered[0] if alone else pd.concat(offered).sort_values(list(order)).head(1)
 
-    If so the batch is run and discarded, because Spark commits a batch's state only as it runs.
-    """
-    replayed = table.writes() > batch_id
-    if replayed:
-        batch.count()
-    return replayed
+    groups = _first_in_each_batch(rows, key, order).groupBy(key)
+    seen = record(seen=BOOLEAN)
+    return groups.applyInPandasWithState(
+        admit, rows.schema, seen, "append", GroupStateTimeout.NoTimeout
+    )
 
 
-def _without_nearby_copies(posts: DataFrame) -> DataFrame:
-    """Merge copies within each Arrow batch.
+def summary_changes(
+    rows: DataFrame, key: str, summarize: Summarize, report: Summarize = list
+) -> DataFrame:
+    """Keep a short summary of each key's rows, and emit how its report changes.
 
-    Streaming deduplication does not combine before its shuffle, so a flood of one id would
-    otherwise all go to one task.
+    All columns but the key must be whole numbers without nulls. `summarize` reduces tuples of them
+    to a few of the same shape, and must give the same whether or not a part was reduced before.
+    A tuple that enters the summary's `report` is emitted with `sign` 1, and one that leaves it
+    with `sign` -1. Sums over these stay right however late or out of order the rows arrive.
     """
+    names = [name for name in rows.columns if name != key]
+    typed = rows.select(key, *(F.col(name).cast("long") for name in names))
+    schema = record(**fields_of(typed.schema))
 
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            groups: dict[object, list[tuple]] = {}
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                groups.setdefault(row[0], []).append(row[1:])
+            kept = [(name, *row) for name, group in groups.items() for row in summarize(group)]
+            yield pa.record_batch(list(zip(*kept)), schema=batch.schema)
+
+    def update(
+        name: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        before = after = list(map(tuple, state.get[0])) if state.exists else []
+        for frame in frames:
+            after = summarize(after + list(zip(*(frame[column].tolist() for column in names))))
+        if after != before:
+            state.update((list(map(list, after)),))
+            old, new = set(report(before)), set(report(after))
+            changes = [(*name, *row, 1 if row in new else -1) for row in old ^ new]
+            yield pd.DataFrame(changes, columns=[key, *names, "sign"])
+
+    return (
+        typed.mapInArrow(thin, schema)
+        .groupBy(key)
+        .applyInPandasWithState(
+            update,
+            record(**fields_of(schema), sign=LONG),
+            record(summary=ArrayType(ArrayType(LONG))),
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def _first_in_each_batch(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch.column("id").to_numpy(), return_index=True)
-            yield batch.take(firsts)
+            ordered = batch.sort_by([(name, "ascending") for name in order]) if order else batch
+            _, firsts = np.unique(ordered.column(key).to_numpy(), return_index=True)
+            yield ordered.take(firsts)
 
-    return posts.mapInArrow(thin, posts.schema)
+    return rows.mapInArrow(thin, rows.schema)

@@ -12,15 +12,15 @@ from pyspark.errors import StreamingQueryException
 from placefeed import commands
 from placefeed.catalog import QUERIES
 from placefeed.cli import main, run_until_stopped
+from placefeed.operators.parsing import withdrawn_ids
 from placefeed.plain_sql import statements
 from placefeed.settings import Settings
 from placefeed.sources.files import read_table
 from placefeed.storage import read_stored
-from placefeed.streaming.serve.deletions import withdrawn_ids
 from tests.awkward import awkward_tables
-from tests.comparing import assert_matches_statement, assert_rows, select
+from tests.comparing import assert_matches_statement, assert_rows, run_statement, select
 from tests.databases import embedded_database
-from tests.samples import add_file, at, feed_time, payload, post
+from tests.samples import add_file, at, feed_time, payload, post, topic_record
 
 
 @pytest.fixture
@@ -164,16 +164,38 @@ def test_withdrawn_posts_leave_the_disk_with_the_superseded_folders(
     spark, tmp_path, settings_file, capsys
 ):
     in_folder = [settings_file, "--rdbms-url=", f"--tables-folder={tmp_path}", "--table-key=id"]
-    for command in ("serve", "delete-withdrawn", "compact-table"):
+    for command in ("serve", "delete-withdrawn", "list-superseded"):
         main([command, *in_folder])
     for folder in capsys.readouterr().out.splitlines():
         shutil.rmtree(folder.removeprefix("file:"))
 
-    on_disk = spark.read.parquet(f"{tmp_path}/posts/*").where("event_time IS NOT NULL")
+    files = map(str, (tmp_path / "posts").rglob("*.parquet"))
+    on_disk = spark.read.parquet(*files).where("event_time IS NOT NULL")
     withdrawn = withdrawn_ids(spark.read.parquet(Settings.load(settings_file).feed_path))
     assert on_disk.count() > 0 and on_disk.join(withdrawn, "id").count() == 0
 
 
+def test_a_group_joins_at_the_end_and_resumes_from_its_commits(spark, tmp_path, capsys):
+    (tmp_path / "tweets").symlink_to(tmp_path / "topic_records.parquet")
+    settings = [f"--job-folder={tmp_path}", f"--topics-folder={tmp_path}", "--kafka-group-id=mine"]
+    add_file(tmp_path, "topic_records", [topic_record(0, "old")])
+    main(["subscribe", *settings])
+    main(["view", *settings, "--view-seconds=3"])
+    add_file(tmp_path, "topic_records", [topic_record(1, payload(post(7)), at(days=36_500))])
+    for command, folder in (("subscribe", "subscribe"), ("resume", "resume/tweets/mine")):
+        main([command, *settings])
+        delivered = spark.read.parquet(f"{tmp_path}/{folder}/delivered")
+        assert_rows(delivered.select("msg_offset", "id"), [(1, 7)])
+    assert capsys.readouterr().out == ""
+
+
+def test_trimming_the_archives_prints_every_day(tmp_path, awkward_dir, settings_file, capsys):
+    main(["trim-archives", settings_file, f"--tables-folder={tmp_path}", "--as-of=2024-03-25"])
+    _, expected = run_statement(awkward_dir, statements()["archive_retention"])
+    lines = capsys.readouterr().out.splitlines()[1:]
+    assert lines == [" | ".join(map(str, row)) for row in expected]
+
+
 def test_a_second_producer_is_refused_rather_than_ignored(tmp_path, settings_file):
     main(["produce", settings_file])
     with pytest.raises(FileExistsError, match="not written by the job"):

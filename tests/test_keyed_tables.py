@@ -1,6 +1,7 @@
 """The two keyed tables keep the same promises."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -18,7 +19,7 @@ from tests.comparing import assert_rows
 from tests.databases import embedded_database
 from tests.samples import at, frame
 
-NOTES = Layout(record(id=LONG, note=STRING), key=("id",), widths={"note": 6})
+NOTES = Layout(record(id=LONG, note=STRING), key=("id",), widths={"note": 6}, partition="id div 4")
 
 
 def notes(spark, *rows):
@@ -31,7 +32,7 @@ def claims(spark, *rows):
 
 @pytest.fixture
 def in_folder(spark, tmp_path):
-    return FolderTable(spark, str(tmp_path / "notes"), NOTES, merge_after=3)
+    return FolderTable(spark, str(tmp_path / "notes"), NOTES, "notes", merge_after=3)
 
 
 @pytest.fixture
@@ -70,6 +71,7 @@ def test_deleted_keys_stay_out_until_the_table_is_recreated(spark, table):
     table.recreate(notes(spark, (1, "one"), (2, "two")))
     table.delete(frame(spark, "id long", [(1,), (9,)]))
     table.insert_earliest(sent_again)
+    table.upsert(sent_again)
     assert_rows(table.read(), [(2, "two")])
 
     table.recreate()
@@ -88,33 +90,69 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert_rows(table.read(), [(1, "one"), (2, "two")])
 
 
-def test_merging_subfolders_keeps_the_rows_and_bounds_their_number(spark, in_folder):
+def stored_rows(table):
+    """What a plain reader finds in all the files under a table's folder."""
+    files = [str(path) for path in Path(table.path).rglob("*.parquet")]
+    return table.spark.read.parquet(*files).select("id", "note")
+
+
+def test_random_writes_leave_one_row_per_key_in_few_subfolders(spark, in_folder):
     random, expected = Random(3), {}
-    for write_no in range(11):
+    for write_no in range(8):
         rows = [(key, random.choice([str(write_no), None])) for key in random.sample(range(12), 4)]
-        in_folder.upsert(notes(spark, *rows), delete_where=F.isnull("note"))
+        in_folder.upsert(notes(spark, *rows), remove_where=F.isnull("note"))
         expected |= dict(rows)
-    for path in in_folder.superseded():
-        shutil.rmtree(path.removeprefix("file:"))
+    in_folder.files.purge()
+
+    assert len(list(Path(in_folder.path).glob("write-*/part=*"))) <= 3 * 3
+    for rows in (in_folder.read(), spark.sql("SELECT * FROM notes"), stored_rows(in_folder)):
+        assert_rows(rows, [row for row in expected.items() if row[1]])
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_replay_stores_nothing(spark, in_folder):
+    batch = claims(spark, (1, "one", (0, 0, 0)), (7, "seven", (0, 0, 1)))
+    for _ in range(2):
+        in_folder.insert_earliest(batch)
+    assert_rows(stored_rows(in_folder), [(1, "one"), (7, "seven")])
 
-    assert in_folder.writes() == 11
-    assert len(list(Path(in_folder.path).iterdir())) == 3
-    assert_rows(in_folder.read(), [row for row in expected.items() if row[1]])
 
+def test_a_write_reads_and_rewrites_only_its_own_partitions(spark, in_folder):
+    in_folder.recreate(notes(spark, (1, "one"), (5, "five")))
+    untouched, _ = in_folder.files.latest().subfolders
+    next(Path(in_folder.path, untouched).glob("*.parquet")).write_text("damaged for the test")
+    in_folder.upsert(notes(spark, (5, "new"), (9, "nine")))
+    assert untouched in in_folder.files.latest().subfolders
+    assert_rows(in_folder.read([1, 2]), [(5, "new"), (9, "nine")])
 
-def test_compaction_keeps_nothing_of_a_deleted_row_but_its_key(spark, in_folder):
+
+def test_only_the_key_of_a_deleted_row_is_left_and_only_own_files_are_removed(spark, in_folder):
     in_folder.recreate(notes(spark, (1, "secret"), (2, "two")))
-    in_folder.delete(frame(spark, "id long", [(1,)]))
-    in_folder.compact()
-    on_disk = spark.read.parquet(*in_folder.read().inputFiles())
-    assert_rows(on_disk.select("id", "note"), [(1, None), (2, "two")])
+    later_run = FolderTable(spark, in_folder.path, NOTES)
+    later_run.delete(frame(spark, "id long", [(1,)]))
+    later_run.files.purge()
+    assert len(later_run.files.superseded()) == 1
+
+    in_folder.files.purge()
+    assert_rows(stored_rows(in_folder), [(1, None), (2, "two")])
+
+
+def test_overlapping_writers_lose_nothing(spark, in_folder):
+    in_folder.recreate(notes(spark, *((key, "old") for key in range(4))))
+
+    def write(key):
+        FolderTable(spark, in_folder.path, NOTES, "notes").upsert(notes(spark, (key, "new")))
+
+    with ThreadPoolExecutor(4) as writers:
+        list(writers.map(write, range(4)))
+    assert_rows(spark.table("notes"), [(key, "new") for key in range(4)])
 
 
 def test_a_lost_subfolder_is_an_error_rather_than_fewer_rows(spark, in_folder):
     for key in (1, 2):
         in_folder.upsert(notes(spark, (key, "note")))
-    shutil.rmtree(min(Path(in_folder.path).iterdir()))
-    with pytest.raises(FileNotFoundError):
+    shutil.rmtree(min(Path(in_folder.path).glob("write-*")))
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
         in_folder.read()
 
 

@@ -1,18 +1,21 @@
 """What the batch loads store, and that they can be run again."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from placefeed.catalog import QUERIES
 from placefeed.plans.archive.compaction import compact_archive
 from placefeed.plans.archive.regions import route_to_boxes
+from placefeed.plans.archive.retention import Archives, enforce_retention
 from placefeed.schema import SERVING_BY_ID
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sources.files import read_table
 from placefeed.storage import read_stored
 from tests.comparing import assert_rows, rows_of, select
-from tests.samples import frame, post
+from tests.samples import at, feed_line, frame, payload, post
 
 
 def folders_of(spark, output):
@@ -59,12 +62,37 @@ def test_routing_again_replaces_the_folders_of_all_boxes(spark, awkward_dir, job
     boxes, path = read_table(spark, awkward_dir, "country_boxes"), job.path("boxes")
     route_to_boxes(frame(spark, "post_archive", [post(1, point=[30.4, 50])]), boxes, path)
     routed = route_to_boxes(frame(spark, "post_archive", [post(2, point=[180, 5])]), boxes, path)
-    assert_rows(routed.select("box_code", "id"), [("XH", 2)])
+    for posts in (routed, spark.table("box_posts")):
+        assert_rows(posts.select("box_code", "id", "text", "author.id"), [("XH", 2, "post 2", 1)])
     assert folders_of(spark, path) == {"box=XH"}
 
 
 def test_the_dashboard_summary_is_replaced(spark, data_dir, awkward_dir, job):
+    fresh = rows_of(QUERIES["dashboard_rollup"](spark, awkward_dir))
     QUERIES["dashboard_rollup"](spark, data_dir, job)
     QUERIES["dashboard_rollup"](spark, awkward_dir, job)
-    fresh = QUERIES["dashboard_rollup"](spark, awkward_dir)
-    assert_rows(read_stored(spark, job.path("summary")), rows_of(fresh))
+    assert_rows(read_stored(spark, job.path("summary")), fresh)
+    assert_rows(spark.sql("SELECT * FROM dashboard_rollup"), fresh)
+
+
+def test_a_failed_retention_can_be_repeated_and_honours_expired_notices(spark, job, monkeypatch):
+    old, edge = at(days=7, seconds=-1), at(days=7)
+    notice = '{"delete": {"status": {"id": 2}}}'
+    lines = [(notice, old), (payload(post(2)), edge), (payload(post(3)), edge), (None, edge)]
+    archives = Archives.under(spark, job.folder)
+    archives.create(
+        frame(spark, "feed_lines", [feed_line(n, *line) for n, line in enumerate(lines)]),
+        frame(spark, "post_archive", [post(1, old), post(2, edge), post(2, edge), post(3, edge)]),
+    )
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="made-up outage"):
+        outage.setattr(archives.typed, "write", Mock(side_effect=OSError("made-up outage")))
+        enforce_retention(archives, at(days=21).date())
+    assert (archives.raw.read().count(), archives.typed.read().count()) == (2, 4)
+
+    raw = ("raw", edge.date(), 2, 0, 0, 2)
+    assert_rows(
+        enforce_retention(archives, at(days=21).date()),
+        [raw, ("typed", old.date(), 1, 1, 0, 0), ("typed", edge.date(), 3, 0, 2, 1)],
+    )
+    on_disk = spark.read.parquet(*map(str, Path(archives.typed.path).rglob("*.parquet")))
+    assert_rows(as_json(on_disk), rows_of(as_json(frame(spark, "post_archive", [post(3, edge)]))))

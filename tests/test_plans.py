@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from placefeed import storage
 from placefeed.catalog import QUERIES
-from placefeed.operators.graphs import page_rank, trace_roots
+from placefeed.operators.communities import find_communities
+from placefeed.operators.graphs import both_directions, page_rank, spread_labels, trace_roots
+from placefeed.operators.records import from_offsets
 from placefeed.plans.network.mentions import mention_graph
 from placefeed.sources.files import read_table
 from placefeed.sources.topics import stored_topic
@@ -42,6 +44,7 @@ def large_table_limits(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
     for name, value in limits.items():
         spark.conf.set(name, value)
@@ -62,6 +65,18 @@ def test_an_interval_and_a_country_reach_the_scan(spark, data_dir):
     assert "EqualTo(place.country_code,UA)" in plan_of(QUERIES["region_posts"](spark, data_dir))
 
 
+def test_starting_offsets_and_wanted_ids_reach_the_scan(spark, data_dir):
+    records = stored_topic(data_dir).read(spark).where(from_offsets({0: 17}))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,17\)", plan_of(records))
+    answered = plan_of(QUERIES["most_answered_posts"](spark, data_dir))
+    assert re.search(r"PushedFilters: .*In\(id, ", answered)
+
+
+def test_posts_meet_boxes_in_an_equi_join(spark, data_dir, written):
+    QUERIES["box_fanout"](spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(written[0]))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -71,7 +86,6 @@ def test_an_interval_and_a_country_reach_the_scan(spark, data_dir):
         "top_link_hosts",
         "volume_spikes",
         "population_flows",
-        "box_fanout",
         "border_check",
         "posts_by_nearest_town",
         "approx_country_overlap",
@@ -102,6 +116,36 @@ def test_sentiment_scoring_shuffles_no_text(spark, data_dir):
     assert shuffled and not any("text" in columns for columns in shuffled)
 
 
+@pytest.mark.parametrize("name", ["approx_frequent_terms", "lexicon_growth"])
+def test_texts_are_shuffled_only_after_a_join_has_thinned_them(spark, data_dir, written, name):
+    result = QUERIES[name](spark, data_dir)
+    for plan in map(plan_of, [*written, result]):
+        for from_scan in re.split(r"\) Scan parquet", plan)[1:]:
+            assert not re.search(r"\) Exchange\nInput .*text#", from_scan.partition("Join")[0])
+
+
+@pytest.mark.usefixtures("large_table_limits")
+@pytest.mark.parametrize("algorithm", ["labels", "communities"])
+def test_the_join_on_a_hub_is_split(spark, monkeypatch, algorithm):
+    class Split(Exception):
+        pass
+
+    def stop_once_split(rows, *arguments, write=storage.write_folder):
+        rows.toArrow()
+        if "skew=true" in plan_of(rows):
+            raise Split
+        return write(rows, *arguments)
+
+    star = spark.range(1, 60_000).selectExpr("0L AS source", "id AS target", "1 AS weight")
+    edges = storage.materialize(both_directions(star))
+    monkeypatch.setattr(storage, "write_folder", stop_once_split)
+    with pytest.raises(Split):
+        if algorithm == "labels":
+            spread_labels(spark.range(1).selectExpr("id AS node", "'x' AS label"), edges)
+        else:
+            find_communities(edges)
+
+
 @pytest.mark.usefixtures("large_table_limits")
 def test_the_join_on_a_dominant_parent_is_split(spark, written):
     star = spark.range(1, 100_000).toDF("node").withColumn("parent", F.lit(0).cast("long"))

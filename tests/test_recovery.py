@@ -1,6 +1,7 @@
 """Streams give the same result whatever the batches, and after a crash at any of their writes."""
 
 from itertools import count
+from operator import itemgetter
 from pathlib import Path
 from random import Random
 
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from placefeed.catalog import QUERIES
 from placefeed.plain_sql import statements
-from placefeed.sinks import batch_folders, folder_table
+from placefeed.sinks import batch_folders, partitioned_folder
 from placefeed.storage import write_folder
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_statement, assert_rows, rows_of
@@ -27,6 +28,7 @@ STREAMS = {
         "resume_after_stop",
         "author_profile_upsert",
         "sentiment_stream",
+        "topic_to_archive",
     ],
     "feed_lines": [
         "box_feed_to_topic",
@@ -34,6 +36,7 @@ STREAMS = {
         "sample_posts",
         "raw_archive_replay",
         "serving_deletions",
+        "serving_table_upkeep",
         "feed_to_dashboard",
     ],
     "delimited_lines": ["delimited_country_feed"],
@@ -55,8 +58,11 @@ def instalments(name, folder, parts):
     tables = awkward_tables()
     rows = tables.pop(SOURCE_OF[name])
     write_tables(folder, **tables)
-    # A subscription relies on a log's offsets rising. The other jobs take any order.
-    if name != "start_at_latest":
+    # A subscription relies on a log's offsets rising, and the archive keeps the copy that was
+    # appended first. The other jobs take any order.
+    if name == "topic_to_archive":
+        rows.sort(key=itemgetter("msg_time", "partition_no", "msg_offset"))
+    elif name != "start_at_latest":
         Random(1).shuffle(rows)
     size = len(rows) // parts + 1
     return [rows[start : start + size] for start in range(0, len(rows), size)]
@@ -89,32 +95,44 @@ def test_restarts_and_a_replayed_batch_change_nothing(spark, awkward_dir, tmp_pa
 
 
 @pytest.mark.parametrize(
-    "name",
+    ("name", "failing_write"),
     [
-        "country_feed_by_id",
-        "sentiment_stream",
-        "late_posts_stream",
-        "population_map_stream",
-        "hashtag_breakouts_stream",
-        "reply_pairs_stream",
+        ("country_feed_by_id", 2),
+        ("sentiment_stream", 1),
+        ("late_posts_stream", 2),
+        ("population_map_stream", 2),
+        ("hashtag_breakouts_stream", 1),
     ],
 )
 def test_a_crash_between_the_writes_of_a_batch_is_visible_and_harmless(
-    spark, awkward_dir, tmp_path, job, monkeypatch, name
+    spark, awkward_dir, tmp_path, job, monkeypatch, name, failing_write
 ):
     folder, attempts = tmp_path / "data", count(1)
     first, second = instalments(name, folder, parts=2)
     add_file(folder, SOURCE_OF[name], first)
     QUERIES[name](spark, str(folder), job)
 
-    def fail_the_second_write(*arguments):
-        if next(attempts) == 2:
+    def fail_one_write(*arguments):
+        if next(attempts) == failing_write:
             raise OSError("made-up outage")
         return write_folder(*arguments)
 
-    for sink in (batch_folders, folder_table):
-        monkeypatch.setattr(sink, "write_folder", fail_the_second_write)
+    for sink in (batch_folders, partitioned_folder):
+        monkeypatch.setattr(sink, "write_folder", fail_one_write)
     add_file(folder, SOURCE_OF[name], second)
     with pytest.raises(StreamingQueryException, match="made-up outage"):
         QUERIES[name](spark, str(folder), job)
     assert_complete(spark, name, QUERIES[name](spark, str(folder), job), awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["topic_to_archive", "reply_pairs_stream"])
+def test_the_files_of_an_unfinished_attempt_are_not_read(spark, awkward_dir, tmp_path, job, name):
+    folder = tmp_path / "data"
+    for rows in instalments(name, folder, parts=2):
+        add_file(folder, SOURCE_OF[name], rows)
+        QUERIES[name](spark, str(folder), job)
+    forget_last_commits(job)
+    (sink_log,) = Path(job.folder).rglob("_spark_metadata")
+    for entry in ("1", ".1.crc"):
+        (sink_log / entry).unlink()
+    assert_complete(spark, name, QUERIES[name](spark, str(folder), job), awkward_dir)

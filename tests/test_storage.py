@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from placefeed.sinks import batch_folders
 from placefeed.sinks.batch_folders import BatchFolders
 from placefeed.storage import materialize_measured, read_stored, shared_folder, store
 
@@ -38,21 +39,23 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
 def test_an_output_is_replaced_only_by_a_whole_one_and_nothing_is_removed(spark, tmp_path):
     output, bystander = str(tmp_path), tmp_path / "notes.txt"
     bystander.touch()
-    first = store(spark.range(3), output)
+    first = store(spark.range(3), output, name="numbers")
+    failing = first.select(F.raise_error("made-up failure").cast("long").alias("id"))
     with pytest.raises(PySparkException, match="made-up failure"):
-        store(first.select(F.raise_error("made-up failure").cast("long").alias("id")), output)
-    assert read_stored(spark, output).count() == 3
+        store(failing, output, name="numbers")
+    assert read_stored(spark, output).count() == spark.sql("SELECT * FROM numbers").count() == 3
 
-    store(first.where("id > 0"), output)
-    assert read_stored(spark, output).count() == 2
+    store(first.where("id > 0"), output, name="numbers")
+    assert read_stored(spark, output).count() == spark.sql("SELECT * FROM numbers").count() == 2
     assert first.count() == 3 and bystander.exists()
 
 
-def test_an_unfinished_attempt_at_a_batch_is_not_read(spark, tmp_path):
+def test_an_unfinished_attempt_at_a_batch_is_not_read(spark, tmp_path, monkeypatch):
     output = BatchFolders(spark, str(tmp_path), spark.range(0).schema)
-    output.append(spark.range(2), batch_id=0)
-    next(tmp_path.rglob("_SUCCESS")).unlink()
+    with monkeypatch.context() as crash, pytest.raises(OSError, match="made-up outage"):
+        crash.setattr(batch_folders, "promote", Mock(side_effect=OSError("made-up outage")))
+        output.append(spark.range(2), batch_id=0)
     assert output.read().count() == 0
 
     output.append(spark.range(3), batch_id=0)
-    assert output.read().count() == 3
+    assert output.read().count() == spark.read.parquet(str(tmp_path)).count() == 3

@@ -2,10 +2,13 @@
 
 import csv
 import json
+import os
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from placefeed.catalog import QUERIES
@@ -15,8 +18,10 @@ from placefeed.sinks.folder_table import FolderTable
 from placefeed.sinks.jdbc_table import JdbcTable
 from placefeed.sources.files import read_table, stream_table, stream_text
 from placefeed.sources.topics import FolderTopic, stored_topic
-from placefeed.streaming.consume import accounting, subscriptions, validation
+from placefeed.storage import settings_where_unset
+from placefeed.streaming.consume import accounting, subscriptions, validation, viewer
 from placefeed.streaming.ingest import landed_files, raw_archive
+from placefeed.streaming.ingest.producer import forward_lines
 from placefeed.streaming.live import volume
 from placefeed.streaming.runner import run_to_files
 from placefeed.streaming.serve import feeds, profiles
@@ -70,10 +75,57 @@ def test_published_results_carry_every_key_and_read_back_unchanged(spark, tables
         assert list(message) == results.columns[:-1] and message["id"] == row.id
 
 
-def test_the_preview_prints_each_batch(spark, data_dir, capsys):
-    QUERIES["console_preview"](spark, data_dir)
-    printed = capsys.readouterr().out
-    assert printed.startswith("Batch 0") and printed.count(" UA|") >= 20
+def test_the_preview_prints_every_row_uncut(spark, tmp_path, capsys):
+    locations = [f"{'far ' * 30}away {n}" for n in range(50)]
+    posts = [payload(post(1, location=location)) for location in locations]
+    add_file(tmp_path, "topic_records", [topic_record(n, one) for n, one in enumerate(posts)])
+    QUERIES["console_preview"](spark, str(tmp_path))
+    title, _, *lines = capsys.readouterr().out.splitlines()
+    assert title == "Batch 0" and [line.split(" | ")[-1] for line in lines] == locations
+
+
+def test_the_viewer_prints_by_offset_and_a_rerun_adds_nothing(spark, tmp_path, job, capsys):
+    seconds = {1: -1, 2: 0, 4: -5, 7: 100, 8: 50}
+    records = [topic_record(offset, "x" * 300, at(seconds=n)) for offset, n in seconds.items()]
+    add_file(tmp_path, "topic_records", [*records, topic_record(5, None, at(days=-1), partition=1)])
+    for _ in range(2):
+        session = QUERIES["viewer_session"](spark, str(tmp_path), job, at())
+        assert_rows(session, [(0, 2, 7, 9, 2, 2), (1, 6, 6, 6, 0, 0)])
+    assert capsys.readouterr().out.splitlines() == [
+        f"- '{'x' * 300}' tweets 2 1709510400000",
+        f"- '{'x' * 300}' tweets 4 1709510395000",
+    ]
+
+
+def test_the_viewer_commits_what_it_showed_before_an_error(spark, tmp_path, job, monkeypatch):
+    for offset in (3, 4):
+        add_file(tmp_path, "topic_records", [topic_record(offset, None)])
+    os.utime(tmp_path / "topic_records.parquet/part-000.parquet", (0, 0))
+    topic = FolderTopic(str(tmp_path / "topic_records.parquet"), files_per_batch=1)
+    positions = subscriptions.group_positions(spark, job)
+    monkeypatch.setattr(viewer, "print_rows", Mock(side_effect=[None, OSError("made-up outage")]))
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        viewer.view_topic(topic, "group", positions, at(), 100, job)
+    assert subscriptions.committed_offsets(positions.read(), "group", topic) == {0: 4}
+
+
+def test_lines_of_text_files_get_rising_offsets_in_their_order(spark, tmp_path, job):
+    (tmp_path / "landed").mkdir()
+    topic, landed = FolderTopic(str(tmp_path / "topic")), []
+    for files in (["z", "b"], ["a"]):
+        for name in files:
+            lines = [payload(post(n % 7, text=f"{name} {n // 14}")) for n in range(40)]
+            (tmp_path / "landed" / name).write_text("\n".join(lines))
+            landed += lines
+            os.utime(tmp_path / "landed" / name, (len(landed), len(landed)))
+        with settings_where_unset(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+            lines = stream_text(spark, str(tmp_path / "landed"))
+            forward_lines(lines, F.lit(True), topic, job).awaitTermination()
+    records = topic.read(spark).orderBy("msg_offset").collect()
+    assert [record.msg_value.decode() for record in records] == landed
+    assert len({record.msg_offset for record in records}) == len(landed)
+    streamed = run_to_files(topic.stream(spark), job.stage("consumer"), "records")
+    assert streamed.count() == len(landed)
 
 
 def test_an_interval_is_half_open_and_prints_any_bytes(spark, tables):

@@ -31,6 +31,11 @@ def test_a_stream_uses_every_setting():
     }
 
 
+def test_a_stream_seeks_to_each_partitions_start():
+    options = TOPIC.stream_options(1, starts={0: 17, 1: -2})
+    assert options["startingOffsets"] == '{"posts": {"0": 17, "1": -2}}'
+
+
 def test_a_batch_read_starts_at_the_given_time():
     assert TOPIC.read_options(1, since=at())["startingTimestamp"] == "1709510400000"
     assert not {"startingTimestamp", "startingOffsets"} & TOPIC.read_options(1).keys()
@@ -44,7 +49,7 @@ def test_messages_come_back_as_records_like_those_of_a_folder(spark, empty_dir):
     sent = to_kafka(frame(spark, "payload string, msg_offset long", [("ї", 7)]))
     records = from_kafka(as_delivered(sent))
     assert records.dtypes == stored_topic(empty_dir).read(spark).dtypes
-    assert_rows(records, [(None, "ї".encode(), "posts", 3, 40, at(), 0, 7)])
+    assert_rows(records, [(None, "ї".encode(), "posts", 3, 40, at(), 0, 7, at())])
 
 
 def test_records_of_other_producers_keep_their_own_order(spark):
