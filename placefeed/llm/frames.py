@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from placefeed.functions.common import computed_once
 from placefeed.operators.ranking import top_per_group
+from placefeed.operators.skew import per_salt, salts_used
 from placefeed.storage import materialize_measured
 
 BROADCAST_BYTES = 32 << 20
 _KEY_BYTES = 16
-# One salt for each bit of a long, so that a group can record its salts in a single number.
-_SALTS = 64
 _DRAWS = 1 << 40
 _OVERSAMPLING = 1.25
 
@@ -70,23 +69,6 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
-def salt(*columns: Column | str) -> Column:
-    """The column `salt`, which splits the rows of a hot key by other columns."""
-    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS)).cast("int").alias("salt")
-
-
-def salts_used() -> Column:
-    """Aggregate: `salts`, the set of a group's salts as bits."""
-    return F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
-
-
-def per_salt(groups: DataFrame) -> DataFrame:
-    """Repeat each group for the `salts` it uses, ready to be joined on its key and `salt`."""
-    every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
-    used = F.filter(every_salt, lambda bit: F.bit_get("salts", bit) == 1)
-    return groups.withColumn("salt", F.explode(used)).drop("salts")
-
-
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Inner join of salted `rows`, among which a key may be hot, with a table of any size.
 

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from placefeed.llm.batches import per_row
-from placefeed.llm.frames import broadcast_if_small, per_salt, salt, salts_used, with_fields
+from placefeed.llm.frames import broadcast_if_small, with_fields
 from placefeed.llm.minhash import MinHasher
 from placefeed.llm.tiles import BOTH, LEFT, LINKS, RIGHT, SEATS, TILE, link_tiles, screen_tiles
 from placefeed.operators.graphs import connected_components
 from placefeed.operators.ranking import first_per_key
+from placefeed.operators.skew import per_salt, salt, salts_used
 from placefeed.storage import materialize
 
 # A side of a tile holds about this many shingles. Each document counts for some more than it has,

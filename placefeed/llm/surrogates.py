@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placefeed.functions.common import computed_once
-from placefeed.llm.frames import let, look_up, row_key, salt, unused_name, with_fields
+from placefeed.llm.frames import let, look_up, row_key, unused_name, with_fields
 from placefeed.llm.person_names import FEMALE, MALE
 from placefeed.llm.personal_data import scan_text
 from placefeed.llm.surrogate_formats import canonical, draw, dress, template
+from placefeed.operators.skew import salt
 from placefeed.storage import materialize, materialize_measured
 
 _FINGERPRINT_DIGITS = 32

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placefeed.functions.common import present
-from placefeed.llm.frames import look_up, salt, unused_name
+from placefeed.llm.frames import look_up, unused_name
+from placefeed.operators.skew import salt
 
 ALLOW, BLOCK = "allow", "block"
 
