@@ -51,9 +51,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     repeats = (
         texts.mapInArrow(partial(_deal_windows, window, buckets), _PARCELS)
         .repartitionById(buckets, "bucket")
-        .mapInArrow(_find_repeats, "doc_id long, hashes binary")
+        .mapInArrow(_find_repeats, "hash long, doc_id long")
         .groupBy("doc_id")
-        .agg(F.collect_list("hashes").alias(hashes))
+        .agg(F.collect_list("hash").alias(hashes))
     )
     cut = per_row(partial(_cut_repeats, window), _RESULT)
     joined = docs.join(repeats, "doc_id", "left")
@@ -98,11 +98,11 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     hashes, doc_ids = np.empty(0, np.uint64), np.empty(0, np.int64)
     sized = chunked(rows_of(batches), lambda row: len(row[2]) // 8 + _ROW_WINDOWS, _WINDOWS_AT_ONCE)
     for parcels in sized:
-        yield _by_document(*_unpack(parcels, repeated=True))
+        yield _as_rows(*_unpack(parcels, repeated=True))
         new_hashes, new_doc_ids = _unpack(parcels, repeated=False)
         hashes, doc_ids = np.append(hashes, new_hashes), np.append(doc_ids, new_doc_ids)
         first, later = _earliest_and_later(hashes, doc_ids)
-        yield _by_document(hashes[later], doc_ids[later])
+        yield _as_rows(hashes[later], doc_ids[later])
         hashes, doc_ids = hashes[first], doc_ids[first]
 
 
@@ -122,10 +122,15 @@ def _earliest_and_later(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.nda
 def _parcels(
     buckets: np.ndarray, repeated: bool, hashes: np.ndarray, doc_ids: np.ndarray
 ) -> pa.RecordBatch:
+    """One row for each bucket, with its windows packed into binary values."""
     # NumPy sorts narrow integers in linear time.
-    narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-    keys, packed = _grouped(narrow, hashes, doc_ids)
-    columns = [keys.astype(np.int32), np.full(len(keys), repeated), *packed]
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    starts = run_starts(buckets[order])
+    packed = (
+        pa.array([part.tobytes() for part in np.split(values[order], starts)[1:]], pa.binary())
+        for values in (hashes, doc_ids)
+    )
+    columns = [buckets[order[starts]].astype(np.int32), np.full(len(starts), repeated), *packed]
     return pa.record_batch(columns, ["bucket", "repeated", "hashes", "doc_ids"])
 
 
@@ -135,27 +140,17 @@ def _unpack(parcels: list[tuple], repeated: bool) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(hashes, np.uint64), np.frombuffer(doc_ids, np.int64)
 
 
-def _by_document(hashes: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
-    keys, packed = _grouped(doc_ids, hashes)
-    return pa.record_batch([keys, *packed], ["doc_id", "hashes"])
-
-
-def _grouped(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """The distinct keys, and for each column every key's values packed into one binary value."""
-    order = np.argsort(keys, kind="stable")
-    starts = run_starts(keys[order])
-    groups = np.split(order, starts)[1:]
-    packed = [[column[group].tobytes() for group in groups] for column in columns]
-    return keys[order[starts]], [pa.array(values, pa.binary()) for values in packed]
+def _as_rows(hashes: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"hash": hashes.view(np.int64), "doc_id": doc_ids})
 
 
-def _cut_repeats(window: int, text: bytes | None, repeats: list[bytes] | None) -> tuple:
+def _cut_repeats(window: int, text: bytes | None, repeats: list[int] | None) -> tuple:
     if text is None:
         return None, 0, 0, []
     if not repeats:
         return text, len(text.split()), 0, []
     words = word_hashes(text)
-    repeated = np.frombuffer(b"".join(repeats), np.uint64)
+    repeated = np.array(repeats, np.int64).view(np.uint64)
     starts = np.flatnonzero(np.isin(window_hashes(words, window), repeated))
     apart = np.flatnonzero(np.diff(starts) > window)
     firsts = np.append(starts[:1], starts[apart + 1])
