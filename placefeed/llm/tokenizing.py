@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -91,7 +92,8 @@ class Encoder:
             return [self._ids([text]).tobytes() for text in texts]
         words, first_words = _split_words(texts)
         distinct = words.dictionary_encode()
-        ids = pa.array(self._look_up(distinct.dictionary.to_pylist()), pa.large_binary())
+        listed = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._look_up(listed), pa.large_binary())
         _, offsets, content = ids.take(distinct.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[first_words].tolist()
         return [content[start:end].to_pybytes() for start, end in zip(bounds, bounds[1:])]
@@ -99,13 +101,17 @@ class Encoder:
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        unknown = [word for word in words if word not in self._known]
+        unknown = list(filterfalse(self._known.__contains__, words))
         for start in range(0, len(unknown), _WORDS_PER_CALL):
             self._learn(unknown[start : start + _WORDS_PER_CALL])
-        return [self._known[word] for word in words]
+        return list(map(self._known.__getitem__, words))
 
     def _learn(self, words: list[bytes]) -> None:
-        ids = self._ids(words)
+        # Words that would be split apart again are passed as one text, which is faster.
+        joinable, others = [], []
+        for word in words:
+            (joinable if word[:1] == b" " and word.decode()[-1].isalnum() else others).append(word)
+        words, ids = joinable + others, self._ids([b"".join(joinable), *others])
         word_ends = np.cumsum([0, *map(len, words)])
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
         packed, bounds = ids.tobytes(), (bounds * ID_TYPE.itemsize).tolist()
