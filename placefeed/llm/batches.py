@@ -7,9 +7,9 @@ from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
@@ -17,6 +17,8 @@ Item = TypeVar("Item")
 
 _ROWS_AT_ONCE = 256
 _ROWS_PER_BATCH = 10_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
 def per_row(compute: Callable[..., Any], result_type: str) -> Callable[..., Column]:
@@ -27,9 +29,21 @@ def per_row(compute: Callable[..., Any], result_type: str) -> Callable[..., Colu
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.array([compute(*values) for values in _values(columns)], arrow_type)
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, data_type)
 
 
+def per_partition(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: pa.Schema | str,
+) -> DataFrame:
+    """The batches that `compute` makes from the Arrow batches of each partition."""
+    _limit_batches(rows.sparkSession)
+    result_type = schema if isinstance(schema, str) else from_arrow_schema(schema)
+    return rows.mapInArrow(compute, result_type)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples of Python values."""
     for batch in batches:
@@ -83,6 +97,16 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session has its own limit.
+
+    A batch exists several times over outside the JVM's heap, and Spark's default lets one of
+    documents grow to 64 MB. Plans run later, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _values(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     """Rows as Python values, converted a few at a time so that a batch is not held twice."""
     for start in range(0, len(columns[0]), _ROWS_AT_ONCE):

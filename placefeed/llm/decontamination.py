@@ -25,12 +25,18 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from placefeed.llm.batches import as_batches, chunked, gram_hashes, rows_of, word_hashes
+from placefeed.llm.batches import (
+    as_batches,
+    chunked,
+    gram_hashes,
+    per_partition,
+    rows_of,
+    word_hashes,
+)
 from placefeed.llm.edit_distance import WalkHasher, closest_occurrence
 from placefeed.llm.frames import broadcast_if_small, row_key, unused_name
-from placefeed.storage import materialize, no_rows
+from placefeed.storage import materialize
 
 _LONGEST_WINDOW = 64
 _WIDTHS = sorted({round(_LONGEST_WINDOW / 1.25**step) for step in range(20)})
@@ -245,12 +251,11 @@ def _leaks(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, words_per_pass: int
 ) -> DataFrame:
     texts = docs.select(row_key(), F.col("doc_id").cast("long"), "text")
-    schema = from_arrow_schema(_LEAKS)
-    passes = [no_rows(docs.sparkSession, schema)]
+    passes = [docs.sparkSession.createDataFrame(_LEAKS.empty_table())]
     for items in chunked(_items(benchmark, tolerance), lambda item: len(item[1]), words_per_pass):
         index = BenchmarkIndex([words for _, words in items], tolerance)
         names = [(item_id, len(words)) for item_id, words in items]
-        passes.append(materialize(texts.mapInArrow(partial(_search, index, names), schema)))
+        passes.append(materialize(per_partition(texts, partial(_search, index, names), _LEAKS)))
     return reduce(DataFrame.union, passes)
 
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placefeed.llm.batches import per_row, rows_of
+from placefeed.llm.batches import per_partition, per_row, rows_of
 from placefeed.llm.calibration import fit_log_odds
 from placefeed.llm.frames import bounded_sample, with_fields
 from placefeed.storage import materialize
@@ -158,7 +158,7 @@ def _evidence(gram_weights: np.ndarray, text: str) -> np.ndarray:
 
 def _gram_counts(sample: DataFrame) -> tuple[list[str], np.ndarray]:
     """The languages in order, and how often each has each hashed n-gram."""
-    partial = sample.mapInArrow(_count_grams, "lang string, gram long, n long")
+    partial = per_partition(sample, _count_grams, "lang string, gram long, n long")
     totals = partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(totals["lang"].unique().to_pylist())
     counts = np.zeros((len(languages), 1 << _FEATURE_BITS))

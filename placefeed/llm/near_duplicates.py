@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from placefeed.llm.batches import per_row
+from placefeed.llm.batches import per_partition, per_row
 from placefeed.llm.frames import broadcast_if_small, with_fields
 from placefeed.llm.minhash import MinHasher
 from placefeed.llm.tiles import BOTH, LEFT, LINKS, RIGHT, SEATS, TILE, link_tiles, screen_tiles
@@ -177,16 +177,15 @@ def _confirmed_links(
     seats: DataFrame, sketches: DataFrame, texts: DataFrame, hasher: MinHasher
 ) -> DataFrame:
     """Screen tiles by their sketches, and fetch the texts of only those seats that pass."""
-    seat_schema = from_arrow_schema(SEATS)
 
     def by_tile(rows: DataFrame, *more: Column) -> DataFrame:
-        columns = [F.col(field.name).cast(field.dataType) for field in seat_schema]
+        columns = [F.col(field.name).cast(field.dataType) for field in from_arrow_schema(SEATS)]
         return rows.select(*columns, *more).repartition(*TILE).sortWithinPartitions(*TILE, "side")
 
     screen, link = partial(screen_tiles, hasher), partial(link_tiles, hasher)
-    promising = by_tile(seats.join(sketches, "doc_id")).mapInArrow(screen, seat_schema)
+    promising = per_partition(by_tile(seats.join(sketches, "doc_id")), screen, SEATS)
     with_texts = by_tile(promising.join(texts, "doc_id"), F.col("text").cast("binary"))
-    return with_texts.mapInArrow(link, from_arrow_schema(LINKS))
+    return per_partition(with_texts, link, LINKS)
 
 
 def _as_components(links: DataFrame) -> DataFrame:

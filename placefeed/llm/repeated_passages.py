@@ -19,7 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placefeed.llm.batches import chunked, per_row, rows_of, run_starts, scramble, word_hashes
+from placefeed.llm.batches import (
+    chunked,
+    per_partition,
+    per_row,
+    rows_of,
+    run_starts,
+    scramble,
+    word_hashes,
+)
 from placefeed.llm.frames import shuffle_partitions, unused_name, with_fields
 
 # Arbitrary odd bases of the two polynomial hashes, which are taken modulo 2^64.
@@ -30,6 +38,7 @@ _WINDOWS_AT_ONCE = 1 << 20
 _ROW_WINDOWS = 16
 _IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 _PARCELS = "bucket int, repeated boolean, hashes binary, doc_ids binary"
+_REPEATS = "hash long, doc_id long"
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
 
 
@@ -48,13 +57,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(docs), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
     hashes = unused_name(docs, "hashes")
-    repeats = (
-        texts.mapInArrow(partial(_deal_windows, window, buckets), _PARCELS)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(_find_repeats, "hash long, doc_id long")
-        .groupBy("doc_id")
-        .agg(F.collect_list("hash").alias(hashes))
-    )
+    dealt = per_partition(texts, partial(_deal_windows, window, buckets), _PARCELS)
+    found = per_partition(dealt.repartitionById(buckets, "bucket"), _find_repeats, _REPEATS)
+    repeats = found.groupBy("doc_id").agg(F.collect_list("hash").alias(hashes))
     cut = per_row(partial(_cut_repeats, window), _RESULT)
     joined = docs.join(repeats, "doc_id", "left")
     return with_fields(joined, cut(F.col("text").cast("binary"), hashes)).drop(hashes)

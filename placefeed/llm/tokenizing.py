@@ -11,10 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer, pre_tokenizers
 
-from placefeed.llm.batches import as_batches, chunked, rows_of
+from placefeed.llm.batches import as_batches, chunked, per_partition, rows_of
 
 ID_TYPE = np.dtype("<u4")
 
@@ -66,7 +65,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
 
     text = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-    return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
+    return per_partition(texts, cut, _PIECES)
 
 
 class Encoder:

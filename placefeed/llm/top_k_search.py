@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placefeed.llm.batches import per_partition
 from placefeed.llm.frames import let
 from placefeed.operators.ranking import first_per_key, top_per_group
 from placefeed.storage import materialize_measured
@@ -175,7 +176,7 @@ def _leading_axes(vectors: DataFrame, width: int) -> np.ndarray:
             gram += matrix.T @ matrix
         yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
 
-    partial = vectors.select("vector").mapInArrow(gram_rows, "cell long, value double")
+    partial = per_partition(vectors.select("vector"), gram_rows, "cell long, value double")
     cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     gram = np.zeros(width * width)
     gram[cells["cell"].to_numpy()] = cells["value"].to_numpy()
