@@ -13,8 +13,9 @@ from placefeed.operators.ranking import top_per_group
 from placefeed.operators.skew import per_salt, salts_used
 from placefeed.storage import materialize_measured
 
-BROADCAST_BYTES = 32 << 20
-_KEY_BYTES = 16
+BROADCAST_BYTES = 64 << 20
+# What one key takes in Spark's hash table.
+_KEY_BYTES = 48
 _DRAWS = 1 << 40
 _OVERSAMPLING = 1.25
 

@@ -31,6 +31,8 @@ from placefeed.storage import materialize
 # which also bounds the number of pairs.
 _BLOCK_SHINGLES = 500_000
 _DOCUMENT_SHINGLES = 1000
+# Another block repeats only its leader, so these blocks can be small.
+_LEADER_BLOCK_SHARE = 0.1
 _SIGNATURE = "n_shingles long, digest binary, buckets array<long>, sketch binary"
 
 
@@ -57,8 +59,7 @@ def group_near_duplicates(
     copies = materialize(
         with_words.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), salts_used())
     )
-    originals = with_words.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_semi")
-    members = _bucket_members(originals)
+    members = _bucket_members(first_per_key(with_words, ["digest"], "doc_id"))
     involved = broadcast_if_small(members.select("doc_id").distinct())
     sketches = signed.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch")
     involved_texts = materialize(_one_row_per_id(texts.join(involved, "doc_id", "left_semi")))
@@ -122,9 +123,8 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
 def _seats_with_leaders(members: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles of one leader on the left and a block of its buckets' other members on the right."""
     followers = members.where("doc_id != leader").drop("bucket").distinct()
-    leaders = followers.groupBy("leader").agg(
-        F.ceil(F.sum("weight") / block_shingles).alias("blocks"), salts_used()
-    )
+    blocks = F.ceil(F.sum("weight") / (_LEADER_BLOCK_SHARE * block_shingles))
+    leaders = followers.groupBy("leader").agg(blocks.alias("blocks"), salts_used())
     blocked = followers.join(per_salt(leaders), ["leader", "salt"])
     pair = F.array(_seat(LEFT, "leader"), _seat(RIGHT, "doc_id"))
     seats = blocked.select(
