@@ -25,6 +25,7 @@ from placefeed.llm.tiles import BOTH, LEFT, LINKS, RIGHT, SEATS, TILE, link_tile
 from placefeed.operators.graphs import connected_components
 from placefeed.operators.ranking import first_per_key
 from placefeed.operators.skew import per_salt, salt, salts_used
+from placefeed.sinks.ddl import quoted
 from placefeed.storage import materialize
 
 # A side of a tile holds about this many shingles. Each document counts for some more than it has,
@@ -93,7 +94,8 @@ def without_near_duplicates(
     repeated = broadcast_if_small(counts.where("rows > 1").select("doc_id"))
     kept = docs.join(dropped, "doc_id", "left_anti")
     chosen = _one_row_per_id(kept.join(repeated, "doc_id", "left_semi"))
-    return kept.join(repeated, "doc_id", "left_anti").union(chosen)
+    single = kept.join(repeated, "doc_id", "left_anti")
+    return single.union(chosen).select(*map(quoted, docs.columns))
 
 
 def _signed(texts: DataFrame, hasher: MinHasher) -> DataFrame:
