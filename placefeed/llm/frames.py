@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placefeed.functions.common import computed_once
-from placefeed.operators.ranking import top_per_group
 from placefeed.operators.skew import per_salt, salts_used
-from placefeed.storage import materialize_measured
+from placefeed.storage import materialize, materialize_measured
 
 BROADCAST_BYTES = 64 << 20
 # What one key takes in Spark's hash table.
@@ -48,20 +47,20 @@ def bounded_sample(rows: DataFrame, limit: int, by: str | None = None) -> DataFr
     """At most `limit` distinct rows, or as many per value of `by`, which must have few values.
 
     Rows are drawn by a hash of their content, so the sample does not depend on partitioning.
-    Hardly more than the sample is shuffled.
+    Hardly more than the sample is shuffled and stored; its hashes then give the exact cut-off.
     """
-    stratum = F.xxhash64(by) if by else F.lit(0).cast("long")
     drawn = rows.select(
         F.struct("*").alias("row"),
-        stratum.alias("stratum"),
+        F.xxhash64(by or F.lit(0)).alias("stratum"),
         F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)).alias("draw"),
     )
     sizes = drawn.groupBy("stratum").agg(F.approx_count_distinct("draw")).collect()
     wanted = _OVERSAMPLING * limit + 100
-    bounds = [F.lit(x) for key, size in sizes for x in (key, _DRAWS * wanted / size)]
-    likely = drawn.where(F.col("draw") < F.create_map(bounds)[F.col("stratum")]) if sizes else drawn
-    distinct = likely.dropDuplicates(["stratum", "draw"])
-    return top_per_group(distinct, ["stratum"], limit, "draw").select("row.*")
+    likely = drawn.where(_drawn_within({key: _DRAWS * wanted / size for key, size in sizes}))
+    stored = materialize(likely.dropDuplicates(["stratum", "draw"]))
+    draws = stored.groupBy("stratum").agg(F.collect_list("draw")).collect()
+    cut_offs = {key: sorted(found)[:limit][-1] for key, found in draws}
+    return stored.where(_drawn_within(cut_offs)).select("row.*")
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
@@ -86,3 +85,9 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _drawn_within(bounds: Mapping[int, float]) -> Column:
+    """Whether a row's `draw` is at most the bound of its `stratum`."""
+    cases = (F.when(F.col("stratum") == key, bound) for key, bound in bounds.items())
+    return F.col("draw") <= F.coalesce(*cases, F.lit(-1))

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from placefeed.llm.batches import per_partition, per_row, rows_of
 from placefeed.llm.calibration import fit_log_odds
 from placefeed.llm.frames import bounded_sample, with_fields
-from placefeed.storage import materialize
 
 UNDETERMINED = "und"
 
@@ -66,9 +65,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 2000) -> Langua
     Rows without a language or without a letter teach nothing.
     """
     usable = labelled.where(F.isnotnull("lang") & _has_letter())
-    drawn = bounded_sample(usable.select("lang", "text"), texts_per_language, by="lang")
-    tasks = labelled.sparkSession.sparkContext.defaultParallelism
-    sample = materialize(drawn.repartition(tasks, "text"))
+    sample = bounded_sample(usable.select("lang", "text"), texts_per_language, by="lang")
     languages, counts = _gram_counts(sample)
     code = codewords(len(languages))
     gram_weights = _bit_classifiers(counts, code)

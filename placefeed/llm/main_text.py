@@ -53,8 +53,7 @@ def label_by_markup(pages: DataFrame, sample_pages: int = 2000) -> DataFrame:
         return (_text_of(layout, marked),)
 
     sample = bounded_sample(pages.select("html").dropna(), sample_pages)
-    spread = sample.repartition(pages.sparkSession.sparkContext.defaultParallelism)
-    labelled = with_fields(spread, per_row(marked_text, "main_text string")("html"))
+    labelled = with_fields(sample, per_row(marked_text, "main_text string")("html"))
     return labelled.where(F.col("main_text") != "")
 
 
