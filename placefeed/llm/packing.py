@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from placefeed.storage import materialize
 
+_LEAST_SHARES = (0, 1 / 12, 1 / 6, 1 / 4)
 _LEAST_SHARDS = 32
 _PIECES_PER_SHARD = 100_000
 _PLAN_COLUMNS = ("length", "first", "last", "per_sequence", "first_sequence", "first_offset")
@@ -64,19 +65,26 @@ def assemble(placed: DataFrame) -> DataFrame:
     )
 
 
-def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def best_two_fit(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
     """Bins for the lengths of a histogram: each bin's lengths, and how many such bins there are.
 
     A bin is filled greedily, longest first. Its shortest piece is then exchanged for the two
     unpacked pieces that fill the gap best, if they leave less room (Friesen and Langston, 1991).
+    Exchanges can use up the very short pieces that later bins need, so several lower limits on an
+    exchanged piece are tried, and the plan with the fewest bins is taken.
     """
+    plans = (list(_bins(histogram, capacity, int(share * capacity))) for share in _LEAST_SHARES)
+    return min(plans, key=lambda plan: sum(bins for _, bins in plan))
+
+
+def _bins(histogram: Mapping[int, int], capacity: int, least: int) -> Iterator[tuple[Counter, int]]:
     unpacked = np.zeros(capacity + 1, np.int64)
     unpacked[list(histogram)] = list(histogram.values())
     while unpacked.any():
         lengths = _fill_greedily(unpacked, capacity)
         room = capacity - sum(lengths)
         if room and len(lengths) > 1:
-            pair = _tightest_pair(unpacked, room + lengths[-1])
+            pair = _tightest_pair(unpacked, room + lengths[-1], least)
             if sum(pair) > lengths[-1]:
                 unpacked[lengths.pop()] += 1
                 np.subtract.at(unpacked, pair, 1)
@@ -97,10 +105,10 @@ def _fill_greedily(unpacked: np.ndarray, room: int) -> list[int]:
     return lengths
 
 
-def _tightest_pair(unpacked: np.ndarray, gap: int) -> list[int]:
+def _tightest_pair(unpacked: np.ndarray, gap: int, least: int) -> list[int]:
     """The two pieces that fill most of a gap, if any. Even pairs win, to save the short pieces."""
     lengths = np.flatnonzero(unpacked[:gap])
-    shorter = lengths[lengths <= gap // 2]
+    shorter = lengths[(least <= lengths) & (lengths <= gap // 2)]
     longer = lengths[np.searchsorted(lengths, gap - shorter, side="right") - 1]
     filled = np.where((longer > shorter) | (unpacked[shorter] > 1), shorter + longer, 0)
     if not filled.any():
