@@ -42,12 +42,6 @@ def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get(SURROGATE_KEY_SETTING, _EXAMPLE_KEY)
 
 
-def token_pieces(docs: DataFrame) -> DataFrame:
-    """Documents as pieces of token `ids` that fit a sequence, each with its `ids_crc32`."""
-    pieces = cut_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
-
-
 def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with its personal data replaced, and the surrogates put in."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -98,8 +92,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"))
-    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    docs = read_table(spark, data_dir, "documents")
+    pieces = cut_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:

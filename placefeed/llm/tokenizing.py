@@ -15,7 +15,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from placefeed.llm.batches import as_batches, chunked, per_partition, rows_of
 
-ID_TYPE = np.dtype("<u4")
+# Token ids are packed as little-endian unsigned numbers of 32 bits, or of 16 if that is enough.
+ID_TYPE, SHORT_ID_TYPE = np.dtype("<u4"), np.dtype("<u2")
 
 _PIECES = pa.schema(
     {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
@@ -41,25 +42,27 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, id_type: np.dtype = ID_TYPE
+) -> DataFrame:
     """Each document's token ids followed by `end_id`, in pieces of at most `capacity` ids.
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`
-    (little-endian unsigned 32-bit numbers). Only a document that is too long is cut, and only its
-    first piece may be short. A null or empty text is `end_id` alone, and every row is a document,
+    (packed numbers of `id_type`). Only a document that is too long is cut, and only its first
+    piece may be short. A null or empty text is `end_id` alone, and every row is a document,
     whatever its `doc_id`. The name of a special token in a text is ordinary text.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
-        end = np.array(end_id, ID_TYPE).tobytes()
+        encoder = Encoder(definition, id_type)
+        end = np.array(end_id, id_type).tobytes()
         for rows in chunked(rows_of(batches), lambda row: len(row[1]) + _ROW_BYTES, _BYTES_AT_ONCE):
             doc_ids, texts = zip(*rows)
             pieces = (
                 (doc_id, *piece)
                 for doc_id, ids in zip(doc_ids, encoder.encode(texts))
-                for piece in _pieces(ids + end, capacity)
+                for piece in _pieces(ids + end, capacity, id_type.itemsize)
             )
             yield from as_batches(pieces, _PIECES)
 
@@ -75,7 +78,8 @@ class Encoder:
     tokenizer each distinct word is encoded once, which gives the same ids several times faster.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, id_type: np.dtype = ID_TYPE) -> None:
+        self._id_type = id_type
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -113,7 +117,7 @@ class Encoder:
         words, ids = joinable + others, self._ids([b"".join(joinable), *others])
         word_ends = np.cumsum([0, *map(len, words)])
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        packed, bounds = ids.tobytes(), (bounds * ID_TYPE.itemsize).tolist()
+        packed, bounds = ids.tobytes(), (bounds * ids.itemsize).tolist()
         self._known.update(zip(words, (packed[a:b] for a, b in zip(bounds, bounds[1:]))))
 
     def _ids(self, parts: list[bytes]) -> np.ndarray:
@@ -121,7 +125,7 @@ class Encoder:
         (encoding,) = self._tokenizer.encode_batch_fast(
             [[part.decode() for part in parts]], is_pretokenized=True, add_special_tokens=False
         )
-        return np.array(encoding.ids, ID_TYPE)
+        return np.array(encoding.ids, self._id_type)
 
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
@@ -149,8 +153,8 @@ def _split_words(texts: tuple[bytes, ...]) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, text_bounds)
 
 
-def _pieces(ids: bytes, capacity: int) -> Iterator[tuple[int, int, int, bytes]]:
-    total, width = len(ids) // ID_TYPE.itemsize, ID_TYPE.itemsize
+def _pieces(ids: bytes, capacity: int, width: int) -> Iterator[tuple[int, int, int, bytes]]:
+    total = len(ids) // width
     for piece, end in enumerate(range((total - 1) % capacity + 1, total + 1, capacity)):
         start = max(end - capacity, 0)
         yield piece, start, end - start, ids[start * width : end * width]

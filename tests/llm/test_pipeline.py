@@ -5,7 +5,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from placefeed.llm.queries import TOKENIZER
-from placefeed.llm.tokenizing import ID_TYPE, tokenizer_path
+from placefeed.llm.tokenizing import SHORT_ID_TYPE, tokenizer_path
 from placefeed.storage import materialize
 from tests.llm.corpus import frame, keeps_clashes, prose, with_clashes
 
@@ -38,7 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_path(TOKENIZER))
     for doc in kept:
         packed = b"".join(piece.ids for piece in pieces if piece.doc_id == doc.doc_id)
-        assert tokenizer.decode(np.frombuffer(packed, ID_TYPE)[:-1].tolist()) == doc.text
+        assert tokenizer.decode(np.frombuffer(packed, SHORT_ID_TYPE)[:-1].tolist()) == doc.text
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
