@@ -13,8 +13,15 @@ from placefeed.llm.decontamination import without_leaks
 from placefeed.llm.language_id import fit_languages, with_clear_language
 from placefeed.llm.near_duplicates import without_near_duplicates
 from placefeed.llm.packing import pack
-from placefeed.llm.queries import SEQUENCE_TOKENS, read_table, surrogate_key, token_pieces
+from placefeed.llm.queries import (
+    END_OF_DOCUMENT,
+    SEQUENCE_TOKENS,
+    TOKENIZER,
+    read_table,
+    surrogate_key,
+)
 from placefeed.llm.surrogates import with_surrogate_texts
+from placefeed.llm.tokenizing import SHORT_ID_TYPE, cut_pieces, tokenizer_path
 from placefeed.storage import new_folder, write_folder
 
 
@@ -40,8 +47,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its token ids and its place in a training sequence."""
-    return pack(token_pieces(docs), SEQUENCE_TOKENS)
+    """Each piece of each document with its 16-bit token ids and its place in a sequence."""
+    tokenizer = tokenizer_path(TOKENIZER)
+    pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, SHORT_ID_TYPE)
+    return pack(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [
