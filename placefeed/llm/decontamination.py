@@ -65,7 +65,7 @@ class Tolerance:
     """
 
     edit_percent: int = 20
-    recall: float = 0.95
+    recall: float = 0.99
     min_words: int = 5
 
     def edits(self, words: int) -> int:

@@ -56,7 +56,7 @@ def test_hamming_distance_grows_with_edit_distance():
 def test_the_target_recall_is_reached_at_the_greatest_distance(length):
     draw, items = random.Random(length), [words(length, seed) for seed in range(200)]
     index = BenchmarkIndex([plain_words(" ".join(item)) for item in items], Tolerance())
-    for edits, recall in [(0, 1), (length // 5, 0.95)]:
+    for edits, recall in [(0, 1), (length // 5, 0.99)]:
         around = [words(draw.choice([0, 30]), -seed - 1000) for seed in range(len(items))]
         texts = [[*side, *edited(item, edits, draw), *side] for item, side in zip(items, around)]
         found = list(index.search([plain_words(" ".join(text)) for text in texts]))

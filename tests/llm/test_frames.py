@@ -12,7 +12,7 @@ from tests.comparing import assert_rows, rows_of
 
 
 def test_a_sample_is_bounded_per_stratum_and_ignores_partitioning(spark):
-    rows = spark.range(5000).select((F.col("id") < 7).alias("rare"), (F.col("id") % 3000).alias("n"))
+    rows = spark.range(5000).selectExpr("id < 7 AS rare", "id % 3000 AS n")
     sample = rows_of(bounded_sample(rows, 50, by="rare"))
     assert [rare for rare, _ in sample] == [False] * 50 + [True] * 7
     assert len(set(sample)) == 57

@@ -69,7 +69,8 @@ def test_layouts_that_were_not_trained_on(spark, weights):
 def test_labels_change_what_is_extracted(spark):
     page = f"<body><div>{ONE}</div><hr><hr><p>{TWO}</p></body>"
     for wanted in (ONE, TWO):
-        labelled = frame(spark, "html string, main_text string", [(page, wanted), (None, None)] * 99)
+        rows = [(page, wanted), (None, None)] * 99
+        labelled = frame(spark, "html string, main_text string", rows)
         assert extracted(spark, fit_weights(labelled), [page]) == [wanted]
 
 

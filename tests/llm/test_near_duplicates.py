@@ -77,7 +77,8 @@ def test_odd_sketches_estimate_high_similarities_closely():
         estimates = []
         for seed in range(100):
             both = words(400 - shared, seed)
-            sketches = [hasher.sign(" ".join(part).encode())[3] for part in (both[:200], both[-200:])]
+            texts = " ".join(both[:200]), " ".join(both[-200:])
+            sketches = [hasher.sign(text.encode())[3] for text in texts]
             estimates.append(hasher.estimate(*(np.frombuffer(s, np.uint64) for s in sketches)))
         assert np.sqrt(np.mean((np.array(estimates) - similarity) ** 2)) < tolerance
         assert min(estimates) > hasher.least_estimate > 0.65

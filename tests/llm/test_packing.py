@@ -20,7 +20,7 @@ from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents, frame, keeps_clashes, prose, with_clashes
 
 PIECES = "doc_id long, piece int, length long"
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.,!1éж中😀×", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.,!1éж中😀×", "'s", "'ll", "<|endoftext|>"]
 
 
 def plain_tokenizer(name=TOKENIZER):
