@@ -10,6 +10,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from placefeed.filesystem import list_folder
+from placefeed.job import Job
 from placefeed.plans.archive.retention import Archives, enforce_retention
 from placefeed.plans.serving.loads import backfill_table, rebuild_table
 from placefeed.schema import TABLES
@@ -80,7 +82,7 @@ def subscribe(spark: SparkSession, settings: Settings) -> StreamingQuery:
 def view(spark: SparkSession, settings: Settings) -> None:
     """Join the consumer group at the topic's end, print records for a while, and commit."""
     now, positions = datetime.now(UTC), group_positions(spark, settings.job("groups"))
-    job = settings.job(f"view/{now:%Y%m%dT%H%M%S%f}")
+    job = _group_job(settings, "view").stage(f"{now:%Y%m%dT%H%M%S%f}")
     group, seconds = settings.kafka_group_id, settings.view_seconds
     view_topic(settings.topic(), group, positions, now, seconds, job)
 
@@ -89,7 +91,9 @@ def resume(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Resume the consumer group from its stored commits, and store the records it had not read."""
     topic, group = settings.topic(), settings.kafka_group_id
     positions = group_positions(spark, settings.job("groups"))
-    job = settings.job(f"resume/{topic.name}/{group}")
+    # Every view moves the group on, so what is read after it is a job with starts of its own.
+    views = len(list_folder(spark, _group_job(settings, "view").folder))
+    job = _group_job(settings, "resume").stage(f"after-view-{views}")
     return resume_group(spark, topic, positions.read(), group, job, positions)
 
 
@@ -187,6 +191,10 @@ COMMANDS = (
 )
 
 
+def _group_job(settings: Settings, name: str) -> Job:
+    return settings.job(f"{name}/{settings.kafka_input_topic}/{settings.kafka_group_id}")
+
+
 def _id_keyed_table(spark: SparkSession, settings: Settings, writer: str) -> KeyedTable:
     if settings.table_key != "id":
         raise SettingsError("this job needs table_key = id")

@@ -124,8 +124,7 @@ def resume_group(
     def deliver_then_commit(batch: DataFrame, batch_id: int) -> None:
         commit(positions, group, topic, offsets_after(output.append(batch, batch_id)))
 
-    unread = topic.stream(spark, committed_offsets(positions.read(), group, topic))
-    return for_each_batch(_identified(unread), deliver_then_commit, job)
+    return for_each_batch(_identified(topic.stream(spark, starts)), deliver_then_commit, job)
 
 
 def start_at_latest(

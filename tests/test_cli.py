@@ -182,9 +182,9 @@ def test_a_group_joins_at_the_end_and_resumes_from_its_commits(spark, tmp_path,
     main(["subscribe", *settings])
     main(["view", *settings, "--view-seconds=3"])
     add_file(tmp_path, "topic_records", [topic_record(1, payload(post(7)), at(days=36_500))])
-    for command, folder in (("subscribe", "subscribe"), ("resume", "resume/tweets/mine")):
+    for command, folder in (("subscribe", "."), ("resume", "tweets/mine/after-view-1")):
         main([command, *settings])
-        delivered = spark.read.parquet(f"{tmp_path}/{folder}/delivered")
+        delivered = spark.read.parquet(f"{tmp_path}/{command}/{folder}/delivered")
         assert_rows(delivered.select("msg_offset", "id"), [(1, 7)])
     assert capsys.readouterr().out == ""
 
