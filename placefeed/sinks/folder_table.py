@@ -8,13 +8,13 @@ one row per key, and a read is a plain scan.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placefeed.operators.records import POSITION
-from placefeed.schema import Layout, fields_of, record
+from placefeed.schema import BOOLEAN, Layout, fields_of, record
 from placefeed.sinks.partitioned_folder import Commit, PartitionedFolder, partition_of
 from placefeed.storage import cached, publish_view
 
@@ -40,9 +40,10 @@ class FolderTable:
     ) -> None:
         self.spark, self.path, self.layout, self.name = spark, path, layout, name
         self.merge_after = merge_after
-        stored = record(**fields_of(layout.schema), _position=POSITION)
+        stored = record(**fields_of(layout.schema), _position=POSITION, _deleted=BOOLEAN)
         self.files = PartitionedFolder(spark, path, stored)
         self._prefix = f"by-{'-'.join(layout.key)}."
+        self._published: Commit | None = None
 
     def read(self, partitions: list[int] | None = None) -> DataFrame:
         """The current rows, or those of some partitions."""
@@ -64,81 +65,55 @@ class FolderTable:
 
     def upsert(self, rows: DataFrame, remove_where: Column | None = None) -> None:
         """As in `KeyedTable`. Rows that meet `remove_where` remove their key, which may return."""
-        removed = F.lit(False) if remove_where is None else remove_where.eqNullSafe(True)
-        wins = F.when(F.col("removed"), F.isnotnull("old")).otherwise(F.expr("NOT new <=> old"))
-        self._merge(rows, wins, removed=removed)
+        stays = F.lit(True) if remove_where is None else ~remove_where.eqNullSafe(True)
+        self._merge(rows, F.when(stays, self._stored()), wins="NOT new <=> old")
 
     def insert_earliest(self, rows: DataFrame) -> None:
         """As in `KeyedTable`."""
-        wins = F.expr("old IS NULL OR new._position < old._position")
-        self._merge(rows, wins, removed=F.lit(False), position=F.col("position"))
+        claim = self._stored(position=F.col("position"))
+        self._merge(rows, claim, wins="old IS NULL OR new._position < old._position")
 
     def delete(self, keys: DataFrame) -> None:
         """As in `KeyedTable`. The rows leave the files in use; see `files.purge` for the others."""
-        blank = keys.unionByName(self.files.read([]), allowMissingColumns=True)
-        self._merge(blank, F.lit(True), removed=F.lit(True), for_good=True)
+        blank = keys.select(*self.layout.key).unionByName(self.files.read([]), True)
+        self._merge(blank, self._stored(deleted=True), wins="true")
 
-    def _merge(
-        self,
-        rows: DataFrame,
-        wins: Column,
-        removed: Column,
-        position: Column | None = None,
-        for_good: bool = False,
-    ) -> None:
-        """Apply the rows for which `wins` holds between their `new` and stored `old` value."""
-        new = F.struct(*self.layout.columns, F.lit(position).cast(POSITION).alias("_position"))
-        changes = rows.select(
-            self._key(),
-            self._partition().alias("partition"),
-            new.alias("new"),
-            removed.alias("removed"),
-        )
+    def _merge(self, rows: DataFrame, new: Column, wins: str) -> None:
+        """Store each row's `new` value, or none if it is null, where it `wins` over the `old`."""
+        changes = rows.select(self._key(), self._partition().alias("partition"), new.alias("new"))
         with cached(changes):
             touched = {row.partition for row in changes.select("partition").distinct().collect()}
-            if touched:
-                self._commit(lambda base: self._apply(base, changes, touched, wins, for_good))
-
-    def _apply(
-        self, base: Commit, changes: DataFrame, touched: set[str], wins: Column, for_good: bool
-    ) -> bool:
-        stored = self.files.read(base.of(touched)).select(self._key(), F.struct("*").alias("old"))
-        deleted = self.files.read(base.of({name + _DELETED for name in touched}))
-        contested = changes.join(deleted.select(self._key()), "key", "left_anti")
-        with cached(contested.join(stored, "key", "left").where(wins)) as winners:
+            self._commit(lambda base: not touched or self._apply(base, changes, touched, wins))
+
+    def _apply(self, base: Commit, changes: DataFrame, touched: set[str], wins: str) -> bool:
+        held = base.of(touched | {name + _DELETED for name in touched})
+        if not held:
+            return self._write(base, _new_rows(changes))
+        stored = self.files.read(held).select(self._key(), F.struct("*").alias("old"))
+        contested = changes.join(stored, "key", "left").where("old._deleted IS NOT TRUE")
+        with cached(contested.where(wins)) as winners:
             displaced = dict(winners.groupBy("partition").agg(F.count("old")).collect())
-            if not displaced:
-                return True
-            pieces = Counter(map(partition_of, base.subfolders))
+            pieces = Counter(map(partition_of, held))
             crowded = {name for name, count in pieces.items() if count >= self.merge_after}
             rewritten = base.of(crowded | {name for name, count in displaced.items() if count})
-            added = winners.where(F.lit(for_good) | ~F.col("removed")).select("new.*", "removed")
-            kept = self._with_removed(rewritten).withColumn("key", self._key())
-            rows = kept.join(winners, "key", "left_anti").drop("key").unionByName(added)
-            suffix = F.when(F.col("removed"), _DELETED).otherwise("")
-            return self.files.write(base, rows, F.concat(self._partition(), suffix), rewritten)
-
-    def _with_removed(self, subfolders: list[str]) -> DataFrame:
-        """The stored rows and deleted keys of some subfolders, told apart by `removed`."""
-        served, deleted = (
-            self.files.read(name for name in subfolders if name.endswith(_DELETED) == removed)
-            .withColumn("removed", F.lit(removed))
-            for removed in (False, True)
-        )
-        return served.union(deleted)
+            kept = self.files.read(rewritten).join(winners, self._key() == winners.key, "left_anti")
+            return not displaced or self._write(base, kept.union(_new_rows(winners)), rewritten)
 
     def _load(self, base: Commit, rows: DataFrame) -> bool:
-        loaded = rows.withColumn("_position", F.lit(None).cast(POSITION))
-        return self.files.write(base, loaded, self._partition(), base.subfolders)
+        loaded = rows.select(self._stored().alias("new")).select("new.*")
+        return self._write(base, loaded, base.subfolders)
+
+    def _write(self, base: Commit, rows: DataFrame, replacing: Collection[str] = ()) -> bool:
+        suffix = F.when(F.col("_deleted"), _DELETED).otherwise("")
+        return self.files.write(base, rows, F.concat(self._partition(), suffix), replacing)
 
     def _commit(self, attempt: Callable[[Commit], bool]) -> None:
         """Repeat a write until no other overtakes it, then point the name at the newest rows."""
         if not any(attempt(self._latest()) for _ in range(_ATTEMPTS)):
             raise RuntimeError(f"other writers keep overtaking this one at {self.path}")
-        published = None
-        while self.name and published != (commit := self._latest()):
+        while self.name and self._published != (commit := self._latest()):
             publish_view(self.spark, self.name, self.layout.schema, self.path, _served(commit))
-            published = commit
+            self._published = commit
 
     def _latest(self) -> Commit:
         commit = self.files.latest()
@@ -151,6 +126,11 @@ class FolderTable:
     def _named(self, partitions: list[int]) -> set[str]:
         return {f"{self._prefix}{number}" for number in partitions}
 
+    def _stored(self, position: Column | None = None, deleted: bool = False) -> Column:
+        """A row as it is stored: with the position that it claims, if any."""
+        claim = F.lit(position).cast(POSITION).alias("_position")
+        return F.struct(*self.layout.columns, claim, F.lit(deleted).alias("_deleted"))
+
     def _key(self) -> Column:
         """The key as a struct, in which null equals null."""
         return F.struct(*self.layout.key).alias("key")
@@ -159,5 +139,9 @@ class FolderTable:
         return F.concat(F.lit(self._prefix), F.expr(self.layout.partition).cast("string"))
 
 
+def _new_rows(changes: DataFrame) -> DataFrame:
+    return changes.where(F.isnotnull("new")).select("new.*")
+
+
 def _served(commit: Commit) -> list[str]:
     return [name for name in commit.subfolders if not name.endswith(_DELETED)]

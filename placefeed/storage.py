@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placefeed.filesystem import finished_folders, list_folder, qualified
@@ -113,7 +114,7 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame. The limit lets Spark see that it is, and drop joins with it."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 @contextmanager

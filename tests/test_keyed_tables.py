@@ -117,13 +117,14 @@ def test_a_replay_stores_nothing(spark, in_folder):
     assert_rows(stored_rows(in_folder), [(1, "one"), (7, "seven")])
 
 
-def test_a_write_reads_and_rewrites_only_its_own_partitions(spark, in_folder):
-    in_folder.recreate(notes(spark, (1, "one"), (5, "five")))
-    untouched, _ = in_folder.files.latest().subfolders
-    next(Path(in_folder.path, untouched).glob("*.parquet")).write_text("damaged for the test")
-    in_folder.upsert(notes(spark, (5, "new"), (9, "nine")))
-    assert untouched in in_folder.files.latest().subfolders
-    assert_rows(in_folder.read([1, 2]), [(5, "new"), (9, "nine")])
+def test_a_write_reads_and_rewrites_only_its_own_partitions(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path), NOTES)
+    table.recreate(notes(spark, (1, "one"), (5, "five")))
+    untouched, _ = table.files.latest().subfolders
+    next((tmp_path / untouched).glob("*.parquet")).write_text("damaged for the test")
+    table.upsert(notes(spark, (5, "new"), (9, "nine")))
+    assert untouched in table.files.latest().subfolders
+    assert_rows(table.read([1, 2]), [(5, "new"), (9, "nine")])
 
 
 def test_only_the_key_of_a_deleted_row_is_left_and_only_own_files_are_removed(spark, in_folder):
