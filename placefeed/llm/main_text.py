@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import product
+from itertools import product, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ _BLOCK_SEPARATOR = "\n\n"
 # The chance of main text in each zone before any page is seen, worth as much as so many tokens.
 _PRIOR = {MARKED: 0.999, LIKELY: 0.98, OPEN: 0.6, UNLIKELY: 0.01, UNMARKED: 0.0001}
 _PRIOR_TOKENS = 20
-_OPEN_LINK_PRIOR = 0.05
+_LINK_PRIOR = {**_PRIOR, LIKELY: 0.05, OPEN: 0.05}
 _COUNTS = "array<struct<kind:string,zone:string,setting:string,inside:long,seen:long>>"
 
 
@@ -69,7 +69,7 @@ def fit_weights(labelled: DataFrame) -> Weights:
     weights = {}
     for feature in product((WORD, TAG), _PRIOR, SETTINGS):
         kind, zone, setting = feature
-        prior = _OPEN_LINK_PRIOR if (zone, setting) == (OPEN, LINK) else _PRIOR[zone]
+        prior = (_LINK_PRIOR if setting == LINK else _PRIOR)[zone]
         inside, seen = observed.get(feature, (0, 0))
         chance = (inside + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS)
         weights[feature] = -math.log1p(-chance) if kind == WORD else math.log(chance)
@@ -118,8 +118,8 @@ def _count_tokens(html: str | None, main_text: str | None) -> list[tuple]:
     views = layout.open_tokens(), layout.guessed_tokens(), layout.marked_tokens()
     main = _labelled_stretch(views[0], [block in wanted for block in layout.blocks])
     inside, seen = Counter(), Counter()
-    for tokens in views:
-        for counts, counted in ((inside, tokens[main]), (seen, tokens)):
+    for tokens in filter(None, views):
+        for counts, counted in ((inside, _with_own_tags(tokens, main)), (seen, tokens)):
             for token in counted:
                 counts[token.feature] += token.count
     return [(*feature, inside[feature], count) for feature, count in seen.items()]
@@ -129,3 +129,13 @@ def _labelled_stretch(tokens: Sequence[Token], is_wanted: Sequence[bool]) -> sli
     """The stretch of tokens whose words agree best with the blocks that a label names."""
     signs = [1 if wanted else -1 for wanted in is_wanted]
     return best_stretch(t.count * signs[t.block] if t.feature[0] == WORD else 0 for t in tokens)
+
+
+def _with_own_tags(tokens: Sequence[Token], stretch: slice) -> list[Token]:
+    """The tokens of a stretch of words, and the tags of the article that open and close it."""
+
+    def is_own(token: Token) -> bool:
+        return token.feature[:2] in ((TAG, MARKED), (TAG, LIKELY))
+
+    before, after = reversed(tokens[: stretch.start]), tokens[stretch.stop :]
+    return [*takewhile(is_own, before), *tokens[stretch], *takewhile(is_own, after)]

@@ -1,8 +1,8 @@
 """The words and tags of a page, each with the features that its weight depends on.
 
 One feature is the zone: where a token lies relative to the element that seems to hold the article.
-The other is its setting: a link, a heading, a paragraph and so on. Page furniture, such as a menu
-or an advert, counts as one tag and has no words.
+The other is its setting: a heading, a paragraph, a block that is all link, and so on. Page
+furniture, such as a menu or an advert, counts as one tag and has no words.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ _HIDDEN_FLAG = re.compile(r"\shidden(?![\w-])", re.I)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # An element with less than this share of the text is not taken for the article.
 _LEAST_SHARE = 0.25
+_LINKS_IN_A_MENU = 3
 
 
 class Token(NamedTuple):
@@ -58,12 +59,14 @@ class Layout:
         page = parse_page(html or "")
         self._elements = page.elements
         self._names = {e: _name_words(e.attributes) for e in page.elements if e.attributes}
-        self._linked = self._subtrees(e for e in page.elements if _is_link(e))
+        linked = self._subtrees(e for e in page.elements if _is_link(e))
         sized = [(e, text, len(text.split()) if text else 0) for e, text in page.events]
         self._own_words = Counter()
         for element, _, words in sized:
-            if words and element not in self._linked:
+            if words and element not in linked:
                 self._own_words[element] += words
+        unlinked_blocks = {element.block for element in self._own_words}
+        self._link_blocks = {element.block for element in linked} - unlinked_blocks
         self._furniture = self._subtrees(self._furniture_roots())
         self._words, self._with_headline = self._totals(self._furniture)
         self._runs, self.blocks = self._read(sized)
@@ -99,9 +102,11 @@ class Layout:
         runs, blocks = [], [[]]
         for element, text, words in events:
             if text is None and element.parent not in self._furniture:
-                if element.name in BLOCKS and blocks[-1]:
+                is_break = element.name == "br"
+                is_blank_line = is_break and runs and runs[-1][0].name == "br"
+                if (element.name in BLOCKS or is_blank_line) and blocks[-1]:
                     blocks.append([])
-                elif element.name == "br":
+                elif is_break:
                     blocks[-1].append(" ")
                 runs.append((element, TAG, self._setting(element), 1, len(blocks) - 1))
             elif text is not None and element not in self._furniture:
@@ -113,7 +118,7 @@ class Layout:
     def _setting(self, element: Element) -> str:
         if element in self._furniture:
             return FURNITURE
-        if element in self._linked:
+        if element.block in self._link_blocks:
             return LINK
         if element.block.name in HEADINGS:
             return HEADING
@@ -162,7 +167,10 @@ class Layout:
         return int(element.name == "main")
 
     def _guessed_article(self) -> Element | None:
-        """The least element with the headline and much text, else the one with the most blocks."""
+        """The least element with a headline and much text, else the one whose blocks hold most.
+
+        A headline that is set apart from its text and comes with a menu is the site's name.
+        """
         held = Counter()
         for element, words in self._own_words.items():
             if element not in self._furniture:
@@ -170,11 +178,15 @@ class Layout:
         if not held:
             return None
         ((densest, most),) = held.most_common(1)
-        for element in reversed(self._elements):
-            if element in self._with_headline and self._words[element] >= _LEAST_SHARE * most:
-                return element
+        titled = (e for e in reversed(self._elements) if e in self._with_headline)
+        if story := next((e for e in titled if self._words[e] >= _LEAST_SHARE * most), None):
+            links = (self._link_blocks - self._furniture) & self._subtrees([story])
+            is_own = any(e.name == "h1" and e.parent is story for e in self._elements)
+            if is_own or len(links) < _LINKS_IN_A_MENU:
+                return story
         kind = densest.parent, densest.name, densest.attributes
-        has_twins = sum((e.parent, e.name, e.attributes) == kind for e in held) > 1
+        large = (element for element, words in held.items() if words >= _LEAST_SHARE * most)
+        has_twins = sum((e.parent, e.name, e.attributes) == kind for e in large) > 1
         return densest.parent if has_twins else densest
 
     def _totals(self, excluded: set[Element]) -> tuple[Counter, set[Element]]:

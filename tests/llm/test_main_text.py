@@ -24,6 +24,10 @@ LAYOUTS = {
         {TWO}</div><div class="post tag-ads">{STORY}</div><div class="sidebar"><p>{CHAT}</div>""",
     "nameless": f"""<div class=a>{MENU}</div><div class=b>{STORY}</div><div class=c><div class=d>
         <b>reader</b><p>{CHAT}</p></div></div><div class=e>All rights reserved</div>""",
+    "site name as headline": f"""<div><div><h1>The site</h1></div>{MENU}<div>
+        {STORY.replace("h1", "h2")}</div><div class=e><p>All rights reserved</div></div>""",
+    "line breaks": f"{MENU}<div><div>Title<br><br>{ONE}<br> <br>{TWO}<br/><br/>End.</div></div>",
+    "links at the end": f"<div>{STORY.replace('End', '<a href=/>End</a>')}{MENU}</div>",
     "flat": f"<body>{MENU}{STORY}{MENU}</body>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>All rights reserved</table>",
     "wrapped in a form": f"<form><div class=menu>{MENU}</div><div>{STORY}</div></form>",
@@ -83,6 +87,7 @@ def test_odd_pages_have_defined_texts(spark, weights):
         "<P>a&amp;b &lt;i&gt; &#x1F600;&nbsp;\n c<br>d<B>e</B> 1 < 2": "a&b <i> 😀 c de 1 < 2",
         '<p title="a > b">x<!-- <p>no --><script>"</p>"</script>y<style>p{': "xy",
         "<p>x &#" + "9" * 5000 + ";": "x \ufffd",
+        f"<article><p>{ONE}<table>{'<tr><td><td>' * 9}1</table>": f"{ONE}\n\n1",
         "<div>" * 20_000 + "deep": "deep",
         "<article>" + f"<p>{ONE}" * 5000: "\n\n".join([ONE] * 5000),
     }
