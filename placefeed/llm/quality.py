@@ -13,6 +13,7 @@ from functools import cached_property
 
 import numpy as np
 import zstandard
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ _PASSAGE_CHARS = 1024
 _DICTIONARY_BYTES = 110_000
 _LEAST_TRAINING_PASSAGES = 16
 _LEAST_TRAINING_BYTES = 4096
+# A few bytes say little, so every text is judged as if it had this many typical bytes more.
+_TYPICAL_BYTES = 128
 _LEVEL = 3
 _FOLDS = 4
 
@@ -37,15 +40,15 @@ class Dictionaries:
     good: bytes
     bad: bytes
 
-    def advantage(self, text: str | None) -> float:
-        """How many bytes fewer the good dictionary needs than the bad one, per byte of text."""
+    def compare(self, text: str | None) -> tuple[int, int]:
+        """How many bytes fewer the good dictionary needs than the bad one, and the text's bytes."""
         good, bad = self._compressors
         saved = size = 0
         for start in range(0, len(text or ""), _PASSAGE_CHARS):
             passage = text[start : start + _PASSAGE_CHARS].encode()
             saved += len(bad.compress(passage)) - len(good.compress(passage))
             size += len(passage)
-        return saved / size if size else 0.0
+        return saved, size
 
     def __getstate__(self) -> dict[str, bytes]:
         """Compressors cannot be sent to a task; each makes its own."""
@@ -63,9 +66,10 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Dictionaries, and the line that turns their advantage into log odds."""
+    """Dictionaries, their `typical` advantage, and the line that turns one into log odds."""
 
     dictionaries: Dictionaries
+    typical: float
     slope: float
     intercept: float
 
@@ -93,27 +97,32 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> Qu
     passages = sorted(chosen.select(F.xxhash64("text"), "*").collect())
 
     blind = [_train([row for row in passages if row.fold != fold]) for fold in range(_FOLDS)]
-    measure = per_row(lambda fold, text: blind[fold].advantage(text), "double")
-    measured = sorted(sample.select("quality", measure("fold", "text")).collect())
-    quality, advantages = np.reshape(measured, (-1, 2)).T
-    drawn_sizes = np.bincount(quality.astype(int))
-    weights = np.array([class_sizes[label] / drawn_sizes[label] for label, _ in measured])
-    return QualityModel(_train(passages), *fit_log_odds(advantages, quality == 1, weights))
+    measure = per_row(lambda fold, text: blind[fold].compare(text), "saved long, size long")
+    measured = with_fields(sample, measure("fold", "text")).select("quality", "saved", "size")
+    quality, saved, size = np.array(sorted(measured.collect()), int).reshape(-1, 3).T
+    typical = float(np.median(saved / np.maximum(size, 1))) if len(size) else 0.0
+    weights = np.array([class_sizes[label] for label in quality]) / np.bincount(quality)[quality]
+    line = fit_log_odds(_advantage(saved, size, typical), quality == 1, weights)
+    return QualityModel(_train(passages), typical, *line)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add the `advantage` of the good dictionary on the whole `text`, and its `score` in [0, 1].
 
-    A null or empty text has the advantage 0, and the score that goes with it.
+    A null or empty text gives no evidence: it has the typical advantage, and its score.
     """
 
     def score(text: str | None) -> tuple[float, float]:
-        advantage = model.dictionaries.advantage(text)
+        advantage = _advantage(*model.dictionaries.compare(text), model.typical)
         return advantage, float(sigmoid(model.slope * advantage + model.intercept))
 
     return with_fields(docs, per_row(score, "advantage double, score double")("text"))
 
 
+def _advantage(saved: ArrayLike, size: ArrayLike, typical: float) -> ArrayLike:
+    return (saved + _TYPICAL_BYTES * typical) / (size + _TYPICAL_BYTES)
+
+
 def _train(passages: Sequence[Row]) -> Dictionaries:
     good = [row.text.encode() for row in passages if row.quality == 1]
     bad = [row.text.encode() for row in passages if row.quality == 0]
@@ -126,6 +135,6 @@ def _dictionary(passages: list[bytes]) -> bytes:
     if len(passages) < _LEAST_TRAINING_PASSAGES or len(content) < _LEAST_TRAINING_BYTES:
         return content
     trained = zstandard.train_dictionary(
-        _DICTIONARY_BYTES, passages, k=200, d=6, split_point=1.0, level=_LEVEL
+        _DICTIONARY_BYTES, passages, k=200, d=8, split_point=1.0, level=_LEVEL
     )
     return trained.as_bytes()

@@ -42,7 +42,7 @@ def test_odd_rows_are_scored(spark, model):
     docs = with_clashes(documents(spark, [(1, None), (2, ""), (None, "😀"), (None, "😀")]))
     rows = score_quality(docs, model).collect()
     assert keeps_clashes(rows) and all(0 < row.score < 1 for row in rows)
-    assert rows[0].advantage == rows[1].advantage == 0 and rows[2] == rows[3]
+    assert rows[0].advantage == rows[1].advantage == model.typical and rows[2] == rows[3]
     assert score_quality(documents(spark, []), model).collect() == []
 
 
