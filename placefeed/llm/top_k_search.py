@@ -1,10 +1,13 @@
 """Exact search for the greatest inner products among integer vectors.
 
-Queries and candidates are dealt into blocks, and a task takes one block of each. It visits the
-candidates by descending length, and a query retires once no shorter vector can reach its k-th
-score. Vectors are rotated by the singular vectors of all candidates, which moves most of a product
-into its leading terms. A pair is multiplied out only if those terms and the Cauchy-Schwarz bound
-on the rest can reach the k-th score.
+Candidates are visited by descending length, and a query retires once no shorter vector can reach
+its k-th score. Vectors are rotated by the singular vectors of all candidates, which moves most of
+a product into its leading terms. A pair is multiplied out only if those terms and the
+Cauchy-Schwarz bound on the rest can reach the k-th score.
+
+The candidates are stored once and then stay where they are. Queries come to them in blocks of a
+bounded size. A block meets the longest candidates first, in tiers of growing size, and all tasks
+of a tier start from the scores that the tiers before it have set.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +26,20 @@ from pyspark.sql import functions as F
 from placefeed.llm.batches import per_partition
 from placefeed.llm.frames import let
 from placefeed.operators.ranking import first_per_key, top_per_group
-from placefeed.storage import materialize_measured
+from placefeed.storage import materialize, materialize_measured
 
 # Below this squared length every inner product fits a 64-bit integer.
 _LARGEST_SQUARE = 9e18
 _LEADING_ENERGY = 0.75
+_TIER_GROWTH = 16
+_QUERIES_AT_ONCE = 2048
 _CANDIDATES_AT_ONCE = 256
 _COMPONENTS_AT_ONCE = 1 << 21
 # Bounds are widened by this share of the product of lengths, far more than rounding can cost.
 _ROUNDING = 1e-6
 _NO_SCORE = np.iinfo(np.int64).min
 _MATCH = np.dtype([("query", np.int64), ("vec_id", np.int64), ("score", np.int64)])
+_FOUND = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -41,18 +49,13 @@ def quantize(vector: Column | str, scale: int) -> Column:
     """
 
     def integers(scaled: Column) -> Column:
-        square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-        return F.when(square < _LARGEST_SQUARE, F.transform(scaled, lambda x: F.floor(x)))
+        return F.when(_square(scaled) < _LARGEST_SQUARE, F.transform(scaled, lambda x: F.floor(x)))
 
     return let(F.transform(vector, lambda x: x.cast("double") * scale), integers)
 
 
 def top_inner_products(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    queries_per_block: int = 4096,
-    components_per_block: int = 1 << 21,
+    queries: DataFrame, candidates: DataFrame, k: int, components_per_block: int = 1 << 21
 ) -> DataFrame:
     """For each query the `k` candidates with the greatest inner product, or all if fewer.
 
@@ -64,29 +67,11 @@ def top_inner_products(
     queries, query_count, query_width = _stored(queries)
     candidates, candidate_count, candidate_width = _stored(candidates)
     width = max(query_width, candidate_width, 1)
-    axes = _leading_axes(candidates, width)
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        asked, held = (
-            Vectors.of(side["vec_id"].to_numpy(), _matrix(side, width), axes)
-            for side in (asking, offered)
-        )
-        found, _ = scan(asked, held, k)
-        query_ids = asked.ids[found["query"]]
-        return pa.table({"query_id": query_ids, "vec_id": found["vec_id"], "score": found["score"]})
-
-    query_blocks = max(math.ceil(query_count / queries_per_block), 1)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(candidate_count * width / components_per_block, cores / query_blocks))
-    asking = _tiled(queries, "query_block", query_blocks, "block", blocks)
-    offered = _tiled(candidates, "block", blocks, "query_block", query_blocks)
-    found = (
-        asking.groupBy("query_block", "block")
-        .cogroup(offered.groupBy("query_block", "block"))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
-    best = top_per_group(found, ["query_id"], k, F.desc("score"), "vec_id")
-    return best.select("query_id", "rank", "vec_id", "score")
+    axes, tiers = _leading_axes(candidates, width), _length_tiers(candidates, candidate_count)
+    blocks = max(math.ceil(query_count * (width + k) / components_per_block), 1)
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    answers = (_answer(queries.where(block == number), tiers, axes, k) for number in range(blocks))
+    return reduce(DataFrame.union, answers).select("query_id", "rank", "vec_id", "score")
 
 
 @dataclass(frozen=True)
@@ -100,8 +85,9 @@ class Vectors:
     residuals: np.ndarray  # at least the length of the other rotated components
 
     @classmethod
-    def of(cls, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray) -> Vectors:
-        """Sort the rows of an integer matrix and project them on orthonormal `axes`."""
+    def of(cls, rows: pa.RecordBatch, axes: np.ndarray) -> Vectors:
+        """Sort rows of `vec_id` and `vector`, and project them on orthonormal `axes`."""
+        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows, len(axes))
         lengths = np.linalg.norm(vectors, axis=1)
         order = np.lexsort((ids, -lengths))
         vectors, lengths = vectors[order], lengths[order]
@@ -110,74 +96,118 @@ class Vectors:
         return cls(ids[order], vectors, lengths, leading, np.sqrt(rest) + _ROUNDING * lengths)
 
 
-def scan(queries: Vectors, candidates: Vectors, k: int) -> tuple[np.ndarray, int]:
-    """The `k` best matches of every query, and how many products had to be multiplied out."""
-    best, multiplied = np.empty(0, _MATCH), 0
-    to_reach = np.full(len(queries.ids), _NO_SCORE)
-    for start in range(0, len(candidates.ids), _CANDIDATES_AT_ONCE):
-        at_most = queries.lengths * candidates.lengths[start] * (1 + _ROUNDING)
-        active = np.flatnonzero(at_most >= to_reach)
-        if not len(active):
-            break
-        part = slice(start, start + _CANDIDATES_AT_ONCE)
-        bounds = queries.leading[active] @ candidates.leading[part].T
-        bounds += np.outer(queries.residuals[active], candidates.residuals[part])
-        rows, columns = np.nonzero(bounds >= to_reach[active, None])
-        matches = _multiply_out(queries, active[rows], candidates, start + columns)
-        multiplied += len(matches)
-        others = matches["vec_id"] != queries.ids[matches["query"]]
-        best = np.append(best, matches[others & (matches["score"] >= to_reach[matches["query"]])])
-        best = best[np.lexsort((best["vec_id"], -best["score"], best["query"]))]
-        ranks = np.arange(1, len(best) + 1) - np.searchsorted(best["query"], best["query"])
-        to_reach[best["query"][ranks == k]] = best["score"][ranks == k]
-        best = best[ranks <= k]
-    return best, multiplied
-
-
-def _multiply_out(
-    queries: Vectors, rows: np.ndarray, candidates: Vectors, columns: np.ndarray
-) -> np.ndarray:
-    matches = np.empty(len(rows), _MATCH)
-    matches["query"], matches["vec_id"] = rows, candidates.ids[columns]
-    step = max(_COMPONENTS_AT_ONCE // queries.exact.shape[1], 1)
-    for start in range(0, len(rows), step):
-        part = slice(start, start + step)
-        left, right = queries.exact[rows[part]], candidates.exact[columns[part]]
-        matches["score"][part] = np.einsum("ij,ij->i", left, right)
-    return matches
+class Search:
+    """The `best` matches of some queries so far, and how many products were `multiplied` out.
+
+    `known` gives by query id a score that `k` candidates elsewhere have reached.
+    """
+
+    def __init__(self, queries: Vectors, k: int, known: dict[int, int]) -> None:
+        self.queries, self.k = queries, k
+        self.best, self.multiplied = np.empty(0, _MATCH), 0
+        self._to_reach = np.array([known.get(query, _NO_SCORE) for query in queries.ids.tolist()])
+
+    def visit(self, candidates: Vectors) -> None:
+        """Take more candidates into account."""
+        for start in range(0, len(candidates.ids), _CANDIDATES_AT_ONCE):
+            at_most = self.queries.lengths * candidates.lengths[start] * (1 + _ROUNDING)
+            active = np.flatnonzero(at_most >= self._to_reach)
+            if not len(active):
+                return
+            part = slice(start, start + _CANDIDATES_AT_ONCE)
+            bounds = self.queries.leading[active] @ candidates.leading[part].T
+            bounds += np.outer(self.queries.residuals[active], candidates.residuals[part])
+            rows, columns = np.nonzero(bounds >= self._to_reach[active, None])
+            self._admit(self._multiply_out(active[rows], candidates, start + columns))
+
+    def found(self) -> pa.RecordBatch:
+        """The best matches as `query_id`, `vec_id` and `score`."""
+        columns = self.queries.ids[self.best["query"]], self.best["vec_id"], self.best["score"]
+        return pa.record_batch(list(columns), _FOUND)
+
+    def _multiply_out(self, rows: np.ndarray, others: Vectors, columns: np.ndarray) -> np.ndarray:
+        matches = np.empty(len(rows), _MATCH)
+        matches["query"], matches["vec_id"] = rows, others.ids[columns]
+        step = max(_COMPONENTS_AT_ONCE // others.exact.shape[1], 1)
+        for start in range(0, len(rows), step):
+            part = slice(start, start + step)
+            left, right = self.queries.exact[rows[part]], others.exact[columns[part]]
+            matches["score"][part] = np.einsum("ij,ij->i", left, right)
+        self.multiplied += len(matches)
+        return matches
+
+    def _admit(self, matches: np.ndarray) -> None:
+        is_other = matches["vec_id"] != self.queries.ids[matches["query"]]
+        admitted = matches[is_other & (matches["score"] >= self._to_reach[matches["query"]])]
+        if len(admitted):
+            best = np.append(self.best, admitted)
+            best = best[np.lexsort((best["vec_id"], -best["score"], best["query"]))]
+            ranks = np.arange(1, len(best) + 1) - np.searchsorted(best["query"], best["query"])
+            self.best, last = best[ranks <= self.k], best[ranks == self.k]
+            self._to_reach[last["query"]] = last["score"]
+
+
+def _answer(block: DataFrame, tiers: list[DataFrame], axes: np.ndarray, k: int) -> DataFrame:
+    """The ranked matches of one block of queries."""
+    rows = block.select("vec_id", "vector").toArrow().combine_chunks()
+    queries = [Vectors.of(part, axes) for part in rows.to_batches(_QUERIES_AT_ONCE) if len(part)]
+    best, known = block.sparkSession.createDataFrame(_FOUND.empty_table()), {}
+    for tier in tiers:
+        found = per_partition(tier, partial(_search, queries, known, axes, k), _FOUND)
+        matches = found.union(best.drop("rank"))
+        best = materialize(top_per_group(matches, ["query_id"], k, F.desc("score"), "vec_id"))
+        known = dict(best.where(F.col("rank") == k).select("query_id", "score").collect())
+    return best
+
+
+def _search(
+    queries: list[Vectors],
+    known: dict[int, int],
+    axes: np.ndarray,
+    k: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    searches = [Search(some, k, known) for some in queries]
+    for batch in batches:
+        candidates = Vectors.of(batch, axes)
+        for search in searches:
+            search.visit(candidates)
+    yield from (search.found() for search in searches)
 
 
 def _stored(vectors: DataFrame) -> tuple[DataFrame, int, int]:
-    """One usable vector per id, with their number and the most components that one has."""
+    """One usable vector per id with its `square`, their number, and the most components of any."""
     usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    shape = F.array(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0)))
     distinct = first_per_key(usable.dropna(), ["vec_id"], "vector")
-    stored, (rows, width) = materialize_measured(distinct, shape)
+    measured = distinct.withColumn("square", _square(F.col("vector")))
+    shape = F.array(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0)))
+    longest_first = measured.sortWithinPartitions(F.desc("square"))
+    stored, (rows, width) = materialize_measured(longest_first, shape)
     return stored, rows, width
 
 
-def _tiled(vectors: DataFrame, own: str, blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Put each vector in one of its own blocks, once for every block of the other side."""
-    return vectors.select(
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
-        "vec_id",
-        "vector",
-    )
+def _length_tiers(vectors: DataFrame, count: int) -> list[DataFrame]:
+    """All vectors in ranges of length, the longest first, each many times the size of the last."""
+    steps = int(math.log(max(count / _CANDIDATES_AT_ONCE, 1), _TIER_GROWTH))
+    shares = [1 - _TIER_GROWTH**-step for step in range(steps, 0, -1)]
+    bounds = [math.inf, *vectors.approxQuantile("square", shares, 1e-4), -1] if shares else []
+    square = F.col("square")
+    ranges = ((square <= high) & (square > low) for high, low in pairwise(bounds) if high > low)
+    return [vectors.where(within) for within in ranges] or [vectors]
 
 
 def _leading_axes(vectors: DataFrame, width: int) -> np.ndarray:
     """The right singular vectors that hold most of the energy, from the summed Gram matrix."""
 
-    def gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((width, width))
         for batch in batches:
-            matrix = _matrix(pa.table(batch), width).astype(float)
+            matrix = _matrix(batch, width).astype(float)
             gram += matrix.T @ matrix
         yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
 
-    partial = per_partition(vectors.select("vector"), gram_rows, "cell long, value double")
-    cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    parts = per_partition(vectors.select("vector"), gram_cells, "cell long, value double")
+    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     gram = np.zeros(width * width)
     gram[cells["cell"].to_numpy()] = cells["value"].to_numpy()
     axes, energies, _ = np.linalg.svd(gram.reshape(width, width))
@@ -185,8 +215,12 @@ def _leading_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return axes[:, :leading]
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    vectors = rows["vector"].combine_chunks()
+def _square(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+
+
+def _matrix(rows: pa.RecordBatch, width: int) -> np.ndarray:
+    vectors = rows["vector"]
     matrix = np.zeros((len(vectors), width), np.int64)
     filled = np.arange(width) < vectors.value_lengths().to_numpy()[:, None]
     matrix[filled] = vectors.flatten().to_numpy()

@@ -1,11 +1,12 @@
 """Exact search for the greatest inner products."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from placefeed.llm.plain_sql import NEAREST_VECTORS
 from placefeed.llm.queries import nearest_vectors
-from placefeed.llm.top_k_search import Vectors, quantize, scan, top_inner_products
+from placefeed.llm.top_k_search import Search, Vectors, quantize, top_inner_products
 from tests.comparing import assert_matches_statement, assert_rows
 from tests.llm.corpus import frame, with_clashes
 
@@ -24,11 +25,11 @@ def test_the_query_returns_what_its_statement_says(spark, data_dir):
 
 
 @pytest.mark.parametrize(("centre", "spread"), [(0, 1), (0, 500), (10**9, 2)])
-def test_blocks_ties_and_huge_scores_match_brute_force(spark, centre, spread):
-    matrix = centre + np.random.default_rng(1).integers(-spread, spread + 1, (1500, 6))
+def test_blocks_tiers_ties_and_huge_scores_match_brute_force(spark, centre, spread):
+    matrix = centre + np.random.default_rng(1).integers(-spread, spread + 1, (5000, 6))
     matrix[::3] = matrix[0]
     vectors = frame(spark, VECTORS, enumerate(matrix.tolist()))
-    found = top_inner_products(vectors.where("vec_id < 40"), vectors, 7, 16, 4000)
+    found = top_inner_products(vectors.where("vec_id < 40"), vectors, 7, components_per_block=200)
     assert_rows(found, by_brute_force(matrix, range(40), 7))
 
 
@@ -36,12 +37,13 @@ def test_bounds_spare_most_products():
     random = np.random.default_rng(2)
     shape = random.normal(size=(20_000, 32)) * 0.7 ** np.arange(32) @ random.normal(size=(32, 32))
     matrix = (100 * shape * random.lognormal(0, 0.3, (len(shape), 1))).astype(np.int64)
-    ids, axes = np.arange(len(matrix)), np.linalg.svd(matrix, full_matrices=False)[2][:6].T
-    queries = Vectors.of(ids[:50], matrix[:50], axes)
-    found, multiplied = scan(queries, Vectors.of(ids, matrix, axes), 5)
+    rows = pa.record_batch({"vec_id": np.arange(len(matrix)), "vector": matrix.tolist()})
+    axes = np.linalg.svd(matrix, full_matrices=False)[2][:6].T
+    search = Search(Vectors.of(rows[:50], axes), 5, known={})
+    search.visit(Vectors.of(rows, axes))
     expected = {(query, n, score) for query, _, n, score in by_brute_force(matrix, range(50), 5)}
-    assert {(queries.ids[query], n, score) for query, n, score in found.tolist()} == expected
-    assert multiplied < 0.03 * 50 * len(matrix)
+    assert set(zip(*search.found().to_pydict().values())) == expected
+    assert search.multiplied < 0.03 * 50 * len(matrix)
 
 
 def test_unusable_vectors_quantize_to_null(spark):
