@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ from placefeed.llm.frames import shuffle_partitions, unused_name, with_fields
 _HASH_BASE = 0xD1342543DE82EF95
 _BUCKET_BASE = 0xAF251AF3B0F025B5
 _TEXT_BYTES_PER_BUCKET = 8 << 20
+_BUCKETS_PER_TASK = 16
 _WINDOWS_AT_ONCE = 1 << 20
 _ROW_WINDOWS = 16
 _IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
@@ -55,10 +58,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         F.col("doc_id").cast("long"), F.col("text").cast("binary")
     )
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(docs), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    needed = max(text_bytes / _TEXT_BYTES_PER_BUCKET, 1)
+    tasks = max(shuffle_partitions(docs), math.ceil(needed / _BUCKETS_PER_TASK))
+    buckets = tasks * math.ceil(needed / tasks)
     hashes = unused_name(docs, "hashes")
     dealt = per_partition(texts, partial(_deal_windows, window, buckets), _PARCELS)
-    found = per_partition(dealt.repartitionById(buckets, "bucket"), _find_repeats, _REPEATS)
+    by_bucket = dealt.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
+    found = per_partition(by_bucket, _find_repeats, _REPEATS)
     repeats = found.groupBy("doc_id").agg(F.collect_list("hash").alias(hashes))
     cut = per_row(partial(_cut_repeats, window), _RESULT)
     joined = docs.join(repeats, "doc_id", "left")
@@ -99,10 +105,15 @@ def _deal_windows(
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes of a bucket that each document repeats. Only one window per hash is held."""
+    """The hashes that each document repeats, from parcels that are sorted by bucket."""
+    for _, parcels in groupby(rows_of(batches), itemgetter(0)):
+        yield from _repeats_in_bucket(parcels)
+
+
+def _repeats_in_bucket(bucket: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Only one window per hash is held, however often it occurs."""
     hashes, doc_ids = np.empty(0, np.uint64), np.empty(0, np.int64)
-    sized = chunked(rows_of(batches), lambda row: len(row[2]) // 8 + _ROW_WINDOWS, _WINDOWS_AT_ONCE)
-    for parcels in sized:
+    for parcels in chunked(bucket, lambda row: len(row[2]) // 8 + _ROW_WINDOWS, _WINDOWS_AT_ONCE):
         yield _as_rows(*_unpack(parcels, repeated=True))
         new_hashes, new_doc_ids = _unpack(parcels, repeated=False)
         hashes, doc_ids = np.append(hashes, new_hashes), np.append(doc_ids, new_doc_ids)

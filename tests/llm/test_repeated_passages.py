@@ -39,6 +39,7 @@ def test_window_hashes_are_the_polynomials_of_their_words():
 @pytest.mark.parametrize("windows_at_once", [50, 1 << 20])
 def test_overlapping_repeats_match_brute_force(spark, monkeypatch, windows_at_once):
     monkeypatch.setattr(repeated_passages, "_WINDOWS_AT_ONCE", windows_at_once)
+    monkeypatch.setattr(repeated_passages, "_TEXT_BYTES_PER_BUCKET", 10 * windows_at_once)
     draw = random.Random(3)
     texts = [" ".join(draw.choices("abcd", k=draw.randint(0, 60))) for _ in range(150)]
     rows = draw.sample(list(enumerate(texts, -70)), len(texts))
