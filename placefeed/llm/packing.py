@@ -7,6 +7,7 @@ and gives every number its place in that plan.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 from placefeed.storage import materialize
 
 _LEAST_SHARES = (0, 1 / 12, 1 / 6, 1 / 4)
-_LEAST_SHARDS = 32
-_PIECES_PER_SHARD = 100_000
 _PLAN_COLUMNS = ("length", "first", "last", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -38,9 +37,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     places = np.array(list(_places(histogram, capacity)), np.int64).reshape(-1, len(_PLAN_COLUMNS))
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_PLAN_COLUMNS, places.T))))
-    shards = max(_LEAST_SHARDS, max(histogram.values(), default=0) // _PIECES_PER_SHARD)
     placed = (
-        _numbered(stored, shards)
+        _numbered(stored, histogram)
         .join(F.broadcast(plan), "length")
         .where(F.col("number").between(F.col("first"), F.col("last")))
     )
@@ -129,16 +127,19 @@ def _places(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int,
         sequence += bins
 
 
-def _numbered(pieces: DataFrame, shards: int) -> DataFrame:
+def _numbered(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Each piece as `row`, with its `length` and its `number` among the pieces of that length.
 
     A length is numbered in shards, each starting where the one before it ends, so that a common
-    length does not fill one task.
+    length does not fill one task. It has about as many shards as each of them has pieces.
     """
+    longest = max(histogram, default=0)
+    counts = [math.isqrt(histogram.get(length, 0)) + 1 for length in range(longest + 1)]
+    shards = F.lit(np.array(counts))[F.col("length").cast("int")]
     sharded = pieces.select(
         F.struct("*").alias("row"),
         "length",
-        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64("doc_id", "piece"), shards).alias("shard"),
     )
     up_to_shard = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
     starts = sharded.groupBy("length", "shard").count()
