@@ -7,6 +7,7 @@ one row per key, and a read is a plain scan.
 
 from __future__ import annotations
 
+import threading
 from collections import Counter
 from collections.abc import Callable, Collection
 
@@ -21,6 +22,8 @@ from placefeed.storage import cached, publish_view
 # The keys of deleted rows are kept beside their partition, in one with this suffix.
 _DELETED = "-deleted"
 _ATTEMPTS = 20
+# Spark replaces a view in two steps, which the writers of one process must not interleave.
+_PUBLISHING = threading.Lock()
 
 
 class FolderTable:
@@ -111,9 +114,10 @@ class FolderTable:
         """Repeat a write until no other overtakes it, then point the name at the newest rows."""
         if not any(attempt(self._latest()) for _ in range(_ATTEMPTS)):
             raise RuntimeError(f"other writers keep overtaking this one at {self.path}")
-        while self.name and self._published != (commit := self._latest()):
-            publish_view(self.spark, self.name, self.layout.schema, self.path, _served(commit))
-            self._published = commit
+        with _PUBLISHING:
+            while self.name and self._published != (commit := self._latest()):
+                publish_view(self.spark, self.name, self.layout.schema, self.path, _served(commit))
+                self._published = commit
 
     def _latest(self) -> Commit:
         commit = self.files.latest()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from placefeed.filesystem import OwnFolders, exists, list_folder, promote, read_text, write_text
-from placefeed.storage import no_rows, write_folder
+from placefeed.storage import DIRECT_LISTING, no_rows, settings_where_unset, write_folder
 
 PARTITION = "part"
 
@@ -63,7 +63,8 @@ class PartitionedFolder:
         chosen = self.latest().subfolders if subfolders is None else subfolders
         paths = [f"{self.path}/{name}" for name in chosen]
         reader = self.spark.read.schema(self.schema)
-        return reader.parquet(*paths) if paths else no_rows(self.spark, self.schema)
+        with settings_where_unset(self.spark, DIRECT_LISTING):
+            return reader.parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
     def write(
         self, base: Commit, rows: DataFrame, partition: Column, replacing: Collection[str] = ()

@@ -24,6 +24,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 # Opening a file costs more than writing a few rows, so even a small output uses all cores.
 _PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+# Listing this many folders takes less time than starting a job to list them.
+DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 _VERSION = re.compile(r"version-(\d+)")
 
@@ -54,9 +56,9 @@ def write_folder(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
     writer = balanced.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    with settings_where_unset(spark, _PARALLEL_WRITES if partition_by else {}):
+    with settings_where_unset(spark, _PARALLEL_WRITES | DIRECT_LISTING if partition_by else {}):
         writer.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
+        return spark.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def store(rows: DataFrame, output: str, *partition_by: str, name: str | None = None) -> DataFrame:
@@ -85,7 +87,7 @@ def read_stored(spark: SparkSession, output: str) -> DataFrame:
 def publish_view(
     spark: SparkSession, name: str, schema: StructType, path: str, subfolders: Sequence[str]
 ) -> None:
-    """Point a name in Spark's catalog at some Parquet subfolders of `path`, in one step."""
+    """Point a name in Spark's catalog at some Parquet subfolders of `path`."""
     columns = ", ".join(
         f"CAST({quoted(field.name) if subfolders else 'NULL'} AS {field.dataType.simpleString()})"
         f" AS {quoted(field.name)}"
@@ -93,7 +95,8 @@ def publish_view(
     )
     files = quoted(f"{qualified(spark, path)}/{{{','.join(subfolders)}}}")
     source = f"FROM parquet.{files}" if subfolders else "WHERE false"
-    spark.sql(f"CREATE OR REPLACE VIEW {checked_name(name)} AS SELECT {columns} {source}")
+    with settings_where_unset(spark, DIRECT_LISTING):
+        spark.sql(f"CREATE OR REPLACE VIEW {checked_name(name)} AS SELECT {columns} {source}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
