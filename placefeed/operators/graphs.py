@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placefeed.functions.common import heaviest
+from placefeed.operators.skew import relabel_salted
 from placefeed.storage import cached, materialize, materialize_measured
 
 # A node's outgoing edges are spread over blocks of about this many, so no hub fills a task.
@@ -55,7 +56,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of each `node` on an edge from `source` to `target`: its least node.
 
     Each node hooks onto its least smaller neighbour, the trees that this forms shrink to their
-    roots, and the smaller graph is treated alike. Least nodes themselves get no row.
+    roots, and the smaller graph is treated alike. Least nodes themselves get no row. All joins are
+    salted, so a hub or a component that holds most of the graph is shared by many tasks.
     """
     members = edges.toDF("node", "component").limit(0)
     downwards = F.greatest("source", "target"), F.least("source", "target")
@@ -64,10 +66,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, remaining = materialize_measured(between.distinct(), F.count("*"))
         if not remaining:
             return members
-        hooks = edges.groupBy("source").agg(F.min("target")).toDF("node", "parent")
-        roots = trace_roots(hooks).select("node", "root")
-        members = relabel(members, roots, "component").union(roots)
-        edges = relabel(edges, roots, "source", "target")
+        roots = _flattened(edges.groupBy("source").agg(F.min("target")).toDF("node", "parent"))
+        members = materialize(relabel_salted(members, roots, "component").union(roots))
+        edges = relabel_salted(edges, roots, "source", "target")
 
 
 def page_rank(
@@ -134,6 +135,17 @@ def relabel(rows: DataFrame, mapping: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
+def _flattened(links: DataFrame) -> DataFrame:
+    """A forest with each `node`'s `parent` replaced by its root. Every step halves the depth."""
+    links = materialize(links)
+    while True:
+        jumped = relabel_salted(links.withColumn("before", F.col("parent")), links, "parent")
+        jumped, moved = materialize_measured(jumped, F.count_if(F.expr("parent != before")))
+        if not moved:
+            return links
+        links = jumped.drop("before")
+
+
 def _union_of(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

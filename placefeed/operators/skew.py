@@ -29,3 +29,18 @@ def per_salt(groups: DataFrame) -> DataFrame:
     every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
     used = F.filter(every_salt, lambda bit: F.bit_get("salts", bit) == 1)
     return groups.withColumn("salt", F.explode(used)).drop("salts")
+
+
+def relabel_salted(rows: DataFrame, mapping: DataFrame, *columns: str) -> DataFrame:
+    """Replace values of `columns`, which may be hot, by a two-column mapping from old to new.
+
+    Other values stay. `rows` are read more than once, so they should be materialized.
+    """
+    salted = rows.select("*", salt(*rows.columns))
+    values = salted.select(F.explode(F.array(*columns)).alias("_old"), "salt")
+    wanted = values.groupBy("_old").agg(salts_used()).join(mapping.toDF("_old", "_new"), "_old")
+    for column in columns:
+        replacements = per_salt(wanted).withColumnRenamed("_old", column)
+        mapped = salted.join(replacements, [column, "salt"], "left")
+        salted = mapped.withColumn(column, F.coalesce("_new", column)).drop("_new")
+    return salted.select(*rows.columns)

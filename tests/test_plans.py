@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from placefeed import storage
 from placefeed.catalog import QUERIES
 from placefeed.operators.communities import find_communities
-from placefeed.operators.graphs import both_directions, page_rank, spread_labels, trace_roots
+from placefeed.operators.graphs import (
+    both_directions,
+    connected_components,
+    page_rank,
+    spread_labels,
+    trace_roots,
+)
 from placefeed.operators.records import from_offsets
+from placefeed.operators.skew import relabel_salted
 from placefeed.plans.network.mentions import mention_graph
 from placefeed.sources.files import read_table
 from placefeed.sources.topics import stored_topic
@@ -155,6 +162,26 @@ def test_the_join_on_a_dominant_parent_is_split(spark, written):
     assert "skew=true" in plan_of(jump)
 
 
+@pytest.mark.usefixtures("large_table_limits")
+def test_a_hot_label_is_spread_over_tasks_without_adaptive_help(spark):
+    rows = spark.range(30_000).selectExpr("id AS node", "if(id < 20000, 0, id) AS label")
+    mapping = spark.range(2).selectExpr("id * 20000", "-1 - id")
+    with storage.settings_where_unset(spark, {"spark.sql.adaptive.enabled": "false"}):
+        relabelled = relabel_salted(rows, mapping, "label")
+        found = relabelled.withColumn("task", F.spark_partition_id()).toPandas()
+    assert found.sort_values("node").label.tolist() == [-1] * 20_000 + [-2, *range(20_001, 30_000)]
+    assert found.task.value_counts().max() < len(found) / 4
+
+
+@pytest.mark.usefixtures("large_table_limits")
+def test_the_rows_of_a_giant_component_are_joined_only_with_a_salt(spark, written):
+    star = spark.range(5000).selectExpr("5000L AS source", "id AS target")
+    assert connected_components(star).groupBy("component").count().collect() == [(0, 5000)]
+    plans = "".join(map(plan_of, written))
+    keys = re.findall(r"Left keys .*(?=\nRight keys .*\nJoin type: LeftOuter)", plans)
+    assert keys and all("salt" in key for key in keys)
+
+
 @pytest.mark.usefixtures("large_table_limits")
 def test_page_rank_moves_scores_but_not_edges(spark, monkeypatch):
     plans, write = [], storage.write_folder
