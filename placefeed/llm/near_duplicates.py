@@ -24,7 +24,7 @@ from placefeed.llm.minhash import MinHasher
 from placefeed.llm.tiles import BOTH, LEFT, LINKS, RIGHT, SEATS, TILE, link_tiles, screen_tiles
 from placefeed.operators.graphs import connected_components
 from placefeed.operators.ranking import first_per_key
-from placefeed.operators.skew import per_salt, salt, salts_used
+from placefeed.operators.skew import per_salt, relabel_salted, salt, salts_used
 from placefeed.sinks.ddl import quoted
 from placefeed.storage import materialize
 
@@ -70,7 +70,8 @@ def group_near_duplicates(
 
     first = _as_components(links_in(_seats_with_leaders(members, block_shingles)))
     remaining = _seats_across_components(_with_component(members, first), block_shingles)
-    merged = _merge_components(first, _as_components(links_in(remaining)))
+    merges = _as_components(links_in(remaining))
+    merged = relabel_salted(first, merges, "component").union(merges)
     groups = per_salt(_with_component(copies, merged)).select("digest", "salt", "component")
     component = F.coalesce("component", "doc_id")
     return signed.join(groups, ["digest", "salt"], "left").select(
@@ -191,18 +192,9 @@ def _confirmed_links(
 
 
 def _as_components(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links).toDF("doc_id", "component"))
+    return connected_components(links).toDF("doc_id", "component")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components, "doc_id", "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
-
-
-def _merge_components(first: DataFrame, merges: DataFrame) -> DataFrame:
-    """The components after some of them, known by their least ids, were merged into others."""
-    salted = first.select("*", salt("doc_id"))
-    renamed = salted.groupBy("component").agg(salts_used())
-    renamed = renamed.join(merges.toDF("component", "merged"), "component")
-    moved = salted.join(per_salt(renamed), ["component", "salt"], "left")
-    return merges.union(moved.select("doc_id", F.coalesce("merged", "component")))
