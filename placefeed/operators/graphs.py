@@ -6,9 +6,10 @@ one step. The number that decides whether to go on is measured during that write
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placefeed.functions.common import heaviest
@@ -18,6 +19,9 @@ from placefeed.storage import cached, materialize, materialize_measured
 # A node's outgoing edges are spread over blocks of about this many, so no hub fills a task.
 _EDGES_PER_BLOCK = 100_000
 _JUMPS_PER_STEP = 3
+_BROADCAST_BYTES = 32 << 20
+# What one entry of a broadcast mapping takes besides its values.
+_ENTRY_BYTES = 48
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -52,13 +56,19 @@ def trace_roots(links: DataFrame) -> DataFrame:
         open_paths = paths.where("NOT ended")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, broadcast_bytes: int = _BROADCAST_BYTES) -> DataFrame:
     """The `component` of each `node` on an edge from `source` to `target`: its least node.
 
     Each node hooks onto its least smaller neighbour, the trees that this forms shrink to their
-    roots, and the smaller graph is treated alike. Least nodes themselves get no row. All joins are
-    salted, so a hub or a component that holds most of the graph is shared by many tasks.
+    roots, and the smaller graph is treated alike. Least nodes themselves get no row.
+
+    Joins with the trees are salted, so a hub or a component that holds most of the graph is shared
+    by many tasks. Once the trees measure at most `broadcast_bytes` they are broadcast instead, and
+    the nodes that earlier steps have placed are not shuffled again. A session that has turned
+    broadcast joins off gets none.
     """
+    if edges.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        broadcast_bytes = 0
     members = edges.toDF("node", "component").limit(0)
     downwards = F.greatest("source", "target"), F.least("source", "target")
     while True:
@@ -66,9 +76,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, remaining = materialize_measured(between.distinct(), F.count("*"))
         if not remaining:
             return members
-        roots = _flattened(edges.groupBy("source").agg(F.min("target")).toDF("node", "parent"))
-        members = materialize(relabel_salted(members, roots, "component").union(roots))
-        edges = relabel_salted(edges, roots, "source", "target")
+        hooks = edges.groupBy("source").agg(F.min("target")).toDF("node", "parent")
+        trees, size = materialize_measured(hooks, _forest_bytes())
+        rename = _relabel_broadcast if size <= broadcast_bytes else relabel_salted
+        roots = _flattened(trees, rename)
+        members = materialize(rename(members, roots, "component").union(roots))
+        edges = rename(edges, roots, "source", "target")
 
 
 def page_rank(
@@ -135,11 +148,20 @@ def relabel(rows: DataFrame, mapping: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
-def _flattened(links: DataFrame) -> DataFrame:
+def _relabel_broadcast(rows: DataFrame, mapping: DataFrame, *columns: str) -> DataFrame:
+    return relabel(rows, F.broadcast(mapping), *columns)
+
+
+def _forest_bytes() -> Column:
+    """Aggregate: a bound on a forest's size, whichever `parent` each `node` comes to point at."""
+    node, parent = (F.octet_length(F.col(name).cast("string")) for name in ("node", "parent"))
+    return F.sum(node) + F.count("*") * (F.max(parent) + _ENTRY_BYTES)
+
+
+def _flattened(links: DataFrame, rename: Callable[..., DataFrame]) -> DataFrame:
     """A forest with each `node`'s `parent` replaced by its root. Every step halves the depth."""
-    links = materialize(links)
     while True:
-        jumped = relabel_salted(links.withColumn("before", F.col("parent")), links, "parent")
+        jumped = rename(links.withColumn("before", F.col("parent")), links, "parent")
         jumped, moved = materialize_measured(jumped, F.count_if(F.expr("parent != before")))
         if not moved:
             return links

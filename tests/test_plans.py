@@ -182,6 +182,14 @@ def test_the_rows_of_a_giant_component_are_joined_only_with_a_salt(spark, writte
     assert keys and all("salt" in key for key in keys)
 
 
+@pytest.mark.parametrize("name_bytes, salted", [(4, False), (400, True)])
+def test_trees_are_broadcast_only_while_their_bytes_allow(spark, written, name_bytes, salted):
+    star = spark.range(100).selectExpr("'' AS source", f"lpad(id, {name_bytes}, '0') AS target")
+    components = connected_components(star, broadcast_bytes=10_000)
+    assert components.groupBy("component").count().collect() == [("", 100)]
+    assert ("salt#" in "".join(map(plan_of, written))) == salted
+
+
 @pytest.mark.usefixtures("large_table_limits")
 def test_page_rank_moves_scores_but_not_edges(spark, monkeypatch):
     plans, write = [], storage.write_folder
