@@ -1,8 +1,8 @@
 """Finding personal data and secrets in text, with built-in Spark functions only.
 
-Addresses, numbers and keys are found by their format. A person is found by a known given name or
-a title before a capitalised word, and each word of that name is then found wherever else it stands
-in the same text.
+Addresses, numbers and keys are found by their format, and a street by a word such as "Road" or
+"rue" together with a house number. A person is found by a known given name or a title before a
+capitalised word, and each word of that name is then found wherever else it stands in the same text.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from placefeed.llm.frames import let
 from placefeed.llm.person_names import ABBREVIATED_TITLES, FEMALE, MALE, SCRIPTS, SURNAME, TITLES
 
-EMAIL, SECRET, IBAN, CARD, SSN, IPV4, IPV6, PHONE = (
-    "email secret iban card ssn ipv4 ipv6 phone".split()
+EMAIL, SECRET, IBAN, CARD, SSN, IPV4, IPV6, MAC, PHONE, STREET = (
+    "email secret iban card ssn ipv4 ipv6 mac phone street".split()
 )
 
 
@@ -42,6 +42,15 @@ _CALLING_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|
 _SECRET_NAME = r"(?i:[\w-]{0,40}?(?:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key))"
 SECRET_PREFIX = r"(?:AKIA|ASIA|gh[opsur]_|sk-|xox[abp]-)"
 
+# A house number is not the start of a longer one, such as that of a phone or a card.
+HOUSE_NUMBER = r"\d{1,4}+(?![ .:-]\d)[A-Za-z]?"
+# The words for a street that follow its name, that end it, and that come before it.
+STREET_WORDS = "Avenue|Ave|Boulevard|Blvd|Lane|Road|Rd|Street|St"
+STREET_ENDINGS = "allee|gasse|platz|strasse|straße|weg"
+_STREET_OPENERS = r"[Aa]ven(?:ida|ue)|[Bb]oulevard|[Cc]alle|[Rr]ue|[Вв]ул(?:иця|\.)|[Уу]л(?:ица|\.)"
+_STREET_OPENER = rf"(?:{_STREET_OPENERS}) (?:(?:de la|del|des|de|du) )?"
+_STREET_NAME = r"\p{Lu}\p{Ll}{1,24}+(?:[ -]\p{Lu}\p{Ll}{1,24}+){0,2}"
+
 FORMATS = (
     Format(EMAIL, rf"[{_WORD}][{_WORD}.%+-]{{0,63}}+@{_DOMAIN}"),
     Format(
@@ -55,12 +64,17 @@ FORMATS = (
     Format(SSN, r"\d{3}-\d\d-\d{4}"),
     Format(IPV4, rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Format(IPV6, rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
+    Format(MAC, r"[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}"),
     Format(PHONE, r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", lead=r"(?:\+1[ .-]?)?"),
     Format(
         PHONE,
         r"(?=(?:[ ().-]{0,2}\d){7})(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}",
         lead=rf"\+{_CALLING_CODE}[ .-]?",
     ),
+    Format(STREET, f"{_STREET_NAME} (?:{STREET_WORDS})", lead=f"{HOUSE_NUMBER} "),
+    Format(STREET, _STREET_NAME, lead=f"{HOUSE_NUMBER},? {_STREET_OPENER}"),
+    Format(STREET, f"{_STREET_NAME},? {HOUSE_NUMBER}", lead=_STREET_OPENER),
+    Format(STREET, rf"\p{{Lu}}\p{{Ll}}{{2,24}}(?:{STREET_ENDINGS}) {HOUSE_NUMBER}"),
 )
 
 _NAME = rf"(?:\p{{Lu}}')?\p{{Lu}}\p{{Ll}}{{1,24}}+(?:-?\p{{Lu}}\p{{Ll}}{{1,24}}+)?{_ENDS}"

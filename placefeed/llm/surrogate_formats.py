@@ -26,13 +26,18 @@ from placefeed.llm.person_names import (
 from placefeed.llm.personal_data import (
     CARD,
     EMAIL,
+    HOUSE_NUMBER,
     IBAN,
     IPV4,
     IPV6,
+    MAC,
     PHONE,
     SECRET,
     SECRET_PREFIX,
     SSN,
+    STREET,
+    STREET_ENDINGS,
+    STREET_WORDS,
     first_case,
 )
 
@@ -41,6 +46,7 @@ _LISTED_ATTEMPTS = 4
 # From this attempt on the format counts as used up, and each attempt adds a symbol.
 _PLAIN_ATTEMPTS = 12
 _GROUPED_KINDS = (CARD, IBAN, PHONE, SSN)
+_HOUSE_AFTER_STREET = f",? {HOUSE_NUMBER}$"
 _HEX_LETTERS = "fabcde"
 # In a template, the first symbol of one of these alphabets stands for any of its symbols.
 _ALPHABETS = [digits, _HEX_LETTERS, *(a for s in SCRIPTS for a in (s.vowels, s.consonants))]
@@ -50,14 +56,19 @@ _KEPT = {
     CARD: (r"\d", ""),
     IBAN: ("..", ""),
     SECRET: (f"{SECRET_PREFIX.lower()}?", ""),
+    STREET: ("", f"(?: (?:{STREET_WORDS.lower()})|(?<=..)(?:{STREET_ENDINGS}))?"),
     SURNAME: ("", f"(?:(?<=..)(?:{'|'.join(SURNAME_ENDINGS)}))?"),
 }
 
 
 def canonical(kind: Column, value: Column) -> Column:
-    """A value in lower case, and for a number without its separators."""
+    """A value in lower case: a number without its separators, a street without its house."""
     plain = F.lower(value)
-    return F.when(kind.isin(*_GROUPED_KINDS), F.regexp_replace(plain, r"\W", "")).otherwise(plain)
+    return (
+        F.when(kind.isin(*_GROUPED_KINDS), F.regexp_replace(plain, r"\W", ""))
+        .when(kind == STREET, F.regexp_replace(plain, _HOUSE_AFTER_STREET, ""))
+        .otherwise(plain)
+    )
 
 
 def template(kind: Column, value: Column) -> Column:
@@ -67,7 +78,7 @@ def template(kind: Column, value: Column) -> Column:
     head, body, tail = (
         F.call_function("regexp_extract", value, parts, F.lit(group)) for group in (1, 2, 3)
     )
-    is_hex = kind.isin(SECRET, IPV6) & value.rlike("^[0-9a-f:]+$")
+    is_hex = kind.isin(SECRET, IPV6, MAC) & value.rlike("^[0-9a-f:]+$")
     shape = F.when(is_hex, F.regexp_replace(body, "[a-f]", _HEX_LETTERS[0])).otherwise(_shape(body))
     return F.struct(
         head.alias("head"), F.regexp_replace(shape, r"\d", "0").alias("body"), tail.alias("tail")
@@ -117,7 +128,7 @@ def draw(kind: Column, form: Column, seed: Column, attempt: Column) -> Column:
 
 
 def dress(kind: Column, value: Column, surrogate: Column) -> Column:
-    """A canonical surrogate, written with the letter case and separators of `value`."""
+    """A canonical surrogate, with the letter case, separators and house number of `value`."""
 
     def in_case_of(old: Column, new: Column) -> Column:
         return F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
@@ -127,7 +138,8 @@ def dress(kind: Column, value: Column, surrogate: Column) -> Column:
 
     grouped = F.zip_with(F.split(value, r"\w"), _symbols(surrogate), after)
     cased = F.zip_with(_symbols(value), _symbols(surrogate), in_case_of)
-    return F.array_join(F.when(kind.isin(*_GROUPED_KINDS), grouped).otherwise(cased), "")
+    house = F.when(kind == STREET, F.regexp_extract(value, _HOUSE_AFTER_STREET, 0))
+    return F.concat_ws("", F.when(kind.isin(*_GROUPED_KINDS), grouped).otherwise(cased), house)
 
 
 def _symbols(text: Column) -> Column:
