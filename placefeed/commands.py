@@ -5,7 +5,7 @@ A command returns the query it started, a result to show, or nothing.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -142,11 +142,11 @@ def list_superseded(spark: SparkSession, settings: Settings) -> None:
 
 
 def trim_archives(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Drop old days and withdrawn posts from archives that start as the feed and the posts."""
+    """Bring the archives of the feed and the posts up to date, less old days and withdrawals."""
     archives = Archives.under(spark, f"{settings.required('tables_folder')}/archives")
     lines = read_parquet(spark, settings.required("feed_path"), TABLES["feed_lines"])
-    archives.create(lines, settings.archive(spark))
     as_of = settings.as_of or datetime.now(UTC).date()
+    archives.catch_up(lines, settings.archive(spark), as_of - timedelta(days=settings.keep_days))
     return enforce_retention(archives, as_of, settings.keep_days).orderBy("store", "received_day")
 
 

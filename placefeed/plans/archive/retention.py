@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from placefeed.schema import BY_POST_ID, LONG, TABLES, Layout, record
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sinks.partitioned_folder import Commit, PartitionedFolder, partition_of
 from placefeed.sources.files import read_table
-from placefeed.storage import materialize
+from placefeed.storage import materialize, materialize_measured
 
 _WITHDRAWN = Layout(record(id=LONG), key=("id",), partition=BY_POST_ID)
 
@@ -44,6 +44,20 @@ class Archives:
             if not archive.latest().number:
                 archive.write(Commit(), rows, _received_day())
 
+    def catch_up(self, lines: DataFrame, posts: DataFrame, first_day: date) -> None:
+        """`create` the archives, or add the rows that their sources have gained since.
+
+        Rows received before `first_day` and posts that are known to be withdrawn are not added, so
+        nothing comes back that was removed. A notice counts even if its line is too old to add.
+        """
+        if not self.raw.latest().number:
+            self.create(lines, posts)
+            return
+        is_recent = F.col("received_at") >= datetime.combine(first_day, time(), UTC)
+        _add_missing(self.raw, lines.where(is_recent), "line_id", self.withdrawn.read())
+        _add_missing(self.typed, posts.where(is_recent), "id", self.withdrawn.read())
+        self.withdrawn.upsert(withdrawn_ids(lines.where(~is_recent)).distinct())
+
 
 def enforce_retention(archives: Archives, as_of: date, keep_days: int = KEEP_DAYS) -> DataFrame:
     """Drop the rows received over `keep_days` before `as_of`, and those of withdrawn posts.
@@ -67,6 +81,23 @@ def archive_retention(
     return enforce_retention(archives, as_of)
 
 
+def _add_missing(
+    archive: PartitionedFolder, rows: DataFrame, key: str, withdrawn: DataFrame
+) -> None:
+    """Keys are compared first, so whole rows are read only from the earliest missing one on."""
+    base = archive.latest()
+    wanted = _with_fate(rows, withdrawn).where(F.isnull("fate")).select(key, "received_at")
+    missing, since = materialize_measured(
+        wanted.join(archive.read(base.subfolders).select(key), key, "left_anti"),
+        F.min(F.unix_micros("received_at")),
+    )
+    if since is None:
+        return
+    latest = rows.where(F.col("received_at") >= F.timestamp_micros(F.lit(since)))
+    if not archive.write(base, latest.join(missing.select(key), key, "left_semi"), _received_day()):
+        raise RuntimeError(f"{archive.path} was written to meanwhile; run the retention again")
+
+
 def _trim(archive: PartitionedFolder, withdrawn: DataFrame, first_day: date) -> DataFrame:
     """Expired days go unread but for their count, and only days that lose a post are rewritten."""
     base = archive.latest()

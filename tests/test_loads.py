@@ -96,3 +96,22 @@ def test_a_failed_retention_can_be_repeated_and_honours_expired_notices(spark, j
     )
     on_disk = spark.read.parquet(*map(str, Path(archives.typed.path).rglob("*.parquet")))
     assert_rows(as_json(on_disk), rows_of(as_json(frame(spark, "post_archive", [post(3, edge)]))))
+
+
+def test_archives_take_in_later_rows_and_notices_but_nothing_removed(spark, job):
+    old, edge = at(days=7, seconds=-1), at(days=7)
+    archives = Archives.under(spark, job.folder)
+
+    def trimmed(notices, posts):
+        lines = [feed_line(n, f'{{"delete":{{"status":{{"id":{n}}}}}}}', t) for n, t in notices]
+        sources = frame(spark, "feed_lines", lines), frame(spark, "post_archive", posts)
+        archives.catch_up(*sources, edge.date())
+        return enforce_retention(archives, at(days=21).date())
+
+    notices, posts = [(2, edge)], [post(1, old), post(2, edge), post(3, edge), post(4, edge)]
+    trimmed(notices, posts)
+    assert_rows(
+        trimmed([*notices, (3, edge), (4, old)], [*posts, post(5, edge), post(5, edge)]),
+        [("raw", edge.date(), 2, 0, 0, 2), ("typed", edge.date(), 4, 0, 2, 2)],
+    )
+    assert_rows(archives.typed.read().select("id"), [(5,), (5,)])
