@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from random import Random
+from timeit import repeat
 
 import numpy as np
 import pytest
@@ -72,6 +73,32 @@ def test_a_term_that_occurs_once_still_counts(spark):
     assert with_it.predicted == "down" and with_it.confidence > without.confidence
 
 
+@pytest.mark.parametrize("classes", ["a", "ab", "abcde"])
+def test_predictions_are_those_of_the_fitted_model(spark, classes):
+    random = Random(3)
+    texts = [[f"word{random.randrange(80)}" for _ in range(n % 9)] for n in range(200)]
+    rows = examples(spark, *((at(), random.choice(classes), terms) for terms in texts))
+    classifier = TextClassifier.fit(rows.where("id < 40"))
+    expected = [
+        (row.id, row.predicted, round(float(max(row.probability)), 6))
+        for row in classifier.model.transform(rows).collect()
+    ]
+    assert_rows(classifier.predict(rows).select("id", "predicted", "confidence"), expected)
+
+
+def test_a_large_vocabulary_does_not_slow_down_scoring(spark):
+    def texts(count):
+        columns = "string(id % 3) AS label", "array(string(id), string(-id)) AS terms"
+        return spark.range(count, numPartitions=1).selectExpr(*columns)
+
+    def seconds_to_score(classifier):
+        scored = classifier.predict(texts(100_000)).write.format("noop").mode("append")
+        return min(repeat(scored.save, number=1, repeat=3))
+
+    small, large = (seconds_to_score(TextClassifier.fit(texts(n))) for n in (30, 40_000))
+    assert large < 5 * small
+
+
 def test_one_train_post_is_enough_and_none_gives_nulls(spark, job):
     others = [(at(days=20), "down", ["a"]), (at(), None, [])]
     assert_rows(
