@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placefeed.operators.graphs import relabel
-from placefeed.storage import materialize_measured
+from placefeed.storage import materialize_measured, settings_where_unset
+
+# A stored sweep needs its shuffles no more. By default they stay until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def find_communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
@@ -33,7 +36,7 @@ def find_communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     modularity = -1.0
     for level in count():
         placed = _settle(nodes, edges, total_weight, level, min_gain)
-        mapping = placed.select("node", "community")
+        mapping = _partitioned(placed.select("node", "community"))
         nodes, expected_inside = materialize_measured(
             placed.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree")),
             F.sum(F.pow(F.col("degree") / total_weight, 2)),
@@ -53,9 +56,10 @@ def _settle(
     best = placed = nodes.withColumn("community", F.col("node"))
     best_worth = earlier_worth = -math.inf
     for sweep in count():
-        choices, worth = materialize_measured(
-            _choices(placed, edges, total_weight), F.sum("benefit") / total_weight
-        )
+        with settings_where_unset(edges.sparkSession, _RELEASE_SHUFFLES):
+            choices, worth = materialize_measured(
+                _choices(placed, edges, total_weight), F.sum("benefit") / total_weight
+            )
         if worth > best_worth:
             best, best_worth = placed, worth
         if sweep % 2 == 0:
@@ -76,7 +80,8 @@ def _choices(placed: DataFrame, edges: DataFrame, total_weight: int) -> DataFram
 
     The benefits add up to modularity but for a constant. On a tie a node stays.
     """
-    neighbours = edges.join(placed.select(F.col("node").alias("target"), "community"), "target")
+    targets = placed.select(F.col("node").alias("target"), "community")
+    neighbours = edges.join(_partitioned(targets), "target")
     ties = (
         placed.select("node", "community", F.lit(0).alias("weight"))
         .union(neighbours.select("source", "community", "weight"))
@@ -85,7 +90,8 @@ def _choices(placed: DataFrame, edges: DataFrame, total_weight: int) -> DataFram
     )
     # Spark splits a dominant key of a join only if neither side comes straight from an aggregate.
     volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume")).hint("rebalance")
-    options = ties.join(volumes, "community").join(placed.toDF("node", "degree", "current"), "node")
+    movers = placed.toDF("node", "degree", "current")
+    options = ties.join(_partitioned(volumes), "community").join(_partitioned(movers), "node")
 
     stays = F.col("community") == F.col("current")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
@@ -100,3 +106,12 @@ def _between(edges: DataFrame, mapping: DataFrame) -> DataFrame:
     """The edges between different communities."""
     crossing = relabel(edges, mapping, "source", "target").where("source != target")
     return crossing.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+
+def _partitioned(lookup: DataFrame) -> DataFrame:
+    """Have a table with one row per key joined partition by partition, and neither side broadcast.
+
+    Spark broadcasts whatever is small on disk, and collects it on one machine to do so. These
+    tables grow with the graph and change in every sweep, so they would be collected over and over.
+    """
+    return lookup.hint("shuffle_hash")

@@ -153,6 +153,14 @@ def test_the_join_on_a_hub_is_split(spark, monkeypatch, algorithm):
             find_communities(edges)
 
 
+def test_finding_communities_broadcasts_no_part_of_the_graph(spark, written):
+    chain = spark.range(7).selectExpr("id AS source", "id + 1 AS target", "1 AS weight")
+    members = find_communities(storage.materialize(both_directions(chain)))
+    for step in [*written, members]:
+        step.toArrow()
+        assert "Broadcast" not in plan_of(step)
+
+
 @pytest.mark.usefixtures("large_table_limits")
 def test_the_join_on_a_dominant_parent_is_split(spark, written):
     star = spark.range(1, 100_000).toDF("node").withColumn("parent", F.lit(0).cast("long"))
