@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
-from placefeed.schema import BOOLEAN, LONG, fields_of, record
+from placefeed.schema import LONG, fields_of, record
 
 Summarize = Callable[[list[tuple]], list[tuple]]
 
+# A micro-batch is sized by the cores too, so a bucket holds about a megabyte of its input files.
+_BUCKETS_PER_CORE = 256
+
 
 def without_copies(posts: DataFrame, horizon: str | None = None) -> DataFrame:
     """A stream in which each `id` occurs once, across batches and restarts.
@@ -35,22 +38,14 @@ def without_copies(posts: DataFrame, horizon: str | None = None) -> DataFrame:
 
 
 def first_arrivals(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """A stream with one row per numeric `key`: the first in `order` of the batch that brings it."""
+    """A stream with one row per numeric `key`: the first in `order` of the batch that brings it.
 
-    def admit(
-        _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        offered = list(frames)
-        if not state.exists:
-            state.update((True,))
-            alone = len(offered) == 1 and len(offered[0]) == 1
-            yield offered[0] if alone else pd.concat(offered).sort_values(list(order)).head(1)
-
-    groups = _first_in_each_batch(rows, key, order).groupBy(key)
-    seen = record(seen=BOOLEAN)
-    return groups.applyInPandasWithState(
-        admit, rows.schema, seen, "append", GroupStateTimeout.NoTimeout
-    )
+    `dropDuplicates` remembers the keys, but keeps any one of a micro-batch's rows, and a stream
+    cannot be sorted. So the first rows are picked before it, for a whole bucket of keys at a time.
+    """
+    buckets = _BUCKETS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    groups = _first_in_each_batch(rows, key, order).groupBy(F.pmod(F.xxhash64(key), buckets))
+    return groups.applyInArrow(_keeping_firsts(key, order), rows.schema).dropDuplicates([key])
 
 
 def summary_changes(
@@ -101,10 +96,19 @@ def summary_changes(
 
 
 def _first_in_each_batch(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
+    keep = _keeping_firsts(key, order)
+
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by([(name, "ascending") for name in order]) if order else batch
-            _, firsts = np.unique(ordered.column(key).to_numpy(), return_index=True)
-            yield ordered.take(firsts)
+            yield from keep(pa.Table.from_batches([batch])).to_batches()
 
     return rows.mapInArrow(thin, rows.schema)
+
+
+def _keeping_firsts(key: str, order: Sequence[str]) -> Callable[[pa.Table], pa.Table]:
+    def keep(table: pa.Table) -> pa.Table:
+        ordered = table.sort_by([(name, "ascending") for name in order]) if order else table
+        _, firsts = np.unique(ordered.column(key).to_numpy(), return_index=True)
+        return ordered.take(firsts)
+
+    return keep

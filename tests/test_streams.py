@@ -16,15 +16,16 @@ from placefeed.plain_sql import statements
 from placefeed.sinks.batch_folders import BatchFolders
 from placefeed.sinks.folder_table import FolderTable
 from placefeed.sinks.jdbc_table import JdbcTable
-from placefeed.sources.files import read_table, stream_table, stream_text
+from placefeed.sources.files import read_table, stream_parquet, stream_table, stream_text
 from placefeed.sources.topics import FolderTopic, stored_topic
 from placefeed.storage import settings_where_unset
 from placefeed.streaming.consume import accounting, subscriptions, validation, viewer
 from placefeed.streaming.ingest import landed_files, raw_archive
 from placefeed.streaming.ingest.producer import forward_lines
 from placefeed.streaming.live import volume
-from placefeed.streaming.runner import run_to_files
+from placefeed.streaming.runner import append_files, run_to_files
 from placefeed.streaming.serve import feeds, profiles
+from placefeed.streaming.state import first_arrivals
 from tests.comparing import assert_matches_statement, assert_rows, rows_of, select
 from tests.databases import embedded_database
 from tests.samples import add_file, at, payload, post, topic_record, write_tables
@@ -229,6 +230,22 @@ def test_the_analyses_run_on_an_archive_built_over_several_runs(spark, tmp_path,
         assert_rows(posts.select("id", "text"), [(1, "first"), (2, "second"), (3, "third")])
 
 
+def test_first_arrivals_are_found_across_tasks_without_a_python_call_per_key(spark, tmp_path, job):
+    source, keys = str(tmp_path / "copies"), 5_000
+    # Each task holds one copy of every key, and which of them is first differs from key to key.
+    for first_key, first_sent in [(0, 10), (keys // 2, 0)]:
+        copies = spark.range(4 * keys, numPartitions=4).selectExpr(
+            f"{first_key} + id % {keys} AS key", f"{first_sent} + (id + id DIV {keys}) % 4 AS sent"
+        )
+        copies.write.parquet(source, mode="append")
+        firsts = first_arrivals(stream_parquet(spark, source, copies.schema), "key", ["sent"])
+        query = append_files(firsts, job.path("firsts"), job)
+        query.awaitTermination()
+    expected = [(key, 10 if key < keys else 0) for key in range(keys + keys // 2)]
+    assert_rows(spark.read.parquet(job.path("firsts")), expected)
+    assert [state.operatorName for state in query.lastProgress.stateOperators] == ["dedupe"]
+
+
 def test_quoted_lines_are_read_as_csv(spark, tables):
     expected = []
     for line_id, line in select(tables, "SELECT * FROM delimited_lines WHERE line <> ''"):
