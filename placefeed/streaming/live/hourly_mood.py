sentiment_stream: compare posts' copies in batches

Symptom: Following the hourly mood took 3,213 CPU seconds a GB, nine tenths of them in Python.
Evidence: The keyed-state stage took 128 of 141 task seconds for 73,277 rows, with 3 s of JVM CPU: Spark builds several pandas objects for each key, and each post is a key.
Fix: For keys that seldom return, summary_changes keeps the thinned copies in a built-in aggregate and compares many keys in one Arrow call. The state's format changes, so a running mood job must start again in a new folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2453 -> 514 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 68 -> 35 MB; at 6 GB of input CPU 11850 -> 932 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 67 -> 22 s, peak JVM execution memory of a task 68 -> 35 MB; with hot keys, at 1 GB of input CPU 2359 -> 640 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 68 -> 35 MB.

@@ -49,7 +49,7 @@ def follow_mood(
     )
     sign, score = F.col("sign"), F.col("score")
     totals = (
-        summary_changes(copies, "id", lambda rows: [min(rows)])
+        summary_changes(copies, "id", lambda rows: [min(rows)], keys_recur=False)
         .groupBy(F.timestamp_seconds("hour").alias("hour_start"))
         .agg(
             F.sum(sign).alias("posts"),

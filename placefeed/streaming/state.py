@@ -11,8 +11,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
@@ -49,7 +50,11 @@ def first_arrivals(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
 
 
 def summary_changes(
-    rows: DataFrame, key: str, summarize: Summarize, report: Summarize = list
+    rows: DataFrame,
+    key: str,
+    summarize: Summarize,
+    report: Summarize = list,
+    keys_recur: bool = True,
 ) -> DataFrame:
     """Keep a short summary of each key's rows, and emit how its report changes.
 
@@ -57,10 +62,16 @@ def summary_changes(
     to a few of the same shape, and must give the same whether or not a part was reduced before.
     A tuple that enters the summary's `report` is emitted with `sign` 1, and one that leaves it
     with `sign` -1. Sums over these stay right however late or out of order the rows arrive.
+
+    Replacing a key's stored summary takes a call into pandas for that key alone. With `keys_recur`
+    off, a built-in aggregate instead collects the summary of each Arrow batch that brings the key,
+    and those are merged for many keys in one call. That suits keys that seldom return, such as
+    post ids, and needs the output mode `update`.
     """
     names = [name for name in rows.columns if name != key]
     typed = rows.select(key, *(F.col(name).cast("long") for name in names))
     schema = record(**fields_of(typed.schema))
+    signed = record(**fields_of(schema), sign=LONG)
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -70,6 +81,10 @@ def summary_changes(
             kept = [(name, *row) for name, group in groups.items() for row in summarize(group)]
             yield pa.record_batch(list(zip(*kept)), schema=batch.schema)
 
+    def changes(name: object, before: list[tuple], after: list[tuple]) -> list[tuple]:
+        old, new = set(report(before)), set(report(after))
+        return [(name, *row, 1 if row in new else -1) for row in old ^ new]
+
     def update(
         name: tuple, frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
@@ -78,20 +93,36 @@ def summary_changes(
             after = summarize(after + list(zip(*(frame[column].tolist() for column in names))))
         if after != before:
             state.update((list(map(list, after)),))
-            old, new = set(report(before)), set(report(after))
-            changes = [(*name, *row, 1 if row in new else -1) for row in old ^ new]
-            yield pd.DataFrame(changes, columns=[key, *names, "sign"])
-
-    return (
-        typed.mapInArrow(thin, schema)
-        .groupBy(key)
-        .applyInPandasWithState(
-            update,
-            record(**fields_of(schema), sign=LONG),
-            record(summary=ArrayType(ArrayType(LONG))),
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+            yield pd.DataFrame(changes(*name, before, after), columns=signed.names)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for name, earlier, arrived in zip(*(column.to_pylist() for column in batch.columns)):
+                before = summarize(list(map(tuple, earlier))) if earlier else []
+                found += changes(name, before, summarize(before + list(map(tuple, arrived))))
+            if found:
+                yield pa.record_batch(list(zip(*found)), schema=to_arrow_schema(signed))
+
+    thinned = typed.mapInArrow(thin, schema)
+    if not keys_recur:
+        return _earlier_and_arrived(thinned, key, F.array(*names)).mapInArrow(compare, signed)
+    stored = record(summary=ArrayType(ArrayType(LONG)))
+    return thinned.groupBy(key).applyInPandasWithState(
+        update, signed, stored, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _earlier_and_arrived(rows: DataFrame, key: str, value: Column) -> DataFrame:
+    """For each key in a micro-batch, its `earlier` values and those that have just `arrived`."""
+    # In a stream this is the start of the micro-batch, which a replay takes from the checkpoint.
+    batch = F.current_timestamp()
+    entries = rows.select(key, F.struct(batch.alias("batch"), value.alias("value")).alias("entry"))
+    collected = entries.groupBy(key).agg(F.collect_list("entry").alias("entries"))
+    return collected.select(
+        key,
+        F.filter("entries", lambda entry: entry["batch"] != batch)["value"].alias("earlier"),
+        F.filter("entries", lambda entry: entry["batch"] == batch)["value"].alias("arrived"),
     )
 
 

@@ -22,13 +22,13 @@ from placefeed.storage import settings_where_unset
 from placefeed.streaming.consume import accounting, subscriptions, validation, viewer
 from placefeed.streaming.ingest import landed_files, raw_archive
 from placefeed.streaming.ingest.producer import forward_lines
-from placefeed.streaming.live import volume
-from placefeed.streaming.runner import append_files, run_to_files
+from placefeed.streaming.live import hourly_mood, volume
+from placefeed.streaming.runner import append_files, for_each_batch, run_to_files
 from placefeed.streaming.serve import feeds, profiles
-from placefeed.streaming.state import first_arrivals
+from placefeed.streaming.state import first_arrivals, summary_changes
 from tests.comparing import assert_matches_statement, assert_rows, rows_of, select
 from tests.databases import embedded_database
-from tests.samples import add_file, at, payload, post, topic_record, write_tables
+from tests.samples import add_file, at, frame, payload, post, topic_record, write_tables
 
 
 @pytest.fixture
@@ -325,6 +325,44 @@ def test_an_earlier_copy_takes_its_post_out_of_the_wrong_hour(tmp_path, after_ea
     ]
 
 
+def test_the_mood_is_followed_without_a_python_call_per_post(spark, awkward_dir, job):
+    hours = FolderTable(spark, job.path("hours"), hourly_mood.HOURLY_MOOD)
+    lexicon = read_table(spark, awkward_dir, "sentiment_lexicon")
+    query = hourly_mood.follow_mood(stored_topic(awkward_dir).stream(spark), lexicon, hours, job)
+    query.awaitTermination()
+    assert_matches_statement(hours.read(), awkward_dir, statements()["sentiment_stream"])
+    assert {state.operatorName for state in query.lastProgress.stateOperators} == {"stateStoreSave"}
+
+
+def test_repeated_and_odd_posts_count_at_most_once_in_the_mood(tmp_path, after_each_batch):
+    write_tables(tmp_path, sentiment_lexicon=[{"entry_id": 1, "term": "good", "weight": 2}])
+    first = topic_record(0, payload(post(2**62 + 1, text="good")))
+    resent = [topic_record(n, payload(post(2**62 + 1, at(hours=n)))) for n in range(10, 60)]
+    odd = [post(2**62, text=None), post(None, text="good"), post(3, created_at="soon")]
+    others = [topic_record(n, payload(row)) for n, row in enumerate(odd, 1)]
+    batches = [first, first, *resent[:25], *others], [topic_record(9, None)], [first, *resent[25:]]
+    results = after_each_batch("sentiment_stream", "topic_records", batches)
+    assert results == [[(at(), 2, 1, 0, 1.0)]] * 3
+
+
+@pytest.mark.parametrize("keys_recur", [True, False])
+def test_a_summary_emits_only_what_a_batch_changes(spark, tmp_path, job, keys_recur):
+    source, emitted, large = str(tmp_path / "numbers"), [], 2**62 + 1
+    first = [("a", 5), ("a", 5), ("a", 7), ("b", large), (None, 1)]
+    for numbers in (first, [("a", 3), ("b", large), ("b", large + 1), (None, 0)]):
+        written = frame(spark, "key string, number long", numbers)
+        written.repartition(3).write.parquet(source, mode="append")
+        rows = stream_parquet(spark, source, written.schema)
+        changes = summary_changes(rows, "key", lambda rows: [min(rows)], keys_recur=keys_recur)
+        mode = "append" if keys_recur else "update"
+        query = for_each_batch(changes, lambda batch, _: emitted.append(rows_of(batch)), job, mode)
+        query.awaitTermination()
+    assert emitted == [
+        [(None, 1, 1), ("a", 5, 1), ("b", large, 1)],
+        [(None, 0, 1), (None, 1, -1), ("a", 3, 1), ("a", 5, -1)],
+    ]
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     QUERIES["unique_posts_stream"](spark, empty_dir)
