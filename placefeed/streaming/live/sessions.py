@@ -52,7 +52,8 @@ def track_sessions(
         return found
 
     def update(changes: DataFrame, _: int) -> None:
-        newest = first_per_key(changes, SESSIONS.key, F.desc("sign"))
+        # A session has at most two changes, so sorting to trim them before the shuffle cannot pay.
+        newest = first_per_key(changes.repartition(*SESSIONS.key), SESSIONS.key, F.desc("sign"))
         sessions.upsert(newest, remove_where=F.col("sign") < 0)
 
     times = {f"session_{name}": F.timestamp_seconds(name) for name in ("start", "end")}

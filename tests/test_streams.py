@@ -22,7 +22,7 @@ from placefeed.storage import settings_where_unset
 from placefeed.streaming.consume import accounting, subscriptions, validation, viewer
 from placefeed.streaming.ingest import landed_files, raw_archive
 from placefeed.streaming.ingest.producer import forward_lines
-from placefeed.streaming.live import hourly_mood, volume
+from placefeed.streaming.live import hourly_mood, sessions, volume
 from placefeed.streaming.runner import append_files, for_each_batch, run_to_files
 from placefeed.streaming.serve import feeds, profiles
 from placefeed.streaming.state import first_arrivals, summary_changes
@@ -289,6 +289,21 @@ def test_a_late_post_joins_two_sessions(after_each_batch):
     ]
 
 
+def test_changed_sessions_are_sorted_once(spark, awkward_dir, job, monkeypatch):
+    table = FolderTable(spark, job.path("sessions"), sessions.SESSIONS)
+    plans, upsert = [], table.upsert
+
+    def record_and_upsert(rows, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        upsert(rows, **options)
+
+    monkeypatch.setattr(table, "upsert", record_and_upsert)
+    archive = stream_table(spark, awkward_dir, "post_archive")
+    sessions.track_sessions(archive, table, job).awaitTermination()
+    assert [(plan.count("Sort ["), plan.count("Exchange")) for plan in plans] == [(1, 1)]
+    assert_matches_statement(table.read(), awkward_dir, statements()["author_sessions_stream"])
+
+
 def test_a_cell_leaves_the_map_when_too_few_accounts_remain(after_each_batch):
     here, there = [0.1, 0.1], [9.0, 9.0]
     batches = (
