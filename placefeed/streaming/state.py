@@ -72,6 +72,7 @@ def summary_changes(
     typed = rows.select(key, *(F.col(name).cast("long") for name in names))
     schema = record(**fields_of(typed.schema))
     signed = record(**fields_of(schema), sign=LONG)
+    labels = pd.Index(signed.names)
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -90,10 +91,11 @@ def summary_changes(
     ) -> Iterator[pd.DataFrame]:
         before = after = list(map(tuple, state.get[0])) if state.exists else []
         for frame in frames:
-            after = summarize(after + list(zip(*(frame[column].tolist() for column in names))))
+            after = summarize(after + [tuple(row.tolist()) for _, row in frame.to_numpy()])
         if after != before:
             state.update((list(map(list, after)),))
-            yield pd.DataFrame(changes(*name, before, after), columns=signed.names)
+            if found := changes(*name, before, after):
+                yield pd.DataFrame(np.array(found, dtype=object), columns=labels, dtype=object)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,9 +106,11 @@ def summary_changes(
             if found:
                 yield pa.record_batch(list(zip(*found)), schema=to_arrow_schema(signed))
 
-    thinned = typed.mapInArrow(thin, schema)
+    # For each key, pandas takes far longer over a column than over its values. So the values come
+    # in as one column, and the changes go out as one block whose types need no guessing.
+    thinned = typed.mapInArrow(thin, schema).select(key, F.array(*names).alias("_values"))
     if not keys_recur:
-        return _earlier_and_arrived(thinned, key, F.array(*names)).mapInArrow(compare, signed)
+        return _earlier_and_arrived(thinned, key, F.col("_values")).mapInArrow(compare, signed)
     stored = record(summary=ArrayType(ArrayType(LONG)))
     return thinned.groupBy(key).applyInPandasWithState(
         update, signed, stored, "append", GroupStateTimeout.NoTimeout

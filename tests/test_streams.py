@@ -289,6 +289,19 @@ def test_a_late_post_joins_two_sessions(after_each_batch):
     ]
 
 
+def test_repeated_and_odd_posts_count_at_most_once_in_sessions(after_each_batch):
+    large = 2**62 + 1
+    first, reply = post(1, author=large), post(2, at(minutes=30), large, in_reply_to_status_id=1)
+    odd = [post(3, author=None), post(4, author=large, created_at=None)]
+    batches = [first, first, post(5, author=large - 1, text=None), *odd], odd, [first, reply]
+    other = (large - 1, at(), at(), 1, 0)
+    assert after_each_batch("author_sessions_stream", "post_archive", batches) == [
+        [other, (large, at(), at(), 1, 0)],
+        [other, (large, at(), at(), 1, 0)],
+        [other, (large, at(), at(minutes=30), 2, 1)],
+    ]
+
+
 def test_changed_sessions_are_sorted_once(spark, awkward_dir, job, monkeypatch):
     table = FolderTable(spark, job.path("sessions"), sessions.SESSIONS)
     plans, upsert = [], table.upsert
@@ -378,6 +391,13 @@ def test_a_summary_emits_only_what_a_batch_changes(spark, tmp_path, job, keys_re
     ]
 
 
+def test_the_values_of_a_summary_reach_pandas_as_one_column(spark, empty_dir):
+    posts = stream_table(spark, empty_dir, "post_archive")
+    rows = posts.select("author_id", "id", "reply_count", "quote_count")
+    changes = summary_changes(rows, "author_id", lambda rows: [max(rows)])
+    assert changes._jdf.queryExecution().analyzed().child().output().size() == 2
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     QUERIES["unique_posts_stream"](spark, empty_dir)
