serving_table_upkeep: let the writers take turns

Symptom: The feed, the deletions and the backfill kept rereading and rewriting the serving table.
Evidence: They merged against the same version at once, and whoever committed later threw its work away and began again: the event log shows six merges for three writes.
Fix: Writers that share a FolderTable still prepare their rows side by side, but merge and commit one at a time, the backfill last unless the streams run without end. Writers in other processes are noticed and retried as before.
Effect: at 1 GB of input CPU 768 -> 696 s, shuffle 3.87 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 11.18 -> 5.85 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2516 -> 2191 s, shuffle 22.46 -> 12.54 GB, spill 0.00 -> 0.00 GB, read 64.22 -> 33.77 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 940 -> 617 s, shuffle 4.34 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 10.93 -> 5.85 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +39,17 @@ def rebuild_table(
     return table.read()
 
 
-def backfill_table(archive: DataFrame, table: KeyedTable, country: str = HOME_COUNTRY) -> DataFrame:
+def backfill_table(
+    archive: DataFrame,
+    table: KeyedTable,
+    country: str = HOME_COUNTRY,
+    await_turn: Callable[[], None] | None = None,
+) -> DataFrame:
     """Upsert one country's posts into an id-keyed table, and return it with each row's `outcome`.
 
     The write is all or nothing. A failed run thus leaves the table as it was, and a second run
-    changes nothing. Posts that were withdrawn from the table stay out.
+    changes nothing. Posts that were withdrawn from the table stay out. `await_turn` is called once
+    the posts are ready, and holds their write back until it returns.
     """
     table.create()
     values = F.struct(*SERVING_BY_TIME.columns)
@@ -54,6 +62,8 @@ def backfill_table(archive: DataFrame, table: KeyedTable, country: str = HOME_CO
         .withColumn("outcome", outcome)
         .drop("stored")
     )
+    if await_turn:
+        await_turn()
     table.upsert(posts)
     outcomes = posts.where(present("outcome")).select("id", "outcome")
     return table.read().join(outcomes, "id", "left").fillna({"outcome": "unchanged"})

@@ -29,8 +29,8 @@ _PUBLISHING = threading.Lock()
 class FolderTable:
     """A `KeyedTable` in a folder. With a `name`, plain SQL can query it through Spark's catalog.
 
-    A write that overlaps with another is made again on top of it. A partition is merged into one
-    subfolder once it has `merge_after` of them.
+    Writers that share this object take turns. A write that overlaps with any other is made again on
+    top of it. A partition is merged into one subfolder once it has `merge_after` of them.
     """
 
     def __init__(
@@ -47,6 +47,7 @@ class FolderTable:
         self.files = PartitionedFolder(spark, path, stored)
         self._prefix = f"by-{'-'.join(layout.key)}."
         self._published: Commit | None = None
+        self._writing = threading.Lock()
 
     def read(self, partitions: list[int] | None = None) -> DataFrame:
         """The current rows, or those of some partitions."""
@@ -112,8 +113,9 @@ class FolderTable:
 
     def _commit(self, attempt: Callable[[Commit], bool]) -> None:
         """Repeat a write until no other overtakes it, then point the name at the newest rows."""
-        if not any(attempt(self._latest()) for _ in range(_ATTEMPTS)):
-            raise RuntimeError(f"other writers keep overtaking this one at {self.path}")
+        with self._writing:
+            if not any(attempt(self._latest()) for _ in range(_ATTEMPTS)):
+                raise RuntimeError(f"other writers keep overtaking this one at {self.path}")
         with _PUBLISHING:
             while self.name and self._published != (commit := self._latest()):
                 publish_view(self.spark, self.name, self.layout.schema, self.path, _served(commit))

@@ -36,9 +36,14 @@ def keep_up(
         running.callback(serving.stop)
         deleting = apply_deletions(lines, table, job.stage("delete"))
         running.callback(deleting.stop)
-        backfill_table(archive, table, country)
-        while not all([stream.awaitTermination(1) for stream in (serving, deleting)]):
-            continue
+
+        def await_streams() -> None:
+            while not all([stream.awaitTermination(1) for stream in (serving, deleting)]):
+                continue
+
+        # Streams that will end write first, or they would read and rewrite the backfilled rows too.
+        backfill_table(archive, table, country, None if job.interval else await_streams)
+        await_streams()
     table.files.purge()
 
 

@@ -127,6 +127,19 @@ def test_a_write_reads_and_rewrites_only_its_own_partitions(spark, tmp_path):
     assert_rows(table.read([1, 2]), [(5, "new"), (9, "nine")])
 
 
+def test_null_keys_blank_rows_and_loaded_repeats_are_held_like_any_other(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path), Layout(NOTES.schema, key=("id",)))
+    loaded = [(None, None), (1, None), (2, "twice"), (2, "twice")]
+    table.recreate(notes(spark, *loaded, (3, "gone"), (3, "gone")))
+    table.insert_earliest(claims(spark, *((key, "no", (0, 0, 0)) for key in (None, 1, 2))))
+    table.delete(frame(spark, "id long", [(3,)]))
+    table.delete(frame(spark, "id long", []))
+    assert_rows(table.read(), loaded)
+
+    table.upsert(notes(spark, (None, "new"), (3, "back")))
+    assert_rows(table.read(), [(None, "new"), *loaded[1:]])
+
+
 def test_only_the_key_of_a_deleted_row_is_left_and_only_own_files_are_removed(spark, in_folder):
     in_folder.recreate(notes(spark, (1, "secret"), (2, "two")))
     later_run = FolderTable(spark, in_folder.path, NOTES)
@@ -149,6 +162,14 @@ def test_overlapping_writers_lose_nothing(spark, in_folder):
     assert_rows(spark.table("notes"), [(key, "new") for key in range(4)])
 
 
+def test_writers_that_share_a_table_write_once_each(spark, in_folder):
+    in_folder.recreate(notes(spark, *((key, "old") for key in range(4))))
+    with ThreadPoolExecutor(4) as writers:
+        list(writers.map(in_folder.upsert, [notes(spark, (key, "new")) for key in range(4)]))
+    assert_rows(spark.table("notes"), [(key, "new") for key in range(4)])
+    assert len(list(Path(in_folder.path).glob("write-*"))) == 1 + 4
+
+
 def test_a_lost_subfolder_is_an_error_rather_than_fewer_rows(spark, in_folder):
     for key in (1, 2):
         in_folder.upsert(notes(spark, (key, "note")))

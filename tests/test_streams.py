@@ -3,6 +3,7 @@
 import csv
 import json
 import os
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
@@ -262,6 +263,25 @@ def test_profiles_can_be_kept_in_a_database(spark, awkward_dir, tmp_path, job):
     assert_matches_statement(table.read(), awkward_dir, statements()["author_profile_upsert"])
 
 
+@pytest.mark.parametrize(("interval", "still_running"), [(None, 0), ("1 second", 2)])
+def test_the_backfill_waits_only_for_streams_that_end(
+    spark, awkward_dir, job, monkeypatch, interval, still_running
+):
+    running, upsert = [], FolderTable.upsert
+
+    def upsert_and_end_streams(table, rows):
+        running.extend(spark.streams.active)
+        upsert(table, rows)
+        for stream in running:
+            stream.processAllAvailable()
+            stream.stop()
+
+    monkeypatch.setattr(FolderTable, "upsert", upsert_and_end_streams)
+    served = QUERIES["serving_table_upkeep"](spark, awkward_dir, replace(job, interval=interval))
+    assert_matches_statement(served, awkward_dir, statements()["serving_table_upkeep"])
+    assert len(running) == still_running
+
+
 def test_each_late_post_is_set_aside_once(spark, awkward_dir, job):
     QUERIES["late_posts_stream"](spark, awkward_dir, job)
     aside = BatchFolders(spark, job.path("late_posts"), volume.LATE_POST).read()
